@@ -1,0 +1,52 @@
+"""Ready-made network definitions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from wattshape.learning.moments import Projection
+from wattshape.learning.networks import Network
+
+
+def dense(units: int, activation: str = "linear") -> dict:
+    return {"type": "dense", "units": units, "activation": activation}
+
+
+def stack(inputs: int, hidden: Sequence[dict], outputs: int) -> dict:
+    """Hidden layers in a row, followed by a linear output layer."""
+    return {"branches": [{"width": inputs, "layers": list(hidden)}], "head": [dense(outputs)]}
+
+
+def plain_classifier(widths: Sequence[int], classes: int) -> dict:
+    """One hidden layer over all features."""
+    return stack(sum(widths), [dense(32, "relu")], classes)
+
+
+def branch_classifier(widths: Sequence[int], channels: Sequence[int], classes: int) -> dict:
+    """Dense layers for the household, and a convolution with an LSTM each for the income and the weather series."""
+    household, *series = widths
+    sequence_layers = [
+        {"type": "convolution", "units": 8, "window": 5, "activation": "relu"},
+        {"type": "lstm", "units": 5},
+    ]
+    return {
+        "branches": [
+            {"width": household, "layers": [dense(20, "relu"), dense(15, "relu")]},
+            *({"width": w, "channels": c, "layers": sequence_layers} for w, c in zip(series, channels, strict=True)),
+        ],
+        "head": [dense(20, "sigmoid"), dense(classes)],
+    }
+
+
+def autoencoder_template(code_size: int) -> list[dict]:
+    """Hidden layers that narrow to a code and widen again: the starting point for a definition of one's own."""
+    return [dense(code_size * factor, "linear" if factor == 1 else "relu") for factor in (4, 2, 1, 2, 4)]
+
+
+def linear_autoencoder(code: Projection) -> Network:
+    """The best linear autoencoder, which needs no training: it projects on the principal axes and back."""
+    inputs, code_size = code.axes.shape
+    weights = np.concatenate([code.axes.ravel(), -code.mean @ code.axes, code.axes.T.ravel(), code.mean])
+    return Network(stack(inputs, [dense(code_size)], inputs), weights, steps=1)

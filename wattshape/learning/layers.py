@@ -1,0 +1,133 @@
+"""The layer types that a network definition can name.
+
+``shapes`` gives a layer's weight shapes and output shape for an input shape. ``forward`` gives its output and a
+function that maps the gradient of the output to the gradients of the input and of the weights.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+Shape = tuple[int, ...]
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+# Each activation, and its derivative in terms of its own output.
+ACTIVATIONS = {
+    "linear": (lambda x: x, lambda y: 1.0),
+    "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
+    "tanh": (np.tanh, lambda y: 1 - y * y),
+    "sigmoid": (_sigmoid, lambda y: y * (1 - y)),
+}
+
+
+@dataclass(frozen=True)
+class Dense:
+    """A fully connected layer over the last axis."""
+
+    units: int
+    activation: str = "linear"
+
+    def __post_init__(self) -> None:
+        if self.units < 1 or self.activation not in ACTIVATIONS:
+            raise ValueError(f"a layer needs at least one unit and an activation out of {sorted(ACTIVATIONS)}")
+
+    def shapes(self, shape: Shape) -> tuple[list[Shape], Shape]:
+        return [(shape[-1], self.units), (self.units,)], (*shape[:-1], self.units)
+
+    def forward(self, x: np.ndarray, matrix: np.ndarray, bias: np.ndarray):
+        activate, slope = ACTIVATIONS[self.activation]
+        rows = x.reshape(-1, x.shape[-1])
+        y = activate(rows @ matrix + bias)
+
+        def backward(dy: np.ndarray):
+            dz = dy.reshape(y.shape) * slope(y)
+            return (dz @ matrix.T).reshape(x.shape), [rows.T @ dz, dz.sum(axis=0)]
+
+        return y.reshape(*x.shape[:-1], self.units), backward
+
+
+@dataclass(frozen=True)
+class Convolution(Dense):
+    """A dense layer over sliding windows of a series. Zeros beyond both ends keep the length."""
+
+    window: int = 5
+
+    def shapes(self, shape: Shape) -> tuple[list[Shape], Shape]:
+        steps, channels = shape
+        return super().shapes((steps, channels * self.window))
+
+    def forward(self, x: np.ndarray, matrix: np.ndarray, bias: np.ndarray):
+        steps, lead = x.shape[1], self.window // 2
+        padded = np.pad(x, [(0, 0), (lead, self.window - 1 - lead), (0, 0)])
+        windows = np.concatenate([padded[:, at : at + steps] for at in range(self.window)], axis=2)
+        y, dense_backward = super().forward(windows, matrix, bias)
+
+        def backward(dy: np.ndarray):
+            d_windows, gradients = dense_backward(dy)
+            d_padded = np.zeros_like(padded)
+            for at, part in enumerate(np.split(d_windows, self.window, axis=2)):
+                d_padded[:, at : at + steps] += part
+            return d_padded[:, lead : lead + steps], gradients
+
+        return y, backward
+
+
+@dataclass(frozen=True)
+class Lstm:
+    """Long short-term memory (Hochreiter and Schmidhuber, 1997). Gives its output after the last step of a series."""
+
+    units: int
+
+    def shapes(self, shape: Shape) -> tuple[list[Shape], Shape]:
+        _, channels = shape
+        return [(channels + self.units, 4 * self.units), (4 * self.units,)], (self.units,)
+
+    def forward(self, x: np.ndarray, matrix: np.ndarray, bias: np.ndarray):
+        # Samples run along the last axis here, so that every gate is one contiguous array.
+        output = memory = np.zeros((self.units, len(x)))
+        trace = []
+        for now in x.transpose(1, 2, 0):
+            seen = np.vstack([now, output])
+            gates = (matrix.T @ seen + bias[:, None]).reshape(4, self.units, -1)
+            (write, show), keep, offer = _sigmoid(gates[:2]), _sigmoid(gates[2] + 1), np.tanh(gates[3])
+            earlier, memory = memory, keep * memory + write * offer
+            shown = np.tanh(memory)
+            output = show * shown
+            trace.append((seen, write, show, keep, offer, earlier, shown))
+
+        def backward(dy: np.ndarray):
+            d_output, d_memory, d_matrix, d_bias, dx = dy.T, 0.0, 0.0, 0.0, []
+            for seen, write, show, keep, offer, earlier, shown in reversed(trace):
+                d_memory = d_memory + d_output * show * (1 - shown * shown)
+                d_gates = np.vstack(
+                    [
+                        d_memory * offer * write * (1 - write),
+                        d_output * shown * show * (1 - show),
+                        d_memory * earlier * keep * (1 - keep),
+                        d_memory * write * (1 - offer * offer),
+                    ]
+                )
+                d_matrix, d_bias, d_seen = d_matrix + seen @ d_gates.T, d_bias + d_gates.sum(axis=1), matrix @ d_gates
+                d_output, d_memory = d_seen[-self.units :], d_memory * keep
+                dx.append(d_seen[: -self.units])
+            return np.array(dx[::-1]).transpose(2, 0, 1), [d_matrix, d_bias]
+
+        return output.T, backward
+
+
+LAYER_TYPES = {"dense": Dense, "convolution": Convolution, "lstm": Lstm}
+
+
+def build_layer(definition: dict) -> Dense | Lstm:
+    """A layer from a definition such as ``{"type": "dense", "units": 12, "activation": "relu"}``."""
+    options = {name: value for name, value in definition.items() if name != "type"}
+    try:
+        return LAYER_TYPES[definition["type"]](**options)
+    except (KeyError, TypeError) as error:
+        raise ValueError(f"cannot build a layer from {definition}; the types are {sorted(LAYER_TYPES)}") from error
