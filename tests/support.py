@@ -84,7 +84,7 @@ def macro_f1(pairs: Sequence[tuple[int, int]]) -> float:
 
 
 def label_f1(pairs: Sequence[tuple[int, int]], label: int) -> float:
-    mentions = sum((truth == label) + (predicted == label) for truth, predicted in pairs)
+    mentions = sum(pair.count(label) for pair in pairs)
     return 2 * pairs.count((label, label)) / mentions if mentions else 0.0
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshape.functions import vectors
 from wattshape.functions.columns import quote
 from wattshape.functions.times import week_id
-from wattshape.operators.readings import DAY_KEY, SLOTS, SLOTS_PER_HOUR, mean_centiwatts, slot_totals
+from wattshape.operators.readings import DAY_KEY, SLOTS, SLOTS_PER_HOUR, STRETCHES, mean_centiwatts, slot_totals
 
 MAX_EMPTY_SLOTS = 2
 WEEKDAY_KEY = ["user_id", "week_id"]
@@ -21,36 +21,35 @@ CLEANING_RULES = ("too_sparse", "edge_missing", "adjacent_gap")
 SURVIVAL_SCHEMA = "step_no int, rule_name string, days_before bigint, days_after bigint, kept_percent double"
 
 _FILLED_LEVELS = """
-    CASE WHEN empty_slots = 0 THEN slots.level
-    ELSE flatten(transform(slots, (this, i) ->
-        IF(get(slots, i + 1).slot = this.slot + 2,
-           array(this.level, rint((this.level + get(slots, i + 1).level) / 2)),
-           array(this.level))))
-    END"""
+    IF(empty_slots = 0, levels,
+       transform(levels, (level, i) -> coalesce(level, rint((get(levels, i - 1) + get(levels, i + 1)) / 2))))"""
 
 
 def measured_days(totals: DataFrame, max_empty: int = MAX_EMPTY_SLOTS) -> DataFrame:
-    """One row per meter and date with readings: its measured ``slots``, ``empty_slots`` and cleaning ``status``.
+    """One row per meter and date with readings: its ``levels`` in centiwatts, ``empty_slots`` and cleaning ``status``.
 
-    A meter has at most 96 slot totals per day however much it sends, so partitioning them by meter is free of skew.
+    A meter has at most 12 rows of totals per day however much it sends, so partitioning them by meter is free of skew.
     Later steps per meter, such as the weekday means, reuse this partitioning.
     """
     status = f"""
         CASE WHEN empty_slots = 0 THEN 'complete'
              WHEN empty_slots > {max_empty} THEN 'too_sparse'
-             WHEN slots[0].slot > 1 OR element_at(slots, -1).slot < {SLOTS} THEN 'edge_missing'
-             WHEN empty_slots > 1 AND size(filter(slots, (this, i) -> get(slots, i + 1).slot > this.slot + 2)) > 0
+             WHEN outer_stretches < 2 OR levels[0] IS NULL OR element_at(levels, -1) IS NULL THEN 'edge_missing'
+             WHEN empty_slots = 1 THEN 'filled'
+             WHEN size(filter(levels, (level, i) -> coalesce(level, get(levels, i + 1)) IS NOT NULL)) < {SLOTS}
                  THEN 'adjacent_gap'
              ELSE 'filled' END"""
     return (
-        totals.select(*DAY_KEY, "slot", mean_centiwatts().alias("level"))
+        totals.select(*DAY_KEY, "stretch", mean_centiwatts().alias("levels"), "reading_counts")
+        .withColumn("filled_slots", F.size(F.array_remove("reading_counts", 0)))
         .repartition("user_id")
         .groupBy(DAY_KEY)
         .agg(
-            F.expr("sort_array(collect_list(struct(slot, level)))").alias("slots"),
-            F.expr(f"int({SLOTS} - count(*))").alias("empty_slots"),
+            F.expr("flatten(sort_array(collect_list(struct(stretch, levels))).levels)").alias("levels"),
+            F.expr(f"int({SLOTS} - sum(filled_slots))").alias("empty_slots"),
+            F.expr(f"count_if(stretch IN (0, {STRETCHES - 1}))").alias("outer_stretches"),
         )
-        .withColumn("status", F.expr(status))
+        .select(*DAY_KEY, "levels", "empty_slots", F.expr(status).alias("status"))
     )
 
 
@@ -84,7 +83,7 @@ def with_silent_days(measured: DataFrame) -> DataFrame:
 def calendar_days(measured: DataFrame) -> DataFrame:
     """Every date from a meter's first to its last usable reading, with its empty slots and status."""
     return (
-        with_silent_days(measured.drop("slots"))
+        with_silent_days(measured.drop("levels"))
         .withColumn("offset", F.expr("explode(sequence(0, silent_days))"))
         .selectExpr(
             "user_id",

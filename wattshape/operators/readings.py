@@ -21,8 +21,12 @@ SLOT_MINUTES = 15
 SLOTS_PER_HOUR = 60 // SLOT_MINUTES
 SLOTS = 24 * SLOTS_PER_HOUR
 
+# Totals travel in stretches of two hours rather than slot by slot, which makes an eighth as many rows to shuffle.
+STRETCH_SLOTS = 8
+STRETCHES = SLOTS // STRETCH_SLOTS
+
 DAY_KEY = ["user_id", "load_date"]
-SLOT_KEY = [*DAY_KEY, "slot"]
+STRETCH_KEY = [*DAY_KEY, "stretch"]
 
 
 def whole_home_readings(readings: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -59,37 +63,57 @@ def with_status(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
 
 
 def slot_totals(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
-    """Count and add up the usable readings per meter, date and slot (1 to 96).
+    """Per meter, date and stretch, the ``reading_counts`` and summed ``microwatts`` of its usable readings by slot.
 
-    The sums are combined before the shuffle, so a meter that sends a large share of all rows still yields at most 96
+    The sums are combined before the shuffle, so a meter that sends a large share of all rows still yields at most 12
     rows per day and task.
     """
-    slot = F.expr(f"int(hour(reported_at) * {SLOTS_PER_HOUR} + minute(reported_at) div {SLOT_MINUTES} + 1)")
+    slot = f"hour(reported_at) * {SLOTS_PER_HOUR} + minute(reported_at) div {SLOT_MINUTES}"
     return (
         usable_readings(readings, max_watts)
-        .groupBy("user_id", F.col("reported_at").cast("date").alias("load_date"), slot.alias("slot"))
-        .agg(F.count("*").alias("reading_count"), F.expr("sum(rint(w * 1e6))").alias("microwatts"))
+        .selectExpr("user_id", "date(reported_at) AS load_date", f"{slot} AS slot", "rint(w * 1e6) AS power")
+        .selectExpr(*DAY_KEY, f"int(slot div {STRETCH_SLOTS}) AS stretch", f"slot % {STRETCH_SLOTS} AS place", "power")
+        .groupBy(STRETCH_KEY)
+        .agg(
+            _per_slot("count_if(place = {at})").alias("reading_counts"),
+            _per_slot("sum(IF(place = {at}, power, 0D))").alias("microwatts"),
+        )
     )
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
     """Combine slot totals that stem from several deliveries."""
-    return totals.groupBy(SLOT_KEY).agg(*(F.sum(name).alias(name) for name in ("reading_count", "microwatts")))
+    return totals.groupBy(STRETCH_KEY).agg(
+        _per_slot("sum(reading_counts[{at}])").alias("reading_counts"),
+        _per_slot("sum(microwatts[{at}])").alias("microwatts"),
+    )
 
 
 def mean_centiwatts() -> Column:
-    """The mean power of a row of slot totals in whole hundredths of a watt, halves to even."""
-    return F.expr("rint(microwatts / (reading_count * 1e4))")
+    """The mean power of each slot of a stretch in whole hundredths of a watt, halves to even; null without readings."""
+    return _per_slot("rint(try_divide(microwatts[{at}], reading_counts[{at}] * 1e4))")
 
 
 def slot_means(totals: DataFrame) -> DataFrame:
-    """Slot totals as the start of each quarter hour, its number of readings and its mean power."""
-    start = F.expr(f"CAST(load_date AS TIMESTAMP_NTZ) + (slot - 1) * INTERVAL {SLOT_MINUTES} MINUTES")
-    return totals.select(
-        "user_id", start.alias("period_start"), "reading_count", (mean_centiwatts() / 100).alias("mean_w")
+    """One row per quarter hour with readings: its start, their number and their mean power."""
+    since_midnight = f"(stretch * {STRETCH_SLOTS} + place) * INTERVAL {SLOT_MINUTES} MINUTES"
+    return (
+        totals.select(*STRETCH_KEY, "reading_counts", F.posexplode(mean_centiwatts()).alias("place", "level"))
+        .where("level IS NOT NULL")
+        .selectExpr(
+            "user_id",
+            f"CAST(load_date AS TIMESTAMP_NTZ) + {since_midnight} AS period_start",
+            "reading_counts[place] AS reading_count",
+            "level / 100 AS mean_w",
+        )
     )
 
 
+def _per_slot(sql: str) -> Column:
+    """An array of one expression per slot of a stretch. Unlike a lambda, it is compiled with the rest of the stage."""
+    return F.expr("array(" + ", ".join(sql.format(at=at) for at in range(STRETCH_SLOTS)) + ")")
+
+
 def reporting_meters(readings: DataFrame) -> DataFrame:
     """Per date, the number of usable readings and an estimate, good to about 1%, of the meters that sent them."""
     meters = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 14))

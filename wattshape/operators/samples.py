@@ -84,7 +84,9 @@ class SampleSources:
 
 
 def user_statistics(survey: DataFrame) -> DataFrame:
-    return _as_stored(scaling.column_statistics(survey, HOUSEHOLD_FEATURES), "'user'", "''", "''")
+    # A blank answer changes no statistic, but gives every feature its row even if the survey is empty.
+    answers = survey.unionByName(survey.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    return _as_stored(scaling.column_statistics(answers, HOUSEHOLD_FEATURES), "'user'", "''", "''")
 
 
 def tax_statistics(tax_lines: DataFrame) -> DataFrame:

@@ -51,20 +51,25 @@ def smooth(weather: DataFrame, start: date, end: date, piece_rows: int = PIECE_R
     A station's first report and its last two keep their values and take no part in the medians of the others.
     """
 
-    def medians(window: WindowSpec) -> dict[str, Column]:
-        def has_row(offset: int) -> Column:
-            return F.lead("reporttime", offset).over(window).isNotNull()
-
-        def median(name: str) -> Column:
-            previous = F.when(has_row(-2), F.lag(name).over(window))
-            following = F.when(has_row(3), F.lead(name).over(window))
-            return F.when(has_row(-1) & has_row(2), _median(previous, F.col(name), following)).otherwise(F.col(name))
-
-        return {f"_{name}": median(name) for name in MEASURES}
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "has_one_before": F.lag("reporttime", 1).over(window).isNotNull(),
+            "has_two_before": F.lag("reporttime", 2).over(window).isNotNull(),
+            "has_two_after": F.lead("reporttime", 2).over(window).isNotNull(),
+            "has_three_after": F.lead("reporttime", 3).over(window).isNotNull(),
+            **{f"previous_{name}": F.lag(name).over(window) for name in MEASURES},
+            **{f"next_{name}": F.lead(name).over(window) for name in MEASURES},
+        }
+
+    def smoothed(name: str) -> Column:
+        previous = F.expr(f"IF(has_two_before, previous_{name}, NULL)")
+        following = F.expr(f"IF(has_three_after, next_{name}, NULL)")
+        is_interior = F.expr("has_one_before AND has_two_after")
+        return F.when(is_interior, _median(previous, F.col(name), following)).otherwise(F.col(name)).alias(name)
 
     reports = station_reports(weather.where(after(start) & before(end)))
-    smoothed = with_sliding_columns(reports, STATION, ["reporttime", *MEASURES], 3, medians, piece_rows)
-    return smoothed.select(*STATION, "reporttime", *(F.col(f"_{name}").alias(name) for name in MEASURES))
+    rows = with_sliding_columns(reports, STATION, ["reporttime", *MEASURES], 3, neighbours, piece_rows)
+    return rows.select(*STATION, "reporttime", *map(smoothed, MEASURES))
 
 
 def _median(a: Column, b: Column, c: Column) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import number
 from wattshape.operators import describe, readings
+from wattshape.session import concurrently, materialize
 from wattshape.sources import files, schemas
 from wattshape.sources.csv_files import export_csv, read_csv
 from wattshape.sources.tables import load_table
@@ -19,9 +21,8 @@ from wattshape.sources.workspace import Workspace
 def ingest_deliveries(spark: SparkSession, deliveries_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV deliveries of readings and count their rows and meters per delivery and status.
 
-    Each delivery is a folder whose name ends in its date. The rows are parsed once and stored as the typed table
-    ``delivered_readings``, partitioned by status: ``status=usable`` holds the usable readings, and every kind of
-    rejected row is set aside in a folder of its own.
+    Each delivery is a folder whose name ends in its date. The usable rows are stored as ``meter_readings``, so the
+    output folder can be the input of the other jobs; the rest is set aside with its status as ``rejected_readings``.
     """
     folders = files.names_in(spark, deliveries_dir)
     undated = [name for name in folders if not re.search(r"\d{4}-\d\d-\d\d$", name)]
@@ -36,10 +37,17 @@ def ingest_deliveries(spark: SparkSession, deliveries_dir: str, out_dir: str | N
         path_column="path",
     )
     folder_date = F.right(F.substring_index(F.substring_index("path", "/", -2), "/", 1), F.lit(10)).cast("date")
-    judged = readings.with_status(delivered.withColumn("received_on", folder_date).drop("path"))
-    stored = Workspace(spark, out_dir).table("delivered_readings").replace(judged, partition_by=["status"])
-    return stored.groupBy("received_on", "status").agg(
-        F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count")
+    judged = materialize(readings.with_status(delivered.withColumn("received_on", folder_date).drop("path")))
+    workspace = Workspace(spark, out_dir)
+    usable, rejected = concurrently(
+        spark,
+        partial(workspace.table("meter_readings").replace, judged.where("status = 'usable'").drop("status")),
+        partial(workspace.table("rejected_readings").replace, judged.where("status != 'usable'")),
+    )
+    return (
+        rejected.unionByName(usable.withColumn("status", F.lit("usable")))
+        .groupBy("received_on", "status")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
     )
 
 

@@ -8,9 +8,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from wattshape.functions.columns import named
 from wattshape.sources import files
@@ -56,19 +56,13 @@ def read_csv(
             by_header[header].append(path)
 
     def scan(header: str, same_header: list[str]) -> DataFrame:
-        layout, source_of = [], {}
-        for title in next(csv.reader([header])):
-            field = fields.get(title.strip().lower())
-            layout.append(StructField(title, field.dataType if field else StringType()))
-            if field:
-                source_of[field.name] = named(title)
-        reader = spark.read.options(**DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=False)
-        if multiline and not header.endswith("\r\n"):
-            # With the line ending stated, carriage returns inside quoted values are left alone.
-            reader = reader.option("lineSep", "\n")
+        found = [fields.get(title.strip().lower()) for title in _titles(header)]
+        types = [field.dataType if field else StringType() for field in found]
+        rows, values = _scan(spark, same_header, header, types, encoding, multiline)
+        source_of = {field.name: value for field, value in zip(found, values, strict=True) if field}
         columns = [source_of.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in declared]
         origin = [F.col("_metadata.file_path").alias(path_column)] if path_column else []
-        return reader.csv(same_header, StructType(layout)).select(*columns, *origin)
+        return rows.select(*columns, *origin)
 
     if not by_header:
         return spark.createDataFrame([], schema + (f", {path_column} string" if path_column else ""))
@@ -112,6 +106,28 @@ def legacy_encodings(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _scan(
+    spark: SparkSession, paths: list[str], header: str, types: Sequence[DataType], encoding: str, multiline: bool
+) -> tuple[DataFrame, list[Column]]:
+    """The rows of files that share a header, and the value of each of their columns."""
+    layout = [StructField(title, kind) for title, kind in zip(_titles(header), types, strict=True)]
+    values = [named(field.name) for field in layout]
+    reader = spark.read.options(**DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=False)
+    if multiline:
+        # Left to detect Windows line endings, the reader would also rewrite those inside quoted values.
+        reader = reader.option("lineSep", "\n")
+        if header.endswith("\r\n"):
+            # The carriage return of the line ending then stays on an unquoted last value, or makes up a blank line.
+            reader = reader.option("comment", "\r")
+            layout[-1] = StructField(layout[-1].name + ("" if header.endswith('"\r\n') else "\r"), StringType())
+            values[-1] = F.nullif(F.regexp_replace(named(layout[-1].name), r"\r\z", ""), F.lit("")).try_cast(types[-1])
+    return reader.csv(paths, StructType(layout)), values
+
+
+def _titles(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
 def _header_line(spark: SparkSession, path: str, encoding: str) -> str:
     """The first line, with its ending, of a file or of the first non-empty file in a folder."""
     if files.is_folder(spark, path):

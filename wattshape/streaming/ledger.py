@@ -26,8 +26,8 @@ class SlotLedger:
         return self.table.labelled(label)
 
     def revised_slots(self, entry: Version) -> DataFrame:
-        """The totals, over all deliveries up to ``entry``, of the quarter hours that it touches."""
-        return self._touched(entry, readings.SLOT_KEY)
+        """The totals, over all deliveries up to ``entry``, of the stretches of quarter hours that it touches."""
+        return self._touched(entry, readings.STRETCH_KEY)
 
     def revised_days(self, entry: Version) -> DataFrame:
         """The clean profiles of the days that ``entry`` touches. More readings never disqualify a day."""
