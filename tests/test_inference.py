@@ -15,12 +15,13 @@ from tests.support import accuracy, label_f1, macro_f1, query, rows_of, write_ta
 from wattshape.learning import designs
 from wattshape.learning.networks import Training
 from wattshape.operators.samples import SampleSettings
-from wattshape.plans import anomaly, classifiers, evaluation, feature_search, registry, samples_sql
-from wattshape.plans.estimation import estimate_load_profiles
+from wattshape.plans import anomaly, classifiers, evaluation, feature_search, profiles_sql, registry, samples_sql
+from wattshape.plans.estimation import check_estimates_against_meters, estimate_load_profiles
 from wattshape.plans.experiment import Experiment
 from wattshape.plans.households import refresh_training_inputs
 from wattshape.plans.samples import build_samples, load_scaling_statistics, project_samples, store_scaling_statistics
 from wattshape.sources import schemas
+from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Workspace
 
 
@@ -99,6 +100,8 @@ def test_svm_is_registered_once_and_evaluated_from_the_store(spark, small, expec
 def test_without_test_samples_an_evaluation_has_no_rows(spark, small, out):
     assert classifiers.train_svm(spark, small, out, test_users_per_group=0).where("subset = 'test'").isEmpty()
     assert evaluation.evaluate_svm(spark, small, out).isEmpty()
+    with pytest.raises(ValueError, match="registered as SVM"):
+        evaluation.evaluate_network(spark, small, out, model_name=classifiers.SVM_NAME)
 
 
 @pytest.mark.parametrize("train", [classifiers.train_svm, classifiers.train_network])
@@ -262,15 +265,37 @@ def test_estimates_cover_households_without_a_group(spark, small):
     assert len(known) < len(rows) and accuracy(known) >= 0.75
 
 
-def test_saved_settings_choose_the_period_and_the_attributes(spark, small, expected, out):
-    period = {"start": date(2018, 7, 1), "end": date(2018, 7, 30)}
-    refresh_training_inputs(spark, small, out, humidity=False, tax_median=False, appliances=False, **period)
-    assert Experiment(spark, small, out, "any").settings == SampleSettings(humidity=False, tax_median=False)
-    stored = Workspace(spark, out).table("household_table").read()
-    assert [name for name in stored.columns if name.startswith(("num_", "issue_"))] == ["issue_1"]
-    narrow = {key(row): row.features for row in build_samples(spark, small, out).collect()}
+def test_estimates_are_checked_against_the_metered_weekdays(spark, small, out):
+    report = check_estimates_against_meters(spark, small, out).collect()
+    metered = {row[:2]: row[3] for row in rows_of(query(small, profiles_sql.WEEKDAY_PROFILES))}
+    estimates = [row for row in load_table(spark, out, "estimated_profiles").collect() if row[:2] in metered]
+    assert {row.group_id for row in report} == {row.group_id for row in estimates} != set()
+    for row in report:
+        own = [(found.profile, metered[found[:2]]) for found in estimates if found.group_id == row.group_id]
+        guess, truth = np.array(own).transpose(1, 0, 2)
+        guess_kwh, true_kwh = guess.sum(axis=1) / 4000, truth.sum(axis=1) / 4000
+        errors = [np.abs(guess_kwh - true_kwh).mean(), np.abs(guess - truth).mean()]
+        assert row[1:] == pytest.approx([len(own), guess_kwh[0], true_kwh.mean(), *errors])
+
+
+def test_attributes_and_features_can_be_switched_off(spark, small, expected):
+    settings = SampleSettings(humidity=False, tax_median=False, household_features=schemas.HOUSEHOLD_FEATURES[2:])
+    narrow = {key(row): row.features for row in build_samples(spark, small, settings=settings).collect()}
     for at, sample in expected.items():
-        assert narrow[at] == pytest.approx(sample["features"][:25] + sample["features"][30:54])
+        assert narrow[at] == pytest.approx(sample["features"][2:25] + sample["features"][30:54])
+
+
+def test_samples_follow_the_inputs_that_were_refreshed_in_the_workspace(spark, small, out):
+    options = {"start": date(2018, 4, 1), "end": date(2018, 7, 10), "humidity": False, "appliances": False}
+    coverage = {row.user_id: row for row in refresh_training_inputs(spark, small, out, **options).collect()}
+    settings = Experiment(spark, small, out, "any").settings
+    assert settings.household_features == (*schemas.CUSTOMER_FEATURES, "issue_1", "issue_2")
+    rows = build_samples(spark, small, out).collect()
+    assert min(row.sample_date for row in rows) < date(2018, 7, 1)
+    for row in rows:
+        assert coverage[row.user_id].trainable and row.sample_date < options["end"]
+        assert row.label == coverage[row.user_id].weekday_groups[row.sample_date.weekday()]
+        assert len(row.features) == 9 + 10 + 24
 
 
 def test_statistics_are_replaced_for_one_model_only(spark, small, awkward, out):

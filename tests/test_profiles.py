@@ -106,9 +106,10 @@ def test_extract_without_bounds_takes_all_times(spark, awkward, out):
     extract = extract_readings(spark, awkward, out, start=None, end=None)
     everything = f"FROM ({readings_sql.TIMED_READINGS}) WHERE channelid = 0 AND reported_at IS NOT NULL"
     assert_same_rows(extract, query(awkward, f"SELECT user_id, reported_at, w {everything}"))
-    parts = exported_text(Workspace(spark, out).export("readings_extract").current().folder)
-    times = [row["reported_at"] for part in parts for row in csv.DictReader(part.splitlines())]
+    parts = exported_text(Workspace(spark, out).export("meter_readings").current().folder)
+    times = [row["reporttime"] for part in parts for row in csv.DictReader(part.splitlines())]
     assert sorted(map(datetime.fromisoformat, times)) == sorted(row.reported_at for row in extract.collect())
+    assert_same_rows(jobs.build_day_profiles(spark, out), query(awkward, profiles_sql.DAY_PROFILES))
 
 
 def test_reporting_meters_are_exact_while_few(spark, awkward):

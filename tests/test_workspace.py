@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import assert_same_rows, query, rows_of
+from wattshape.plans.households import export_household_table, upload_survey
+from wattshape.plans.households_sql import SURVEY
 from wattshape.session import collect_at_most, materialize, shared_folder
 from wattshape.sources.tables import list_tables, load_table
 from wattshape.sources.workspace import Workspace
@@ -71,6 +73,15 @@ def test_tables_are_found_as_csv_as_job_output_and_in_the_catalog(spark, frame,
         load_table(spark, out, "absent")
 
 
+def test_an_uploaded_survey_is_found_by_the_jobs_that_read_its_tables(spark, small, out):
+    first, second = (rows_of(upload_survey(spark, small, out)) for _ in range(2))
+    assert first == second
+    once = f"SELECT * EXCLUDE (row_no) FROM ({SURVEY}) QUALIFY count(user_id) OVER (PARTITION BY user_id) = 1"
+    expected = query(small, once)
+    table = export_household_table(spark, out).select(expected.column_names)
+    assert_same_rows(table.where(table.user_id.isin(expected["user_id"].to_pylist())), expected)
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     materialize(spark.range(3))

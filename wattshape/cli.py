@@ -80,6 +80,7 @@ JOBS = (
     samples.store_scaling_statistics,
     samples.load_scaling_statistics,
     samples.build_samples,
+    samples.build_standardized_samples,
     samples.build_samples_by_date,
     samples.audit_samples,
     samples.encode_sample_labels,
@@ -99,12 +100,14 @@ JOBS = (
     feature_search.eliminate_features,
     feature_search.search_feature_products,
     estimation.estimate_load_profiles,
+    estimation.check_estimates_against_meters,
     exploration.list_datasets,
     exploration.preview_dataset,
     exploration.profile_attributes,
     exploration.describe_dataset,
     exploration.histograms,
     exploration.pair_plot,
+    exploration.correlate_columns,
     exploration.export_dataset,
     preparation.drop_incomplete_rows,
     preparation.fill_with_zero,

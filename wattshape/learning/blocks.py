@@ -90,7 +90,8 @@ def reduce_partitions(
         result = merged(list(zip(partials["part"].to_pylist(), partials["payload"].to_pylist(), strict=True)))
         return pa.Table.from_batches([as_partial(key[0].as_py(), result)])
 
-    partials, count = df.mapInArrow(per_partition, _PARTIAL), df.rdd.getNumPartitions()
+    partials = df.mapInArrow(per_partition, _PARTIAL)
+    count = partials.rdd.getNumPartitions()
     while count > FAN_IN:
         count = -(-count // FAN_IN)
         branches = partials.withColumn("branch", F.expr(f"part div {FAN_IN}")).repartition(count, "branch")

@@ -14,7 +14,7 @@ from wattshape.operators.splits import ticket
 
 MAX_ITERATIONS = 1_000
 
-# Each of the two draws for the summary takes this many different profiles.
+# Each of the two draws for the summary takes at least this many different profiles.
 _DRAWN = 256
 
 
@@ -40,16 +40,17 @@ def profile_blocks(days: DataFrame, seed: int = 0) -> Iterator[DataFrame]:
         yield blocks
 
 
-def summarize(blocks: DataFrame) -> Summary:
+def summarize(blocks: DataFrame, largest_k: int) -> Summary:
     """Summarise the profiles for seeding, in the manner of k-means|| (Bahmani et al., 2012).
 
     One draw is uniform and one favours profiles far from the first, so that small remote groups are represented.
     Every profile is then merged into the nearest one drawn.
     """
-    uniform = _draw(blocks, None)
+    count = max(_DRAWN, 2 * largest_k)
+    uniform = _draw(blocks, count, None)
     if uniform is None:
         return Summary(np.empty((0, 0)), np.empty(0))
-    drawn = np.unique(np.vstack([uniform, _draw(blocks, uniform)]), axis=0)
+    drawn = np.unique(np.vstack([uniform, _draw(blocks, count, uniform)]), axis=0)
     counts, sums, _ = reduce_blocks(blocks, lambda block: _totals(block["profile"], drawn))
     return Summary(sums[counts > 0] / counts[counts > 0, None], counts[counts > 0])
 
@@ -129,11 +130,11 @@ def _totals_of_all(blocks: DataFrame, candidates: dict[int, np.ndarray]) -> dict
     return reduce_blocks(blocks, totals) or {}
 
 
-def _draw(blocks: DataFrame, away_from: np.ndarray | None) -> np.ndarray | None:
+def _draw(blocks: DataFrame, count: int, away_from: np.ndarray | None) -> np.ndarray | None:
     """Different profiles, drawn uniformly or in proportion to their squared distance from ``away_from``."""
 
     def earliest(times: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = np.unique(times, return_index=True)[1][:_DRAWN]
+        first = np.unique(times, return_index=True)[1][:count]
         return times[first], points[first]
 
     def race(block: Block) -> tuple[np.ndarray, np.ndarray]:

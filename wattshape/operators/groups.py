@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattshape.functions import vectors
 from wattshape.functions.times import time_literal
 from wattshape.operators.metrics import accepted_or_outsider, with_overall
-from wattshape.operators.profiles import WEEKDAY_KEY, energy_kwh, weekday_means
+from wattshape.operators.profiles import WATT_SLOTS_PER_KWH, WEEKDAY_KEY, energy_kwh, weekday_means
 from wattshape.operators.readings import DAY_KEY, SLOTS, SLOTS_PER_HOUR
 from wattshape.session import collect_at_most, materialize
 
@@ -39,9 +39,15 @@ def latest_centers(models: DataFrame, model_name: str) -> np.ndarray:
     return centers
 
 
-def center_of(centers: vectors.Matrix, group: str = "group_id") -> Column:
+def center_of(centers: vectors.Matrix) -> Column:
     """The curve of each row's group, or null if the model has no such group."""
-    return F.get(vectors.matrix_literal(centers), F.col(group))
+    return F.get(vectors.matrix_literal(centers), "group_id")
+
+
+def center_kwh(centers: vectors.Matrix) -> Column:
+    """The daily energy of each row's group, or null if the model has no such group."""
+    energies = [[sum(center) / WATT_SLOTS_PER_KWH for center in centers]]
+    return F.get(vectors.matrix_literal(energies)[0], "group_id")
 
 
 def assign(profiles: DataFrame, centers: vectors.Matrix) -> DataFrame:
@@ -141,12 +147,29 @@ def energy_error(days: DataFrame, predictions: DataFrame, centers: vectors.Matri
     per_group = (
         predictions.groupBy("group_id")
         .agg(F.count("*").alias("prediction_count"))
-        .withColumns({"center_kwh": energy_kwh(center_of(centers)), "real_kwh": households.agg(F.avg("kwh")).scalar()})
+        .withColumns({"center_kwh": center_kwh(centers), "real_kwh": households.agg(F.avg("kwh")).scalar()})
     )
     error = F.expr("try_divide(sum(prediction_count * abs(center_kwh - real_kwh)), sum(prediction_count))")
     return with_overall(per_group, mae_kwh=error)
 
 
+def estimate_errors(estimates: DataFrame, weekdays: DataFrame) -> DataFrame:
+    """Per estimated group, how far the estimates lie from the metered weekday profiles of the same households."""
+    metered = weekdays.select(*WEEKDAY_KEY, F.col("profile").alias("metered"), energy_kwh("profile").alias("kwh"))
+    return (
+        estimates.where("profile IS NOT NULL")
+        .join(metered, WEEKDAY_KEY)
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("weekday_count"),
+            F.max("energy_kwh").alias("estimated_kwh"),
+            F.avg("kwh").alias("metered_kwh"),
+            F.expr("avg(abs(energy_kwh - kwh))").alias("mae_kwh"),
+            F.avg(vectors.absolute_distance("profile", "metered") / SLOTS).alias("mae_w"),
+        )
+    )
+
+
 def unusual_days(days: DataFrame, centers: vectors.Matrix) -> DataFrame:
     """Each day's error against its nearest centre; ``predicted`` is -1 where it is well above the group's mean."""
     errors = materialize(

@@ -114,6 +114,19 @@ def feature_vectors(survey: DataFrame, features: Sequence[str], statistics: Mapp
     )
 
 
+def pair_products(survey: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Per household, as ``extra``: the product of each factor with itself and with every later one.
+
+    Each product is scaled to 0..1 by its range over all answers; a constant one gives 0.
+    """
+    products = f"flatten(transform(factors, (a, i) -> transform(slice(factors, i + 1, {len(factors)}), b -> a * b)))"
+    answers = survey.selectExpr("row_no", "user_id", f"array({', '.join(map(number_sql, factors))}) AS factors")
+    extremes = answers.selectExpr(f"posexplode({products})").groupBy("pos").agg(F.min("col"), F.max("col"))
+    scales = [(low or 0, high - low if low != high else 1) for _, low, high in sorted(extremes.collect())]
+    scaled = F.zip_with(F.expr(products), vectors.matrix_literal(scales), lambda x, scale: (x - scale[0]) / scale[1])
+    return first_answers(answers).select("user_id", scaled.alias("extra"))
+
+
 def site_coordinates(sites: DataFrame, districts: DataFrame) -> DataFrame:
     """Each site's district and its map centre; a district that is listed twice gives its southernmost entry."""
     centres = nan_to_null(districts.select("district", "latitude", "longitude")).dropna()

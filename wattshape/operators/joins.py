@@ -2,50 +2,54 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshape.operators.ordering import PIECE_ROWS
-
 # A key that is not among this many most frequent ones has at most a thousandth of the rows and is joined unsalted.
 _SALTED_KEYS = 1_000
 
+# Pieces fall on tasks at random, so it takes many per task for the tasks to come out even.
+PIECES_PER_TASK = 32
+
 
-def join_all(
-    tables: Sequence[DataFrame], key: str, piece_rows: int = PIECE_ROWS, tasks: int | None = None
-) -> DataFrame:
+def join_all(tables: Sequence[DataFrame], key: str, piece_rows: int = 10_000, tasks: int | None = None) -> DataFrame:
     """The inner join of all tables on ``key``, with one shuffle per table and hot keys spread over many tasks.
 
     Adaptive execution leaves such a chain of joins alone by default, because splitting one join would cost the next
-    another shuffle. Instead, a hot key's rows are salted in the table that has most of them, and its rows in the
-    other tables are repeated for every salt. Give the number of ``tasks`` if the result is much larger than the
-    inputs, since Spark sizes tasks by what they read.
+    another shuffle. Instead, a key with more than ``piece_rows`` rows is salted in the table that has most of them,
+    and its rows in the other tables are repeated for every salt. Give the number of ``tasks`` if the result is much
+    larger than the inputs, since Spark sizes tasks by what they read.
     """
     tables = [table.where(F.col(key).isNotNull()) for table in tables]
-    if len(tables) == 1:
-        return tables[0]
-    keys = reduce(DataFrame.union, (table.select(key, F.lit(at).alias("table")) for at, table in enumerate(tables)))
-    counts = keys.groupBy(key, "table").count().where(F.col("count") > piece_rows)
-    hottest = counts.orderBy(F.desc("count")).take(_SALTED_KEYS)
-    cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    plan = {value: [table, min(rows // piece_rows + 1, 2 * cores)] for value, table, rows in reversed(hottest)}
-    if not plan:
+    hot = _hot_keys(tables, key, piece_rows) if len(tables) > 1 else {}
+    if not hot:
         return _join(tables, [key], tasks)
 
-    entry = F.create_map(*(F.lit(part) for item in plan.items() for part in item))[F.col(key)]
-    home, salts = entry[0], F.coalesce(entry[1], F.lit(1))
+    most_salts = PIECES_PER_TASK * (tasks or tables[0].sparkSession.sparkContext.defaultParallelism)
+    plan = {value: [home, min(rows // piece_rows + 1, most_salts)] for value, (home, rows) in hot.items()}
+    entry = F.from_json(F.lit(json.dumps(plan)), "map<string, array<int>>")[F.col(key).cast("string")]
 
     def salted(at: int, table: DataFrame) -> DataFrame:
-        own_salt = F.pmod(F.hash("*", F.spark_partition_id()), salts)
-        chosen = F.when(home == at, F.array(own_salt)).otherwise(F.sequence(F.lit(0), salts - 1))
-        return table.withColumn("_salt", chosen).withColumn("_salt", F.explode("_salt"))
+        salts = f"IF(_entry[0] = {at}, array(pmod(_hash, _entry[1])), sequence(0, coalesce(_entry[1], 1) - 1))"
+        # The partition takes part in the hash so that exact copies are spread too.
+        marked = table.select("*", entry.alias("_entry"), F.hash("*", F.spark_partition_id()).alias("_hash"))
+        return marked.withColumn("_salt", F.explode(F.expr(salts))).drop("_entry", "_hash")
 
     return _join([salted(at, table) for at, table in enumerate(tables)], [key, "_salt"], tasks).drop("_salt")
 
 
+def _hot_keys(tables: Sequence[DataFrame], key: str, piece_rows: int) -> dict[str, tuple[int, int]]:
+    """For each hot key, as text: the position of the table with most of its rows, and their number."""
+    keys = reduce(DataFrame.union, (table.select(key, F.lit(at).alias("_table")) for at, table in enumerate(tables)))
+    counts = keys.groupBy(key, "_table").agg(F.count("*").alias("_rows")).where(F.col("_rows") > piece_rows)
+    hottest = counts.withColumn(key, F.col(key).cast("string")).orderBy(F.desc("_rows"), key).take(_SALTED_KEYS)
+    return {value: (table, rows) for value, table, rows in reversed(hottest)}
+
+
 def _join(tables: Sequence[DataFrame], keys: list[str], tasks: int | None) -> DataFrame:
     placed = (table.repartition(tasks, *keys) if tasks else table for table in tables)
     return reduce(lambda left, right: left.join(right, keys), placed)

@@ -13,6 +13,7 @@ from wattshape.functions.times import week_id
 from wattshape.operators.readings import DAY_KEY, SLOTS, SLOTS_PER_HOUR, STRETCHES, mean_centiwatts, slot_totals
 
 MAX_EMPTY_SLOTS = 2
+WATT_SLOTS_PER_KWH = 1000 * SLOTS_PER_HOUR
 WEEKDAY_KEY = ["user_id", "week_id"]
 DAY_LOADS = ("max_load", "min_load", "total_load")
 
@@ -156,4 +157,4 @@ def one_column_per_slot(df: DataFrame, curve: str = "profile") -> DataFrame:
 
 def energy_kwh(curve: Column | str) -> Column:
     """The energy of one day's curve of quarter-hour watts."""
-    return vectors.total(curve) / (SLOTS_PER_HOUR * 1000)
+    return vectors.total(curve) / WATT_SLOTS_PER_KWH

@@ -6,9 +6,10 @@ them, so the samples themselves are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from wattshape.functions.times import week_id
 from wattshape.operators import households, scaling, tax, weather
 from wattshape.operators.groups import latest_groups
-from wattshape.operators.joins import join_all
+from wattshape.operators.joins import PIECES_PER_TASK, join_all
 from wattshape.session import concurrently, materialize, task_count
 from wattshape.sources.schemas import HOUSEHOLD_FEATURES
 
@@ -31,7 +32,9 @@ _HOUSEHOLDS_PER_TASK = (200, 10_000)
 class SampleSettings:
     """What goes into the samples. Weather counts strictly between ``start`` and ``end``.
 
-    Tax years follow the local calendar. ``context_scaling`` is the scaling method for income and weather.
+    Tax years follow the local calendar. ``context_scaling`` is the scaling method for income and weather. With
+    ``refreshed_inputs``, households and labels come from the tables last refreshed in the workspace instead of from
+    the survey and the labels among the inputs.
     """
 
     start: date = date(2018, 7, 1)
@@ -41,6 +44,8 @@ class SampleSettings:
     tax_years: tuple[int, ...] = (101, 102, 103, 104, 105)
     context_scaling: str = "min_max"
     test_users_per_group: int = 2
+    household_features: tuple[str, ...] = HOUSEHOLD_FEATURES
+    refreshed_inputs: bool = False
 
     def __post_init__(self) -> None:
         if self.context_scaling not in scaling.METHODS:
@@ -58,7 +63,7 @@ class SampleSettings:
     def widths(self) -> tuple[int, int, int]:
         """The number of household, tax and weather values in a sample."""
         return (
-            len(HOUSEHOLD_FEATURES),
+            len(self.household_features),
             len(self.incomes) * len(self.tax_years),
             len(self.measures) * weather.REPORTS_PER_DAY,
         )
@@ -69,8 +74,8 @@ class SampleSettings:
     @classmethod
     def from_dict(cls, saved: dict) -> SampleSettings:
         """The settings from their JSON form; what is left out keeps its default."""
-        readers = {"start": date.fromisoformat, "end": date.fromisoformat, "tax_years": tuple}
-        return cls(**{name: readers[name](value) if name in readers else value for name, value in saved.items()})
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()}
+        return cls(**values | {name: date.fromisoformat(saved[name]) for name in ("start", "end") if name in saved})
 
 
 @dataclass(frozen=True)
@@ -83,10 +88,10 @@ class SampleSources:
     weather: DataFrame
 
 
-def user_statistics(survey: DataFrame) -> DataFrame:
+def user_statistics(survey: DataFrame, features: Sequence[str]) -> DataFrame:
     # A blank answer changes no statistic, but gives every feature its row even if the survey is empty.
     answers = survey.unionByName(survey.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    return _as_stored(scaling.column_statistics(answers, HOUSEHOLD_FEATURES), "'user'", "''", "''")
+    return _as_stored(scaling.column_statistics(answers, features), "'user'", "''", "''")
 
 
 def tax_statistics(tax_lines: DataFrame) -> DataFrame:
@@ -97,10 +102,13 @@ def weather_statistics(smoothed: DataFrame) -> DataFrame:
     return _as_stored(weather.source_statistics(smoothed), "'weather_' || source_level", "city", "region")
 
 
-def all_statistics(survey: DataFrame, tax_lines: DataFrame, smoothed: DataFrame) -> DataFrame:
+def all_statistics(sources: SampleSources, settings: SampleSettings) -> DataFrame:
     """Everything that a model needs to scale new samples as it scaled the ones it learned from."""
-    families = [user_statistics(survey), tax_statistics(tax_lines), weather_statistics(smoothed)]
-    return reduce(DataFrame.unionByName, families)
+    return (
+        user_statistics(sources.survey, settings.household_features)
+        .unionByName(tax_statistics(sources.tax_lines))
+        .unionByName(weather_statistics(sources.weather))
+    )
 
 
 def _as_stored(statistics: DataFrame, family: str, city: str, place: str) -> DataFrame:
@@ -140,9 +148,9 @@ def holdout_users(user_groups: DataFrame, per_group: int) -> DataFrame:
     )
 
 
-def household_vectors(survey: DataFrame, statistics: DataFrame) -> DataFrame:
+def household_vectors(survey: DataFrame, features: Sequence[str], statistics: DataFrame) -> DataFrame:
     known = scaling.by_attribute(statistics.where("family = 'user'"))
-    return households.feature_vectors(survey, HOUSEHOLD_FEATURES, known)
+    return households.feature_vectors(survey, features, known)
 
 
 def household_context(sources: SampleSources, statistics: DataFrame, settings: SampleSettings) -> DataFrame:
@@ -153,7 +161,7 @@ def household_context(sources: SampleSources, statistics: DataFrame, settings: S
         sources.tax_lines, per_township(statistics), settings.tax_years, settings.incomes, settings.context_scaling
     )
     return (
-        household_vectors(sources.survey, statistics)
+        household_vectors(sources.survey, settings.household_features, statistics)
         .join(labels, "user_id", "left")
         .join(held_out.selectExpr("user_id", "'test' AS subset").distinct(), "user_id", "left")
         .fillna({"subset": "train"})
@@ -182,7 +190,8 @@ def household_days(
     homes, days = concurrently(spark, partial(materialize, homes), partial(materialize, days))
     count = homes.count()
     tasks = task_count(spark, count, *_HOUSEHOLDS_PER_TASK)
-    return join_all([homes, days], "source", max(_HOUSEHOLDS_PER_TASK[0], count // (2 * tasks)), tasks).select(
+    piece_rows = max(_HOUSEHOLDS_PER_TASK[0] // 2, count // (PIECES_PER_TASK * tasks))
+    return join_all([homes, days], "source", piece_rows, tasks).select(
         "user_id",
         F.col("weather_date").alias("sample_date"),
         "subset",

@@ -45,7 +45,7 @@ def train_cluster_model(
     workspace = Workspace(spark, out_dir)
     days = materialize(load_days(spark, data_dir, day_table))
     with kmeans.profile_blocks(days, seed) as blocks:
-        seeded = kmeans.starting_centers(kmeans.summarize(blocks), k, starts, seed)
+        seeded = kmeans.starting_centers(kmeans.summarize(blocks, k), k, starts, seed)
         best = min(kmeans.refine(blocks, seeded, _TRAINING_TOLERANCE, max_iterations), key=lambda c: c.costs.sum())
     centers = best.centers[np.argsort(best.centers.sum(axis=1))].round(2)
 
@@ -84,7 +84,7 @@ def choose_cluster_count(
     The choice is stored as the document ``cluster_count``. All candidates share the same passes over the days.
     """
     with kmeans.profile_blocks(materialize(load_days(spark, data_dir, day_table).select("profile")), seed) as blocks:
-        summary = kmeans.summarize(blocks)
+        summary = kmeans.summarize(blocks, max(candidates))
         counts = sorted(k for k in set(candidates) if k <= len(summary.points))
         seeded = [kmeans.starting_centers(summary, k, starts, seed)[0] for k in counts]
         fitted = kmeans.refine(blocks, seeded, _SELECTION_TOLERANCE)

@@ -28,11 +28,16 @@ SELECT city, tax_year, township, village,
 FROM ({TAX_LINES}) WHERE township IS NOT NULL WINDOW place AS (PARTITION BY city, township)
 """
 
-INCOME_VECTORS = f"""
-SELECT city, township, list(mean_minmax ORDER BY tax_year) || list(median_minmax ORDER BY tax_year) AS tax_vector
-FROM ({SCALED_TAX_LINES}) WHERE village = '合計' GROUP BY 1, 2
-HAVING list(tax_year ORDER BY tax_year) = [101, 102, 103, 104, 105] AND count(mean_minmax + median_minmax) = 5
-"""
+
+def income_vectors(scale: str) -> str:
+    """SQL for the income vectors of the townships, from the ``minmax`` or the ``zscore`` columns."""
+    return f"""
+    SELECT city, township, list(mean_{scale} ORDER BY tax_year) || list(median_{scale} ORDER BY tax_year) AS tax_vector
+    FROM ({SCALED_TAX_LINES}) WHERE village = '合計' GROUP BY 1, 2
+    HAVING list(tax_year ORDER BY tax_year) = [101, 102, 103, 104, 105] AND count(mean_{scale} + median_{scale}) = 5"""
+
+
+INCOME_VECTORS = income_vectors("minmax")
 
 STATION_REPORTS = f"""
 SELECT split_part(area, '-', 1) AS city, split_part(area, '-', 2) AS region, reporttime, temperature, humidity

@@ -1,4 +1,4 @@
-"""The job that all the others lead up to: load curves for households that have no smart meter."""
+"""What all the other jobs lead up to: load curves for households that have no smart meter."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from wattshape.learning.moments import discriminant, with_predictions
 from wattshape.operators import groups, profiles
 from wattshape.operators.samples import SampleSettings, labelled
 from wattshape.plans.experiment import Experiment, class_moments
-from wattshape.sources.tables import load_cluster_models, load_table
+from wattshape.plans.profiles import load_days
+from wattshape.sources.tables import load_cluster_models
 
 
 def estimate_load_profiles(
@@ -31,9 +32,10 @@ def estimate_load_profiles(
     classes = class_moments(labelled(samples))
     classifier = discriminant(classes, range(sum(experiment.settings.widths)))
 
-    last_labelled = load_table(spark, data_dir, "user_groups").agg(F.max("reporttime")).scalar()
+    last_labelled = experiment.labels().agg(F.max("reporttime")).scalar()
     versions = load_cluster_models(data_dir, experiment.workspace).where(F.col("reporttime") <= last_labelled)
-    centers = groups.find_centers(versions, model_name)
+    found = groups.find_centers(versions, model_name)
+    centers = [] if found is None else found
     estimates = (
         with_predictions(samples, list(classes), [classifier])
         .groupBy("user_id", week_id("sample_date").alias("week_id"), F.col("predictions")[0].alias("predicted"))
@@ -44,7 +46,20 @@ def estimate_load_profiles(
             F.max("label").alias("known_group_id"),
             F.expr("min(struct(-days, predicted)).predicted").alias("group_id"),
         )
-        .withColumn("profile", groups.center_of([] if centers is None else centers))
-        .withColumn("energy_kwh", profiles.energy_kwh("profile"))
+        .withColumns({"profile": groups.center_of(centers), "energy_kwh": groups.center_kwh(centers)})
     )
     return experiment.workspace.table("estimated_profiles").replace(estimates)
+
+
+def check_estimates_against_meters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day_table: str | None = None,
+    model_name: str = groups.DEFAULT_MODEL,
+    settings: SampleSettings | None = None,
+) -> DataFrame:
+    """Estimate the load curves and measure their error, in energy and in watts, wherever a meter gives the truth."""
+    estimates = estimate_load_profiles(spark, data_dir, out_dir, model_name=model_name, settings=settings)
+    return groups.estimate_errors(estimates, profiles.weekday_means(load_days(spark, data_dir, day_table)))

@@ -16,10 +16,10 @@ from wattshape.operators import features, samples, scaling, splits, tax, weather
 from wattshape.operators.groups import MAX_GROUPS
 from wattshape.operators.registry import ALL_GROUPS
 from wattshape.operators.samples import SAMPLE_KEY, SampleSettings, SampleSources
-from wattshape.session import collect_at_most, local_frame, materialize, shared_folder
+from wattshape.session import collect_at_most, concurrently, local_frame, materialize, shared_folder
 from wattshape.sources import files, schemas
 from wattshape.sources.registry_store import EVALUATION_ROW, RegistryStore
-from wattshape.sources.tables import load_tables
+from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Workspace, new_run_folder
 
 SETTINGS_DOCUMENT = "sample_settings"
@@ -67,11 +67,26 @@ class Experiment:
             self.settings = dataclasses.replace(self.settings, test_users_per_group=test_users_per_group)
         self._statistics_version: int | None = None
 
+    def households(self) -> DataFrame:
+        """The table of household features. A refreshed one has no file order, so its rows are ordered by content."""
+        if self.settings.refreshed_inputs:
+            return self.workspace.table("household_table").read().withColumn("row_no", F.xxhash64("*"))
+        return load_table(self.spark, self.data_dir, "household_survey")
+
+    def labels(self) -> DataFrame:
+        if self.settings.refreshed_inputs:
+            return self.workspace.table("user_groups").read()
+        return load_table(self.spark, self.data_dir, "user_groups")
+
     def sources(self) -> SampleSources:
-        names = ("household_survey", "user_groups", "income_tax", "city_weather")
-        survey, labels, income, reports = load_tables(self.spark, self.data_dir, *names)
-        smoothed = materialize(weather.smooth(reports, self.settings.start, self.settings.end))
-        return SampleSources(survey, labels, tax.township_lines(income), smoothed)
+        def tax_lines() -> DataFrame:
+            return tax.township_lines(load_table(self.spark, self.data_dir, "income_tax"))
+
+        def smoothed() -> DataFrame:
+            reports = load_table(self.spark, self.data_dir, "city_weather")
+            return materialize(weather.smooth(reports, self.settings.start, self.settings.end))
+
+        return SampleSources(*concurrently(self.spark, self.households, self.labels, tax_lines, smoothed))
 
     def statistics(self, fresh: DataFrame) -> DataFrame:
         """Store ``fresh`` as the scaling statistics. After ``restore``, use the model's own ones instead.
@@ -85,13 +100,20 @@ class Experiment:
         stored = table.read_version(table.versions()[self._statistics_version])
         return materialize(scaling.prefer(stored, fresh, samples.STATISTICS_GROUP))
 
-    def samples(self, subset: str | None = None, *, unlabelled: bool = False) -> DataFrame:
-        """The labelled samples, of all households or of one subset; with ``unlabelled`` also those without a group."""
+    def samples(
+        self, subset: str | None = None, *, unlabelled: bool = False, extra: DataFrame | None = None
+    ) -> DataFrame:
+        """The labelled samples, of all households or of one subset; with ``unlabelled`` also those without a group.
+
+        ``extra`` holds a vector of that name per ``user_id``, which is put in front of the features.
+        """
         sources = self.sources()
-        statistics = self.statistics(samples.all_statistics(sources.survey, sources.tax_lines, sources.weather))
+        statistics = self.statistics(samples.all_statistics(sources, self.settings))
         context = samples.household_context(sources, statistics, self.settings)
         if subset:
             context = context.where(F.col("subset") == subset)
+        if extra is not None:
+            context = context.join(extra, "user_id").withColumn("user_vector", F.concat("extra", "user_vector"))
         days = samples.household_days(context, sources.weather, statistics, self.settings)
         return days if unlabelled else samples.labelled(days)
 

@@ -95,6 +95,17 @@ def pair_plot(
     return describe.pair_grid(load_table(spark, data_dir, dataset), columns, bins)
 
 
+def correlate_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset: str = SURVEY,
+    columns: Sequence[str] = ("floor_area", "occupants", "num_air_conditioners", "issue_4"),
+) -> DataFrame:
+    """The Pearson coefficient of each pair of columns: the figure that a pair plot only suggests."""
+    return describe.correlations(load_table(spark, data_dir, dataset), columns)
+
+
 def export_dataset(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,7 @@
 """DuckDB statements of the results of the exploration jobs with their default arguments."""
 
+from itertools import combinations
+
 from wattshape.plans.households_sql import SURVEY
 
 SURVEY_PREVIEW = f"SELECT * FROM ({SURVEY}) ORDER BY row_no LIMIT 10"
@@ -52,3 +54,11 @@ SURVEY_PAIR_GRID = " UNION ALL ".join(
     FROM ({_binned(x, 20)}) x JOIN ({_binned(y, 20)}) y USING (row_no) GROUP BY ALL"""
     for x, y in [("floor_area", "occupants"), ("floor_area", "issue_4"), ("occupants", "issue_4")]
 )
+
+SURVEY_CORRELATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{x}' AS attribute_x, '{y}' AS attribute_y, count(*) AS row_count,
+           CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END AS correlation
+    FROM ({SURVEY}) WHERE {x} IS NOT NULL AND {y} IS NOT NULL"""
+    for x, y in combinations(["floor_area", "occupants", "num_air_conditioners", "issue_4"], 2)
+)

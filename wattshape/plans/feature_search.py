@@ -13,14 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshape.functions.columns import nan_to_null, number_sql
+from wattshape.functions.columns import nan_to_null
 from wattshape.learning.moments import discriminant, with_predictions
-from wattshape.operators import households, metrics, scaling
+from wattshape.operators import households, metrics
 from wattshape.operators.samples import SampleSettings
 from wattshape.plans.experiment import Experiment, class_moments
 from wattshape.session import concurrently, local_frame, materialize
-from wattshape.sources.schemas import APPLIANCE_COUNTS, CUSTOMER_FEATURES, HOUSEHOLD_FEATURES
-from wattshape.sources.tables import load_table
+from wattshape.sources.schemas import APPLIANCE_COUNTS, CUSTOMER_FEATURES
 
 
 class Trials:
@@ -51,11 +50,12 @@ def eliminate_features(
     """
     experiment = Experiment(spark, data_dir, out_dir, "feature_elimination", settings)
     trials = Trials(experiment.samples())
-    kept, candidates = list(range(sum(experiment.settings.widths))), sorted(HOUSEHOLD_FEATURES)
+    features = experiment.settings.household_features
+    kept, candidates = list(range(sum(experiment.settings.widths))), sorted(features)
     (best,) = trials.score([kept])
     report = [(0, "", best, True)]
-    for step in range(1, len(HOUSEHOLD_FEATURES) + 1):
-        choices = [[at for at in kept if at != HOUSEHOLD_FEATURES.index(name)] for name in candidates]
+    for step in range(1, len(features) + 1):
+        choices = [[at for at in kept if at != features.index(name)] for name in candidates]
         scores = trials.score(choices)
         winner = scores.index(max(scores)) if max(scores) > best else None
         report += [(step, name, scores[at], at == winner) for at, name in enumerate(candidates)]
@@ -63,7 +63,7 @@ def eliminate_features(
             break
         kept, best = choices[winner], scores[winner]
         del candidates[winner]
-    reduced = load_table(spark, data_dir, "household_survey").drop(*set(HOUSEHOLD_FEATURES).difference(candidates))
+    reduced = experiment.households().drop(*set(features).difference(candidates))
     experiment.workspace.table("reduced_households").replace(nan_to_null(reduced))
     return local_frame(spark, report, "round_no int, feature string, score double, accepted boolean")
 
@@ -71,39 +71,29 @@ def eliminate_features(
 def search_feature_products(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     *,
     factors: Sequence[str] = CUSTOMER_FEATURES + APPLIANCE_COUNTS,
     settings: SampleSettings | None = None,
 ) -> DataFrame:
     """Try the product of each pair of ``factors`` in turn, keeping those that raise the score; list all trials."""
-    if not set(factors) <= set(HOUSEHOLD_FEATURES):
-        raise ValueError(f"factors must be among the household features {HOUSEHOLD_FEATURES}")
-    experiment = Experiment(spark, data_dir, None, "product_search", settings)
+    experiment = Experiment(spark, data_dir, out_dir, "product_search", settings)
+    if not set(factors) <= set(experiment.settings.household_features):
+        raise ValueError(f"factors must be among the household features {experiment.settings.household_features}")
     pairs = list(itertools.combinations_with_replacement(factors, 2))
-    survey = load_table(spark, data_dir, "household_survey")
-    samples, products = concurrently(spark, experiment.samples, partial(_scaled_products, survey, pairs))
-    trials = Trials(samples.join(products, "user_id").withColumn("features", F.concat("features", "products")))
+    trials = Trials(experiment.samples(extra=households.pair_products(experiment.households(), factors)))
 
-    width = sum(experiment.settings.widths)
-    kept = list(range(width))
+    # The products come first among the features, so a pair's position is also that of its column.
+    kept = [len(pairs) + at for at in range(sum(experiment.settings.widths))]
     (best,) = trials.score([kept])
     report, scores = [(0, None, None, best, True)], {}
     for at, pair in enumerate(pairs):
         if at not in scores:
             # Until a product is accepted, the trials ahead do not depend on each other.
             ahead = range(at, len(pairs))
-            scores = dict(zip(ahead, trials.score([[*kept, width + later] for later in ahead]), strict=True))
+            scores = dict(zip(ahead, trials.score([[*kept, later] for later in ahead]), strict=True))
         report.append((at + 1, *pair, scores[at], scores[at] > best))
         if scores[at] > best:
-            kept, best, scores = [*kept, width + at], scores[at], {}
+            kept, best, scores = [*kept, at], scores[at], {}
     schema = "trial_no int, feature_a string, feature_b string, score double, accepted boolean"
     return local_frame(spark, report, schema)
-
-
-def _scaled_products(survey: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each household's ``products`` of raw values, scaled to 0..1 by their range over all answers."""
-    names = [f"product_{at}" for at in range(len(pairs))]
-    products = (f"{number_sql(a)} * {number_sql(b)} AS {name}" for name, (a, b) in zip(names, pairs, strict=True))
-    raw = survey.selectExpr("row_no", "user_id", *households.LOCATION, *products)
-    vectors = households.feature_vectors(raw, names, scaling.overall_statistics(raw, names))
-    return materialize(vectors.selectExpr("user_id", "user_vector AS products"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshape.functions.columns import quote
+from wattshape.functions.columns import numeric_columns, quote
 from wattshape.operators import households, samples
 from wattshape.operators.groups import DEFAULT_MODEL
+from wattshape.operators.samples import SampleSettings
 from wattshape.plans.experiment import SETTINGS_DOCUMENT
 from wattshape.plans.groups import refresh_group_relation
 from wattshape.session import concurrently
@@ -19,6 +22,8 @@ from wattshape.sources.csv_files import export_csv, legacy_encodings, read_csv
 from wattshape.sources.tables import load_table, load_tables
 from wattshape.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 BILL_YEAR = 2018
 FIRST_DAY, LAST_DAY = date(BILL_YEAR, 1, 1), date(BILL_YEAR, 12, 31)
 
@@ -110,7 +115,7 @@ def refresh_training_inputs(
     """Refresh the household table and the weekday groups together, and tell which households can be trained on.
 
     Only when both are stored are the period and the chosen attributes saved. Training jobs in the same workspace
-    then use them as their sample settings.
+    then build their samples from these tables, with these settings.
     """
     workspace = Workspace(spark, out_dir)
     switches = {"customers": customers, "appliances": appliances, "bills": bills}
@@ -119,15 +124,24 @@ def refresh_training_inputs(
         partial(export_household_table, spark, data_dir, workspace.root, start=start, end=end, **switches),
         partial(refresh_group_relation, spark, data_dir, workspace.root, model_name=model_name),
     )
-    workspace.document(SETTINGS_DOCUMENT).save(samples.SampleSettings(start, end, humidity, tax_median).to_dict())
+    features = tuple(numeric_columns(table.drop("user_id")))
+    settings = SampleSettings(start, end, humidity, tax_median, household_features=features, refreshed_inputs=True)
+    workspace.document(SETTINGS_DOCUMENT).save(settings.to_dict())
+    log.info("the training inputs in %s are complete", workspace.root)
     return households.training_coverage(table, relation)
 
 
-def household_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def household_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    features: Sequence[str] = schemas.HOUSEHOLD_FEATURES,
+) -> DataFrame:
     """One vector of features scaled to 0..1 per household. The scales are stored as ``household_statistics``."""
     survey = load_table(spark, data_dir, "household_survey")
-    statistics = Workspace(spark, out_dir).table("household_statistics").replace(samples.user_statistics(survey))
-    return samples.household_vectors(survey, statistics)
+    stored = Workspace(spark, out_dir).table("household_statistics").replace(samples.user_statistics(survey, features))
+    return samples.household_vectors(survey, features, stored)
 
 
 def locate_sites(spark: SparkSession, data_dir: str) -> DataFrame:

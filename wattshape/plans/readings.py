@@ -59,11 +59,14 @@ def extract_readings(
     start: datetime | None = datetime(2018, 7, 9),
     end: datetime | None = datetime(2018, 7, 23),
 ) -> DataFrame:
-    """Export the whole-home readings of a period as CSV. Both bounds are inclusive; None leaves a side open."""
+    """Export the whole-home readings of a period as CSV, from which profiles can then be built.
+
+    Both bounds are inclusive; None leaves a side open.
+    """
     in_period = readings.whole_home_readings(load_table(spark, data_dir, "meter_readings"), start, end)
-    extract = in_period.select("user_id", "reported_at", number("w").alias("w"))
-    export_csv(extract, Workspace(spark, out_dir).export("readings_extract"))
-    return extract
+    extract = in_period.withColumn("w", number("w"))
+    export_csv(extract.drop("reported_at"), Workspace(spark, out_dir).export("meter_readings"))
+    return extract.select("user_id", "reported_at", "w")
 
 
 def quarter_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from wattshape.plans.context_sql import (
     WEATHER_SOURCES,
     WEATHER_VECTORS,
     full_days,
+    income_vectors,
     weather_sources,
+    z_score,
 )
 from wattshape.plans.groups_sql import LATEST_LABELS
 from wattshape.plans.households_sql import HOUSEHOLD_VECTORS, SURVEY
@@ -38,12 +40,12 @@ WITH answers AS ({SURVEY}), lines AS (FROM ({TAX_LINES}) WHERE township IS NOT N
 )
 
 
-def _household_days(sources: str, days: str, subset: str) -> str:
+def _household_days(sources: str, days: str, subset: str, incomes: str = INCOME_VECTORS) -> str:
     return f"""
     SELECT homes.user_id, weather_date AS sample_date, {subset} AS subset, group_id AS label,
            user_vector || tax_vector || weather_vector AS features
     FROM ({HOUSEHOLD_VECTORS}) homes
-    JOIN ({INCOME_VECTORS}) incomes ON incomes.city = location_city AND township = location_area
+    JOIN ({incomes}) incomes ON incomes.city = location_city AND township = location_area
     JOIN ({sources}) sources ON sources.user_id = homes.user_id
     JOIN ({days}) days
       ON days.source_level = sources.source_level AND days.city = sources.city AND days.region = sources.region
@@ -51,13 +53,31 @@ def _household_days(sources: str, days: str, subset: str) -> str:
     WHERE is_complete"""
 
 
-HOUSEHOLD_DAYS = _household_days(
+_BY_HOUSEHOLD = f"CASE WHEN homes.user_id IN (SELECT user_id FROM ({HOLDOUT_USERS})) THEN 'test' ELSE 'train' END"
+
+HOUSEHOLD_DAYS = _household_days(WEATHER_SOURCES, WEATHER_VECTORS, _BY_HOUSEHOLD)
+
+SAMPLES = f"SELECT * FROM ({HOUSEHOLD_DAYS}) WHERE label IS NOT NULL"
+
+_Z_SCORES = f"{z_score('temperature', 'place')} AS temperature, {z_score('humidity', 'place')} AS humidity"
+
+_STANDARDIZED_SERIES = f"""
+WITH reports AS ({SMOOTHED_WEATHER})
+SELECT 'region' AS source_level, city, region, reporttime, {_Z_SCORES}
+FROM reports WINDOW place AS (PARTITION BY city, region)
+UNION ALL
+SELECT 'city', city, '', reporttime, avg(temperature), avg(humidity)
+FROM (SELECT city, reporttime, {_Z_SCORES} FROM reports WINDOW place AS (PARTITION BY city)) GROUP BY city, reporttime
+"""
+
+_STANDARDIZED_DAYS = _household_days(
     WEATHER_SOURCES,
-    WEATHER_VECTORS,
-    f"CASE WHEN homes.user_id IN (SELECT user_id FROM ({HOLDOUT_USERS})) THEN 'test' ELSE 'train' END",
+    full_days(_STANDARDIZED_SERIES, "source_level, city, region"),
+    _BY_HOUSEHOLD,
+    income_vectors("zscore"),
 )
 
-SAMPLES = f"SELECT * FROM ({HOUSEHOLD_DAYS}) WHERE label IS NOT NULL"
+STANDARDIZED_SAMPLES = f"SELECT * FROM ({_STANDARDIZED_DAYS}) WHERE label IS NOT NULL"
 
 
 def _shifted(name: str, place: str) -> str:

@@ -80,7 +80,7 @@ def export_csv(df: DataFrame, target: Output, *, byte_order_mark: bool = False,
     Spreadsheets need the byte order mark to recognise UTF-8.
     """
     rows = with_byte_order_mark(df) if byte_order_mark else df
-    times = {name: named(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    times = {name: named(name).cast("string") for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")}
     with target.new_version() as folder:
         rows.withColumns(times).write.options(**DIALECT, encoding=encoding).csv(folder)
     return folder

@@ -68,6 +68,14 @@ TABLES = {
     ),
 }
 
+# The names under which a survey upload stores these tables.
+UPLOADED_AS = {
+    "meter_sites": "sites",
+    "customer_info": "customers",
+    "appliances": "appliance_counts",
+    "power_consumption": "bills",
+}
+
 # Other spellings of the reading columns that occur in the headers of deliveries. Case never matters.
 READING_ALIASES = {"userId": "user_id"}
 

@@ -16,8 +16,8 @@ from wattshape.sources.workspace import Table, Workspace
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``; the known input tables are checked against their declared columns.
 
-    ``data_dir`` is a JDBC URL, ``catalog:<database>``, or a folder that holds ``<name>.parquet``, ``<name>.csv`` or
-    the output ``<name>`` of an earlier job.
+    ``data_dir`` is a folder that holds ``<name>.parquet``, ``<name>.csv`` or the output ``<name>`` of an earlier job.
+    It can also be ``catalog:<database>``, which reaches any source that the session's catalogs know, JDBC included.
     """
     table = find_table(spark, data_dir, name)
     if table is None:
@@ -71,8 +71,6 @@ def require_columns(df: DataFrame, declared: str, name: str) -> None:
 
 
 def _open(spark: SparkSession, data_dir: str, name: str, declared: str | None) -> DataFrame | None:
-    if data_dir.startswith("jdbc:"):
-        return spark.read.jdbc(data_dir, name, properties={"preferTimestampNTZ": "true"})
     if data_dir.startswith("catalog:"):
         qualified = f"{data_dir.removeprefix('catalog:')}.{name}"
         return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
@@ -81,5 +79,9 @@ def _open(spark: SparkSession, data_dir: str, name: str, declared: str | None) -
         return spark.read.parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
         return read_csv(spark, [f"{path}.csv"], declared) if declared else read_csv_inferred(spark, f"{path}.csv")
-    stored = Table(spark, path)
-    return stored.read() if stored.exists() else None
+    workspace = Workspace(spark, data_dir)
+    if (stored := workspace.table(schemas.UPLOADED_AS.get(name, name))).exists():
+        return stored.read()
+    if declared and (exported := workspace.export(name)).exists():
+        return read_csv(spark, [exported.current().folder], declared)
+    return None
