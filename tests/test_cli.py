@@ -27,7 +27,8 @@ def test_every_job_has_help(capsys):
 
 
 def test_a_job_runs_stores_and_prints(spark, small, out, capsys):
-    cli.main(["fill-with-zero", small, "--out-dir", out, "--columns", '["num_fridges"]', "--save-as", f"{out}/r.parquet"])
+    options = ["--out-dir", out, "--columns", '["num_fridges"]', "--save-as", f"{out}/r.parquet"]
+    cli.main(["fill-with-zero", small, *options])
     cli.main(["list-datasets", out])
     assert "appliances_cleaned" in capsys.readouterr().out
     assert load_table(spark, out, "r").columns == ["user_id", "num_fridges"]

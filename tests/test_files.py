@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -18,6 +18,7 @@ from wattshape.plans.households import convert_legacy_survey
 from wattshape.plans.readings import ingest_deliveries
 from wattshape.sources import json_files
 from wattshape.sources.csv_files import export_csv, legacy_encodings, read_csv
+from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Workspace
 
 # Text made up for the tests to trip CSV readers and writers. The second byte of 功 and 許 in Big5 is a backslash.
@@ -87,9 +88,9 @@ def test_deliveries_with_different_headers_are_fully_accounted_for(spark, tmp_pa
         (date(2018, 7, 10), "missing_w", 1, 1),
         (date(2018, 7, 10), "out_of_range", 1, 1),
     ]
-    workspace = Workspace(spark, out)
-    assert rows_of(workspace.table("meter_readings").read()) == [(1, 0, time, 5.0, date(2018, 7, 9))] * 2
-    assert workspace.table("rejected_readings").read().count() == 7
+    usable = (1, 0, time, 5.0, date(2018, 7, 9), datetime(2018, 7, 9, 1), "usable")
+    assert rows_of(load_table(spark, out, "meter_readings")) == [usable] * 2
+    assert load_table(spark, out, "rejected_readings").count() == 7
 
 
 def test_a_file_whose_header_differs_from_its_folder_is_refused(spark, tmp_path):

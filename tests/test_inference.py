@@ -11,12 +11,12 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.support import accuracy, label_f1, macro_f1, query, rows_of, write_tables
+from tests.support import accuracy, assert_same_rows, label_f1, macro_f1, query, rows_of, write_tables
 from wattshape.learning import designs
 from wattshape.learning.networks import Training
 from wattshape.operators.samples import SampleSettings
 from wattshape.plans import anomaly, classifiers, evaluation, feature_search, profiles_sql, registry, samples_sql
-from wattshape.plans.estimation import check_estimates_against_meters, estimate_load_profiles
+from wattshape.plans.estimation import check_estimates_against_meters, estimate_load_profiles, estimate_with_classifier
 from wattshape.plans.experiment import Experiment
 from wattshape.plans.households import refresh_training_inputs
 from wattshape.plans.samples import build_samples, load_scaling_statistics, project_samples, store_scaling_statistics
@@ -204,7 +204,8 @@ def test_an_uploaded_definition_shapes_the_registered_models(spark, small, tmp_p
 
 def plain_discriminant_score(expected: dict, columns: list[int]) -> float:
     """A linear discriminant fitted directly on the chosen columns of the samples."""
-    (x, test), y = (part(expected, s, "features")[:, columns] for s in ("train", "test")), part(expected, "train", "label")
+    x, test = (part(expected, subset, "features")[:, columns] for subset in ("train", "test"))
+    y = part(expected, "train", "label")
     means = np.array([x[y == label].mean(axis=0) for label in range(4)])
     precision = np.linalg.inv((x - means[y]).T @ (x - means[y]) / len(x) + 1e-6 * np.eye(len(columns)))
     distances = [((test - mean) @ precision * (test - mean)).sum(axis=1) for mean in means]
@@ -240,7 +241,8 @@ def test_product_search_accepts_exactly_the_improvements(spark, small, expected)
     answers = query(small, "FROM household_survey ORDER BY row_no").to_pandas()
     products = np.column_stack([answers[row.feature_a] * answers[row.feature_b] for row in trials])
     low, high = np.nanmin(products, axis=0), np.nanmax(products, axis=0)
-    first = dict(zip(answers.user_id[::-1], ((products - low) / np.where(low < high, high - low, 1))[::-1], strict=True))
+    scaled = (products - low) / np.where(low < high, high - low, 1)
+    first = dict(zip(answers.user_id[::-1], scaled[::-1], strict=True))
     widened = {at: {**sample, "features": [*sample["features"], *first[at[0]]]} for at, sample in expected.items()}
     best, kept = start.score, list(range(78))
     for row in trials:
@@ -265,6 +267,32 @@ def test_estimates_cover_households_without_a_group(spark, small):
     assert len(known) < len(rows) and accuracy(known) >= 0.75
 
 
+@pytest.mark.parametrize("train", [classifiers.train_svm, classifiers.train_network])
+def test_a_registered_classifier_votes_on_the_weekdays_of_all_households(spark, small, out, train):
+    votes = defaultdict(list)
+    for row in train(spark, small, out, model_name="in use").collect():
+        votes[row.user_id, row.sample_date.isoweekday()].append(row.predicted)
+    rows = estimate_with_classifier(spark, small, out, classifier="in use").collect()
+    everyone = query(small, f"SELECT DISTINCT user_id, isodow(sample_date) FROM ({samples_sql.HOUSEHOLD_DAYS})")
+    assert sorted(row[:2] for row in rows) == rows_of(everyone)
+    winners = {weekday: max(sorted(own), key=own.count) for weekday, own in votes.items()}
+    assert winners.items() < {row[:2]: row.group_id for row in rows}.items()
+
+
+def test_stored_samples_are_reused_without_the_input_tables(spark, small, tmp_path, out):
+    settings, nowhere = SampleSettings(humidity=False, test_users_per_group=1), str(tmp_path / "no tables")
+    stored = build_samples(spark, small, out, model_name="dry", settings=settings).collect()
+    trained = classifiers.train_svm(spark, nowhere, out, settings=SampleSettings(reuse="dry")).collect()
+    check_subsets(trained, {key(row): row for row in stored})
+    tested = evaluation.evaluate_svm(spark, small, out).collect()
+    held_out = {key(row): row.predicted for row in trained if row.subset == "test"}
+    assert {key(row): row.predicted for row in tested} == held_out != {}
+    of_model = load_scaling_statistics(spark, out, model_name=classifiers.SVM_NAME, part="SVM")
+    assert_same_rows(of_model, query(small, samples_sql.SCALING_STATISTICS))
+    with pytest.raises(FileNotFoundError, match="nothing is stored"):
+        classifiers.train_svm(spark, small, out, settings=SampleSettings(reuse="absent"))
+
+
 def test_estimates_are_checked_against_the_metered_weekdays(spark, small, out):
     report = check_estimates_against_meters(spark, small, out).collect()
     metered = {row[:2]: row[3] for row in rows_of(query(small, profiles_sql.WEEKDAY_PROFILES))}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +39,8 @@ def test_packed_blocks_are_rebuilt_when_the_cache_is_lost(spark):
     with blocks.packed(spark.range(1_000).selectExpr("array(double(id), 1D) AS v")) as cached:
         before = blocks.reduce_blocks(cached, lambda block: block["v"].sum(axis=0))
         spark.catalog.clearCache()
-        assert list(blocks.reduce_blocks(cached, lambda block: block["v"].sum(axis=0))) == list(before) == [499_500, 1_000]
+        after = blocks.reduce_blocks(cached, lambda block: block["v"].sum(axis=0))
+    assert list(after) == list(before) == [499_500, 1_000]
 
 
 def test_projection_agrees_with_a_singular_value_decomposition(frame):
@@ -72,7 +76,8 @@ def test_svm_with_all_landmarks_solves_the_exact_kernel_problem(rings):
         return np.exp(-0.5 * ((points[:, None] - others[None]) ** 2).sum(axis=2))
 
     scores = kernel(model.landmarks) @ model.weights[:-1] + model.weights[-1]
-    assert scores == pytest.approx((kernel(points) + 1) @ (2 * 10 * signs * np.maximum(0, 1 - signs * scores)), abs=1e-4)
+    slacks = np.maximum(0, 1 - signs * scores)
+    assert scores == pytest.approx((kernel(points) + 1) @ (2 * 10 * signs * slacks), abs=1e-4)
 
 
 def test_svm_folds_generalise_and_never_see_their_own_labels(rings):
@@ -108,7 +113,7 @@ def test_network_trained_on_several_tasks_generalises_and_is_repeatable(rings):
 
     def trained() -> Network:
         network = Network(designs.plain_classifier([2], 3))
-        with networks.training_blocks(rows.where("fold_no > 1")) as cached:
+        with networks.training_blocks(rows.where("fold_no > 1"), tasks=3) as cached:
             networks.train(cached, {0: network}, networks.cross_entropy, Training(8, batch_size=4, learning_rate=0.02))
         return network
 
@@ -118,8 +123,28 @@ def test_network_trained_on_several_tasks_generalises_and_is_repeatable(rings):
     assert np.array_equal(trained().weights, network.weights)
 
 
+def test_each_model_gets_its_own_tasks_in_proportion_to_its_rows(spark):
+    rows = spark.range(20_000, numPartitions=13).selectExpr("array(double(id)) AS inputs", "int(id < 50) AS model_no")
+
+    def rows_per_model(partition) -> Counter:
+        return Counter(number for block in partition for number in block["model_no"].tolist())
+
+    with networks.training_blocks(rows.withColumn("ticket", ticket(["inputs"], 0))) as cached:
+        *common, rare = blocks.reduce_partitions(cached, lambda partition: [rows_per_model(partition)], operator.add)
+    assert rare == {1: 50}
+    assert common == [{0: pytest.approx(5_000, rel=0.1)}] * 4
+
+
 @pytest.mark.parametrize(
-    "layer", [{}, {"type": "attention"}, {"type": "dense"}, designs.dense(0), designs.dense(2, "x"), {"type": "lstm", "units": 2}]
+    "layer",
+    [
+        {},
+        {"type": "attention"},
+        {"type": "dense"},
+        designs.dense(0),
+        designs.dense(2, "x"),
+        {"type": "lstm", "units": 2},
+    ],
 )
 def test_faulty_layer_definitions_are_refused(layer):
     with pytest.raises(ValueError, match="layer"):

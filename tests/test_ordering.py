@@ -43,7 +43,8 @@ def test_a_hot_station_is_smoothed_in_pieces_with_the_same_result(spark, awkward
     skewed = reports.union(copies).union(reports.withColumn("area", F.lit("甲市-東")))
     assert ordering.has_hot_group(weather.station_reports(skewed), weather.STATION, piece_rows)
     skewed.toPandas().to_parquet(tmp_path / "city_weather.parquet", coerce_timestamps="us")
-    assert_same_rows(weather.smooth(skewed, *PERIOD, piece_rows), query(str(tmp_path), context_sql.SMOOTHED_WEATHER))
+    smoothed = weather.smooth(weather.reports_between(skewed, *PERIOD), piece_rows)
+    assert_same_rows(smoothed, query(str(tmp_path), context_sql.SMOOTHED_WEATHER))
 
 
 @pytest.mark.parametrize(

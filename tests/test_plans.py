@@ -7,8 +7,9 @@ import re
 import pytest
 
 from tests.support import executed_plan
-from wattshape.operators import groups, households, profiles, scaling, tax
+from wattshape.operators import groups, households, profiles, tax
 from wattshape.plans import context, readings, registry, samples
+from wattshape.plans.groups import group_energy_error, group_sizes
 from wattshape.plans.households import FIRST_DAY, LAST_DAY
 from wattshape.plans.profiles import calendar_gaps, hourly_load, load_days
 from wattshape.sources.tables import load_table
@@ -29,11 +30,21 @@ def test_shuffle_counts(spark, small, job, count):
     assert shuffles(executed_plan(job(spark, small))) == count
 
 
+@pytest.mark.parametrize("job", [group_sizes, group_energy_error])
+def test_group_reports_take_one_pass_without_joins(spark, small, job):
+    plan = executed_plan(job(spark, small))
+    assert plan.count("Scan ") == 1 and "Join" not in plan
+
+
+def test_weather_sources_come_from_one_scan_of_the_reports(spark, small):
+    assert "ReusedExchange" in executed_plan(context.choose_weather_sources(spark, small))
+
+
 def test_filters_and_columns_reach_the_scan(spark, small, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     means = executed_plan(readings.quarter_hour_means(spark, small))
     assert "EqualTo(channelid,0)" in means and "LessThanOrEqual(w,10000.0)" in means and "received_on" not in means
-    assert "GreaterThanOrEqual(reporttime,2018-07-09" in executed_plan(readings.extract_readings(spark, small))
+    assert "GreaterThanOrEqual(reporttime,2018-07-09" in executed_plan(readings.extract_study_fortnight(spark, small))
     assert "LessThan(reporttime,2018-07-30" in executed_plan(context.smooth_weather(spark, small))
     assert "evaluations" not in executed_plan(registry.list_layers(spark, small))
 
@@ -65,5 +76,5 @@ def test_a_hot_township_is_split_when_its_statistics_are_too_large_to_broadcast(
         "sqrt(id) AS mean_income",
         "cbrt(id) AS median_income",
     )
-    scaled = tax.scaled_lines(lines, scaling.column_statistics(lines, tax.INCOMES, tax.TOWNSHIP))
+    scaled = tax.scaled_lines(lines, tax.township_statistics(lines))
     assert "skew=true" in executed_plan(scaled)

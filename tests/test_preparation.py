@@ -12,6 +12,7 @@ from wattshape.plans import exploration, households_sql, preparation, preparatio
 from wattshape.sources.workspace import Workspace
 
 INFINITY = float("inf")
+DWELLINGS = "SELECT row_no, user_id, dwelling_type FROM household_survey"
 
 
 def exported_json(spark, out: str, name: str) -> list[dict]:
@@ -92,7 +93,8 @@ def test_scaling_reports_every_numeric_column_and_feeds_the_next_job(spark, smal
     report = {name: row for line in lines for name, row in line.items()}
     assert len(report) == 22
     assert (report["occupants"]["mean_value"], report["occupants"]["std_value"]) == pytest.approx((0, 1))
-    assert report["issue_1"]["p50"] == query(small, f"SELECT median(issue_1) FROM ({households_sql.SURVEY})")[0][0].as_py()
+    ((median,),) = rows_of(query(small, f"SELECT median(issue_1) FROM ({households_sql.SURVEY})"))
+    assert report["issue_1"]["p50"] == median
     exploration.describe_dataset(spark, out, out, dataset="household_survey_scaled", columns=["floor_area"])
     (summary,) = exported_json(spark, out, "household_survey_scaled_summary")
     assert (summary["min_value"], summary["max_value"]) == ({"floor_area": 0}, {"floor_area": 1})
@@ -102,7 +104,7 @@ def test_scaling_reports_every_numeric_column_and_feeds_the_next_job(spark, smal
     ("job", "dataset", "statement"),
     [
         (preparation.split_randomly, "power_consumption", households_sql.BILLS),
-        (preparation.split_by_category, "household_survey", "SELECT row_no, user_id, dwelling_type FROM household_survey"),
+        (preparation.split_by_category, "household_survey", DWELLINGS),
         (preparation.prepare_table, "household_survey", preparation_sql.PREPARED_FEATURES),
     ],
     ids=["random", "stratified", "chain"],

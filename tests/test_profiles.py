@@ -1,11 +1,24 @@
 from __future__ import annotations
 
 import csv
+import itertools
+import re
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from tests.support import NAN, assert_same_rows, day_of_readings, exported_text, query, rows_of, write_table, write_tables
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    day_of_readings,
+    exported_text,
+    query,
+    rows_of,
+    write_table,
+    write_tables,
+)
+from wattshape.functions.times import exact_time
 from wattshape.operators import profiles, readings
 from wattshape.plans import profiles as jobs
 from wattshape.plans import profiles_sql, readings_sql
@@ -17,6 +30,30 @@ DAY = date(2018, 7, 9)
 READINGS = schemas.TABLES["meter_readings"]
 
 
+def plain_exact_time(text: str) -> datetime | None:
+    fields = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d)", text, re.ASCII)
+    try:
+        return fields and datetime(*map(int, fields.groups()))
+    except ValueError:
+        return None
+
+
+def test_only_exactly_written_real_times_are_read(frame):
+    # Damaged times made up for the test: any two characters changed, and every spelling that a cast is lenient about.
+    good, others = "2016-02-29 01:02:03", ["", "0", "9", " ", "-", ":", ".", "+", "T", "Z", "\t", "\x7f", "３"]
+    texts = {
+        good[:a] + x + good[a + 1 : b] + y + good[b + 1 :]
+        for a, b in itertools.combinations(range(len(good) + 1), 2)
+        for x, y in itertools.product(others, repeat=2)
+    }
+    dates = itertools.product(["", " ", "+", "-"], ["2018", "0000", "0001", "02018"], ["-7", "-07"], ["-9", "-09"])
+    clocks = itertools.product([" ", "T"], ["1", "01", "24"], [":2", ":02"], ["", ":3", ":03", ":60"])
+    endings = ["", " ", ".", ".5", ".55", "Z", "UT", "+1", "+01", ":04", "+1:00", "\n"]
+    texts |= {"".join([*day, *clock, ending]) for day, clock, ending in itertools.product(dates, clocks, endings)}
+    found = frame("text string", [(text,) for text in texts]).select("text", exact_time("text")).collect()
+    assert dict(found) == {text: plain_exact_time(text) for text in texts}
+
+
 @pytest.mark.parametrize(
     ("missing", "max_empty", "status"),
     [
@@ -76,9 +113,25 @@ def test_later_jobs_can_start_from_the_stored_days(spark, small, out):
     assert_same_rows(weekdays, query(small, profiles_sql.WEEKDAY_PROFILES))
 
 
+def test_a_day_table_with_one_column_per_slot_reads_back_exactly(spark, awkward, out):
+    days = jobs.build_day_profiles(spark, awkward, out, csv=True).drop("uuid")
+    Path(out, "wide.csv").symlink_to(Workspace(spark, out).export("day_profiles").current().folder)
+    assert rows_of(jobs.load_days(spark, out, "wide")) == rows_of(days)
+
+
+def test_a_wide_day_table_may_use_other_spellings_but_not_empty_slots(spark, tmp_path):
+    header = ",".join(["User_ID", "Reporttime", *profiles.SLOT_COLUMNS, "Max_load", "Min_load", "Total_load"])
+    for name, last_slot in [("whole", "2"), ("torn", "")]:
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n7,{DAY},{'2,' * 95}{last_slot},2,2,48\n")
+    assert rows_of(jobs.load_days(spark, str(tmp_path), "whole")) == [(7, DAY, [2.0] * 96, 2.0, 2.0, 48.0)]
+    with pytest.raises(Exception, match="empty slot in the day of meter 7 2018-07-09"):
+        jobs.load_days(spark, str(tmp_path), "torn").collect()
+
+
 def test_wrong_columns_are_named(spark, tmp_path):
     write_table(tmp_path / "meter_readings.parquet", "user_id string, channelid int, reporttime string, w double", [])
-    with pytest.raises(ValueError, match="user_id must be bigint but is string; received_on must be date but is missing"):
+    both_problems = "user_id must be bigint but is string; received_on must be date but is missing"
+    with pytest.raises(ValueError, match=both_problems):
         jobs.build_day_profiles(spark, str(tmp_path))
 
 
@@ -103,7 +156,7 @@ def test_stopped_merge_resumes_even_if_more_has_arrived(spark, tmp_path, out, st
 
 
 def test_extract_without_bounds_takes_all_times(spark, awkward, out):
-    extract = extract_readings(spark, awkward, out, start=None, end=None)
+    extract = extract_readings(spark, awkward, out)
     everything = f"FROM ({readings_sql.TIMED_READINGS}) WHERE channelid = 0 AND reported_at IS NOT NULL"
     assert_same_rows(extract, query(awkward, f"SELECT user_id, reported_at, w {everything}"))
     parts = exported_text(Workspace(spark, out).export("meter_readings").current().folder)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, query, rows_of
+from wattshape.plans import maintenance
 from wattshape.plans.households import export_household_table, upload_survey
 from wattshape.plans.households_sql import SURVEY
 from wattshape.session import collect_at_most, materialize, shared_folder
@@ -44,6 +45,21 @@ def test_the_last_upsert_of_a_key_wins(spark, frame, out):
     assert rows_of(table.compact()) == rows_of(table.read()) == expected
 
 
+def test_backups_can_be_listed_restored_and_compacted(spark, frame, out):
+    table = Workspace(spark, out).table("t", ["id"])
+    for rows in ([(1, "a"), (2, "a")], [(2, "b")], [(1, "wrong")]):
+        table.upsert(frame(PAIRS, rows))
+    assert rows_of(maintenance.restore_backup(spark, out, dataset="t", version_no=2)) == [(1, "a"), (2, "b")]
+    table.upsert(frame(PAIRS, [(1, "c")]), "delivery-1")
+    assert rows_of(maintenance.compact_table(spark, out, dataset="t")) == rows_of(table.read()) == [(1, "c"), (2, "b")]
+    kinds = [row[1] for row in rows_of(maintenance.list_versions(spark, out, dataset="t"))]
+    assert kinds == ["upsert", "upsert", "upsert", "replace", "upsert", "replace"]
+    with pytest.raises(LookupError, match="no version 7"):
+        maintenance.restore_backup(spark, out, dataset="t", version_no=7)
+    with pytest.raises(ValueError, match="would not be applied again"):
+        maintenance.restore_backup(spark, out, dataset="t", version_no=4)
+
+
 def test_a_second_writer_is_noticed(spark, out):
     document = Workspace(spark, out).document("d")
     with pytest.raises(RuntimeError, match="another run"), document.new_version():

@@ -26,6 +26,7 @@ from wattshape.plans import (
     feature_search,
     groups,
     households,
+    maintenance,
     preparation,
     profiles,
     readings,
@@ -38,6 +39,7 @@ from wattshape.streaming import jobs as streams
 JOBS = (
     readings.ingest_deliveries,
     readings.extract_readings,
+    readings.extract_study_fortnight,
     readings.quarter_hour_means,
     readings.count_reporting_meters,
     readings.power_quartiles_by_channel,
@@ -100,6 +102,7 @@ JOBS = (
     feature_search.eliminate_features,
     feature_search.search_feature_products,
     estimation.estimate_load_profiles,
+    estimation.estimate_with_classifier,
     estimation.check_estimates_against_meters,
     exploration.list_datasets,
     exploration.preview_dataset,
@@ -125,6 +128,9 @@ JOBS = (
     registry.list_training_datasets,
     registry.list_evaluations,
     registry.list_choices,
+    maintenance.list_versions,
+    maintenance.restore_backup,
+    maintenance.compact_table,
     streams.keep_quarter_hour_means,
     streams.keep_day_profiles,
     streams.keep_group_relation,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,15 @@ def named(name: str) -> Column:
     return F.col(quote(name))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as one constant of an array or map type. ``lit`` would build one expression per element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def text_array(values: Iterable[str]) -> Column:
+    return constant(list(values), "array<string>")
+
+
 def double_sql(value: float | None) -> str:
     """SQL for a double literal that keeps every bit of ``value``."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"

@@ -7,17 +7,23 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+from wattshape.functions.columns import quote
 
 
-def looks_like_time(text: str) -> Column:
-    """Whether a text column is written exactly as ``yyyy-MM-dd HH:mm:ss``. Casts alone accept much more."""
-    return F.col(text).rlike(_EXACT_TIME)
+def exact_time(column: str) -> Column:
+    """The time in a text column, or null unless it is a real time written exactly as ``yyyy-MM-dd HH:mm:ss``.
 
+    A cast alone also accepts padding, signs, short fields, fractions and zones. Each of those moves a separator or
+    changes the first or last character, which is much cheaper to test for every reading than a regular expression.
+    """
+    text = quote(column)
 
-def exact_time(text: str) -> Column:
-    """The time in a text column, or null unless it is a real time written as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(looks_like_time(text), F.col(text).try_cast("timestamp_ntz"))
+    def byte(position: int) -> str:
+        return f"ascii(string(substr(binary({text}), {position}, 1)))"
+
+    separators = f"{byte(5)} = ascii('-') AND {byte(11)} = ascii(' ') AND {byte(17)} = ascii(':')"
+    ends = f"octet_length({text}) = 19 AND {text} >= '0001' AND {byte(19)} BETWEEN ascii('0') AND ascii('9')"
+    return F.expr(f"IF({separators} AND {ends}, try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 
 def time_literal(moment: date | str) -> Column:

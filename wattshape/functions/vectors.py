@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattshape.functions.columns import constant
+
 Matrix = np.ndarray | Sequence[Sequence[float]]
 
 
 def matrix_literal(matrix: Matrix) -> Column:
     """A small matrix as one constant, instead of one expression per number."""
-    return F.from_json(F.lit(json.dumps(np.asarray(matrix, dtype=float).tolist())), "array<array<double>>")
+    return constant(np.asarray(matrix, dtype=float).tolist(), "array<array<double>>")
 
 
 def total(vector: Column | str) -> Column:
@@ -35,9 +36,9 @@ def add_up(vectors: Column | str, length: int) -> Column:
     return F.aggregate(vectors, zeros, lambda so_far, vector: F.zip_with(so_far, vector, lambda a, b: a + b))
 
 
-def is_complete(vector: Column | str, length: int) -> Column:
+def is_complete(vector: str, length: int) -> Column:
     """Whether a vector has exactly ``length`` values and none of them is null. Never null itself."""
-    return F.coalesce((F.size(vector) == length) & (F.size(F.array_compact(vector)) == length), F.lit(False))
+    return F.expr(f"coalesce(size({vector}) = {length} AND size(array_compact({vector})) = {length}, false)")
 
 
 def quantile(ordered: Column, share: float) -> Column:

@@ -78,8 +78,9 @@ def reduce_partitions(
     def as_partial(part: int, result: Any) -> pa.RecordBatch:
         return pa.record_batch({"part": pa.array([part], pa.int32()), "payload": [pickle.dumps(result)]})
 
-    def merged(partials: list[tuple[int, bytes]]) -> Any:
-        return reduce(combine, (pickle.loads(payload) for _, payload in sorted(partials)))
+    def merged(partials: pa.Table) -> Any:
+        in_order = (partials["payload"][at] for at in np.argsort(partials["part"]))
+        return reduce(combine, (pickle.loads(payload.as_buffer()) for payload in in_order))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = _blocks(batches)
@@ -87,8 +88,7 @@ def reduce_partitions(
             yield as_partial(TaskContext.get().partitionId(), function(itertools.chain([first], blocks)))
 
     def per_branch(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-        result = merged(list(zip(partials["part"].to_pylist(), partials["payload"].to_pylist(), strict=True)))
-        return pa.Table.from_batches([as_partial(key[0].as_py(), result)])
+        return pa.Table.from_batches([as_partial(key[0].as_py(), merged(partials))])
 
     partials = df.mapInArrow(per_partition, _PARTIAL)
     count = partials.rdd.getNumPartitions()
@@ -96,8 +96,8 @@ def reduce_partitions(
         count = -(-count // FAN_IN)
         branches = partials.withColumn("branch", F.expr(f"part div {FAN_IN}")).repartition(count, "branch")
         partials = branches.groupBy("branch").applyInArrow(per_branch, _PARTIAL)
-    collected = partials.collect()
-    return merged(collected) if collected else None
+    collected = partials.toArrow()
+    return merged(collected) if collected.num_rows else None
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:

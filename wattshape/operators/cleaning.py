@@ -46,4 +46,5 @@ def fill_median(df: DataFrame, columns: Sequence[str] | None = None, fallback: f
 
 
 def _fill(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
-    return df.withColumns({name: F.expr(f"coalesce({number_sql(name)}, {double_sql(v)})") for name, v in values.items()})
+    filled = {name: F.expr(f"coalesce({number_sql(name)}, {double_sql(value)})") for name, value in values.items()}
+    return df.withColumns(filled)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
-from wattshape.functions.columns import double_sql, number, number_sql, numeric_columns, present_sql
-from wattshape.operators.ordering import Span, values_at_ranks
+from wattshape.functions.columns import double_sql, number, number_sql, numeric_columns, present_sql, text_array
+from wattshape.operators.ordering import Rank, Span, values_at_ranks
 from wattshape.operators.scaling import long_values, overall_statistics
 from wattshape.session import local_frame
 
@@ -26,9 +26,9 @@ def attribute_profile(df: DataFrame) -> DataFrame:
         df.agg(F.count("*").alias("rows"), F.expr(f"array({counts})").alias("filled"))
         .select("rows", F.posexplode("filled").alias("position", "filled_count"))
         .select(
-            F.get(F.lit(df.columns), "position").alias("attribute"),
+            F.get(text_array(df.columns), "position").alias("attribute"),
             (F.col("position") + 1).alias("column_no"),
-            F.get(F.lit([_kind(field.dataType) for field in df.schema]), "position").alias("data_type"),
+            F.get(text_array(_kind(field.dataType) for field in df.schema), "position").alias("data_type"),
             "filled_count",
             F.expr("filled_count < rows").alias("has_missing"),
         )
@@ -52,14 +52,14 @@ def exact_quantiles(
         for series, (name, known) in enumerate(statistics.items())
     }
     positions = {(name, share): share * (span.rows - 1) for name, span in spans.items() for share in shares}
-    ranks = {
-        span: {side(positions[name, share]) for share in shares for side in (math.floor, math.ceil)}
-        for name, span in spans.items()
+    neighbours = {
+        (name, share): [Rank(spans[name], side(position)) for side in (math.floor, math.ceil)]
+        for (name, share), position in positions.items()
     }
-    found = values_at_ranks(long_values(df, list(spans)), ranks)
+    found = values_at_ranks(long_values(df, list(spans)), itertools.chain(*neighbours.values()))
     quantiles = {}
     for (name, share), position in positions.items():
-        below, above = (found[spans[name].series, side(position)] for side in (math.floor, math.ceil))
+        below, above = (found[rank] for rank in neighbours[name, share])
         quantiles[name, share] = below if below == above else below * (1 - position % 1) + above * (position % 1)
     return quantiles
 
@@ -181,4 +181,4 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _pair_names(names: list[str]) -> list[Column]:
-    return [F.get(F.lit(names).cast("array<string>"), side).alias(f"attribute_{side}") for side in ("x", "y")]
+    return [F.get(text_array(names), side).alias(f"attribute_{side}") for side in ("x", "y")]

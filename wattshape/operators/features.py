@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshape.functions.columns import chosen_columns, named, number_sql, numeric_columns, present_sql
+from wattshape.functions.columns import chosen_columns, constant, named, number_sql, numeric_columns, present_sql
 from wattshape.session import collect_at_most
 
 # Every category widens every row, so a column with more values than this is an id rather than a category.
@@ -43,7 +42,7 @@ def categories(df: DataFrame, column: str) -> list:
 
 def indicators(df: DataFrame, column: str, known: Sequence[Any]) -> Column:
     """An array with 1 at the position of the row's category and 0 elsewhere; all 0 for other values."""
-    listed = F.from_json(F.lit(json.dumps(list(known), default=str)), f"array<{dict(df.dtypes)[column]}>")
+    listed = constant(list(known), f"array<{dict(df.dtypes)[column]}>")
     return F.transform(listed, lambda category: category.eqNullSafe(named(column)).cast("int"))
 
 

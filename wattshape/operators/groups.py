@@ -123,14 +123,20 @@ def center_curves(models: DataFrame) -> DataFrame:
 
 
 def sizes(days: DataFrame, centers: vectors.Matrix) -> DataFrame:
-    """Days, weekday profiles and households per group. ``days`` is read twice."""
-    day_counts = assign(days, centers).groupBy("group_id").agg(F.count("*").alias("day_count"))
-    members = (
-        weekday_groups(weekday_means(days), centers)
+    """Days, weekday profiles and households per group, from one pass in which each weekday carries its days' groups."""
+    weekdays = weekday_means(assign(days, centers), day_groups=F.collect_list("group_id"))
+    counts = (
+        assign(weekdays, centers)
+        .selectExpr("user_id", "posexplode(array_prepend(day_groups, group_id)) AS (position, group_id)")
+        .groupBy("user_id", "group_id")
+        .agg(F.expr("count_if(position > 0) AS days"), F.expr("count_if(position = 0) AS weekdays"))
         .groupBy("group_id")
-        .agg(F.count("*").alias("member_count"), F.count_distinct("user_id").alias("user_count"))
+        .agg(
+            F.sum("days").alias("day_count"),
+            F.sum("weekdays").alias("member_count"),
+            F.expr("count_if(weekdays > 0)").alias("user_count"),
+        )
     )
-    counts = day_counts.join(members, "group_id", "full").fillna(0)
     return with_overall(counts, all_days=F.sum("day_count"), in_use=F.count_if(F.col("member_count") > 0)).selectExpr(
         "group_id",
         "day_count",
@@ -141,16 +147,27 @@ def sizes(days: DataFrame, centers: vectors.Matrix) -> DataFrame:
     )
 
 
-def energy_error(days: DataFrame, predictions: DataFrame, centers: vectors.Matrix) -> DataFrame:
-    """How far the energy of the predicted groups lies from the real mean daily energy of the households in ``days``."""
-    households = days.groupBy("user_id").agg(F.avg(energy_kwh("profile")).alias("kwh"))
+def energy_error(days: DataFrame, centers: vectors.Matrix) -> DataFrame:
+    """How far the energy of each weekday's group lies from the real mean daily energy of all households."""
+    households = (
+        assign(weekday_means(days, kwh=F.sum(energy_kwh("profile"))), centers)
+        .groupBy("user_id")
+        .agg(F.collect_list("group_id").alias("weekday_groups"), F.expr("sum(kwh) / sum(day_count) AS kwh"))
+    )
+    # A household's own energy travels with the first of its seven predictions, so that it counts once.
     per_group = (
-        predictions.groupBy("group_id")
-        .agg(F.count("*").alias("prediction_count"))
-        .withColumns({"center_kwh": center_kwh(centers), "real_kwh": households.agg(F.avg("kwh")).scalar()})
+        households.selectExpr("kwh", "posexplode(weekday_groups) AS (position, group_id)")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("prediction_count"),
+            F.expr("count_if(position = 0) AS households"),
+            F.expr("sum(kwh) FILTER (WHERE position = 0) AS kwh"),
+        )
+        .withColumn("center_kwh", center_kwh(centers))
     )
-    error = F.expr("try_divide(sum(prediction_count * abs(center_kwh - real_kwh)), sum(prediction_count))")
-    return with_overall(per_group, mae_kwh=error)
+    compared = with_overall(per_group, real_kwh=F.expr("sum(kwh) / sum(households)")).drop("households", "kwh")
+    error = F.expr("sum(prediction_count * abs(center_kwh - real_kwh)) / sum(prediction_count)")
+    return with_overall(compared, mae_kwh=error)
 
 
 def estimate_errors(estimates: DataFrame, weekdays: DataFrame) -> DataFrame:

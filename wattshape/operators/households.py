@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions import vectors
 from wattshape.functions.columns import named, nan_to_null, number_sql
 from wattshape.functions.times import time_literal
 from wattshape.operators.joins import join_all
-from wattshape.operators.scaling import scaled_sql
+from wattshape.operators.scaling import by_attribute, column_statistics, scaled_sql
 
 MONTHS_PER_BILL = 2
 LOCATION = ["location_city", "location_area"]
@@ -104,9 +104,17 @@ def first_answers(survey: DataFrame) -> DataFrame:
     return answers.where("_answer = 1").drop("_answer")
 
 
-def feature_vectors(survey: DataFrame, features: Sequence[str], statistics: Mapping[str, Row]) -> DataFrame:
+def feature_statistics(survey: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The scaling statistics of each feature over all answers."""
+    # A blank answer changes no statistic, but gives every feature its row even if there are no answers.
+    blank = survey.sparkSession.range(1, numPartitions=1).select()
+    return column_statistics(survey.unionByName(blank, allowMissingColumns=True), features)
+
+
+def feature_vectors(survey: DataFrame, features: Sequence[str], statistics: DataFrame) -> DataFrame:
     """Each household's first answer as a ``user_vector`` scaled to 0..1; a constant feature gives 0."""
-    values = ", ".join(scaled_sql(name, statistics.get(name), constant=0.0) for name in features)
+    known = by_attribute(statistics)
+    values = ", ".join(scaled_sql(name, known.get(name), constant=0.0) for name in features)
     return (
         first_answers(survey)
         .selectExpr("user_id", *LOCATION, f"array({values}) AS user_vector")

@@ -1,14 +1,21 @@
-"""Joining several tables on a key that may repeat heavily."""
+"""Inner joins of several tables on a key that may repeat heavily.
+
+Adaptive execution cannot be relied on for these. It leaves a chain of joins alone by default, because splitting one
+join would cost the next another shuffle, and it sizes tasks by what they read, not by what they produce. Instead, a
+hot key is salted in the table that has most of its rows, and its rows in the other tables are repeated for every salt.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshape.functions.columns import constant
+
 # A key that is not among this many most frequent ones has at most a thousandth of the rows and is joined unsalted.
 _SALTED_KEYS = 1_000
 
@@ -16,40 +23,45 @@ _SALTED_KEYS = 1_000
 PIECES_PER_TASK = 32
 
 
-def join_all(tables: Sequence[DataFrame], key: str, piece_rows: int = 10_000, tasks: int | None = None) -> DataFrame:
-    """The inner join of all tables on ``key``, with one shuffle per table and hot keys spread over many tasks.
-
-    Adaptive execution leaves such a chain of joins alone by default, because splitting one join would cost the next
-    another shuffle. Instead, a key with more than ``piece_rows`` rows is salted in the table that has most of them,
-    and its rows in the other tables are repeated for every salt. Give the number of ``tasks`` if the result is much
-    larger than the inputs, since Spark sizes tasks by what they read.
-    """
-    tables = [table.where(F.col(key).isNotNull()) for table in tables]
-    hot = _hot_keys(tables, key, piece_rows) if len(tables) > 1 else {}
-    if not hot:
-        return _join(tables, [key], tasks)
+class HotKey(NamedTuple):
+    """The position of the table in which a key's rows are split, and the number of pieces."""
 
-    most_salts = PIECES_PER_TASK * (tasks or tables[0].sparkSession.sparkContext.defaultParallelism)
-    plan = {value: [home, min(rows // piece_rows + 1, most_salts)] for value, (home, rows) in hot.items()}
-    entry = F.from_json(F.lit(json.dumps(plan)), "map<string, array<int>>")[F.col(key).cast("string")]
+    table: int
+    pieces: int
 
-    def salted(at: int, table: DataFrame) -> DataFrame:
-        salts = f"IF(_entry[0] = {at}, array(pmod(_hash, _entry[1])), sequence(0, coalesce(_entry[1], 1) - 1))"
-        # The partition takes part in the hash so that exact copies are spread too.
-        marked = table.select("*", entry.alias("_entry"), F.hash("*", F.spark_partition_id()).alias("_hash"))
-        return marked.withColumn("_salt", F.explode(F.expr(salts))).drop("_entry", "_hash")
 
-    return _join([salted(at, table) for at, table in enumerate(tables)], [key, "_salt"], tasks).drop("_salt")
+def join_all(tables: Sequence[DataFrame], key: str, piece_rows: int = 10_000, tasks: int | None = None) -> DataFrame:
+    """Join all tables with one shuffle each, spreading keys with more than ``piece_rows`` rows over many tasks."""
+    hot = find_hot_keys(tables, key, piece_rows, tasks) if len(tables) > 1 else {}
+    return salted_join(tables, key, hot, tasks)
 
 
-def _hot_keys(tables: Sequence[DataFrame], key: str, piece_rows: int) -> dict[str, tuple[int, int]]:
-    """For each hot key, as text: the position of the table with most of its rows, and their number."""
+def find_hot_keys(
+    tables: Sequence[DataFrame], key: str, piece_rows: int, tasks: int | None = None
+) -> dict[str, HotKey]:
+    """The keys, as text, that have more than ``piece_rows`` rows in one of the tables."""
+    most_pieces = PIECES_PER_TASK * (tasks or tables[0].sparkSession.sparkContext.defaultParallelism)
     keys = reduce(DataFrame.union, (table.select(key, F.lit(at).alias("_table")) for at, table in enumerate(tables)))
-    counts = keys.groupBy(key, "_table").agg(F.count("*").alias("_rows")).where(F.col("_rows") > piece_rows)
+    counts = keys.dropna().groupBy(key, "_table").agg(F.count("*").alias("_rows")).where(f"_rows > {piece_rows}")
     hottest = counts.withColumn(key, F.col(key).cast("string")).orderBy(F.desc("_rows"), key).take(_SALTED_KEYS)
-    return {value: (table, rows) for value, table, rows in reversed(hottest)}
+    return {value: HotKey(table, min(rows // piece_rows + 1, most_pieces)) for value, table, rows in reversed(hottest)}
 
 
-def _join(tables: Sequence[DataFrame], keys: list[str], tasks: int | None) -> DataFrame:
+def salted_join(
+    tables: Sequence[DataFrame], key: str, hot: Mapping[str, HotKey], tasks: int | None = None
+) -> DataFrame:
+    """Join the tables with the ``hot`` keys split. Give ``tasks`` if the result is much larger than the inputs."""
+    tables, keys = [table.where(F.col(key).isNotNull()) for table in tables], [key]
+    if hot:
+        tables, keys = [_salted(table, at, key, hot) for at, table in enumerate(tables)], [key, "_salt"]
     placed = (table.repartition(tasks, *keys) if tasks else table for table in tables)
-    return reduce(lambda left, right: left.join(right, keys), placed)
+    return reduce(lambda left, right: left.join(right, keys), placed).drop("_salt")
+
+
+def _salted(table: DataFrame, position: int, key: str, hot: Mapping[str, HotKey]) -> DataFrame:
+    entries = {value: found._asdict() for value, found in hot.items()}
+    plan = constant(entries, "map<string, struct<table int, pieces int>>")
+    salts = f"IF(_hot.table = {position}, array(pmod(_hash, _hot.pieces)), sequence(0, coalesce(_hot.pieces, 1) - 1))"
+    # The partition takes part in the hash so that exact copies are spread too.
+    marks = {"_hot": plan[F.col(key).cast("string")], "_hash": F.hash("*", F.spark_partition_id())}
+    return table.withColumns(marks).withColumn("_salt", F.expr(f"explode({salts})")).drop(*marks)

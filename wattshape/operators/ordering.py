@@ -5,19 +5,19 @@ from __future__ import annotations
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattshape.functions.columns import double_sql
+from wattshape.functions.columns import constant, double_sql
 from wattshape.session import collect_at_most, materialize
 
 # A group of at most this many rows is never worth splitting between tasks.
 PIECE_ROWS = 100_000
 
-_BINS = 2048
+BINS = 2048
 _MAX_SERIES = 1_000
 _ROW_BITS = 33
 
@@ -36,7 +36,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = list(itertools.accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0))
-    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), partition)
+    start = F.get(constant(starts, "array<bigint>"), partition)
     return numbered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
@@ -81,51 +81,61 @@ class Span(NamedTuple):
     high: float
 
 
-def spans_of(values: DataFrame) -> list[Span]:
-    """The whole span of each series in a table of ``series`` and ``value``."""
-    spans = values.groupBy("series").agg(F.count("value"), F.min("value"), F.max("value"))
-    return [Span(*row) for row in collect_at_most(spans, _MAX_SERIES, "series to rank") if row[1]]
+class Rank(NamedTuple):
+    """The value that has ``below`` others before it among the sorted values of a span."""
 
+    span: Span
+    below: int
 
-def values_at_ranks(values: DataFrame, wanted: Mapping[Span, Iterable[int]]) -> dict[tuple[int, int], float]:
-    """The exact value at each wanted rank, counted from 0, keyed by series and rank.
+
+def binned_spans(values: DataFrame, bin_no: Column) -> dict[int, list[Span]]:
+    """Each series in a table of ``series`` and ``value``, cut into at most ``BINS`` bins that rise with the value."""
+    summaries = values.groupBy("series", bin_no).agg(F.count("value"), F.min("value"), F.max("value"))
+    spans = defaultdict(list)
+    for series, _, *summary in sorted(collect_at_most(summaries, _MAX_SERIES * BINS, "bins of series to rank")):
+        spans[series].append(Span(series, *summary))
+    return dict(spans)
+
+
+def rank_among(spans: Sequence[Span], below: int) -> Rank:
+    """Where a rank over consecutive spans lies inside one of them."""
+    for span in spans:
+        if below < span.rows:
+            return Rank(span, below)
+        below -= span.rows
+    raise RuntimeError("the table changed between two passes")
+
+
+def values_at_ranks(values: DataFrame, wanted: Iterable[Rank]) -> dict[Rank, float]:
+    """The exact value at each wanted rank.
 
     ``values`` has an integer ``series`` and a numeric ``value`` without NaN. Nothing is sorted and no value is
     shuffled: each pass counts the spans that are still open in equal-width bins and narrows every rank to its bin.
     Two or three passes are usual, and only the histograms are collected.
     """
-    found: dict[tuple[int, int], float] = {}
-    pending = {(span.series, rank): (span, rank) for span, ranks in wanted.items() for rank in ranks}
-    while True:
-        for target, (span, rank) in list(pending.items()):
-            if rank in (0, span.rows - 1) or span.low == span.high:
-                found[target] = span.high if rank else span.low
-                del pending[target]
-        if not pending:
-            return found
-        parts = _split_spans(values, sorted({span for span, _ in pending.values()}))
-        for target, (span, rank) in pending.items():
-            for part in parts[span]:
-                if rank < part.rows:
-                    pending[target] = (part, rank)
-                    break
-                rank -= part.rows
-            else:
-                raise RuntimeError("the table changed between two passes")
+    narrowed = {rank: rank for rank in wanted}
+    while unsettled := {target: rank for target, rank in narrowed.items() if not _is_settled(rank)}:
+        parts = _split_spans(values, sorted({rank.span for rank in unsettled.values()}))
+        narrowed |= {target: rank_among(parts[span], below) for target, (span, below) in unsettled.items()}
+    return {target: span.high if below else span.low for target, (span, below) in narrowed.items()}
+
+
+def _is_settled(rank: Rank) -> bool:
+    return rank.below in (0, rank.span.rows - 1) or rank.span.low == rank.span.high
 
 
 def _split_spans(values: DataFrame, spans: Sequence[Span]) -> dict[Span, list[Span]]:
     """The non-empty bins of each span, in ascending order."""
     cases = " ".join(
         f"WHEN series = {span.series} AND value BETWEEN {_exact(span.low)} AND {_exact(span.high)}"
-        f" THEN {at * (_BINS + 1)} + {_bin_sql(span)}"
+        f" THEN {at * (BINS + 1)} + {_bin_sql(span)}"
         for at, span in enumerate(spans)
     )
     binned = values.groupBy(F.expr(f"CASE {cases} ELSE -1 END").alias("bin"))
     histogram = binned.agg(F.count("value"), F.min("value"), F.max("value")).collect()
     parts = defaultdict(list)
     for bin_no, *summary in sorted(row for row in histogram if row.bin >= 0):
-        span = spans[bin_no // (_BINS + 1)]
+        span = spans[bin_no // (BINS + 1)]
         parts[span].append(Span(span.series, *summary))
     return parts
 
@@ -135,7 +145,7 @@ def _bin_sql(span: Span) -> str:
     width = span.high - span.low
     if math.isinf(width):
         return f"IF(value = {_exact(span.low)}, 0, IF(value = {_exact(span.high)}, 3, IF(value < 0, 1, 2)))"
-    return f"floor((value - {_exact(span.low)}) / {double_sql(width)} * {_BINS})"
+    return f"floor((value - {_exact(span.low)}) / {double_sql(width)} * {BINS})"
 
 
 def _exact(value: float) -> str:

@@ -8,19 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions import vectors
-from wattshape.functions.columns import quote
+from wattshape.functions.columns import number_sql, quote
 from wattshape.functions.times import week_id
-from wattshape.operators.readings import DAY_KEY, SLOTS, SLOTS_PER_HOUR, STRETCHES, mean_centiwatts, slot_totals
+from wattshape.operators.readings import (
+    DAY_KEY,
+    SLOTS,
+    SLOTS_PER_HOUR,
+    STRETCH_SLOTS,
+    STRETCHES,
+    mean_centiwatts,
+    slot_totals,
+)
 
 MAX_EMPTY_SLOTS = 2
 WATT_SLOTS_PER_KWH = 1000 * SLOTS_PER_HOUR
 WEEKDAY_KEY = ["user_id", "week_id"]
 DAY_LOADS = ("max_load", "min_load", "total_load")
+SLOT_COLUMNS = tuple(f"{slot}-th" for slot in range(1, SLOTS + 1))
 
 # The reasons for dropping a day, in the order in which they are tried.
 CLEANING_RULES = ("too_sparse", "edge_missing", "adjacent_gap")
 SURVIVAL_SCHEMA = "step_no int, rule_name string, days_before bigint, days_after bigint, kept_percent double"
 
+_ADJACENT_GAPS = "filter(levels, (level, i) -> level IS NULL AND get(levels, i + 1) IS NULL)"
 _FILLED_LEVELS = """
     IF(empty_slots = 0, levels,
        transform(levels, (level, i) -> coalesce(level, rint((get(levels, i - 1) + get(levels, i + 1)) / 2))))"""
@@ -32,25 +42,27 @@ def measured_days(totals: DataFrame, max_empty: int = MAX_EMPTY_SLOTS) -> DataFr
     A meter has at most 12 rows of totals per day however much it sends, so partitioning them by meter is free of skew.
     Later steps per meter, such as the weekday means, reuse this partitioning.
     """
+    stretches = ", ".join(
+        f"coalesce(first(levels) FILTER (WHERE stretch = {at}), array_repeat(double(NULL), {STRETCH_SLOTS}))"
+        for at in range(STRETCHES)
+    )
     status = f"""
         CASE WHEN empty_slots = 0 THEN 'complete'
              WHEN empty_slots > {max_empty} THEN 'too_sparse'
-             WHEN outer_stretches < 2 OR levels[0] IS NULL OR element_at(levels, -1) IS NULL THEN 'edge_missing'
-             WHEN empty_slots = 1 THEN 'filled'
-             WHEN size(filter(levels, (level, i) -> coalesce(level, get(levels, i + 1)) IS NOT NULL)) < {SLOTS}
-                 THEN 'adjacent_gap'
+             WHEN levels[0] IS NULL OR levels[{SLOTS - 1}] IS NULL THEN 'edge_missing'
+             WHEN empty_slots > 1 AND size({_ADJACENT_GAPS}) > 0 THEN 'adjacent_gap'
              ELSE 'filled' END"""
     return (
-        totals.select(*DAY_KEY, "stretch", mean_centiwatts().alias("levels"), "reading_counts")
-        .withColumn("filled_slots", F.size(F.array_remove("reading_counts", 0)))
+        totals.select(
+            *DAY_KEY,
+            "stretch",
+            mean_centiwatts().alias("levels"),
+            F.expr("size(array_remove(reading_counts, 0))").alias("filled_slots"),
+        )
         .repartition("user_id")
         .groupBy(DAY_KEY)
-        .agg(
-            F.expr("flatten(sort_array(collect_list(struct(stretch, levels))).levels)").alias("levels"),
-            F.expr(f"int({SLOTS} - sum(filled_slots))").alias("empty_slots"),
-            F.expr(f"count_if(stretch IN (0, {STRETCHES - 1}))").alias("outer_stretches"),
-        )
-        .select(*DAY_KEY, "levels", "empty_slots", F.expr(status).alias("status"))
+        .agg(F.expr(f"concat({stretches}) AS levels"), F.expr(f"int({SLOTS} - sum(filled_slots)) AS empty_slots"))
+        .withColumn("status", F.expr(status))
     )
 
 
@@ -127,34 +139,52 @@ def hourly_means(days: DataFrame) -> DataFrame:
     )
 
 
-def weekday_means(days: DataFrame) -> DataFrame:
-    """The mean profile and mean daily loads per meter and day of the week, rounded to 2 decimals.
+def weekday_means(days: DataFrame, **further: Column) -> DataFrame:
+    """The mean profile and daily loads per meter and day of the week, to 2 decimals, and any ``further`` aggregates.
 
     A meter has one row per date, so a group holds at most 53 profiles per year of data.
     """
-    sums = days.groupBy("user_id", week_id("load_date").alias("week_id")).agg(
-        F.count("*").alias("day_count"),
-        F.expr("collect_list(transform(profile, watts -> rint(watts * 100)))").alias("levels"),
-        *(F.expr(f"sum(rint({name} * 100))").alias(name) for name in DAY_LOADS),
-    )
-
-    def mean(centiwatts: Column) -> Column:
-        return F.rint(centiwatts / F.col("day_count")) / 100
-
-    return sums.select(
-        *WEEKDAY_KEY,
-        "day_count",
-        F.transform(vectors.add_up("levels", SLOTS), mean).alias("profile"),
-        *(mean(F.col(name)).alias(f"avg_{name}") for name in DAY_LOADS),
+    centiwatts = f"""
+        aggregate(profiles, array_repeat(0D, {SLOTS}),
+                  (sums, profile) -> zip_with(sums, profile, (so_far, watts) -> so_far + rint(watts * 100)))"""
+    return (
+        days.groupBy("user_id", week_id("load_date").alias("week_id"))
+        .agg(
+            F.count("*").alias("day_count"),
+            F.collect_list("profile").alias("profiles"),
+            *(F.expr(f"sum(rint({name} * 100)) AS {name}") for name in DAY_LOADS),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
+        )
+        .selectExpr(
+            *WEEKDAY_KEY,
+            "day_count",
+            f"transform({centiwatts}, total -> rint(total / day_count) / 100) AS profile",
+            *(f"rint({name} / day_count) / 100 AS avg_{name}" for name in DAY_LOADS),
+            *further,
+        )
     )
 
 
 def one_column_per_slot(df: DataFrame, curve: str = "profile") -> DataFrame:
     """Spread a curve over the columns ``1-th`` to ``96-th``, for formats that have no arrays."""
-    slots = [f"{quote(curve)}[{at}] AS `{at + 1}-th`" for at in range(SLOTS)]
+    slots = [f"{quote(curve)}[{at}] AS {quote(name)}" for at, name in enumerate(SLOT_COLUMNS)]
     return df.selectExpr(*(part for name in df.columns for part in (slots if name == curve else [quote(name)])))
 
 
+def from_slot_columns(wide: DataFrame) -> DataFrame:
+    """A day table from its wide form, where the date may be called ``reporttime``. An empty slot stops the job."""
+    values = "array(" + ", ".join(map(number_sql, SLOT_COLUMNS)) + ")"
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("empty slot in the day of meter"), *DAY_KEY))
+    days = wide.selectExpr(
+        "bigint(user_id) AS user_id",
+        f"date({'load_date' if 'load_date' in wide.columns else 'reporttime'}) AS load_date",
+        f"{values} AS profile",
+        *(f"double({name}) AS {name}" for name in DAY_LOADS),
+    )
+    checked = F.when(vectors.is_complete("profile", SLOTS), F.col("profile")).otherwise(refusal)
+    return days.withColumn("profile", checked)
+
+
 def energy_kwh(curve: Column | str) -> Column:
     """The energy of one day's curve of quarter-hour watts."""
     return vectors.total(curve) / WATT_SLOTS_PER_KWH

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import number
-from wattshape.functions.times import exact_time, looks_like_time
+from wattshape.functions.times import exact_time
 
 WHOLE_HOME_CHANNEL = 0
 MAX_WATTS = 10_000.0
@@ -37,29 +37,31 @@ def whole_home_readings(readings: DataFrame, start: datetime | None = None, end:
         rows = rows.where(F.col("reporttime") >= start.isoformat(" "))
     if end is not None:
         rows = rows.where(F.col("reporttime") <= end.isoformat(" "))
-    return (
-        rows.where(looks_like_time("reporttime"))
-        .withColumn("reported_at", F.col("reporttime").try_cast("timestamp_ntz"))
-        .where("reported_at IS NOT NULL")
-    )
+    return rows.withColumn("reported_at", exact_time("reporttime")).where("reported_at IS NOT NULL")
 
 
-def usable_readings(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
-    """The whole-home readings with a readable time and a plausible power. NaN sorts above every limit."""
-    return whole_home_readings(readings.where(F.col("w").between(0.0, max_watts)))
+def _plausible_readings(readings: DataFrame, max_watts: float) -> DataFrame:
+    """The whole-home readings with a plausible power; NaN sorts above every limit.
+
+    ``reported_at`` is null for an unreadable time. Callers drop those after aggregating, because a filter here would
+    make Spark parse every time twice.
+    """
+    is_plausible = (F.col("channelid") == WHOLE_HOME_CHANNEL) & F.col("w").between(0.0, max_watts)
+    return readings.where(is_plausible).withColumn("reported_at", exact_time("reporttime"))
 
 
 def with_status(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
-    """Add ``status``: ``usable``, or the first reason why the reading cannot be used."""
+    """Add the time as ``reported_at``, and ``status``: ``usable``, or the first reason why the reading is not."""
     status = (
-        F.when(exact_time("reporttime").isNull(), "bad_time")
+        F.when(F.col("reported_at").isNull(), "bad_time")
         .when(F.col("user_id").isNull() | F.col("channelid").isNull(), "bad_id")
         .when(F.col("channelid") != WHOLE_HOME_CHANNEL, "other_channel")
         .when(F.col("w").isNull(), "missing_w")
         .when(~F.col("w").between(0.0, max_watts), "out_of_range")
         .otherwise("usable")
     )
-    return readings.withColumn("w", number("w")).withColumn("status", status)
+    typed = readings.withColumns({"w": number("w"), "reported_at": exact_time("reporttime")})
+    return typed.withColumn("status", status)
 
 
 def slot_totals(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
@@ -70,14 +72,15 @@ def slot_totals(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
     """
     slot = f"hour(reported_at) * {SLOTS_PER_HOUR} + minute(reported_at) div {SLOT_MINUTES}"
     return (
-        usable_readings(readings, max_watts)
+        _plausible_readings(readings, max_watts)
         .selectExpr("user_id", "date(reported_at) AS load_date", f"{slot} AS slot", "rint(w * 1e6) AS power")
         .selectExpr(*DAY_KEY, f"int(slot div {STRETCH_SLOTS}) AS stretch", f"slot % {STRETCH_SLOTS} AS place", "power")
         .groupBy(STRETCH_KEY)
         .agg(
-            _per_slot("count_if(place = {at})").alias("reading_counts"),
-            _per_slot("sum(IF(place = {at}, power, 0D))").alias("microwatts"),
+            _per_slot("count(*) FILTER (WHERE place = {at})").alias("reading_counts"),
+            _per_slot("sum(power) FILTER (WHERE place = {at})").alias("microwatts"),
         )
+        .where("array_max(reading_counts) > 0")
     )
 
 
@@ -118,7 +121,8 @@ def reporting_meters(readings: DataFrame) -> DataFrame:
     """Per date, the number of usable readings and an estimate, good to about 1%, of the meters that sent them."""
     meters = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 14))
     return (
-        usable_readings(readings)
+        _plausible_readings(readings, MAX_WATTS)
         .groupBy(F.col("reported_at").cast("date").alias("load_date"))
-        .agg(F.count("*").alias("reading_count"), meters.alias("meter_count"))
+        .agg(F.count("reported_at").alias("reading_count"), meters.alias("meter_count"))
+        .where("reading_count > 0")
     )

@@ -65,11 +65,15 @@ def admit(requests: DataFrame, registered: DataFrame | None = None) -> DataFrame
     )
 
 
-def new_datasets(offered: DataFrame, registered: DataFrame) -> DataFrame:
-    """The offered datasets whose id and experiment name are both unknown; of equal names the lowest id."""
-    first = offered.groupBy("experiment_name").agg(F.min_by(F.struct("*"), "dataset_id").alias("d")).select("d.*")
+def first_of_each_name(datasets: DataFrame) -> DataFrame:
+    """Of the datasets with the same experiment name, the one with the lowest id."""
+    return datasets.groupBy("experiment_name").agg(F.min_by(F.struct("*"), "dataset_id").alias("d")).select("d.*")
+
+
+def unknown_datasets(offered: DataFrame, registered: DataFrame) -> DataFrame:
+    """The offered datasets whose id and experiment name are both not registered."""
     names = registered.select(F.col("experiment_name").alias("_taken"))
-    unnamed = first.join(names, F.col("experiment_name").eqNullSafe(F.col("_taken")), "left_anti")
+    unnamed = offered.join(names, F.col("experiment_name").eqNullSafe(F.col("_taken")), "left_anti")
     return unnamed.join(registered.select("dataset_id"), "dataset_id", "left_anti")
 
 

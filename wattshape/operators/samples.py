@@ -6,23 +6,24 @@ them, so the samples themselves are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions.times import week_id
-from wattshape.operators import households, scaling, tax, weather
+from wattshape.operators import households, joins, scaling, tax, weather
 from wattshape.operators.groups import latest_groups
-from wattshape.operators.joins import PIECES_PER_TASK, join_all
-from wattshape.session import concurrently, materialize, task_count
+from wattshape.session import materialize, task_count
 from wattshape.sources.schemas import HOUSEHOLD_FEATURES
 
 SAMPLE_KEY = ["user_id", "sample_date"]
-STATISTICS_GROUP = ["family", "city", "place"]
+
+# The three families of scaling statistics behind a sample, each with the columns that name one of its places.
+STATISTICS_PLACES = {"user": [], "tax": tax.TOWNSHIP, "weather": weather.SOURCE}
 
 # The fewest and the most households in one task; each stands for about a month of samples.
 _HOUSEHOLDS_PER_TASK = (200, 10_000)
@@ -34,7 +35,8 @@ class SampleSettings:
 
     Tax years follow the local calendar. ``context_scaling`` is the scaling method for income and weather. With
     ``refreshed_inputs``, households and labels come from the tables last refreshed in the workspace instead of from
-    the survey and the labels among the inputs.
+    the survey and the labels among the inputs. ``reuse`` is the model name of samples that are stored in the
+    workspace: these are then read instead of built, and their own settings apply.
     """
 
     start: date = date(2018, 7, 1)
@@ -46,6 +48,7 @@ class SampleSettings:
     test_users_per_group: int = 2
     household_features: tuple[str, ...] = HOUSEHOLD_FEATURES
     refreshed_inputs: bool = False
+    reuse: str | None = None
 
     def __post_init__(self) -> None:
         if self.context_scaling not in scaling.METHODS:
@@ -78,62 +81,26 @@ class SampleSettings:
         return cls(**values | {name: date.fromisoformat(saved[name]) for name in ("start", "end") if name in saved})
 
 
-@dataclass(frozen=True)
-class SampleSources:
-    """The survey and labels as they are stored, ``tax.township_lines`` and the result of ``weather.smooth``."""
-
-    survey: DataFrame
-    user_groups: DataFrame
-    tax_lines: DataFrame
-    weather: DataFrame
-
-
-def user_statistics(survey: DataFrame, features: Sequence[str]) -> DataFrame:
-    # A blank answer changes no statistic, but gives every feature its row even if the survey is empty.
-    answers = survey.unionByName(survey.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    return _as_stored(scaling.column_statistics(answers, features), "'user'", "''", "''")
-
-
-def tax_statistics(tax_lines: DataFrame) -> DataFrame:
-    return _as_stored(scaling.column_statistics(tax_lines, tax.INCOMES, tax.TOWNSHIP), "'tax'", "city", "township")
-
-
-def weather_statistics(smoothed: DataFrame) -> DataFrame:
-    return _as_stored(weather.source_statistics(smoothed), "'weather_' || source_level", "city", "region")
-
-
-def all_statistics(sources: SampleSources, settings: SampleSettings) -> DataFrame:
-    """Everything that a model needs to scale new samples as it scaled the ones it learned from."""
-    return (
-        user_statistics(sources.survey, settings.household_features)
-        .unionByName(tax_statistics(sources.tax_lines))
-        .unionByName(weather_statistics(sources.weather))
-    )
-
-
-def _as_stored(statistics: DataFrame, family: str, city: str, place: str) -> DataFrame:
-    keys = [f"{family} AS family", f"{city} AS city", f"{place} AS place"]
-    return statistics.selectExpr(*keys, "attribute", *scaling.STATISTICS)
-
-
-def per_township(statistics: DataFrame) -> DataFrame:
-    """The tax rows of stored statistics, keyed as the tax lines are."""
-    return statistics.where("family = 'tax'").withColumnRenamed("place", "township")
-
+class Homes(NamedTuple):
+    """The usable households with their weather ``source``, and how to spread them evenly when they meet their days."""
 
-def per_weather_source(statistics: DataFrame) -> DataFrame:
-    """The weather rows of stored statistics, keyed as the weather sources are."""
-    rows = statistics.where(F.col("family").startswith("weather_")).withColumnRenamed("place", "region")
-    return rows.withColumn("source_level", F.substring_index("family", "_", -1))
+    rows: DataFrame
+    tasks: int | None
+    crowded_sources: dict[str, joins.HotKey]
 
 
-def with_stored_ranges(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fresh statistics that keep their own minimum but take all else from the store, where it knows the place."""
-    key = [*STATISTICS_GROUP, "attribute"]
-    known = stored.select(*key, F.struct(*scaling.STATISTICS).alias("known"))
-    taken = {name: F.expr(f"IF(known IS NULL, {name}, known.{name})") for name in scaling.STATISTICS}
-    del taken["min_value"]
-    return fresh.join(known, key, "left").withColumns(taken).drop("known")
+def statistics_report(of_users: DataFrame, of_townships: DataFrame, of_weather: DataFrame) -> DataFrame:
+    """The three families of statistics as one table, with a row per family, city, place and attribute."""
+    parts = [
+        (of_users, ["'user'", "''", "''"]),
+        (scaling.one_row_per_attribute(of_townships, tax.INCOMES, tax.TOWNSHIP), ["'tax'", "city", "township"]),
+        (
+            scaling.one_row_per_attribute(of_weather, weather.MEASURES, weather.SOURCE),
+            ["'weather_' || source_level", "city", "region"],
+        ),
+    ]
+    rows = reduce(DataFrame.union, (part.selectExpr(*keys, "attribute", *scaling.STATISTICS) for part, keys in parts))
+    return rows.toDF("family", "city", "place", "attribute", *scaling.STATISTICS)
 
 
 def holdout_users(user_groups: DataFrame, per_group: int) -> DataFrame:
@@ -148,50 +115,46 @@ def holdout_users(user_groups: DataFrame, per_group: int) -> DataFrame:
     )
 
 
-def household_vectors(survey: DataFrame, features: Sequence[str], statistics: DataFrame) -> DataFrame:
-    known = scaling.by_attribute(statistics.where("family = 'user'"))
-    return households.feature_vectors(survey, features, known)
+def household_context(
+    vectors: DataFrame, user_groups: DataFrame, tax_vectors: DataFrame, test_users_per_group: int
+) -> DataFrame:
+    """Each household's feature vector with its ``subset``, and its ``weekday_groups`` and ``tax_vector`` if any."""
+    is_held_out = F.col("user_id").isin(holdout_users(user_groups, test_users_per_group).select("user_id"))
+    return (
+        vectors.join(households.weekday_group_lists(latest_groups(user_groups)), "user_id", "left")
+        .withColumn("subset", F.when(is_held_out, "test").otherwise("train"))
+        .join(tax_vectors.toDF(*households.LOCATION, "tax_vector"), households.LOCATION, "left")
+    )
 
 
-def household_context(sources: SampleSources, statistics: DataFrame, settings: SampleSettings) -> DataFrame:
-    """One row per surveyed household: its vector, ``subset``, and ``weekday_groups`` and ``tax_vector`` if any."""
-    labels = households.weekday_group_lists(latest_groups(sources.user_groups))
-    held_out = holdout_users(sources.user_groups, settings.test_users_per_group)
-    incomes = tax.township_vectors(
-        sources.tax_lines, per_township(statistics), settings.tax_years, settings.incomes, settings.context_scaling
-    )
-    return (
-        household_vectors(sources.survey, settings.household_features, statistics)
-        .join(labels, "user_id", "left")
-        .join(held_out.selectExpr("user_id", "'test' AS subset").distinct(), "user_id", "left")
-        .fillna({"subset": "train"})
-        .join(incomes.toDF(*households.LOCATION, "tax_vector"), households.LOCATION, "left")
+def usable_homes(context: DataFrame, reports: DataFrame) -> Homes:
+    """The households of a ``household_context`` that have all their features and a source among the weather reports."""
+    placed = weather.with_source(context.where("is_complete AND tax_vector IS NOT NULL"), reports)
+    rows = materialize(
+        placed.where("source_level != 'none'").select(
+            _source(), "user_id", "subset", "weekday_groups", F.concat("user_vector", "tax_vector").alias("home_vector")
+        )
     )
+    count = rows.count()
+    tasks = task_count(rows.sparkSession, count, *_HOUSEHOLDS_PER_TASK)
+    if tasks == 1:
+        return Homes(rows, None, {})
+    piece_rows = max(_HOUSEHOLDS_PER_TASK[0] // 2, count // (joins.PIECES_PER_TASK * tasks))
+    return Homes(rows, tasks, joins.find_hot_keys([rows], "source", piece_rows, tasks))
 
 
 def weather_days(smoothed: DataFrame, statistics: DataFrame, settings: SampleSettings) -> DataFrame:
-    return weather.day_vectors(smoothed, per_weather_source(statistics), settings.measures, settings.context_scaling)
+    """The valid days of every weather source, computed once for all that is read from them."""
+    return materialize(weather.day_vectors(smoothed, statistics, settings.measures, settings.context_scaling))
 
 
-def household_days(
-    context: DataFrame, smoothed: DataFrame, statistics: DataFrame, settings: SampleSettings
-) -> DataFrame:
+def household_days(homes: Homes, days: DataFrame) -> DataFrame:
     """One sample per usable household and valid day of its weather. ``label`` is null if the weekday has no group.
 
-    Only the two compact sides are materialised. Their join is many times larger, but cheap to repeat.
+    The result is many times larger than its two materialised sides, but cheap to compute again.
     """
-    spark = context.sparkSession
-    source = F.concat_ws("-", *weather.SOURCE).alias("source")
-    usable = weather.with_source(context.where("is_complete AND tax_vector IS NOT NULL"), smoothed)
-    homes = usable.where("source_level != 'none'").select(
-        source, "user_id", "subset", "weekday_groups", F.concat("user_vector", "tax_vector").alias("home_vector")
-    )
-    days = weather_days(smoothed, statistics, settings).select(source, "weather_date", "weather_vector")
-    homes, days = concurrently(spark, partial(materialize, homes), partial(materialize, days))
-    count = homes.count()
-    tasks = task_count(spark, count, *_HOUSEHOLDS_PER_TASK)
-    piece_rows = max(_HOUSEHOLDS_PER_TASK[0] // 2, count // (PIECES_PER_TASK * tasks))
-    return join_all([homes, days], "source", piece_rows, tasks).select(
+    sides = [homes.rows, days.select(_source(), "weather_date", "weather_vector")]
+    return joins.salted_join(sides, "source", homes.crowded_sources, homes.tasks).select(
         "user_id",
         F.col("weather_date").alias("sample_date"),
         "subset",
@@ -200,21 +163,39 @@ def household_days(
     )
 
 
+def _source() -> Column:
+    """A weather source as one key. Its parts were split at hyphens, so they hold none."""
+    return F.concat_ws("-", *weather.SOURCE).alias("source")
+
+
 def labelled(samples: DataFrame) -> DataFrame:
     return samples.where("label IS NOT NULL")
 
 
-def loss_audit(sources: SampleSources, statistics: DataFrame, settings: SampleSettings) -> DataFrame:
+def weekday_votes(predicted: DataFrame) -> DataFrame:
+    """Per household and weekday: its days, its label, and as ``group_id`` the most frequent ``predicted`` group.
+
+    Ties go to the smallest group.
+    """
+    return (
+        predicted.groupBy("user_id", week_id("sample_date").alias("week_id"), "predicted")
+        .agg(F.count("*").alias("days"), F.max("label").alias("label"))
+        .groupBy("user_id", "week_id")
+        .agg(
+            F.sum("days").alias("day_count"),
+            F.max("label").alias("known_group_id"),
+            F.expr("min(struct(-days, predicted)).predicted").alias("group_id"),
+        )
+    )
+
+
+def loss_audit(context: DataFrame, reports: DataFrame, days: DataFrame) -> DataFrame:
     """Each household's number of labelled samples, or the first reason why it has none.
 
     The samples are counted from the number of valid days per source and weekday, without being built.
     """
     per_weekday = ", ".join(f"count_if(weekday(weather_date) = {day})" for day in range(7))
-    valid_days = (
-        weather_days(sources.weather, statistics, settings)
-        .groupBy(weather.SOURCE)
-        .agg(F.expr(f"array({per_weekday})").alias("valid_days"))
-    )
+    valid_days = days.groupBy(weather.SOURCE).agg(F.expr(f"array({per_weekday})").alias("valid_days"))
     labelled_days = " + ".join(f"IF(weekday_groups[{day}] IS NULL, 0, valid_days[{day}])" for day in range(7))
     outcome = """
         CASE WHEN weekday_groups IS NULL THEN 'no_groups'
@@ -224,7 +205,7 @@ def loss_audit(sources: SampleSources, statistics: DataFrame, settings: SampleSe
              WHEN labelled_days > 0 THEN 'used'
              ELSE 'no_valid_day' END"""
     return (
-        weather.with_source(household_context(sources, statistics, settings), sources.weather)
+        weather.with_source(context, reports)
         .join(valid_days, weather.SOURCE, "left")
         .withColumn("labelled_days", F.expr(labelled_days))
         .withColumn("outcome", F.expr(outcome))

@@ -1,6 +1,8 @@
 """Scaling statistics and the two ways of scaling: to the range 0 to 1, and to mean 0 and deviation 1.
 
-Statistics are long tables with one row per group and attribute, so that they can be stored and used again.
+Statistics are tables, so that they can be stored and used again. Those of whole columns enter a plan as constants.
+Those of groups are joined rather than taken from a window: they are aggregated before the shuffle, and adaptive
+execution broadcasts them if they are small and otherwise splits hot groups.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattshape.functions.columns import double_sql, number_sql, numeric_columns, quote
+from wattshape.functions.columns import double_sql, number_sql, numeric_columns, text_array
 
 STATISTICS = ("value_count", "min_value", "value_range", "mean_value", "std_value")
 
@@ -18,26 +20,26 @@ STATISTICS = ("value_count", "min_value", "value_range", "mean_value", "std_valu
 METHODS = {"min_max": ("min_value", "value_range"), "standardize": ("mean_value", "std_value")}
 
 
-def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per row and column: the column's position as ``series`` and its ``value``, with NaN as null."""
     values = f"CAST(array({', '.join(map(number_sql, columns))}) AS ARRAY<DOUBLE>)"
-    return df.selectExpr(*map(quote, keep), f"posexplode({values}) AS (series, value)")
+    return df.selectExpr(f"posexplode({values}) AS (series, value)")
 
 
-def column_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``STATISTICS`` and ``max_value`` of the present values, per group and ``attribute``."""
+def _statistics_of(value: str) -> Column:
+    return F.expr(
+        f"""struct(count({value}) AS value_count, min({value}) AS min_value, max({value}) - min({value}) AS value_range,
+                   avg({value}) AS mean_value, stddev_samp({value}) AS std_value, max({value}) AS max_value)"""
+    )
+
+
+def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``attribute`` with the ``STATISTICS`` and ``max_value`` of its present values."""
     return (
-        long_values(df, columns, by)
-        .groupBy(*by, "series")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-        )
-        .withColumn("value_range", F.expr("max_value - min_value"))
-        .select(*by, F.get(F.lit(list(columns)), "series").alias("attribute"), *STATISTICS, "max_value")
+        long_values(df, columns)
+        .groupBy("series")
+        .agg(_statistics_of("value").alias("found"))
+        .select(F.get(text_array(columns), "series").alias("attribute"), "found.*")
     )
 
 
@@ -68,35 +70,50 @@ def scale_columns(df: DataFrame, methods: Mapping[str, str], constant: float | N
     return df.withColumns({n: F.expr(scaled_sql(n, known.get(n), method, constant)) for n, method in methods.items()})
 
 
-def with_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Join each row to the statistics of its group, for use by ``scaled``.
+def scale_of(name: str) -> str:
+    """The column of ``group_statistics`` that belongs to an attribute."""
+    return f"{name}_scale"
+
+
+def group_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group with a struct of statistics for each column. Join it to the rows and use ``scaled``."""
+    return df.groupBy(*by).agg(*(_statistics_of(number_sql(name)).alias(scale_of(name)) for name in columns))
 
-    A join rather than a window: the statistics are aggregated before the shuffle, and adaptive execution broadcasts
-    them if they are small and otherwise splits hot groups.
-    """
-    fields = ", ".join(STATISTICS)
-    wide = statistics.groupBy(*by).agg(
-        *(F.expr(f"max(struct({fields})) FILTER (WHERE attribute = '{name}')").alias(f"_{name}") for name in columns)
-    )
-    return df.join(wide, list(by), "left")
 
+def one_row_per_attribute(statistics: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``group_statistics`` in the layout of ``column_statistics``."""
+    pairs = ", ".join(f"'{name}', {scale_of(name)}" for name in columns)
+    stacked = statistics.selectExpr(*by, f"stack({len(columns)}, {pairs}) AS (attribute, found)")
+    return stacked.select(*by, "attribute", "found.*")
 
-def scaled(name: str, method: str = "min_max", value: Column | None = None) -> Column:
-    """The attribute ``name``, or ``value``, scaled by the joined statistics; null if the group has no spread."""
-    offset, divisor = (F.col(f"_{name}.{statistic}") for statistic in METHODS[method])
-    value = F.col(name) if value is None else value
-    return F.when(F.col(f"_{name}.value_range") > 0, F.try_divide(value - offset, divisor))
+
+def scaled(name: str, method: str = "min_max") -> Column:
+    """An attribute scaled by its joined statistics; null if the group has no spread."""
+    return F.expr(_group_scaled_sql(name, name, method))
 
 
 def scaled_vector(names: Sequence[str], method: str = "min_max") -> Column:
-    """Array columns scaled by the joined statistics and put end to end."""
+    """Array columns scaled by their joined statistics and put end to end."""
+    arrays = (f"transform({name}, value -> {_group_scaled_sql('value', name, method)})" for name in names)
+    return F.expr(f"concat({', '.join(arrays)})")
 
-    def scaled_array(name: str) -> Column:
-        return F.transform(name, lambda value: scaled(name, method, value))
 
-    return F.concat(*map(scaled_array, names))
+def _group_scaled_sql(value: str, name: str, method: str) -> str:
+    scale, (offset, divisor) = scale_of(name), METHODS[method]
+    return f"IF({scale}.value_range > 0, try_divide({value} - {scale}.{offset}, {scale}.{divisor}), NULL)"
 
 
 def prefer(stored: DataFrame, fresh: DataFrame, by: Sequence[str]) -> DataFrame:
     """The stored statistics, plus fresh ones for the groups that the store has never seen."""
-    return stored.unionByName(fresh.join(stored, list(by), "left_anti").select(stored.columns))
+    return stored.unionByName(fresh.join(stored, list(by), "left_anti"))
+
+
+def with_stored_ranges(fresh: DataFrame, stored: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Fresh statistics that keep their own minimum but take all else from the store, where it knows the group."""
+
+    def merged(scale: str) -> Column:
+        shifted = F.col(f"stored.{scale}").withField("min_value", F.col(f"fresh.{scale}.min_value"))
+        return F.coalesce(shifted, f"fresh.{scale}").alias(scale)
+
+    both = fresh.alias("fresh").join(stored.alias("stored"), list(by), "left")
+    return both.select(*by, *(merged(scale_of(name)) for name in columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import chosen_columns, named, quote
-from wattshape.operators.ordering import Span, spans_of, values_at_ranks, with_position
+from wattshape.operators.ordering import BINS, binned_spans, rank_among, values_at_ranks, with_position
+
+_TICKETS = 2**63
 
 
 def ticket(columns: Sequence[str], seed: int) -> Column:
@@ -61,14 +64,16 @@ def _part_no(
     """The part, from 0, into which a row falls when each label's rows are put in ticket order and cut at ``ends``."""
     series, own = F.col(label) if label else F.lit(0), ticket(key, seed)
     tickets = df.select(series.alias("series"), own.alias("value"))
-    cuts: dict[Span, list[int]] = {}
-    for span in sorted(spans_of(tickets)):
-        cuts[span] = [end for end in ends(span.rows, sum(earlier.rows for earlier in cuts)) if end < span.rows]
-    first_tickets = values_at_ranks(tickets, cuts)
+    cuts, dealt = {}, 0
+    for value, spans in binned_spans(tickets, F.expr(f"value div {_TICKETS // BINS}")).items():
+        rows = sum(span.rows for span in spans)
+        cuts[value] = [rank_among(spans, end) for end in ends(rows, dealt) if end < rows]
+        dealt += rows
+    first_tickets = values_at_ranks(tickets, itertools.chain(*cuts.values()))
     part = F.lit(None).cast("int")
-    for span, ranks in cuts.items():
-        starts = F.lit([first_tickets[span.series, rank] for rank in ranks]).cast("array<bigint>")
-        part = F.when(series == span.series, F.size(F.filter(starts, lambda start: start <= own))).otherwise(part)
+    for value, ranks in cuts.items():
+        cuts_passed = sum(((own >= first_tickets[rank]).cast("int") for rank in ranks), F.lit(0))
+        part = F.when(series == value, cuts_passed).otherwise(part)
     return part
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshape.functions import vectors
 from wattshape.functions.columns import nan_to_null
-from wattshape.operators.scaling import scaled, scaled_vector, with_statistics
+from wattshape.operators.scaling import group_statistics, scaled, scaled_vector
 
 TOWNSHIP = ["city", "township"]
 INCOMES = ("mean_income", "median_income")
@@ -35,9 +35,14 @@ def township_lines(income_tax: DataFrame) -> DataFrame:
     return with_city_and_year(income_tax.where("township IS NOT NULL"))
 
 
+def township_statistics(lines: DataFrame) -> DataFrame:
+    """The scaling statistics of both incomes over all villages, total lines and years of each township."""
+    return group_statistics(lines, INCOMES, TOWNSHIP)
+
+
 def scaled_lines(lines: DataFrame, statistics: DataFrame) -> DataFrame:
     """Both incomes of every line, scaled within its township by range and by standard deviation."""
-    return with_statistics(lines, statistics, TOWNSHIP, INCOMES).select(
+    return lines.join(statistics, TOWNSHIP, "left").select(
         "city",
         "tax_year",
         "township",
@@ -73,7 +78,7 @@ def township_vectors(
         .where(F.col("total_lines") == len(years))
     )
     return (
-        with_statistics(by_year, statistics, TOWNSHIP, incomes)
+        by_year.join(statistics, TOWNSHIP, "left")
         .select(*TOWNSHIP, scaled_vector(incomes, method).alias("tax_vector"))
         .where(vectors.is_complete("tax_vector", len(incomes) * len(years)))
     )

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattshape.functions import vectors
-from wattshape.functions.columns import number
+from wattshape.functions.columns import number_sql
 from wattshape.functions.times import time_literal
 from wattshape.operators.ordering import PIECE_ROWS, with_sliding_columns
-from wattshape.operators.scaling import column_statistics, scaled, scaled_vector, with_statistics
+from wattshape.operators.scaling import group_statistics, scaled, scaled_vector
 
 MEASURES = ("temperature", "humidity")
 STATION = ["city", "region"]
@@ -28,15 +28,19 @@ DISTRICT_SUFFIX = "區"
 
 def station_reports(weather: DataFrame) -> DataFrame:
     """The reports that have a time and a ``<city>-<region>`` area, with the area split and NaN as null."""
-    pieces = F.split("area", "-")
-    return weather.where(F.col("reporttime").isNotNull() & F.col("area").contains("-")).select(
-        F.get(pieces, 0).alias("city"),
-        F.get(pieces, 1).alias("region"),
+    return weather.where("reporttime IS NOT NULL AND contains(area, '-')").selectExpr(
+        "substring_index(area, '-', 1) AS city",
+        "substring_index(substring_index(area, '-', 2), '-', -1) AS region",
         "reporttime",
-        *(number(name).alias(name) for name in MEASURES),
+        *(f"{number_sql(name)} AS {name}" for name in MEASURES),
     )
 
 
+def reports_between(weather: DataFrame, start: date, end: date) -> DataFrame:
+    """The ``station_reports`` of the dates strictly between two dates."""
+    return station_reports(weather.where(after(start) & before(end)))
+
+
 def before(day: date) -> Column:
     return F.col("reporttime") < time_literal(day)
 
@@ -45,37 +49,36 @@ def after(day: date) -> Column:
     return F.col("reporttime") >= time_literal(day + timedelta(days=1))
 
 
-def smooth(weather: DataFrame, start: date, end: date, piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """The reports strictly between two dates, with spikes removed by a median of three.
+def smooth(reports: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Station reports with spikes removed by a median of three.
 
     A station's first report and its last two keep their values and take no part in the medians of the others.
     """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
-            "has_one_before": F.lag("reporttime", 1).over(window).isNotNull(),
-            "has_two_before": F.lag("reporttime", 2).over(window).isNotNull(),
-            "has_two_after": F.lead("reporttime", 2).over(window).isNotNull(),
-            "has_three_after": F.lead("reporttime", 3).over(window).isNotNull(),
+            "one_before": F.lag("reporttime", 1).over(window),
+            "two_before": F.lag("reporttime", 2).over(window),
+            "two_after": F.lead("reporttime", 2).over(window),
+            "three_after": F.lead("reporttime", 3).over(window),
             **{f"previous_{name}": F.lag(name).over(window) for name in MEASURES},
             **{f"next_{name}": F.lead(name).over(window) for name in MEASURES},
         }
 
-    def smoothed(name: str) -> Column:
-        previous = F.expr(f"IF(has_two_before, previous_{name}, NULL)")
-        following = F.expr(f"IF(has_three_after, next_{name}, NULL)")
-        is_interior = F.expr("has_one_before AND has_two_after")
-        return F.when(is_interior, _median(previous, F.col(name), following)).otherwise(F.col(name)).alias(name)
+    def smoothed(name: str) -> str:
+        previous = f"IF(two_before IS NULL, NULL, previous_{name})"
+        following = f"IF(three_after IS NULL, NULL, next_{name})"
+        return f"IF(one_before IS NULL OR two_after IS NULL, {name}, {_median_sql(previous, name, following)})"
 
-    reports = station_reports(weather.where(after(start) & before(end)))
     rows = with_sliding_columns(reports, STATION, ["reporttime", *MEASURES], 3, neighbours, piece_rows)
-    return rows.select(*STATION, "reporttime", *map(smoothed, MEASURES))
+    return rows.selectExpr(*STATION, "reporttime", *(f"{smoothed(name)} AS {name}" for name in MEASURES))
 
 
-def _median(a: Column, b: Column, c: Column) -> Column:
-    """The median of those of three values that are not null."""
-    middle = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-    return F.when((a + b + c).isNotNull(), middle).otherwise((F.least(a, b, c) + F.greatest(a, b, c)) / 2)
+def _median_sql(a: str, b: str, c: str) -> str:
+    """SQL for the median of those of three values that are not null."""
+    of_three = f"greatest(least({a}, {b}), least(greatest({a}, {b}), {c}))"
+    of_fewer = f"(least({a}, {b}, {c}) + greatest({a}, {b}, {c})) / 2"
+    return f"IF({a} + {b} + {c} IS NULL, {of_fewer}, {of_three})"
 
 
 def _means() -> list[Column]:
@@ -86,7 +89,7 @@ def _means() -> list[Column]:
 def city_averages(smoothed: DataFrame) -> DataFrame:
     """Each city's mean per report time, also scaled by the range of all the city's station values."""
     means = smoothed.groupBy("city", "reporttime").agg(F.count_distinct("region").alias("region_count"), *_means())
-    return with_statistics(means, column_statistics(smoothed, MEASURES, ["city"]), ["city"], MEASURES).select(
+    return means.join(group_statistics(smoothed, MEASURES, ["city"]), "city", "left").select(
         *means.columns, *(scaled(name).alias(f"{name}_scaled") for name in MEASURES)
     )
 
@@ -94,7 +97,7 @@ def city_averages(smoothed: DataFrame) -> DataFrame:
 def source_statistics(smoothed: DataFrame) -> DataFrame:
     """Statistics of the station values per source: for each station, and for each city with an empty region."""
     levels = smoothed.selectExpr("city", *MEASURES, "stack(2, 'region', region, 'city', '') AS (source_level, region)")
-    return column_statistics(levels, MEASURES, SOURCE)
+    return group_statistics(levels, MEASURES, SOURCE)
 
 
 def day_vectors(
@@ -108,19 +111,24 @@ def day_vectors(
     cities = smoothed.groupBy("city", "reporttime").agg(*_means())
     series = stations.unionByName(cities.withColumns({"source_level": F.lit("city"), "region": F.lit("")}))
     day = [*SOURCE, "weather_date"]
-    # A 25th report already rules a day out, so Spark need not shuffle any further ones of an overfull day.
-    report_no = F.row_number().over(Window.partitionBy(day).orderBy("reporttime"))
+    in_time_order = Window.partitionBy(day).orderBy("reporttime")
+
+    def values(name: str) -> Column:
+        # Two reports of the same time share a number, which leaves the day without a last value.
+        at_times = (f"max({name}) FILTER (WHERE time_no = {at + 1})" for at in range(REPORTS_PER_DAY))
+        return F.expr(f"array({', '.join(at_times)}) AS {name}")
+
     full_days = (
         series.withColumn("weather_date", F.col("reporttime").cast("date"))
-        .withColumn("report_no", report_no)
-        .where(F.col("report_no") <= REPORTS_PER_DAY + 1)
+        .withColumns({"report_no": F.row_number().over(in_time_order), "time_no": F.dense_rank().over(in_time_order)})
+        # A 25th report already rules a day out, so Spark need not shuffle any further ones of an overfull day.
+        .where(f"report_no <= {REPORTS_PER_DAY + 1}")
         .groupBy(day)
-        .agg(F.sort_array(F.collect_list(F.struct("reporttime", *measures))).alias("reports"))
-        .where(f"size(reports) = {REPORTS_PER_DAY} AND size(array_distinct(reports.reporttime)) = {REPORTS_PER_DAY}")
-        .select(*day, *(f"reports.{name}" for name in measures))
+        .agg(F.count("*").alias("reports"), *map(values, measures))
+        .where(f"reports = {REPORTS_PER_DAY}")
     )
     return (
-        with_statistics(full_days, statistics, SOURCE, measures)
+        full_days.join(statistics, SOURCE, "left")
         .select(*day, scaled_vector(measures, method).alias("weather_vector"))
         .where(vectors.is_complete("weather_vector", len(measures) * REPORTS_PER_DAY))
     )
@@ -130,26 +138,21 @@ def standardize(smoothed: DataFrame, statistics: DataFrame) -> DataFrame:
     """Replace each measure by its z-score under the statistics of the station."""
     kept = [name for name in smoothed.columns if name not in MEASURES]
     scores = [scaled(name, "standardize").alias(f"{name}_z") for name in MEASURES]
-    return with_statistics(smoothed, statistics, STATION, MEASURES).select(*kept, *scores)
+    return smoothed.join(statistics, STATION, "left").select(*kept, *scores)
 
 
 def with_source(households: DataFrame, reports: DataFrame) -> DataFrame:
     """Add the ``SOURCE`` columns: the township's own station, else the city's mean, else ``none``."""
-    stations = reports.select(F.col("city").alias("_station_city"), F.col("region").alias("_region")).distinct()
-    cities = reports.select("city").distinct()
-    own_station = (F.col("location_city") == F.col("_station_city")) & (
-        F.btrim("location_area", F.lit(DISTRICT_SUFFIX)) == F.col("_region")
-    )
+    # Both joins read the same list of stations, so the reports are scanned once.
+    stations = reports.select(STATION).where("city IS NOT NULL AND region IS NOT NULL").distinct()
+    cities = stations.groupBy("city").agg(F.count("*").alias("_stations"))
+    own_station = f"location_city = _city AND btrim(location_area, '{DISTRICT_SUFFIX}') = _region"
+    level = "CASE WHEN _region IS NOT NULL THEN 'region' WHEN _stations > 0 THEN 'city' ELSE 'none' END"
     return (
-        households.join(stations, own_station, "left")
-        .join(cities, F.col("location_city") == F.col("city"), "left")
-        .selectExpr(
-            *households.columns,
-            "CASE WHEN _region IS NOT NULL THEN 'region' WHEN city IS NOT NULL THEN 'city' ELSE 'none' END"
-            " AS source_level",
-            "city",
-            "IF(city IS NULL, NULL, coalesce(_region, '')) AS region",
-        )
+        households.join(stations.toDF("_city", "_region"), F.expr(own_station), "left")
+        .join(cities, F.expr("location_city = city"), "left")
+        .selectExpr("*", f"{level} AS source_level", "IF(city IS NULL, NULL, coalesce(_region, '')) AS region")
+        .select(*households.columns, *SOURCE)
     )
 
 

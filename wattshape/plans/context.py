@@ -38,20 +38,21 @@ def merge_tax_files(spark: SparkSession, files_dir: str, out_dir: str | None = N
 def scale_township_income(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every tax line with its incomes scaled within its township. The scales are stored as ``tax_statistics``."""
     lines = tax.township_lines(load_table(spark, data_dir, "income_tax"))
-    statistics = scaling.column_statistics(lines, tax.INCOMES, tax.TOWNSHIP)
-    return tax.scaled_lines(lines, Workspace(spark, out_dir).table("tax_statistics").replace(statistics))
+    stored = Workspace(spark, out_dir).table("tax_statistics").replace(tax.township_statistics(lines))
+    return tax.scaled_lines(lines, stored)
 
 
 def township_income_vectors(spark: SparkSession, data_dir: str, *, settings: SampleSettings = DEFAULTS) -> DataFrame:
     """Each township's scaled income history as one vector."""
     lines = tax.township_lines(load_table(spark, data_dir, "income_tax"))
-    statistics = scaling.column_statistics(lines, tax.INCOMES, tax.TOWNSHIP)
+    statistics = tax.township_statistics(lines)
     return tax.township_vectors(lines, statistics, settings.tax_years, settings.incomes, settings.context_scaling)
 
 
 def smooth_weather(spark: SparkSession, data_dir: str, *, settings: SampleSettings = DEFAULTS) -> DataFrame:
     """The station reports of the study period, with spikes removed."""
-    return weather.smooth(load_table(spark, data_dir, "city_weather"), settings.start, settings.end)
+    reports = weather.reports_between(load_table(spark, data_dir, "city_weather"), settings.start, settings.end)
+    return weather.smooth(reports)
 
 
 def average_city_weather(spark: SparkSession, data_dir: str, *, settings: SampleSettings = DEFAULTS) -> DataFrame:
@@ -84,7 +85,7 @@ def standardize_weather(
     smoothed = smooth_weather(spark, data_dir, settings=settings)
     rows = materialize(smoothed.withColumn("subset", subset).where("subset IS NOT NULL"))
     train, test = (
-        scaling.column_statistics(rows.where(F.col("subset") == name), weather.MEASURES, weather.STATION)
+        scaling.group_statistics(rows.where(F.col("subset") == name), weather.MEASURES, weather.STATION)
         for name in ("train", "test")
     )
     stored = Workspace(spark, out_dir).table("weather_statistics").replace(train)
@@ -94,6 +95,6 @@ def standardize_weather(
 def choose_weather_sources(spark: SparkSession, data_dir: str, *, settings: SampleSettings = DEFAULTS) -> DataFrame:
     """For each surveyed household, whether it gets its township's weather, its city's mean or none."""
     survey, reports = load_tables(spark, data_dir, "household_survey", "city_weather")
-    in_period = weather.station_reports(reports.where(weather.after(settings.start) & weather.before(settings.end)))
+    in_period = weather.reports_between(reports, settings.start, settings.end)
     homes = households.first_answers(survey).select("user_id", *households.LOCATION)
     return weather.with_source(homes, in_period).select("user_id", *weather.SOURCE)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshape.functions.times import week_id
 from wattshape.learning.moments import discriminant, with_predictions
-from wattshape.operators import groups, profiles
-from wattshape.operators.samples import SampleSettings, labelled
+from wattshape.operators import groups, profiles, registry
+from wattshape.operators.samples import SampleSettings, labelled, weekday_votes
+from wattshape.plans import classifiers
+from wattshape.plans.evaluation import trained_experiment
 from wattshape.plans.experiment import Experiment, class_moments
 from wattshape.plans.profiles import load_days
 from wattshape.sources.tables import load_cluster_models
@@ -28,27 +29,32 @@ def estimate_load_profiles(
     frequent prediction and that group's centre, from the model version that the labels were made with.
     """
     experiment = Experiment(spark, data_dir, out_dir, "load_estimation", settings)
-    samples = experiment.samples(unlabelled=True)
+    samples = experiment.assembly.household_days()
     classes = class_moments(labelled(samples))
     classifier = discriminant(classes, range(sum(experiment.settings.widths)))
+    predicted = with_predictions(samples, list(classes), [classifier]).withColumn("predicted", F.col("predictions")[0])
+    return _store_estimates(experiment, predicted, model_name)
 
-    last_labelled = experiment.labels().agg(F.max("reporttime")).scalar()
-    versions = load_cluster_models(data_dir, experiment.workspace).where(F.col("reporttime") <= last_labelled)
-    found = groups.find_centers(versions, model_name)
-    centers = [] if found is None else found
-    estimates = (
-        with_predictions(samples, list(classes), [classifier])
-        .groupBy("user_id", week_id("sample_date").alias("week_id"), F.col("predictions")[0].alias("predicted"))
-        .agg(F.count("*").alias("days"), F.max("label").alias("label"))
-        .groupBy(profiles.WEEKDAY_KEY)
-        .agg(
-            F.sum("days").alias("day_count"),
-            F.max("label").alias("known_group_id"),
-            F.expr("min(struct(-days, predicted)).predicted").alias("group_id"),
-        )
-        .withColumns({"profile": groups.center_of(centers), "energy_kwh": groups.center_kwh(centers)})
-    )
-    return experiment.workspace.table("estimated_profiles").replace(estimates)
+
+def estimate_with_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    classifier: str | None = None,
+    model_name: str = groups.DEFAULT_MODEL,
+) -> DataFrame:
+    """Put a registered classifier to use: ``estimate_load_profiles`` with its predictions and its stored statistics.
+
+    ``classifier`` names a support vector classifier or a network in the workspace. Without it the default support
+    vector classifier serves, and is trained first if it is absent.
+    """
+    if classifier is None:
+        experiment = trained_experiment(registry.SVM, spark, data_dir, out_dir, classifiers.SVM_NAME)
+    else:
+        experiment = Experiment(spark, data_dir, out_dir, classifier)
+    classify = classifiers.restore_classifier(experiment)
+    return _store_estimates(experiment, classify(experiment.assembly.household_days()), model_name)
 
 
 def check_estimates_against_meters(
@@ -63,3 +69,12 @@ def check_estimates_against_meters(
     """Estimate the load curves and measure their error, in energy and in watts, wherever a meter gives the truth."""
     estimates = estimate_load_profiles(spark, data_dir, out_dir, model_name=model_name, settings=settings)
     return groups.estimate_errors(estimates, profiles.weekday_means(load_days(spark, data_dir, day_table)))
+
+
+def _store_estimates(experiment: Experiment, predicted: DataFrame, model_name: str) -> DataFrame:
+    last_labelled = experiment.assembly.labels().agg(F.max("reporttime")).scalar()
+    models = load_cluster_models(experiment.data_dir, experiment.workspace)
+    found = groups.find_centers(models.where(F.col("reporttime") <= last_labelled), model_name)
+    centers = [] if found is None else found
+    curves = {"profile": groups.center_of(centers), "energy_kwh": groups.center_kwh(centers)}
+    return experiment.workspace.table("estimated_profiles").replace(weekday_votes(predicted).withColumns(curves))

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.learning.moments import Moments, Projection, moments_by, pooled
-from wattshape.operators import features, samples, scaling, splits, tax, weather
+from wattshape.operators import features, samples, splits
 from wattshape.operators.groups import MAX_GROUPS
 from wattshape.operators.registry import ALL_GROUPS
-from wattshape.operators.samples import SAMPLE_KEY, SampleSettings, SampleSources
-from wattshape.session import collect_at_most, concurrently, local_frame, materialize, shared_folder
+from wattshape.operators.samples import SAMPLE_KEY, SampleSettings
+from wattshape.plans.assembly import SampleAssembly, Scales
+from wattshape.session import collect_at_most, local_frame, shared_folder
 from wattshape.sources import files, schemas
 from wattshape.sources.registry_store import EVALUATION_ROW, RegistryStore
-from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Workspace, new_run_folder
 
-SETTINGS_DOCUMENT = "sample_settings"
+SETTINGS_DOCUMENT, SAMPLES = "sample_settings", "samples"
 COMPONENTS = 25
 VALIDATION_SHARE = 0.1
 
@@ -63,78 +63,68 @@ class Experiment:
         self.registry = RegistryStore(self.workspace)
         saved = self.workspace.document(SETTINGS_DOCUMENT)
         self.settings = settings or SampleSettings.from_dict(saved.load() if saved.exists() else {})
-        if test_users_per_group is not None:
+        self.scales = Scales(self.workspace, name)
+        self._stored_samples: DataFrame | None = None
+        self._registered: list[Row] = []
+        if self.settings.reuse is not None:
+            if test_users_per_group is not None:
+                raise ValueError("stored samples keep the test users that they were built with")
+            self._reuse(self.workspace.experiment(self.settings.reuse))
+        elif test_users_per_group is not None:
             self.settings = dataclasses.replace(self.settings, test_users_per_group=test_users_per_group)
-        self._statistics_version: int | None = None
-
-    def households(self) -> DataFrame:
-        """The table of household features. A refreshed one has no file order, so its rows are ordered by content."""
-        if self.settings.refreshed_inputs:
-            return self.workspace.table("household_table").read().withColumn("row_no", F.xxhash64("*"))
-        return load_table(self.spark, self.data_dir, "household_survey")
-
-    def labels(self) -> DataFrame:
-        if self.settings.refreshed_inputs:
-            return self.workspace.table("user_groups").read()
-        return load_table(self.spark, self.data_dir, "user_groups")
-
-    def sources(self) -> SampleSources:
-        def tax_lines() -> DataFrame:
-            return tax.township_lines(load_table(self.spark, self.data_dir, "income_tax"))
-
-        def smoothed() -> DataFrame:
-            reports = load_table(self.spark, self.data_dir, "city_weather")
-            return materialize(weather.smooth(reports, self.settings.start, self.settings.end))
-
-        return SampleSources(*concurrently(self.spark, self.households, self.labels, tax_lines, smoothed))
-
-    def statistics(self, fresh: DataFrame) -> DataFrame:
-        """Store ``fresh`` as the scaling statistics. After ``restore``, use the model's own ones instead.
-
-        Only places that the restored model has never seen are then scaled by their fresh statistics.
-        """
-        table = self.store.table("statistics")
-        if self._statistics_version is None:
-            self._statistics_version = len(table.versions())
-            return table.replace(fresh)
-        stored = table.read_version(table.versions()[self._statistics_version])
-        return materialize(scaling.prefer(stored, fresh, samples.STATISTICS_GROUP))
-
-    def samples(
-        self, subset: str | None = None, *, unlabelled: bool = False, extra: DataFrame | None = None
-    ) -> DataFrame:
-        """The labelled samples, of all households or of one subset; with ``unlabelled`` also those without a group.
-
-        ``extra`` holds a vector of that name per ``user_id``, which is put in front of the features.
-        """
-        sources = self.sources()
-        statistics = self.statistics(samples.all_statistics(sources, self.settings))
-        context = samples.household_context(sources, statistics, self.settings)
-        if subset:
-            context = context.where(F.col("subset") == subset)
-        if extra is not None:
-            context = context.join(extra, "user_id").withColumn("user_vector", F.concat("extra", "user_vector"))
-        days = samples.household_days(context, sources.weather, statistics, self.settings)
-        return days if unlabelled else samples.labelled(days)
+
+    @property
+    def assembly(self) -> SampleAssembly:
+        return SampleAssembly(self.data_dir, self.workspace, self.settings, self.scales)
+
+    def samples(self, subset: str | None = None) -> DataFrame:
+        """The labelled samples, of all households or of one subset."""
+        if self._stored_samples is None:
+            return samples.labelled(self.assembly.household_days(subset))
+        return self._stored_samples.where(F.col("subset") == subset) if subset else self._stored_samples
+
+    def store_samples(self, rows: DataFrame) -> DataFrame:
+        """Store samples under this name for other experiments to ``reuse``, and return them as read back."""
+        table = self.store.table(SAMPLES)
+        stored = table.replace(rows, partition_by=["subset"])
+        self.save(SAMPLES, version=len(table.versions()) - 1)
+        return stored
 
     def save(self, part: str, **content: Any) -> None:
         """Store something learned, together with the settings and the statistics that its samples were made with."""
-        made_with = {"settings": self.settings.to_dict(), "statistics_version": self._statistics_version}
+        made_with = {"settings": self.settings.to_dict(), "scales": self.scales.to_dict()}
         self.store.document(part).save({**made_with, **content})
 
     def restore(self, part: str) -> dict:
         """Load what ``save`` stored, and from now on make samples the way they were made for it."""
         saved = self.store.document(part).load()
-        self.settings = SampleSettings.from_dict(saved["settings"])
-        self._statistics_version = saved["statistics_version"]
+        if self._stored_samples is not None and saved["scales"] != self.scales.to_dict():
+            raise ValueError(f"{self.name!r} was learned on other samples than the ones to be reused")
+        self._adopt(saved)
         return saved
 
+    def _reuse(self, source: Workspace) -> None:
+        saved, table = source.document(SAMPLES).load(), source.table(SAMPLES)
+        self._adopt(saved)
+        self._stored_samples = table.read_version(table.versions()[saved["version"]])
+
+    def _adopt(self, saved: dict) -> None:
+        self.settings = SampleSettings.from_dict(saved["settings"])
+        self.scales = Scales(self.workspace, **saved["scales"])
+
     def registered(self) -> list[Row]:
         """The registry's models of this name, oldest first."""
-        if self.registry.is_empty():
-            return []
-        named = self.registry.tables().models.where(F.col("model_name") == self.name).orderBy("model_id")
-        return collect_at_most(named, MAX_GROUPS, f"models named {self.name!r}")
+        if not self._registered and not self.registry.is_empty():
+            named = self.registry.table("models").where(F.col("model_name") == self.name).orderBy("model_id")
+            self._registered = collect_at_most(named, MAX_GROUPS, f"models named {self.name!r}")
+        return self._registered
+
+    def model_type(self) -> str:
+        """The type under which this name is registered. It is an error if it is not."""
+        registered = self.registered()
+        if not registered:
+            raise LookupError(f"no model named {self.name!r} is registered in {self.workspace.root}")
+        return registered[0].model_type
 
     def register(self, model_type: str, creator: str, entries: Sequence[ModelEntry]) -> None:
         """Enter the dataset and the models, each unless it is there already. This is a training job's last step."""
@@ -142,7 +132,7 @@ class Experiment:
         if not self.registry.is_empty():
             own_dataset = F.min(F.when(F.col("model_name") == self.name, F.col("dataset_id")))
             ids = [F.max("model_id"), F.coalesce(own_dataset, F.max("dataset_id") + 1)]
-            last_model, dataset_id = self.registry.tables().models.agg(*ids).first()
+            last_model, dataset_id = self.registry.table("models").agg(*ids).first()
         period = [datetime.combine(day, time()) for day in (self.settings.start, self.settings.end)]
         shared = {
             "model_name": self.name,
@@ -155,6 +145,7 @@ class Experiment:
         }
         rows = [{"model_id": last_model + at, **shared, **entry._asdict()} for at, entry in enumerate(entries, start=1)]
         self.registry.register(local_frame(self.spark, rows, schemas.TABLES["inference_models"]))
+        self._registered = []
 
     def record(self, scores: Mapping[int, tuple[float | None, float | None]]) -> None:
         """Append one evaluation per registered model, from the F1 score and accuracy of each ``customer_group``."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattshape.functions.columns import nan_to_null
 from wattshape.learning.moments import discriminant, with_predictions
 from wattshape.operators import households, metrics
-from wattshape.operators.samples import SampleSettings
+from wattshape.operators.samples import SampleSettings, labelled
 from wattshape.plans.experiment import Experiment, class_moments
 from wattshape.session import concurrently, local_frame, materialize
 from wattshape.sources.schemas import APPLIANCE_COUNTS, CUSTOMER_FEATURES
@@ -63,7 +63,7 @@ def eliminate_features(
             break
         kept, best = choices[winner], scores[winner]
         del candidates[winner]
-    reduced = experiment.households().drop(*set(features).difference(candidates))
+    reduced = experiment.assembly.households().drop(*set(features).difference(candidates))
     experiment.workspace.table("reduced_households").replace(nan_to_null(reduced))
     return local_frame(spark, report, "round_no int, feature string, score double, accepted boolean")
 
@@ -81,7 +81,8 @@ def search_feature_products(
     if not set(factors) <= set(experiment.settings.household_features):
         raise ValueError(f"factors must be among the household features {experiment.settings.household_features}")
     pairs = list(itertools.combinations_with_replacement(factors, 2))
-    trials = Trials(experiment.samples(extra=households.pair_products(experiment.households(), factors)))
+    products = households.pair_products(experiment.assembly.households(), factors)
+    trials = Trials(labelled(experiment.assembly.household_days(extra=products)))
 
     # The products come first among the features, so a pair's position is also that of its column.
     kept = [len(pairs) + at for at in range(sum(experiment.settings.widths))]

@@ -11,7 +11,6 @@ from wattshape.operators.groups import DEFAULT_MODEL
 from wattshape.operators.profiles import WEEKDAY_KEY
 from wattshape.operators.readings import DAY_KEY
 from wattshape.plans.profiles import build_day_profiles, load_days
-from wattshape.session import materialize
 from wattshape.sources.tables import load_cluster_models, load_table, load_tables
 from wattshape.sources.workspace import Workspace
 
@@ -71,7 +70,7 @@ def group_sizes(
 ) -> DataFrame:
     """The days, weekday profiles and households in each group, and its share of all days."""
     centers = _centers(spark, data_dir, model_name)
-    return groups.sizes(materialize(load_days(spark, data_dir, day_table)), centers)
+    return groups.sizes(load_days(spark, data_dir, day_table), centers)
 
 
 def flag_unusual_days(
@@ -87,8 +86,7 @@ def group_energy_error(
 ) -> DataFrame:
     """How far the daily energy of the assigned shapes lies from the households' real mean daily energy."""
     centers = _centers(spark, data_dir, model_name)
-    days = materialize(load_days(spark, data_dir, day_table))
-    return groups.energy_error(days, groups.weekday_groups(profiles.weekday_means(days), centers), centers)
+    return groups.energy_error(load_days(spark, data_dir, day_table), centers)
 
 
 def score_group_assignment(spark: SparkSession, data_dir: str, *, model_name: str = DEFAULT_MODEL) -> DataFrame:

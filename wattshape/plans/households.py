@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import numeric_columns, quote
-from wattshape.operators import households, samples
+from wattshape.operators import households
 from wattshape.operators.groups import DEFAULT_MODEL
 from wattshape.operators.samples import SampleSettings
 from wattshape.plans.experiment import SETTINGS_DOCUMENT
@@ -140,8 +140,9 @@ def household_vectors(
 ) -> DataFrame:
     """One vector of features scaled to 0..1 per household. The scales are stored as ``household_statistics``."""
     survey = load_table(spark, data_dir, "household_survey")
-    stored = Workspace(spark, out_dir).table("household_statistics").replace(samples.user_statistics(survey, features))
-    return samples.household_vectors(survey, features, stored)
+    statistics = households.feature_statistics(survey, features)
+    stored = Workspace(spark, out_dir).table("household_statistics").replace(statistics)
+    return households.feature_vectors(survey, features, stored)
 
 
 def locate_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,15 @@ log = logging.getLogger(__name__)
 
 
 def load_days(spark: SparkSession, data_dir: str, day_table: str | None = None) -> DataFrame:
-    """The stored day table of that name, or without a name the day profiles of the raw readings."""
+    """The day table of that name, or without a name the day profiles of the raw readings.
+
+    The table may hold its curves as arrays or, as CSV files do, in one column per slot.
+    """
     if day_table is None:
         return profiles.day_profiles(load_table(spark, data_dir, "meter_readings"))
     days = load_table(spark, data_dir, day_table)
+    if set(profiles.SLOT_COLUMNS) <= set(days.columns):
+        return profiles.from_slot_columns(days)
     require_columns(days, schemas.DAY_PROFILE, day_table)
     return days
 

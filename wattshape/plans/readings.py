@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import number
 from wattshape.operators import describe, readings
-from wattshape.session import concurrently, materialize
 from wattshape.sources import files, schemas
 from wattshape.sources.csv_files import export_csv, read_csv
 from wattshape.sources.tables import load_table
@@ -21,8 +19,9 @@ from wattshape.sources.workspace import Workspace
 def ingest_deliveries(spark: SparkSession, deliveries_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV deliveries of readings and count their rows and meters per delivery and status.
 
-    Each delivery is a folder whose name ends in its date. The usable rows are stored as ``meter_readings``, so the
-    output folder can be the input of the other jobs; the rest is set aside with its status as ``rejected_readings``.
+    Each delivery is a folder whose name ends in its date. The files are read once and stored as ``delivered_readings``
+    with one partition per status. From the output folder, the usable partition then loads as ``meter_readings``,
+    ready for the other jobs, and the rows that were set aside load as ``rejected_readings``.
     """
     folders = files.names_in(spark, deliveries_dir)
     undated = [name for name in folders if not re.search(r"\d{4}-\d\d-\d\d$", name)]
@@ -37,18 +36,10 @@ def ingest_deliveries(spark: SparkSession, deliveries_dir: str, out_dir: str | N
         path_column="path",
     )
     folder_date = F.right(F.substring_index(F.substring_index("path", "/", -2), "/", 1), F.lit(10)).cast("date")
-    judged = materialize(readings.with_status(delivered.withColumn("received_on", folder_date).drop("path")))
-    workspace = Workspace(spark, out_dir)
-    usable, rejected = concurrently(
-        spark,
-        partial(workspace.table("meter_readings").replace, judged.where("status = 'usable'").drop("status")),
-        partial(workspace.table("rejected_readings").replace, judged.where("status != 'usable'")),
-    )
-    return (
-        rejected.unionByName(usable.withColumn("status", F.lit("usable")))
-        .groupBy("received_on", "status")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
-    )
+    judged = readings.with_status(delivered.withColumn("received_on", folder_date).drop("path"))
+    stored = Workspace(spark, out_dir).table(schemas.DELIVERED_TABLE).replace(judged, partition_by=["status"])
+    counts = [F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count")]
+    return stored.groupBy("received_on", "status").agg(*counts)
 
 
 def extract_readings(
@@ -56,12 +47,12 @@ def extract_readings(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    start: datetime | None = datetime(2018, 7, 9),
-    end: datetime | None = datetime(2018, 7, 23),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Export the whole-home readings of a period as CSV, from which profiles can then be built.
 
-    Both bounds are inclusive; None leaves a side open.
+    Both bounds are inclusive, and a missing one leaves its side open.
     """
     in_period = readings.whole_home_readings(load_table(spark, data_dir, "meter_readings"), start, end)
     extract = in_period.withColumn("w", number("w"))
@@ -69,6 +60,11 @@ def extract_readings(
     return extract.select("user_id", "reported_at", "w")
 
 
+def extract_study_fortnight(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``extract_readings`` for the two middle weeks of the study month."""
+    return extract_readings(spark, data_dir, out_dir, start=datetime(2018, 7, 9), end=datetime(2018, 7, 23))
+
+
 def quarter_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean power of every meter and quarter hour that has usable readings."""
     return readings.slot_means(readings.slot_totals(load_table(spark, data_dir, "meter_readings")))

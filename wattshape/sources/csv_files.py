@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -27,6 +28,7 @@ DIALECT = {
 }
 
 _HEADER_BYTES = 1 << 16
+_HEADER_READERS = 8
 
 
 def read_csv(
@@ -51,9 +53,10 @@ def read_csv(
     fields.update({alias.lower(): declared[name] for alias, name in (aliases or {}).items()})
 
     by_header = defaultdict(list)
-    for path in paths:
-        if header := _header_line(spark, path, encoding):
-            by_header[header].append(path)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for path, header in zip(paths, pool.map(lambda path: _header_line(spark, path, encoding), paths), strict=True):
+            if header:
+                by_header[header].append(path)
 
     def scan(header: str, same_header: list[str]) -> DataFrame:
         found = [fields.get(title.strip().lower()) for title in _titles(header)]

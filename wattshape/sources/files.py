@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and configuration. PySpark has no public way to them, and every look-up is a JVM call."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -33,26 +33,30 @@ class RegistryStore:
     def is_empty(self) -> bool:
         return not self._output.exists()
 
-    def tables(self) -> RegistryTables:
-        versions = self._output.versions()
-
-        def read(part: str, schema: str) -> DataFrame:
-            folders = [f"{version.folder}/{part}" for version in versions if part in version.label.split(".")]
-            return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
+    def table(self, part: str) -> DataFrame:
+        """One of ``models``, ``datasets``, ``layers`` and ``evaluations``."""
+        versions = [version for version in self._output.versions() if part in version.label.split(".")]
+        if not versions:
+            return local_frame(self.spark, [], _PARTS[part])
+        return self.spark.read.schema(_PARTS[part]).parquet(*(f"{version.folder}/{part}" for version in versions))
 
-        return RegistryTables(**{part: read(part, schema) for part, schema in _PARTS.items()})
+    def tables(self) -> RegistryTables:
+        return RegistryTables(**{part: self.table(part) for part in _PARTS})
 
     def register(self, requests: DataFrame) -> DataFrame:
         """Enter the nested model rows that ``registry.admit`` accepts, and return all of them with the decision."""
-        stored = self.tables()
-        decided = materialize(registry.admit(requests, stored.models))
+        models = None if self.is_empty() else self.table("models")
+        decided = materialize(registry.admit(requests, models))
         accepted = decided.where("accepted").drop("accepted", "registered_id")
-        if accepted.isEmpty():
-            return decided
-        if not self.is_empty() and (clash := accepted.join(stored.models, "model_id", "left_semi").first()):
-            raise ValueError(f"model id {clash.model_id} already belongs to another model")
         new = registry.unnest(accepted)
-        self._append(**new._replace(datasets=registry.new_datasets(new.datasets, stored.datasets))._asdict())
+        datasets = registry.first_of_each_name(new.datasets)
+        if models is not None:
+            if accepted.isEmpty():
+                return decided
+            if clash := accepted.join(models, "model_id", "left_semi").first():
+                raise ValueError(f"model id {clash.model_id} already belongs to another model")
+            datasets = registry.unknown_datasets(datasets, self.table("datasets"))
+        self._append(**new._replace(datasets=datasets)._asdict())
         return decided
 
     def record(self, evaluations: DataFrame) -> None:

@@ -68,16 +68,25 @@ TABLES = {
     ),
 }
 
-# The names under which a survey upload stores these tables.
-UPLOADED_AS = {
-    "meter_sites": "sites",
-    "customer_info": "customers",
-    "appliances": "appliance_counts",
-    "power_consumption": "bills",
+DELIVERED_TABLE = "delivered_readings"
+
+# Tables that a survey upload or an ingest stores under another name: that name, and which of its rows they are.
+STORED_AS = {
+    "meter_sites": ("sites", "true"),
+    "customer_info": ("customers", "true"),
+    "appliances": ("appliance_counts", "true"),
+    "power_consumption": ("bills", "true"),
+    "meter_readings": (DELIVERED_TABLE, "status = 'usable'"),
+    "rejected_readings": (DELIVERED_TABLE, "status != 'usable'"),
 }
 
+# Tables without free text. No value spans lines, so their CSV files can be split between tasks.
+SINGLE_LINE_TABLES = ("meter_readings", "appliances", "power_consumption", "user_groups")
+
 # Other spellings of the reading columns that occur in the headers of deliveries. Case never matters.
 READING_ALIASES = {"userId": "user_id"}
 
 # The headers of the tax files as they are published.
 TAX_ALIASES = {"鄉鎮市區": "township", "村里": "village", "平均數": "mean_income", "中位數": "median_income"}
+
+ALIASES = {"meter_readings": READING_ALIASES, "income_tax": TAX_ALIASES}

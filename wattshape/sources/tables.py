@@ -32,10 +32,9 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Like ``load_table``, but None if the folder or the catalog has no such table."""
-    declared = schemas.TABLES.get(name)
-    table = _open(spark, data_dir, name, declared)
-    if table is not None and declared:
-        require_columns(table, declared, name)
+    table = _open(spark, data_dir, name)
+    if table is not None and name in schemas.TABLES:
+        require_columns(table, schemas.TABLES[name], name)
     return table
 
 
@@ -70,18 +69,27 @@ def require_columns(df: DataFrame, declared: str, name: str) -> None:
         raise ValueError(f"{name}: " + "; ".join(problems))
 
 
-def _open(spark: SparkSession, data_dir: str, name: str, declared: str | None) -> DataFrame | None:
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     if data_dir.startswith("catalog:"):
         qualified = f"{data_dir.removeprefix('catalog:')}.{name}"
         return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
-    path = f"{data_dir}/{name}"
+    path, workspace = f"{data_dir}/{name}", Workspace(spark, data_dir)
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
-        return read_csv(spark, [f"{path}.csv"], declared) if declared else read_csv_inferred(spark, f"{path}.csv")
-    workspace = Workspace(spark, data_dir)
-    if (stored := workspace.table(schemas.UPLOADED_AS.get(name, name))).exists():
+        return _open_csv(spark, f"{path}.csv", name)
+    if (stored := workspace.table(name)).exists():
         return stored.read()
-    if declared and (exported := workspace.export(name)).exists():
-        return read_csv(spark, [exported.current().folder], declared)
+    other_name, rows = schemas.STORED_AS.get(name, (None, None))
+    if other_name and (stored := workspace.table(other_name)).exists():
+        return stored.read().where(rows)
+    if name in schemas.TABLES and (exported := workspace.export(name)).exists():
+        return _open_csv(spark, exported.current().folder, name)
     return None
+
+
+def _open_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    if name not in schemas.TABLES:
+        return read_csv_inferred(spark, path)
+    options = {"aliases": schemas.ALIASES.get(name), "multiline": name not in schemas.SINGLE_LINE_TABLES}
+    return read_csv(spark, [path], schemas.TABLES[name], **options)

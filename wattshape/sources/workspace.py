@@ -23,10 +23,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattshape.functions.columns import quote
 from wattshape.functions.times import time_literal
 from wattshape.session import shared_folder
 from wattshape.sources import files
@@ -34,6 +35,7 @@ from wattshape.sources import files
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
 _VERSION_COLUMN = "stored_version"
+_NUMBER_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class Output:
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"a label may only hold letters, digits, '_', '.' and '-', not {label!r}")
         number = len(self.versions()) + 1
-        name = f"{number:08d}_{datetime.now():%Y%m%dT%H%M%S}_{kind}_{uuid.uuid4().hex[:8]}"
+        name = f"{number:0{_NUMBER_DIGITS}d}_{datetime.now():%Y%m%dT%H%M%S}_{kind}_{uuid.uuid4().hex[:8]}"
         name += f"_{label}" if label else ""
         yield self._folder(name)
         if len(self.versions()) >= number:
@@ -130,12 +132,10 @@ class Table(Output):
         layout = self._layout(newest)
         if all(version.kind != UPSERT for version in changes):
             return self._scan([base, *changes], layout).drop(_VERSION_COLUMN)
-        changed = self._scan(changes, layout)
-        unchanged = self._scan([base], layout).join(changed.select(layout["key"]), layout["key"], "left_anti")
-        if len(changes) > 1:
-            newest_first = Window.partitionBy(layout["key"]).orderBy(F.desc(_VERSION_COLUMN))
-            changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return changed.unionByName(unchanged).drop(_VERSION_COLUMN)
+        changed, key = self._scan(changes, layout), layout["key"]
+        unchanged = self._scan([base], layout).join(changed.select(key), key, "left_anti").drop(_VERSION_COLUMN)
+        newest_rows = _newest_per_key(changed, key) if len(changes) > 1 else changed.drop(_VERSION_COLUMN)
+        return newest_rows.unionByName(unchanged)
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows that one write stored."""
@@ -164,6 +164,13 @@ class Table(Output):
         return reader.parquet(*(version.folder for version in versions)).to(schema)
 
 
+def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    columns = [name for name in rows.columns if name != _VERSION_COLUMN]
+    newest = [F.expr(f"max_by({quote(name)}, _number)").alias(name) for name in columns if name not in key]
+    numbered = rows.withColumn("_number", F.expr(f"int(left({_VERSION_COLUMN}, {_NUMBER_DIGITS}))"))
+    return numbered.groupBy(*key).agg(F.max("_number"), *newest).selectExpr(*map(quote, columns))
+
+
 class Workspace:
     """The output folder of a job. Without ``root`` it is a new folder in the session's shared folder."""
 

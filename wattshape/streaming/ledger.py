@@ -17,6 +17,8 @@ _LISTED_DATES = 200
 
 
 class SlotLedger:
+    """One table version per delivery, and the totals or days as they stood once that delivery had been entered."""
+
     def __init__(self, table: Table):
         self.table = table
 
@@ -41,5 +43,6 @@ class SlotLedger:
         dates = [row.load_date for row in new.select("load_date").distinct().take(_LISTED_DATES + 1)]
         if len(dates) <= _LISTED_DATES:
             earlier = earlier.where(F.col("load_date").isin(dates))
-        together = new.unionByName(earlier.join(new.select(key).distinct(), key, "left_semi"))
+        touched = new.select(key) if key == readings.STRETCH_KEY else new.select(key).distinct()
+        together = new.unionByName(earlier.join(touched, key, "left_semi"))
         return readings.merge_totals(together.repartition("user_id"))
