@@ -22,6 +22,7 @@ BAD_TIMES = [
     "2018-07-09T01:02:03",
     " 2018-07-09 01:02:03",
     "2018-07-09 01:02:03 ",
+    "2018-07-09 01:02:03\n",
     "2018-07-09 01:02:03.5",
     "2018-07-09 24:00:00",
     "2018-07-09 01:02:60",

@@ -71,14 +71,15 @@ def test_characters_that_big5_lacks_become_question_marks(spark, frame, out):
     assert exported_text(folder, "big5") == ["text\n電??\n"]
 
 
-def test_deliveries_with_different_headers_are_fully_accounted_for(spark, tmp_path, out):
+@pytest.mark.parametrize("split_files", [False, True])
+def test_deliveries_with_different_headers_are_fully_accounted_for(spark, tmp_path, out, split_files):
     time = "2018-07-09 01:00:00"
     # Rows damaged on purpose, made up for the test.
     first = [(1, 0, time, 5), (1, 0, time, 5), (2, 0, f" {time}", 5), (2, 1, time, ""), (2, 0, time, "NaN")]
     second = [(-1, time, "x", 0, 3), ("oops", time, "x", 0, 3), (1, time, "x", 0, "unknown"), (1,)]
     write_csv(tmp_path / "in/2018-07-09/a.csv", [("User_ID", "channelid", "Reporttime", "w"), *first], "utf-8-sig")
     write_csv(tmp_path / "in/day=2018-07-10/b.csv", [("w", "reportTime", "extra", "channelId", "userId"), *second])
-    assert rows_of(ingest_deliveries(spark, str(tmp_path / "in"), out)) == [
+    assert rows_of(ingest_deliveries(spark, str(tmp_path / "in"), out, split_files=split_files)) == [
         (date(2018, 7, 9), "bad_time", 1, 1),
         (date(2018, 7, 9), "missing_w", 1, 1),
         (date(2018, 7, 9), "other_channel", 1, 1),

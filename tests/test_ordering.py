@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, query, rows_of
 from wattshape.operators import describe, ordering, splits, weather
-from wattshape.operators.joins import join_all
+from wattshape.operators.joins import find_hot_keys, salted_join
 from wattshape.plans import context_sql
 
 INFINITY = float("inf")
@@ -77,7 +77,9 @@ def test_hot_keys_are_salted_without_changing_the_join(spark, configure):
     first = spark.range(3_000).selectExpr("IF(id < 2000, 1, nullif(id % 50, 9)) AS key", "id AS a")
     second = spark.range(160).selectExpr("IF(id < 110, 2, id % 50) AS key", "id AS b")
     third = spark.range(80).selectExpr("id % 40 AS key", "id AS c")
-    joined = join_all([first, second, third], "key", piece_rows=100, tasks=16)
+    hot = find_hot_keys([first, second, third], "key", piece_rows=100, tasks=16)
+    assert {key: found.table for key, found in hot.items()} == {"1": 0, "2": 1}
+    joined = salted_join([first, second, third], "key", hot, tasks=16)
     assert rows_of(joined) == rows_of(first.join(second, "key").join(third, "key"))
     assert largest_task_share(joined.where("key = 1")) < 0.5
 

@@ -19,10 +19,10 @@ def exact_time(column: str) -> Column:
     text = quote(column)
 
     def byte(position: int) -> str:
-        return f"ascii(string(substr(binary({text}), {position}, 1)))"
+        return f"substr(binary({text}), {position}, 1)"
 
-    separators = f"{byte(5)} = ascii('-') AND {byte(11)} = ascii(' ') AND {byte(17)} = ascii(':')"
-    ends = f"octet_length({text}) = 19 AND {text} >= '0001' AND {byte(19)} BETWEEN ascii('0') AND ascii('9')"
+    separators = f"{byte(5)} = binary('-') AND {byte(11)} = binary(' ') AND {byte(17)} = binary(':')"
+    ends = f"octet_length({text}) = 19 AND {text} >= '0001' AND {byte(19)} BETWEEN binary('0') AND binary('9')"
     return F.expr(f"IF({separators} AND {ends}, try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 

@@ -23,19 +23,13 @@ def total(vector: Column | str) -> Column:
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:
-    return total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
+    return total(F.zip_with(left, right, lambda a, b: (a - b) ** 2))
 
 
 def absolute_distance(left: Column | str, right: Column | str) -> Column:
     return total(F.zip_with(left, right, lambda a, b: F.abs(a - b)))
 
 
-def add_up(vectors: Column | str, length: int) -> Column:
-    """The element-wise sum of an array of vectors."""
-    zeros = F.array_repeat(F.lit(0.0), length)
-    return F.aggregate(vectors, zeros, lambda so_far, vector: F.zip_with(so_far, vector, lambda a, b: a + b))
-
-
 def is_complete(vector: str, length: int) -> Column:
     """Whether a vector has exactly ``length`` values and none of them is null. Never null itself."""
     return F.expr(f"coalesce(size({vector}) = {length} AND size(array_compact({vector})) = {length}, false)")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.functions import vectors
-from wattshape.functions.times import time_literal
+from wattshape.functions.columns import constant
 from wattshape.operators.metrics import accepted_or_outsider, with_overall
 from wattshape.operators.profiles import WATT_SLOTS_PER_KWH, WEEKDAY_KEY, energy_kwh, weekday_means
 from wattshape.operators.readings import DAY_KEY, SLOTS, SLOTS_PER_HOUR
@@ -225,7 +225,7 @@ def township_loads(user_groups: DataFrame, sites: DataFrame, models: DataFrame,
         .agg(F.max_by("centers", "cluster_model_id").alias("centers"))
     )
     stored_at = collect_at_most(versions.select("version"), MAX_MODEL_VERSIONS, f"versions of {model_name!r}")
-    times = F.array(*(time_literal(row.version) for row in stored_at)).cast("array<timestamp_ntz>")
+    times = constant([row.version for row in stored_at], "array<string>").cast("array<timestamp_ntz>")
     current = F.array_max(F.filter(times, lambda time: time <= F.col("reporttime")))
     households = (
         latest_groups(user_groups)
@@ -233,10 +233,14 @@ def township_loads(user_groups: DataFrame, sites: DataFrame, models: DataFrame,
         .groupBy(*place, "week_id", current.alias("version"), "group_id")
         .agg(F.count("*").alias("households"))
     )
-    curves = F.expr("sort_array(collect_list(transform(center, watts -> watts * households)))")
+    load_curve = f"""
+        aggregate(sort_array(collect_list(struct(version, group_id, households, center))), array_repeat(0D, {SLOTS}),
+                  (sums, part) -> zip_with(sums, part.center, (so_far, watts) -> so_far + watts * part.households))"""
     return (
-        households.join(center_rows(versions), ["version", "group_id"])
+        # The counts are brought together before they get their centres, so that no curve is shuffled.
+        households.repartition(*place, "week_id")
+        .join(center_rows(versions), ["version", "group_id"])
         .groupBy(*place, "week_id")
-        .agg(F.sum("households").alias("household_count"), vectors.add_up(curves, SLOTS).alias("load_curve"))
+        .agg(F.sum("households").alias("household_count"), F.expr(load_curve).alias("load_curve"))
         .withColumns({"peak_w": F.array_max("load_curve"), "energy_kwh": energy_kwh("load_curve")})
     )

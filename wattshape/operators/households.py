@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattshape.functions import vectors
 from wattshape.functions.columns import named, nan_to_null, number_sql
 from wattshape.functions.times import time_literal
-from wattshape.operators.joins import join_all
+from wattshape.operators.joins import find_hot_keys, salted_join
 from wattshape.operators.scaling import by_attribute, column_statistics, scaled_sql
 
 MONTHS_PER_BILL = 2
@@ -75,9 +75,14 @@ def bills_to_wide(bills: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def household_table(sites: DataFrame, details: Sequence[DataFrame]) -> DataFrame:
-    """Sites joined to further tables by ``user_id``. Repeated ids give one row per combination."""
-    return nan_to_null(join_all([sites, *details], "user_id"))
+def household_table(sites: DataFrame, details: Sequence[DataFrame], wide_bills: DataFrame | None = None) -> DataFrame:
+    """Sites joined to further tables by ``user_id``. Repeated ids give one row per combination.
+
+    The bills have one row per household, so only the other tables are searched for hot ids.
+    """
+    tables = [sites, *details]
+    hot = find_hot_keys(tables, "user_id")
+    return nan_to_null(salted_join(tables if wide_bills is None else [*tables, wide_bills], "user_id", hot))
 
 
 def weekday_group_lists(relation: DataFrame) -> DataFrame:

@@ -30,14 +30,8 @@ class HotKey(NamedTuple):
     pieces: int
 
 
-def join_all(tables: Sequence[DataFrame], key: str, piece_rows: int = 10_000, tasks: int | None = None) -> DataFrame:
-    """Join all tables with one shuffle each, spreading keys with more than ``piece_rows`` rows over many tasks."""
-    hot = find_hot_keys(tables, key, piece_rows, tasks) if len(tables) > 1 else {}
-    return salted_join(tables, key, hot, tasks)
-
-
 def find_hot_keys(
-    tables: Sequence[DataFrame], key: str, piece_rows: int, tasks: int | None = None
+    tables: Sequence[DataFrame], key: str, piece_rows: int = 10_000, tasks: int | None = None
 ) -> dict[str, HotKey]:
     """The keys, as text, that have more than ``piece_rows`` rows in one of the tables."""
     most_pieces = PIECES_PER_TASK * (tasks or tables[0].sparkSession.sparkContext.defaultParallelism)

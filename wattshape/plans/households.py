@@ -91,9 +91,8 @@ def export_household_table(
     workspace = Workspace(spark, out_dir)
     wanted = {"customer_info": customers, "appliances": appliances, "power_consumption": bills}
     sites, *details = load_tables(spark, data_dir, "meter_sites", *(name for name in wanted if wanted[name]))
-    if bills:
-        details[-1] = households.bills_to_wide(details[-1], start, end)
-    table = workspace.table("household_table").replace(households.household_table(sites, details))
+    wide_bills = households.bills_to_wide(details.pop(), start, end) if bills else None
+    table = workspace.table("household_table").replace(households.household_table(sites, details, wide_bills))
     export_csv(table, workspace.export("household_table"), byte_order_mark=True)
     return table
 

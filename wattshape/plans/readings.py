@@ -16,12 +16,17 @@ from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Workspace
 
 
-def ingest_deliveries(spark: SparkSession, deliveries_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_deliveries(
+    spark: SparkSession, deliveries_dir: str, out_dir: str | None = None, *, split_files: bool = False
+) -> DataFrame:
     """Load CSV deliveries of readings and count their rows and meters per delivery and status.
 
     Each delivery is a folder whose name ends in its date. The files are read once and stored as ``delivered_readings``
     with one partition per status. From the output folder, the usable partition then loads as ``meter_readings``,
     ready for the other jobs, and the rows that were set aside load as ``rejected_readings``.
+
+    Each file is one task, so that a damaged time with a line break in it stays one row. For very large files,
+    ``split_files`` lets several tasks share a file; every line then counts as a row.
     """
     folders = files.names_in(spark, deliveries_dir)
     undated = [name for name in folders if not re.search(r"\d{4}-\d\d-\d\d$", name)]
@@ -32,7 +37,7 @@ def ingest_deliveries(spark: SparkSession, deliveries_dir: str, out_dir: str | N
         [f"{deliveries_dir}/{name}" for name in folders],
         schemas.DELIVERED_READING,
         aliases=schemas.READING_ALIASES,
-        multiline=False,
+        multiline=not split_files,
         path_column="path",
     )
     folder_date = F.right(F.substring_index(F.substring_index("path", "/", -2), "/", 1), F.lit(10)).cast("date")

@@ -2,7 +2,8 @@
 
 REGISTRATIONS = """
 WITH requests AS (
-    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY created_time, model_id) AS turn FROM inference_models),
+    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY created_time, model_id) AS turn
+    FROM inference_models),
 decided AS (
     SELECT model_id, model_name, customer_group,
            (SELECT arg_min(other.model_id, other.turn) FROM requests other

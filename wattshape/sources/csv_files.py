@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from wattshape.functions.columns import named
+from wattshape.session import configured
 from wattshape.sources import files
 from wattshape.sources.workspace import Output
 
@@ -97,16 +98,9 @@ def with_byte_order_mark(df: DataFrame) -> DataFrame:
     return df.toDF(BYTE_ORDER_MARK + first, *others)
 
 
-@contextmanager
-def legacy_encodings(spark: SparkSession) -> Iterator[None]:
+def legacy_encodings(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the actions inside the block read and write encodings such as Big5, which Spark refuses by default."""
-    setting = "spark.sql.legacy.javaCharsets"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return configured(spark, "spark.sql.legacy.javaCharsets", "true")
 
 
 def _scan(

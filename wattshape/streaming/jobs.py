@@ -8,17 +8,21 @@ skipped if that label is stored already, so a batch that is replayed after a sto
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshape.functions.times import week_id
 from wattshape.operators import groups, profiles, readings, weather
-from wattshape.session import local_frame
+from wattshape.session import configured, local_frame
 from wattshape.sources import schemas
 from wattshape.sources.tables import load_cluster_models
 from wattshape.sources.workspace import Table, Workspace
 from wattshape.streaming.ledger import SlotLedger
 
+# Running sums are combined before the shuffle and are few, while every state partition costs files in every batch.
+STATE_PARTITIONS = 8
+
 
 def keep_quarter_hour_means(
     spark: SparkSession,
@@ -117,10 +121,11 @@ def _follow(
     changes: Callable[[DataFrame, str], DataFrame],
     files_per_batch: int | None,
     interval: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    running_aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert the ``changes`` of every batch into ``result``."""
+    """Upsert the ``changes`` of every batch into ``result``. A batch holds new rows, or their updated aggregates."""
     spark, schema = result.spark, schemas.TABLES[source]
+    prepare = running_aggregate or (lambda rows: rows)
 
     def apply(batch: DataFrame, batch_no: int | str) -> None:
         label = f"batch-{batch_no}"
@@ -133,14 +138,16 @@ def _follow(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (
+    writer = (
         prepare(reader.parquet(inbox))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{result.path}_state/checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(apply)
-        .start()
     )
+    few_partitions = configured(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
+    with few_partitions if running_aggregate else nullcontext():
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
