@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import executed_plan
 from wattshape.operators import groups, households, profiles, tax
-from wattshape.plans import context, readings, registry, samples
+from wattshape.plans import context, exploration, readings, registry, samples
 from wattshape.plans.groups import group_energy_error, group_sizes
 from wattshape.plans.households import FIRST_DAY, LAST_DAY
 from wattshape.plans.profiles import calendar_gaps, hourly_load, load_days
@@ -36,6 +36,11 @@ def test_group_reports_take_one_pass_without_joins(spark, small, job):
     assert plan.count("Scan ") == 1 and "Join" not in plan
 
 
+def test_plot_points_need_no_sort_of_the_table(spark, small):
+    plan = executed_plan(exploration.pair_plot_points(spark, small))
+    assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
+
+
 def test_weather_sources_come_from_one_scan_of_the_reports(spark, small):
     assert "ReusedExchange" in executed_plan(context.choose_weather_sources(spark, small))
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -51,6 +52,23 @@ def test_plots_and_summaries_of_columns_without_spread(degenerate):
     assert rows_of(describe.summary(degenerate, ["x y"])) == [("x y", 0, *[None] * 7)]
 
 
+def test_sketched_quartiles_are_values_near_the_exact_ranks(spark, degenerate):
+    medians = describe.summary(degenerate, statistics=["p50"], exact=False)
+    assert rows_of(medians) == [("a.b", 0.1), ("it`s", 4), ("x y", None)]
+    quick = describe.summary(spark.range(0, 100_001, numPartitions=7), exact=False).first()
+    ranks_off = quick.value_count * describe.RANK_ERROR + 1
+    assert (quick.p25, quick.p50, quick.p75) == pytest.approx((25_000, 50_000, 75_000), abs=ranks_off)
+
+
+def test_plot_points_are_complete_rows_drawn_evenly_even_among_copies(spark, degenerate):
+    assert rows_of(describe.sampled_points(degenerate, ["a.b", "it`s"], 10, 0)) == [(0.1, 1.0), (0.1, 10.0)]
+    table = spark.range(0, 30_000, numPartitions=5).selectExpr("IF(id < 10000, 0, id) AS x")
+    drawn, again, other = (rows_of(describe.sampled_points(table, ["x"], 1_500, seed)) for seed in (0, 0, 99))
+    assert len(drawn) == 1_500 and drawn == again != other
+    thirds = Counter(x // 10_000 for (x,) in drawn)
+    assert thirds == dict.fromkeys(range(3), pytest.approx(500, abs=70))
+
+
 def test_dropping_rows_that_lack_any_or_all_values(frame):
     table = frame("text string, number double", [(" ", 0.0), ("", 1.0), (None, NAN)])
     assert rows_of(cleaning.drop_missing(table)) == [(" ", 0.0)]

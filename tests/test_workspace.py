@@ -42,6 +42,7 @@ def test_the_last_upsert_of_a_key_wins(spark, frame, out):
         table.upsert(frame(PAIRS, rows))
     expected = [(1, "a"), (2, None), (3, "c"), (4, "b")]
     assert rows_of(load_table(spark, out, "t")) == expected
+    assert rows_of(table.read(among=frame("id int", [(1,), (3,), (3,), (9,)]))) == [(1, "a"), (3, "c")]
     assert rows_of(table.compact()) == rows_of(table.read()) == expected
 
 

@@ -110,6 +110,7 @@ JOBS = (
     exploration.describe_dataset,
     exploration.histograms,
     exploration.pair_plot,
+    exploration.pair_plot_points,
     exploration.correlate_columns,
     exploration.export_dataset,
     preparation.drop_incomplete_rows,

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
-from wattshape.functions.columns import double_sql, number, number_sql, numeric_columns, present_sql, text_array
+from wattshape.functions.columns import double_sql, number, number_sql, numeric_columns, present_sql, quote, text_array
 from wattshape.operators.ordering import Rank, Span, values_at_ranks
 from wattshape.operators.scaling import long_values, overall_statistics
 from wattshape.session import local_frame
 
+RANK_ERROR = 0.0002
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SUMMARY = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
@@ -64,14 +65,27 @@ def exact_quantiles(
     return quantiles
 
 
-def summary(df: DataFrame, columns: Sequence[str] | None = None, statistics: Sequence[str] = SUMMARY) -> DataFrame:
-    """Exact summary statistics with one row per numeric column. Null and NaN are skipped."""
+def sketched_quantiles(
+    df: DataFrame, statistics: Mapping[str, Row], shares: Sequence[float]
+) -> dict[tuple[str, float], float]:
+    """Like ``exact_quantiles`` in a single pass: each is a value whose rank is within ``RANK_ERROR`` of the share."""
+    if not statistics or not shares:
+        return {}
+    found = df.approxQuantile([quote(name) for name in statistics], list(shares), RANK_ERROR)
+    return dict(zip(itertools.product(statistics, shares), itertools.chain(*found), strict=True))
+
+
+def summary(
+    df: DataFrame, columns: Sequence[str] | None = None, statistics: Sequence[str] = SUMMARY, exact: bool = True
+) -> DataFrame:
+    """Summary statistics with one row per numeric column. Null and NaN are skipped."""
     unknown = [name for name in statistics if name not in SUMMARY]
     if unknown:
         raise ValueError(f"unknown statistics {unknown}; use any of {list(SUMMARY)}")
     columns = numeric_columns(df, columns)
     known = overall_statistics(df, columns)
-    quantiles = exact_quantiles(df, known, [QUARTILES[name] for name in statistics if name in QUARTILES])
+    shares = [QUARTILES[name] for name in statistics if name in QUARTILES]
+    quantiles = (exact_quantiles if exact else sketched_quantiles)(df, known, shares)
 
     def value(column: str, statistic: str) -> float | None:
         if column not in known:
@@ -83,7 +97,7 @@ def summary(df: DataFrame, columns: Sequence[str] | None = None, statistics: Seq
     return local_frame(df.sparkSession, rows, ", ".join(["attribute string", *fields]))
 
 
-def approximate_quartiles(df: DataFrame, column: str, by: Sequence[str], rank_error: float = 0.0002) -> DataFrame:
+def approximate_quartiles(df: DataFrame, column: str, by: Sequence[str], rank_error: float = RANK_ERROR) -> DataFrame:
     """Per group, the exact count and extremes of a column and its quartiles from a one-pass sketch."""
     sketch = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(1 / rank_error))
     return (
@@ -160,6 +174,12 @@ def pair_grid(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     )
 
 
+def sampled_points(df: DataFrame, columns: Sequence[str], rows: int, seed: int) -> DataFrame:
+    """A uniform sample of the rows that have all the columns. Each task hands on only its own best ``rows`` draws."""
+    complete = df.where(" AND ".join(f"{number_sql(name)} IS NOT NULL" for name in numeric_columns(df, columns)))
+    return complete.select(*(number(name).alias(name) for name in columns)).orderBy(F.rand(seed)).limit(rows)
+
+
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson coefficient of each pair of columns over the rows that have both; null if either is constant."""
     if len(numeric_columns(df, columns)) < 2:

@@ -31,12 +31,11 @@ class Scales:
             return scaling.prefer(stored, fresh, place) if place else stored
         table = self._table(family)
         stored = table.replace(fresh)
-        self.versions[family] = len(table.versions()) - 1
+        self.versions[family] = table.current().number
         return stored
 
     def load(self, family: str) -> DataFrame:
-        table = self._table(family)
-        return table.read_version(table.versions()[self.versions[family]])
+        return self._table(family).read_numbered(self.versions[family])
 
     def _table(self, family: str) -> Table:
         return self._store.table(f"{family}_statistics")

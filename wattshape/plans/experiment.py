@@ -6,6 +6,7 @@ import dataclasses
 import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import datetime, time
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,7 +18,7 @@ from wattshape.operators.groups import MAX_GROUPS
 from wattshape.operators.registry import ALL_GROUPS
 from wattshape.operators.samples import SAMPLE_KEY, SampleSettings
 from wattshape.plans.assembly import SampleAssembly, Scales
-from wattshape.session import collect_at_most, local_frame, shared_folder
+from wattshape.session import collect_at_most, concurrently, local_frame, shared_folder
 from wattshape.sources import files, schemas
 from wattshape.sources.registry_store import EVALUATION_ROW, RegistryStore
 from wattshape.sources.workspace import Workspace, new_run_folder
@@ -84,11 +85,20 @@ class Experiment:
         return self._stored_samples.where(F.col("subset") == subset) if subset else self._stored_samples
 
     def store_samples(self, rows: DataFrame) -> DataFrame:
-        """Store samples under this name for other experiments to ``reuse``, and return them as read back."""
-        table = self.store.table(SAMPLES)
-        stored = table.replace(rows, partition_by=["subset"])
-        self.save(SAMPLES, version=len(table.versions()) - 1)
-        return stored
+        """Store samples under this name for other experiments to ``reuse``, and return them as read back.
+
+        Each subset is a table of its own, since a partitioned write would first sort the wide rows.
+        """
+
+        def store(subset: str) -> int:
+            table = self.store.table(f"{subset}_samples")
+            table.replace(rows.where(F.col("subset") == subset))
+            return table.current().number
+
+        train, test = concurrently(self.spark, partial(store, "train"), partial(store, "test"))
+        versions = {"train": train, "test": test}
+        self.save(SAMPLES, versions=versions)
+        return _read_samples(self.store, versions)
 
     def save(self, part: str, **content: Any) -> None:
         """Store something learned, together with the settings and the statistics that its samples were made with."""
@@ -104,9 +114,9 @@ class Experiment:
         return saved
 
     def _reuse(self, source: Workspace) -> None:
-        saved, table = source.document(SAMPLES).load(), source.table(SAMPLES)
+        saved = source.document(SAMPLES).load()
         self._adopt(saved)
-        self._stored_samples = table.read_version(table.versions()[saved["version"]])
+        self._stored_samples = _read_samples(source, saved["versions"])
 
     def _adopt(self, saved: dict) -> None:
         self.settings = SampleSettings.from_dict(saved["settings"])
@@ -157,6 +167,11 @@ class Experiment:
         self.registry.record(local_frame(self.spark, rows, EVALUATION_ROW))
 
 
+def _read_samples(store: Workspace, versions: Mapping[str, int]) -> DataFrame:
+    train, test = (store.table(f"{subset}_samples").read_numbered(number) for subset, number in versions.items())
+    return train.unionByName(test)
+
+
 def latest_workspace(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The workspace of this session's last experiment on ``data_dir`` that had this name and no ``out_dir``."""
     parent = _default_parent(spark, data_dir, name)

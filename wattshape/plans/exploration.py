@@ -17,6 +17,7 @@ from wattshape.sources.tables import list_tables, load_table, load_tables
 from wattshape.sources.workspace import Workspace
 
 SURVEY, READINGS = "household_survey", "meter_readings"
+PLOTTED_COLUMNS = ("floor_area", "occupants", "issue_4")
 
 
 def list_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,13 @@ def describe_dataset(
     dataset: str = READINGS,
     columns: Sequence[str] | None = ("channelid", "w"),
     statistics: Sequence[str] = describe.SUMMARY,
+    exact: bool = True,
 ) -> DataFrame:
-    """Exact summary statistics of ``columns`` (None: all numeric ones); also exported as JSON keyed by statistic."""
-    summary = describe.summary(load_table(spark, data_dir, dataset), columns, statistics)
+    """Summary statistics of ``columns`` (None: all numeric ones); also exported as JSON keyed by statistic.
+
+    Unless they are to be ``exact``, the quartiles come from a sketch, which saves passes over the table.
+    """
+    summary = describe.summary(load_table(spark, data_dir, dataset), columns, statistics, exact)
     export_json(summary, Workspace(spark, out_dir).export(f"{dataset}_summary"), "columns", "attribute")
     return summary
 
@@ -88,13 +93,26 @@ def pair_plot(
     data_dir: str,
     *,
     dataset: str = SURVEY,
-    columns: Sequence[str] = ("floor_area", "occupants", "issue_4"),
+    columns: Sequence[str] = PLOTTED_COLUMNS,
     bins: int = 20,
 ) -> DataFrame:
     """The data of a pair plot. Counts on a grid stay small however many rows there are."""
     return describe.pair_grid(load_table(spark, data_dir, dataset), columns, bins)
 
 
+def pair_plot_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset: str = SURVEY,
+    columns: Sequence[str] = PLOTTED_COLUMNS,
+    rows: int = 2_000,
+    seed: int = 0,
+) -> DataFrame:
+    """A uniform sample of rows to draw as the dots of a pair plot, on top of the counts of ``pair_plot``."""
+    return describe.sampled_points(load_table(spark, data_dir, dataset), columns, rows, seed)
+
+
 def correlate_columns(
     spark: SparkSession,
     data_dir: str,

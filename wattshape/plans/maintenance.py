@@ -11,19 +11,17 @@ from wattshape.sources.workspace import Workspace
 def list_versions(spark: SparkSession, workspace_dir: str, *, dataset: str) -> DataFrame:
     """The finished writes of a stored table, numbered from 1. All but the last are its backups."""
     versions = Workspace(spark, workspace_dir).table(dataset).versions()
-    rows = [(number, version.kind, version.label, version.folder) for number, version in enumerate(versions, start=1)]
+    rows = [(version.number, version.kind, version.label, version.folder) for version in versions]
     return local_frame(spark, rows, "version_no int, kind string, label string, folder string")
 
 
 def restore_backup(spark: SparkSession, workspace_dir: str, *, dataset: str, version_no: int) -> DataFrame:
     """Bring a stored table back to what it held after an earlier write. The later versions remain as backups."""
     table = Workspace(spark, workspace_dir).table(dataset)
-    versions = table.versions()
-    if not 1 <= version_no <= len(versions):
-        raise LookupError(f"{dataset} has {len(versions)} versions, so there is no version {version_no}")
-    if any(version.label for version in versions[version_no:]):
+    backup = table.numbered(version_no)
+    if any(version.label for version in table.versions() if version.number > version_no):
         raise ValueError(f"{dataset} is kept up incrementally, and the deliveries undone would not be applied again")
-    return table.replace(table.read(as_of=versions[version_no - 1]))
+    return table.replace(table.read(as_of=backup))
 
 
 def compact_table(spark: SparkSession, workspace_dir: str, *, dataset: str) -> DataFrame:

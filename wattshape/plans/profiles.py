@@ -117,7 +117,8 @@ def merge_late_deliveries(
             continue
         rebuilt = ledger.revised_days(entry).drop("uuid")
         if days.exists():
-            known = days.read().select(*readings.DAY_KEY, F.lit("updated").alias("merge_action"))
+            stored = days.read().where(ledger.on_dates_of(entry))
+            known = stored.select(*readings.DAY_KEY, F.lit("updated").alias("merge_action"))
             days.upsert(rebuilt.join(known, readings.DAY_KEY, "left").fillna({"merge_action": "inserted"}), entry.label)
         else:
             days.replace(rebuilt.withColumn("merge_action", F.lit("untouched")), entry.label)

@@ -1,26 +1,18 @@
-"""Listing folders and handling small metadata files on any file system that Spark can reach."""
+"""Listing folders and handling small metadata files on any file system that Spark can reach.
+
+PySpark has no public file system interface, so this module, and no other, uses Hadoop's through the JVM.
+"""
 
 from __future__ import annotations
 
 from contextlib import closing
 from functools import lru_cache
+from types import SimpleNamespace
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-@lru_cache(maxsize=1)
-def _hadoop(context: SparkContext):
-    """Hadoop's path class and configuration. PySpark has no public way to them, and every look-up is a JVM call."""
-    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
-
-
-def _locate(spark: SparkSession, path: str):
-    path_class, configuration = _hadoop(spark.sparkContext)
-    location = path_class(path)
-    return location.getFileSystem(configuration), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -36,8 +28,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    # The paths cross from the JVM as one string, which is much faster for a long listing than one by one.
+    java = _java(spark.sparkContext)
+    paths = java.as_sequence(java.paths_of(system.listStatus(location))).mkString("\0").split("\0")
+    names = (path.rpartition("/")[2] for path in paths)
+    return sorted(name for name in names if name and not name.startswith((".", "_")))
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
@@ -51,3 +46,20 @@ def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path, and the path as Hadoop's object."""
+    java = _java(spark.sparkContext)
+    location = java.path(path)
+    return location.getFileSystem(java.configuration), location
+
+
+@lru_cache(maxsize=1)
+def _java(context: SparkContext) -> SimpleNamespace:
+    return SimpleNamespace(
+        configuration=context._jsc.hadoopConfiguration(),
+        path=context._jvm.org.apache.hadoop.fs.Path,
+        paths_of=context._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths,
+        as_sequence=context._jvm.scala.Predef.genericWrapArray,
+    )

@@ -40,8 +40,9 @@ _NUMBER_DIGITS = 8
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. ``label`` names its input, so that the same input is never applied twice."""
+    """One finished write, numbered from 1. ``label`` names its input, so that no input is applied twice."""
 
+    number: int
     folder: str
     kind: str
     label: str
@@ -58,8 +59,8 @@ class Output:
         """All finished versions, oldest first."""
         found = []
         for name in files.names_in(self.spark, f"{self.path}/_commits"):
-            _, _, kind, _, *label = name.split("_", 4)
-            found.append(Version(self._folder(name), kind, "".join(label)))
+            number, _, kind, _, *label = name.split("_", 4)
+            found.append(Version(int(number), self._folder(name), kind, "".join(label)))
         return found
 
     def exists(self) -> bool:
@@ -71,6 +72,12 @@ class Output:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         return versions[-1]
 
+    def numbered(self, number: int) -> Version:
+        for version in self.versions():
+            if version.number == number:
+                return version
+        raise LookupError(f"there is no version {number} of {self.path}")
+
     def labelled(self, label: str) -> Version | None:
         return next((version for version in self.versions() if label and version.label == label), None)
 
@@ -123,23 +130,34 @@ class Table(Output):
             raise ValueError(f"{self.path} needs a key for upserts")
         return self._write(df, UPSERT, label)
 
-    def read(self, as_of: Version | None = None) -> DataFrame:
-        """The content now or after an earlier write: the last replacement with all later changes applied."""
+    def read(self, as_of: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
+        """The content now or after an earlier write: the last replacement with all later changes applied.
+
+        ``among`` holds some of the key columns. Only rows that match one of its rows are then merged and returned.
+        """
         newest, versions = as_of or self.current(), self.versions()
         versions = versions[: versions.index(newest) + 1]
         start = max((at for at, version in enumerate(versions) if version.kind == REPLACE), default=0)
         base, *changes = versions[start:]
         layout = self._layout(newest)
+
+        def rows_of(some: Sequence[Version]) -> DataFrame:
+            rows = self._scan([version.folder for version in some], layout)
+            return rows if among is None else rows.join(among, among.columns, "left_semi").to(rows.schema)
+
         if all(version.kind != UPSERT for version in changes):
-            return self._scan([base, *changes], layout).drop(_VERSION_COLUMN)
-        changed, key = self._scan(changes, layout), layout["key"]
-        unchanged = self._scan([base], layout).join(changed.select(key), key, "left_anti").drop(_VERSION_COLUMN)
+            return rows_of([base, *changes]).drop(_VERSION_COLUMN)
+        changed, key = rows_of(changes), layout["key"]
+        unchanged = rows_of([base]).join(changed.select(key), key, "left_anti").drop(_VERSION_COLUMN)
         newest_rows = _newest_per_key(changed, key) if len(changes) > 1 else changed.drop(_VERSION_COLUMN)
         return newest_rows.unionByName(unchanged)
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows that one write stored."""
-        return self._scan([version], self._layout(version)).drop(_VERSION_COLUMN)
+        return self._scan([version.folder], self._layout(version)).drop(_VERSION_COLUMN)
+
+    def read_numbered(self, number: int) -> DataFrame:
+        return self.read_version(self.numbered(number))
 
     def compact(self) -> DataFrame:
         """Fold all changes into one version, so that reading is a plain scan again."""
@@ -153,15 +171,15 @@ class Table(Output):
         with self.new_version(kind, label) as folder:
             df.write.partitionBy(*partition_by).parquet(folder)
             write_json_document(self.spark, f"{folder}/_layout.json", layout)
-        return self._scan([Version(folder, kind, label)], layout).drop(_VERSION_COLUMN)
+        return self._scan([folder], layout).drop(_VERSION_COLUMN)
 
     def _layout(self, version: Version) -> dict:
         return read_json_document(self.spark, f"{version.folder}/_layout.json")
 
-    def _scan(self, versions: Sequence[Version], layout: dict) -> DataFrame:
+    def _scan(self, folders: Sequence[str], layout: dict) -> DataFrame:
         schema = StructType.fromJson(layout["schema"]).add(_VERSION_COLUMN, "string").toNullable()
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(version.folder for version in versions)).to(schema)
+        return reader.parquet(*folders).to(schema)
 
 
 def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -80,12 +80,12 @@ def keep_group_relation(
     centers = groups.latest_centers(load_cluster_models(models_dir, workspace), model_name)
     relation = workspace.table("live_group_relation", profiles.WEEKDAY_KEY)
     ledger = SlotLedger(_state_table(relation, "ledger"))
-    days = _state_table(relation, "days", readings.DAY_KEY)
+    days = _state_table(relation, "days", [*profiles.WEEKDAY_KEY, "load_date"])
 
     def changes(batch: DataFrame, label: str) -> DataFrame:
         rebuilt = ledger.revised_days(ledger.add(batch, label)).drop("uuid")
         revised = days.upsert(rebuilt.withColumn("week_id", week_id("load_date")), label)
-        affected = days.read().join(revised.select(profiles.WEEKDAY_KEY), profiles.WEEKDAY_KEY, "left_semi")
+        affected = days.read(among=revised.select(profiles.WEEKDAY_KEY))
         assigned = groups.assign(profiles.weekday_means(affected), centers)
         return assigned.select(*profiles.WEEKDAY_KEY, "day_count", "avg_total_load", "group_id")
 

@@ -6,7 +6,7 @@ table rather than in the executors' state store lets it grow, and a delivery onl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.operators import profiles, readings
@@ -21,6 +21,7 @@ class SlotLedger:
 
     def __init__(self, table: Table):
         self.table = table
+        self._last_dates: tuple[Version, Column] | None = None
 
     def add(self, delivery: DataFrame, label: str) -> Version:
         """Enter the raw readings of a delivery, unless ``label`` has been entered before."""
@@ -35,14 +36,19 @@ class SlotLedger:
         """The clean profiles of the days that ``entry`` touches. More readings never disqualify a day."""
         return profiles.clean_days(profiles.measured_days(self._touched(entry, readings.DAY_KEY)))
 
+    def on_dates_of(self, entry: Version) -> Column:
+        """A filter on ``load_date`` that reaches the file scan and keeps at least the dates that ``entry`` touches."""
+        if self._last_dates is None or self._last_dates[0] != entry:
+            dates = self.table.read_version(entry).select("load_date").distinct().take(_LISTED_DATES + 1)
+            listed = ", ".join(f"DATE '{row.load_date}'" for row in dates) or "NULL"
+            self._last_dates = entry, F.expr(f"load_date IN ({listed})" if len(dates) <= _LISTED_DATES else "true")
+        return self._last_dates[1]
+
     def _touched(self, entry: Version, key: list[str]) -> DataFrame:
         versions, new = self.table.versions(), self.table.read_version(entry)
         if entry == versions[0]:
             return new
-        earlier = self.table.read(as_of=versions[versions.index(entry) - 1])
-        dates = [row.load_date for row in new.select("load_date").distinct().take(_LISTED_DATES + 1)]
-        if len(dates) <= _LISTED_DATES:
-            earlier = earlier.where(F.col("load_date").isin(dates))
+        earlier = self.table.read(as_of=versions[versions.index(entry) - 1]).where(self.on_dates_of(entry))
         touched = new.select(key) if key == readings.STRETCH_KEY else new.select(key).distinct()
         together = new.unionByName(earlier.join(touched, key, "left_semi"))
         return readings.merge_totals(together.repartition("user_id"))
