@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, query, rows_of
-from wattshape.operators import describe, ordering, splits, weather
+from wattshape.operators import describe, households, ordering, splits, weather
 from wattshape.operators.joins import find_hot_keys, salted_join
 from wattshape.plans import context_sql
 
@@ -84,6 +84,14 @@ def test_hot_keys_are_salted_without_changing_the_join(spark, configure):
     assert largest_task_share(joined.where("key = 1")) < 0.5
 
 
+def test_an_id_that_repeats_in_two_tables_is_spread_by_the_rows_it_yields(spark):
+    sites = spark.range(0, 900, numPartitions=1).selectExpr("greatest(id, 499) AS user_id", "'copy' AS location_city")
+    facts = spark.range(0, 900, numPartitions=1).selectExpr("greatest(id, 499) AS user_id", "id AS occupants")
+    table = households.household_table(sites, [facts])
+    assert table.count() == 500 * 500 + 400
+    assert largest_task_share(table) < 0.5
+
+
 @pytest.mark.parametrize(("rows", "share"), [(0, 0.2), (1, 0.2), (5, 0.2), (1_001, 0.2), (1_000, 0.1), (77, 0.35)])
 def test_split_has_the_exact_size_and_keeps_all_copies(spark, rows, share):
     table = spark.range(rows).selectExpr("nullif(id % 300, 4) AS a", "IF(id % 3 = 0, NULL, 'x') AS b")

@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import constant
+from wattshape.operators.splits import ticket
 
-# A key that is not among this many most frequent ones has at most a thousandth of the rows and is joined unsalted.
+# A key that is not among this many hottest ones causes at most a thousandth of the work and is joined unsalted.
 _SALTED_KEYS = 1_000
 
 # Pieces fall on tasks at random, so it takes many per task for the tasks to come out even.
@@ -33,29 +34,51 @@ class HotKey(NamedTuple):
 def find_hot_keys(
     tables: Sequence[DataFrame], key: str, piece_rows: int = 10_000, tasks: int | None = None
 ) -> dict[str, HotKey]:
-    """The keys, as text, that have more than ``piece_rows`` rows in one of the tables."""
-    most_pieces = PIECES_PER_TASK * (tasks or tables[0].sparkSession.sparkContext.defaultParallelism)
+    """The keys, as text, whose rows in the tables multiply to more than ``piece_rows``."""
+    most_pieces = PIECES_PER_TASK * (tasks or _full_width(tables[0].sparkSession))
     keys = reduce(DataFrame.union, (table.select(key, F.lit(at).alias("_table")) for at, table in enumerate(tables)))
-    counts = keys.dropna().groupBy(key, "_table").agg(F.count("*").alias("_rows")).where(f"_rows > {piece_rows}")
-    hottest = counts.withColumn(key, F.col(key).cast("string")).orderBy(F.desc("_rows"), key).take(_SALTED_KEYS)
-    return {value: HotKey(table, min(rows // piece_rows + 1, most_pieces)) for value, table, rows in reversed(hottest)}
+    counts = [f"count_if(_table = {at})" for at in range(len(tables))]
+    product = " * ".join(f"greatest({count}, 1D)" for count in counts)
+    hottest = (
+        keys.dropna()
+        .groupBy(key)
+        .agg(F.expr(f"array({', '.join(counts)}) AS _counts"), F.expr(f"{product} AS _joined"))
+        .where(f"_joined > {piece_rows}")
+        .withColumn(key, F.col(key).cast("string"))
+        .orderBy(F.desc("_joined"), key)
+    )
+    return {
+        value: HotKey(rows.index(max(rows)), min(int(joined // piece_rows) + 1, max(rows), most_pieces))
+        for value, rows, joined in hottest.take(_SALTED_KEYS)
+    }
 
 
 def salted_join(
     tables: Sequence[DataFrame], key: str, hot: Mapping[str, HotKey], tasks: int | None = None
 ) -> DataFrame:
-    """Join the tables with the ``hot`` keys split. Give ``tasks`` if the result is much larger than the inputs."""
+    """Join the tables with the ``hot`` keys split, in ``tasks`` tasks that adaptive execution will not merge.
+
+    By default that is the session's full width if any key is hot, and is otherwise left to Spark.
+    """
     tables, keys = [table.where(F.col(key).isNotNull()) for table in tables], [key]
     if hot:
+        tasks = tasks or _full_width(tables[0].sparkSession)
         tables, keys = [_salted(table, at, key, hot) for at, table in enumerate(tables)], [key, "_salt"]
     placed = (table.repartition(tasks, *keys) if tasks else table for table in tables)
     return reduce(lambda left, right: left.join(right, keys), placed).drop("_salt")
 
 
+def _full_width(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _salted(table: DataFrame, position: int, key: str, hot: Mapping[str, HotKey]) -> DataFrame:
     entries = {value: found._asdict() for value, found in hot.items()}
-    plan = constant(entries, "map<string, struct<table int, pieces int>>")
-    salts = f"IF(_hot.table = {position}, array(pmod(_hash, _hot.pieces)), sequence(0, coalesce(_hot.pieces, 1) - 1))"
-    # The partition takes part in the hash so that exact copies are spread too.
-    marks = {"_hot": plan[F.col(key).cast("string")], "_hash": F.hash("*", F.spark_partition_id())}
-    return table.withColumns(marks).withColumn("_salt", F.expr(f"explode({salts})")).drop(*marks)
+    plan = constant(entries, "map<string, struct<table int, pieces int>>")[F.col(key).cast("string")]
+    salts = "sequence(0, coalesce(_hot.pieces, 1) - 1)"
+    if any(found.table == position for found in hot.values()):
+        # Rows are dealt in turn, which spreads exact copies too. The sort makes a repeated task deal them alike.
+        in_fixed_order = table.sortWithinPartitions(ticket(table.columns, 0))
+        table = in_fixed_order.withColumn("_turn", F.monotonically_increasing_id())
+        salts = f"IF(_hot.table = {position}, array(int(_turn % _hot.pieces)), {salts})"
+    return table.withColumn("_hot", plan).withColumn("_salt", F.expr(f"explode({salts})")).drop("_hot", "_turn")
