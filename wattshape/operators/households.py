@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions import vectors
-from wattshape.functions.columns import named, nan_to_null, number_sql
+from wattshape.functions.columns import named, nan_to_null, number_sql, quote
 from wattshape.functions.times import time_literal
 from wattshape.operators.joins import find_hot_keys, salted_join
 from wattshape.operators.scaling import by_attribute, column_statistics, scaled_sql
@@ -132,8 +133,9 @@ def pair_products(survey: DataFrame, factors: Sequence[str]) -> DataFrame:
 
     Each product is scaled to 0..1 by its range over all answers; a constant one gives 0.
     """
-    products = f"flatten(transform(factors, (a, i) -> transform(slice(factors, i + 1, {len(factors)}), b -> a * b)))"
-    answers = survey.selectExpr("row_no", "user_id", f"array({', '.join(map(number_sql, factors))}) AS factors")
+    pairs = itertools.combinations_with_replacement(map(quote, factors), 2)
+    products = "array(" + ", ".join(f"{a} * {b}" for a, b in pairs) + ")"
+    answers = survey.selectExpr("row_no", "user_id", *(f"{number_sql(name)} AS {quote(name)}" for name in factors))
     extremes = answers.selectExpr(f"posexplode({products})").groupBy("pos").agg(F.min("col"), F.max("col"))
     scales = [(low or 0, high - low if low != high else 1) for _, low, high in sorted(extremes.collect())]
     scaled = F.zip_with(F.expr(products), vectors.matrix_literal(scales), lambda x, scale: (x - scale[0]) / scale[1])
