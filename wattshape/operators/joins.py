@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import constant
 from wattshape.operators.splits import ticket
+from wattshape.session import full_width
 
 # A key that is not among this many hottest ones causes at most a thousandth of the work and is joined unsalted.
 _SALTED_KEYS = 1_000
@@ -35,7 +36,7 @@ def find_hot_keys(
     tables: Sequence[DataFrame], key: str, piece_rows: int = 10_000, tasks: int | None = None
 ) -> dict[str, HotKey]:
     """The keys, as text, whose rows in the tables multiply to more than ``piece_rows``."""
-    most_pieces = PIECES_PER_TASK * (tasks or _full_width(tables[0].sparkSession))
+    most_pieces = PIECES_PER_TASK * (tasks or full_width(tables[0].sparkSession))
     keys = reduce(DataFrame.union, (table.select(key, F.lit(at).alias("_table")) for at, table in enumerate(tables)))
     counts = [f"count_if(_table = {at})" for at in range(len(tables))]
     product = " * ".join(f"greatest({count}, 1D)" for count in counts)
@@ -62,16 +63,12 @@ def salted_join(
     """
     tables, keys = [table.where(F.col(key).isNotNull()) for table in tables], [key]
     if hot:
-        tasks = tasks or _full_width(tables[0].sparkSession)
+        tasks = tasks or full_width(tables[0].sparkSession)
         tables, keys = [_salted(table, at, key, hot) for at, table in enumerate(tables)], [key, "_salt"]
     placed = (table.repartition(tasks, *keys) if tasks else table for table in tables)
     return reduce(lambda left, right: left.join(right, keys), placed).drop("_salt")
 
 
-def _full_width(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _salted(table: DataFrame, position: int, key: str, hot: Mapping[str, HotKey]) -> DataFrame:
     entries = {value: found._asdict() for value, found in hot.items()}
     plan = constant(entries, "map<string, struct<table int, pieces int>>")[F.col(key).cast("string")]

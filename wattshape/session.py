@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP_LOCK = threading.Lock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,6 +72,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def releasing_shuffles(df: DataFrame) -> DataFrame:
+    """``df`` for one action, after which Spark frees its shuffle files instead of waiting for garbage collection."""
+    with _SHUFFLE_CLEANUP_LOCK, configured(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return df.select("*")
+
+
+def full_width(spark: SparkSession) -> int:
+    """The number of tasks of a shuffle that adaptive execution does not merge."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
     """How many tasks to use for ``rows``: one per core, unless each would get under ``fewest`` or over ``most``."""
     return max(1, min(spark.sparkContext.defaultParallelism, rows // fewest), math.ceil(rows / most))
