@@ -18,7 +18,7 @@ from wattshape.llm.ngrams import HashedNgrams, SparseRows
 from wattshape.session import collect_at_most, local_frame
 
 UNDETERMINED = "und"
-FEATURES = HashedNgrams(bits=15, char_orders=(1, 2, 3), lower=True)
+FEATURES = HashedNgrams(bits=15, char_orders=(1, 2, 3), letters_only=True)
 
 # ISO 639-1 codes of closely related languages. Any other language is a family of its own.
 FAMILIES = {
