@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshape.llm import warc
+from wattshape.llm.archive import archive_pages, restore_records
 from wattshape.llm.decontamination import mark_contamination
 from wattshape.llm.language_id import fit_language_model, identify_languages
 from wattshape.llm.line_dedup import remove_repeated_lines
+from wattshape.llm.lm_scoring import score_documents
+from wattshape.llm.near_dedup import mark_near_duplicates
 from wattshape.llm.quality import assess_quality, fit_quality_model
+from wattshape.llm.substring_dedup import remove_repeated_passages
+from wattshape.llm.tokenization import encode_and_verify, load_piece_model
 from wattshape.sources.tables import load_table, load_tables
+from wattshape.sources.workspace import Workspace, new_run_folder
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +52,51 @@ def report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(docs.select("doc_id", "text"), fit_quality_model(docs, labels)).drop("text")
 
 
+def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them gives its text back."""
+    encoded = encode_and_verify(load_table(spark, data_dir, "documents"), load_piece_model(spark, model_path))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, named by its smallest id."""
+    return mark_near_duplicates(load_table(spark, data_dir, "documents")).select("doc_id", "class_id", "is_duplicate")
+
+
+def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 13 or more of an earlier one, and a digest of the others."""
+    cleaned = remove_repeated_passages(load_table(spark, data_dir, "documents"), keep_layout=False)
+    digest = "sha2(coalesce(clean_text, ''), 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest, "longest_repeat")
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document, by models that have not seen the fifth of them that is ``held_out``."""
+    scores = score_documents(load_table(spark, data_dir, "documents"), training=_fold() != 1)
+    return scores.select("doc_id", (_fold() == 1).alias("held_out"), *scores.drop("doc_id").columns)
+
+
+def archive_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages by content, rebuild WARC files from the archive, and report what those files hold.
+
+    The archive and the files stay in ``archive`` and ``warc`` of a new folder below ``out_dir``.
+    """
+    folder = new_run_folder(Workspace(spark, out_dir).root)
+    archive_pages(load_table(spark, data_dir, "pages"), f"{folder}/archive", datetime.now(UTC))
+    warc.write_warc_files(restore_records(spark, f"{folder}/archive"), f"{folder}/warc")
+    record_type = warc.field("WARC-Type")
+    # A response is measured. A revisit has no payload, and states the size and the digest of the one it stands for.
+    size = F.when(record_type == "response", F.length("payload")).otherwise(warc.field("Content-Length", http=True))
+    digest = F.when(record_type == "response", F.sha1("payload")).otherwise(warc.field("WARC-Payload-Digest"))
+    return warc.read_warc_files(spark, f"{folder}/warc").select(
+        warc.field("Page-ID").cast("bigint").alias("page_id"),
+        size.cast("bigint").alias("payload_bytes"),
+        F.substring_index(digest, ":", -1).alias("payload_digest"),
+        record_type.alias("record_type"),
+        warc.field("Refers-To-Page-ID").cast("bigint").alias("refers_to"),
+    )
+
+
 def _fold() -> Column:
     """One of five folds, from a checksum of the id. It is null for a null id, and such a row is never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5

@@ -140,3 +140,8 @@ class Words:
         ends = np.sort(np.concatenate([self.starts[first], text_ends]))
         bounds = ragged.bounds_of(np.bincount(owners, minlength=len(text_ends)) + 1)
         return pc.binary_join(ragged.to_lists(self.texts.excerpts(starts, ends), bounds), "")
+
+    def joined(self, chosen: np.ndarray) -> pa.StringArray:
+        """The chosen words of each text with single spaces between them."""
+        strings = self.texts.excerpts(self.starts[chosen], self.ends[chosen])
+        return pc.binary_join(ragged.to_lists(strings, ragged.bounds_of(ragged.sums(chosen, self.bounds))), " ")
