@@ -21,7 +21,9 @@ NAN = float("nan")
 
 
 def given_tables(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / name)
 
 
 def write_table(path: Path, schema: str, rows: Iterable[Sequence | dict]) -> None:
@@ -54,9 +56,8 @@ def day_of_readings(
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            if (path := Path(data_dir) / f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
