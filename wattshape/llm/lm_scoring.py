@@ -22,6 +22,7 @@ from wattshape.llm import ragged
 from wattshape.llm.frames import PORTION_BYTES, Columns, broadcast, in_portions, mapped, settled
 from wattshape.llm.recurrent import END, Network
 from wattshape.llm.words import Texts, Words, leading_bytes, scramble
+from wattshape.session import concurrently
 
 SMOOTHING = 0.5
 
@@ -106,6 +107,8 @@ class Vocabulary:
     # One more than there are words: the last is the 0 of a word that is not listed.
     counts: np.ndarray
     least_count: int
+    # So many of the first words have a symbol of their own. The last symbols are the shared ones.
+    own_symbols: int
     texts: int
     tokens: int
     size: int
@@ -114,34 +117,35 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame, symbols: int, most_words: int) -> Vocabulary:
-        own = symbols - _ENDINGS - 1
-        if not 0 <= own < (1 << 16) - _ENDINGS:
+        if not _ENDINGS < symbols <= 1 << 16:
             raise ValueError(f"the network needs more than {_ENDINGS} and at most {1 << 16} symbols")
-        words = counts.where("word IS NOT NULL")
+        words, free = counts.where("word IS NOT NULL"), symbols - _ENDINGS - 1
         # There are fewer different counts than twice the square root of the number of tokens.
-        histogram = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-        too_many = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > max(most_words, own)]
-        least_count = int(too_many.max(initial=0)) + 1
-        listed = words.where(F.col("count") >= least_count).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-        listed_words, listed_counts = listed["word"].to_numpy(), listed["count"].to_numpy()
-
-        masses, texts, tokens, size = np.full(symbols, SMOOTHING), 0, 0, 0
-        for ending, count, distinct in counts.groupBy(F.expr(f"word & {_ENDINGS - 1}")).agg(F.sum("count"), F.count("*")).collect():
-            tokens, size = tokens + count, size + distinct
-            if ending is None:
-                texts = count
-            else:
-                masses[1 + own + ending] += count + SMOOTHING * distinct
-        masses[END] += texts
-        masses[1 : 1 + own][: len(listed)] += listed_counts[:own]
-        np.subtract.at(masses, 1 + own + listed_words[:own] % _ENDINGS, listed_counts[:own] + SMOOTHING)
-        return cls(pd.Index(listed_words), np.append(listed_counts, 0), least_count, texts, tokens, size, masses)
+        histogram, by_ending = concurrently(
+            counts.sparkSession,
+            words.groupBy("count").agg(F.count("*").alias("words")).toArrow,
+            counts.groupBy(F.expr(f"word & {_ENDINGS - 1}")).agg(F.sum("count"), F.count("*")).collect,
+        )
+        least_count = _count_of_at_most(histogram, max(most_words, free))
+        listed = words.where(F.col("count") >= least_count).toArrow()
+        listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
+        prints, frequencies = listed["word"].to_numpy(), listed["count"].to_numpy()
+        own = int(np.sum(frequencies >= _count_of_at_most(histogram, free)))
+
+        masses = np.full(symbols, SMOOTHING)
+        for ending, count, distinct in by_ending:
+            masses[END if ending is None else ending - _ENDINGS] += count + SMOOTHING * distinct * (ending is not None)
+        masses[1 : 1 + own] += frequencies[:own]
+        np.subtract.at(masses[-_ENDINGS:], prints[:own] % _ENDINGS, frequencies[:own] + SMOOTHING)
+        tokens, size = (sum(row[at] for row in by_ending) for at in (1, 2))
+        return cls(pd.Index(prints), np.append(frequencies, 0), least_count, own, int(masses[END]), tokens, size, masses)
 
     def encode(self, texts: pa.Array) -> Columns:
         words = Texts.of(texts, lower=True).words()
-        prints, own = _fingerprints(words), len(self.masses) - _ENDINGS - 1
+        prints = _fingerprints(words)
         ranks = self.words.get_indexer(prints)
-        symbols = 1 + np.where((ranks >= 0) & (ranks < own), ranks, own + (prints & _ENDINGS - 1))
+        shared = len(self.masses) - _ENDINGS + (prints & _ENDINGS - 1)
+        symbols = np.where((ranks >= 0) & (ranks < self.own_symbols), 1 + ranks, shared)
         ended = np.insert(symbols.astype(np.uint16), words.bounds[1:], END)
         listed = ragged.sums(ranks >= 0, words.bounds)
         log_counts = ragged.sums(np.log10(self.counts[ranks] + SMOOTHING), words.bounds)
@@ -154,6 +158,12 @@ class Vocabulary:
         }
 
 
+def _count_of_at_most(histogram: pa.Table, words: int) -> int:
+    """The lowest count that no more than so many words reach."""
+    falling = histogram.sort_by([("count", "descending")])
+    return int(falling["count"].to_numpy()[np.cumsum(falling["words"].to_numpy()) > words].max(initial=0)) + 1
+
+
 def _fingerprints(words: Words) -> np.ndarray:
     sizes = np.minimum(words.ends - words.starts, _ENDING_BYTES)
     endings = scramble(leading_bytes(words.texts.data, words.ends - sizes, sizes)) >> np.uint64(64 - _ENDING_BITS)
