@@ -9,14 +9,16 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import NAN, exported_text, query, rows_of
+from tests.support import NAN, day_of_readings, exported_text, query, rows_of, write_tables
 from wattshape.plans import households_sql
 from wattshape.plans.context import merge_tax_files
 from wattshape.plans.exploration import export_dataset
 from wattshape.plans.households import convert_legacy_survey
+from wattshape.plans.profiles import build_day_profiles, merge_late_deliveries
 from wattshape.plans.readings import ingest_deliveries
-from wattshape.sources import json_files
+from wattshape.sources import csv_files, json_files, schemas
 from wattshape.sources.csv_files import export_csv, legacy_encodings, read_csv
 from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Workspace
@@ -71,15 +73,14 @@ def test_characters_that_big5_lacks_become_question_marks(spark, frame, out):
     assert exported_text(folder, "big5") == ["text\n電??\n"]
 
 
-@pytest.mark.parametrize("split_files", [False, True])
-def test_deliveries_with_different_headers_are_fully_accounted_for(spark, tmp_path, out, split_files):
+def test_deliveries_with_different_headers_are_fully_accounted_for(spark, tmp_path, out):
     time = "2018-07-09 01:00:00"
     # Rows damaged on purpose, made up for the test.
     first = [(1, 0, time, 5), (1, 0, time, 5), (2, 0, f" {time}", 5), (2, 1, time, ""), (2, 0, time, "NaN")]
     second = [(-1, time, "x", 0, 3), ("oops", time, "x", 0, 3), (1, time, "x", 0, "unknown"), (1,)]
     write_csv(tmp_path / "in/2018-07-09/a.csv", [("User_ID", "channelid", "Reporttime", "w"), *first], "utf-8-sig")
     write_csv(tmp_path / "in/day=2018-07-10/b.csv", [("w", "reportTime", "extra", "channelId", "userId"), *second])
-    assert rows_of(ingest_deliveries(spark, str(tmp_path / "in"), out, split_files=split_files)) == [
+    assert rows_of(ingest_deliveries(spark, str(tmp_path / "in"), out)) == [
         (date(2018, 7, 9), "bad_time", 1, 1),
         (date(2018, 7, 9), "missing_w", 1, 1),
         (date(2018, 7, 9), "other_channel", 1, 1),
@@ -94,6 +95,70 @@ def test_deliveries_with_different_headers_are_fully_accounted_for(spark, tmp_pa
     assert load_table(spark, out, "rejected_readings").count() == 7
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_is_shared_between_tasks_although_values_span_lines(spark, tmp_path, out, configure, ending):
+    configure({"spark.sql.files.maxPartitionBytes": 50_000})
+    rows = [(at, 0, "2018-07-09 01:00:00", 5.0) for at in range(6_000)]
+    # Times damaged on purpose, made up for the test.
+    damaged = [*TRICKY_TEXT[:-1], "lone\rreturn", "x\n7,0,2018-07-09 01:00:00,5\ny"]
+    for at, text in enumerate(damaged):
+        rows[333 * at] = (333 * at, 0, text, 5.0)
+    write_csv(tmp_path / "in/2018-07-09/a b.csv", [("user_id", "channelid", "reporttime", "w"), *rows], "utf-8-sig", ending)
+    read = read_csv(spark, [str(tmp_path / "in/2018-07-09")], schemas.DELIVERED_READING, split=True)
+    assert rows_of(read) == rows
+    assert read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
+    counts = rows_of(ingest_deliveries(spark, str(tmp_path / "in"), out).select("status", "row_count"))
+    assert counts == [("bad_time", len(damaged)), ("usable", len(rows) - len(damaged))]
+
+
+@pytest.mark.parametrize(("split_bytes", "joined_lines"), [(64, 1_000), (1 << 20, 10)])
+def test_rows_that_cannot_be_joined_again_are_read_whole(spark, tmp_path, configure, monkeypatch, split_bytes, joined_lines):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    monkeypatch.setattr(csv_files, "MAX_JOINED_LINES", joined_lines)
+    rows = [(at, "line\n" * 9) for at in range(12)]
+    write_csv(tmp_path / "1.csv", [("a", "b"), *rows])
+    (tmp_path / "2.csv").write_text('a,b\n20,5" wide\n21,plain\n22,6" wide\n')
+    found = rows_of(read_csv(spark, [str(tmp_path)], "a int, b string", split=True))
+    assert found == [*rows, (20, '5" wide'), (21, "plain"), (22, '6" wide')]
+
+
+@pytest.mark.parametrize("missing", ["w", "reporttime", "received_on"])
+def test_a_missing_column_is_named_and_the_stored_table_stays(spark, tmp_path, out, missing):
+    job, table = (merge_late_deliveries, "merged_day_profiles") if missing == "received_on" else (build_day_profiles, "day_profiles")
+    header, day = ["user_id", "channelid", "reporttime", "w", "received_on"], day_of_readings(1, date(2018, 7, 9), 10.0)
+    write_csv(tmp_path / "good/meter_readings.csv", [header, *day])
+    write_csv(tmp_path / "bad/meter_readings.csv", [["other" if name == missing else name for name in header], *day])
+    stored = rows_of(job(spark, str(tmp_path / "good"), out))
+    with pytest.raises(ValueError, match=f"lacks {missing}$"):
+        job(spark, str(tmp_path / "bad"), out)
+    assert len(stored) == 1 and rows_of(load_table(spark, out, table)) == stored
+
+
+def test_times_in_another_format_give_the_same_days(spark, tmp_path, out):
+    # On this date the clocks of the session's zone skip an hour.
+    day = day_of_readings(1, date(2018, 3, 11), [float(slot) for slot in range(96)])
+    slashed = [(*row[:2], f"{datetime.fromisoformat(row[2]):%d/%m/%Y %H.%M}", *row[3:]) for row in day]
+    expected = rows_of(build_day_profiles(spark, write_tables(tmp_path / "standard", meter_readings=day)))
+    other = write_tables(tmp_path / "other", meter_readings=slashed[:90] + day[90:])
+    assert len(expected) == 1 and build_day_profiles(spark, other).isEmpty()
+    assert rows_of(build_day_profiles(spark, other, time_format="dd/MM/yyyy HH.mm")) == expected
+    write_csv(tmp_path / "in/2018-03-11/a.csv", [("user_id", "channelid", "reporttime", "w", "sent"), *slashed])
+    ingest_deliveries(spark, str(tmp_path / "in"), out, time_format="dd/MM/yyyy HH.mm")
+    assert rows_of(build_day_profiles(spark, out)) == expected
+
+
+def test_all_columns_of_the_tax_files_are_kept(spark, tmp_path, out):
+    header = ("鄉鎮市區", "村里", "納稅單位", "綜合所得總額", "平均數", "中位數", "標準差")
+    write_csv(tmp_path / "in/甲市_101.csv", [header, ("東區", "合計", 7, 21, 3.0, 2.5, "1.20")], "utf-8-sig")
+    write_csv(tmp_path / "in/甲市_102.csv", [("township", "no. of wards"), ("東區", 4)])
+    merged = merge_tax_files(spark, str(tmp_path / "in"), out)
+    assert merged.columns[-2:] == ["標準差", "no. of wards"]
+    assert rows_of(merged) == [
+        ("甲市", 101, "東區", "合計", 7, 21, 3.0, 2.5, "1.20", None),
+        ("甲市", 102, "東區", None, None, None, None, None, None, "4"),
+    ]
+
+
 def test_a_file_whose_header_differs_from_its_folder_is_refused(spark, tmp_path):
     write_csv(tmp_path / "1.csv", [("a", "b"), (1, 2)])
     write_csv(tmp_path / "2.csv", [("b", "a"), (2, 1)])

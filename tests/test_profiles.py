@@ -135,13 +135,40 @@ def test_wrong_columns_are_named(spark, tmp_path):
         jobs.build_day_profiles(spark, str(tmp_path))
 
 
-def test_merge_writes_only_touched_days_and_is_idempotent(spark, awkward, out):
+def test_merge_writes_only_touched_dates_and_is_idempotent(spark, awkward, out):
     merged = rows_of(jobs.merge_late_deliveries(spark, awkward, out))
     assert {row[-1] for row in merged} == {"inserted", "updated", "untouched"}
     assert rows_of(jobs.merge_late_deliveries(spark, awkward, out)) == merged
-    table = Workspace(spark, out).table("merged_day_profiles")
-    _, change = table.versions()
-    assert table.read_version(change).count() == sum(row[-1] != "untouched" for row in merged)
+    _, change = Workspace(spark, out).table("merged_day_profiles").versions()
+    late = f"SELECT DISTINCT reported_at::DATE FROM ({readings_sql.USABLE_READINGS}) WHERE received_on > '2018-07-15'"
+    touched = {day for (day,) in rows_of(query(awkward, late))}
+    assert spark.read.parquet(change.folder).count() == sum(row[1] in touched for row in merged) < len(merged)
+
+
+@pytest.mark.parametrize(
+    "at_first",
+    [
+        "FROM meter_readings WHERE received_on < '2018-07-20' OR received_on = '2018-07-20' AND reporttime < '2018-07-20 12'",
+        "FROM meter_readings WHERE received_on != '2018-07-18'",
+        "SELECT * REPLACE (IF(received_on = '2018-07-18', w / 2, w) AS w) FROM meter_readings",
+    ],
+    ids=["half_a_delivery", "a_back_filled_date", "a_corrected_delivery"],
+)
+def test_merging_in_steps_ends_where_one_merge_does(spark, small, tmp_path, out, at_first):
+    earlier = write_tables(tmp_path / "earlier", meter_readings=query(small, at_first).to_pylist())
+    expected = query(small, profiles_sql.MERGED_DAY_PROFILES)
+    assert rows_of(jobs.merge_late_deliveries(spark, earlier, out)) != rows_of(expected)
+    for _ in range(2):
+        assert_same_rows(jobs.merge_late_deliveries(spark, small, out), expected)
+    assert len(Workspace(spark, out).table("merged_day_profiles").versions()) == 3
+
+
+def test_withdrawn_readings_take_their_day_along_unless_it_is_closed(spark, tmp_path, out):
+    days = [day_of_readings(1, DAY + timedelta(offset), 10.0) for offset in range(3)]
+    jobs.merge_late_deliveries(spark, write_tables(tmp_path / "a", meter_readings=sum(days, [])), out)
+    last_only = write_tables(tmp_path / "b", meter_readings=days[2])
+    merged = jobs.merge_late_deliveries(spark, last_only, out, closed_before=DAY + timedelta(1))
+    assert rows_of(merged.select("load_date")) == [(DAY,), (DAY + timedelta(2),)]
 
 
 def test_stopped_merge_resumes_even_if_more_has_arrived(spark, tmp_path, out, stop_before_commit):

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, day_of_readings, query, write_table, write_tables
 from wattshape.plans import context_sql, groups_sql, readings_sql
+from wattshape.sources import schemas, workspace
 from wattshape.streaming import jobs
 
 DAYS = f"SELECT user_id, load_date, profile, max_load, min_load, total_load, group_id FROM ({groups_sql.ASSIGNED_DAYS})"
@@ -57,3 +60,25 @@ def test_stream_survives_late_rows_a_stop_and_a_replay(
         record.unlink()
     arrive(2)
     assert_same_rows(run(), query(awkward, statement))
+
+
+def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, small, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_UPSERTS", 2)
+    opened, everything, read = [], [], DataFrameReader.parquet
+
+    def counted(reader, *paths):
+        rows = read(reader, *paths)
+        opened[-1] += len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counted)
+    for day in (date(2018, 7, 2) + timedelta(offset) for offset in range(9)):
+        # Each delivery also revises the day before, and has a reading from a clock that was reset.
+        late = [(1, 0, f"{other} 00:00:00", 99.0, day) for other in (day - timedelta(1), "2018-01-01")]
+        everything += (delivery := day_of_readings(1, day, float(day.day)) + late)
+        write_table(tmp_path / f"inbox/{day}.parquet", schemas.TABLES["meter_readings"], delivery)
+        opened.append(0)
+        relation = jobs.keep_group_relation(spark, str(tmp_path / "inbox"), out, models_dir=small)
+    assert max(opened[-2:]) <= max(opened[2:4])
+    models = query(small, "FROM cluster_models").to_pylist()
+    assert_same_rows(relation, query(write_tables(tmp_path / "all", meter_readings=everything, cluster_models=models), WEEKDAYS))

@@ -26,6 +26,13 @@ def exact_time(column: str) -> Column:
     return F.expr(f"IF({separators} AND {ends}, try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 
+def standard_time_text(column: str, time_format: str) -> Column:
+    """Text in a Spark datetime pattern, rewritten as ``exact_time`` wants it; null if it does not fit the pattern."""
+    # Reading the time as UTC keeps the daylight-saving gaps of the session's zone out of it.
+    instant = F.try_to_timestamp(F.concat(F.col(quote(column)), F.lit(" Z")), F.lit(f"{time_format} X"))
+    return (time_literal("1970-01-01") + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")).cast("string")
+
+
 def time_literal(moment: date | str) -> Column:
     """A date, a datetime or their ISO text as a zoneless timestamp."""
     return F.lit(str(moment)).cast("timestamp_ntz")

@@ -36,11 +36,11 @@ _FILLED_LEVELS = """
        transform(levels, (level, i) -> coalesce(level, rint((get(levels, i - 1) + get(levels, i + 1)) / 2))))"""
 
 
-def measured_days(totals: DataFrame, max_empty: int = MAX_EMPTY_SLOTS) -> DataFrame:
+def measured_days(totals: DataFrame, max_empty: int = MAX_EMPTY_SLOTS, **further: Column) -> DataFrame:
     """One row per meter and date with readings: its ``levels`` in centiwatts, ``empty_slots`` and cleaning ``status``.
 
     A meter has at most 12 rows of totals per day however much it sends, so partitioning them by meter is free of skew.
-    Later steps per meter, such as the weekday means, reuse this partitioning.
+    Later steps per meter, such as the weekday means, reuse this partitioning. ``further`` aggregates are added.
     """
     stretches = ", ".join(
         f"coalesce(first(levels) FILTER (WHERE stretch = {at}), array_repeat(double(NULL), {STRETCH_SLOTS}))"
@@ -54,23 +54,26 @@ def measured_days(totals: DataFrame, max_empty: int = MAX_EMPTY_SLOTS) -> DataFr
              ELSE 'filled' END"""
     return (
         totals.select(
-            *DAY_KEY,
-            "stretch",
+            "*",
             mean_centiwatts().alias("levels"),
             F.expr("size(array_remove(reading_counts, 0))").alias("filled_slots"),
         )
         .repartition("user_id")
         .groupBy(DAY_KEY)
-        .agg(F.expr(f"concat({stretches}) AS levels"), F.expr(f"int({SLOTS} - sum(filled_slots)) AS empty_slots"))
+        .agg(
+            F.expr(f"concat({stretches}) AS levels"),
+            F.expr(f"int({SLOTS} - sum(filled_slots)) AS empty_slots"),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
+        )
         .withColumn("status", F.expr(status))
     )
 
 
-def clean_days(measured: DataFrame) -> DataFrame:
-    """The days that pass the cleaning rules, with each gap filled by the mean of its neighbours."""
+def clean_days(measured: DataFrame, *kept: str) -> DataFrame:
+    """The days that pass the cleaning rules, with each gap filled by the mean of its neighbours, and ``kept`` columns."""
     return (
         measured.where(~F.col("status").isin(*CLEANING_RULES))
-        .selectExpr(*DAY_KEY, f"{_FILLED_LEVELS} AS levels")
+        .selectExpr(*DAY_KEY, f"{_FILLED_LEVELS} AS levels", *kept)
         .selectExpr(
             *DAY_KEY,
             "concat(user_id, '_', replace(string(load_date), '-')) AS uuid",
@@ -78,6 +81,7 @@ def clean_days(measured: DataFrame) -> DataFrame:
             "array_max(levels) / 100 AS max_load",
             "array_min(levels) / 100 AS min_load",
             f"rint(aggregate(levels, 0D, (so_far, level) -> so_far + level) / {SLOTS_PER_HOUR}) / 100 AS total_load",
+            *kept,
         )
     )
 
@@ -165,6 +169,24 @@ def weekday_means(days: DataFrame, **further: Column) -> DataFrame:
     )
 
 
+def weekday_terms(days: DataFrame, sign: int = 1) -> DataFrame:
+    """What each day adds to the running sums of its weekday, or with a ``sign`` of -1 takes back, in whole centiwatts."""
+    centiwatts = f"transform(array_append(profile, total_load), watts -> {sign} * rint(watts * 100)) AS centiwatts"
+    return days.select("user_id", week_id("load_date").alias("week_id"), F.expr(f"{sign}L AS day_count"), F.expr(centiwatts))
+
+
+def weekday_sums(terms: DataFrame) -> DataFrame:
+    """Add up ``weekday_terms``, among which may be earlier sums."""
+    added = f"aggregate(collect_list(centiwatts), array_repeat(0D, {SLOTS + 1}), (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+    return terms.groupBy(WEEKDAY_KEY).agg(F.sum("day_count").alias("day_count"), F.expr(added).alias("centiwatts"))
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """The profile and the total load of ``weekday_means``, from ``weekday_sums``."""
+    means = sums.withColumn("means", F.expr("transform(centiwatts, total -> rint(total / day_count) / 100)"))
+    return means.selectExpr(*WEEKDAY_KEY, "day_count", f"slice(means, 1, {SLOTS}) AS profile", f"means[{SLOTS}] AS avg_total_load")
+
+
 def one_column_per_slot(df: DataFrame, curve: str = "profile") -> DataFrame:
     """Spread a curve over the columns ``1-th`` to ``96-th``, for formats that have no arrays."""
     slots = [f"{quote(curve)}[{at}] AS {quote(name)}" for at, name in enumerate(SLOT_COLUMNS)]

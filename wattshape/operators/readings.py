@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import number
-from wattshape.functions.times import exact_time
+from wattshape.functions.times import exact_time, standard_time_text
 
 WHOLE_HOME_CHANNEL = 0
 MAX_WATTS = 10_000.0
@@ -29,6 +29,13 @@ DAY_KEY = ["user_id", "load_date"]
 STRETCH_KEY = [*DAY_KEY, "stretch"]
 
 
+def with_standard_times(readings: DataFrame, time_format: str | None) -> DataFrame:
+    """Rewrite each ``reporttime`` that fits a pattern such as ``yyyy/M/d H:mm`` to the standard form, and keep the rest."""
+    if time_format is None:
+        return readings
+    return readings.withColumn("reporttime", F.coalesce(standard_time_text("reporttime", time_format), "reporttime"))
+
+
 def whole_home_readings(readings: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The whole-home readings with a readable time, added as ``reported_at``. Both bounds are inclusive."""
     rows = readings.where(F.col("channelid") == WHOLE_HOME_CHANNEL)
@@ -64,31 +71,53 @@ def with_status(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
     return typed.withColumn("status", status)
 
 
-def slot_totals(readings: DataFrame, max_watts: float = MAX_WATTS) -> DataFrame:
+def delivery_part() -> Column:
+    """Names the readings that one delivery brought for one date: that date and, if it has one, that of the delivery."""
+    return F.expr("concat_ws(' in ', left(reporttime, 10), received_on)")
+
+
+def delivery_checksums(readings: DataFrame) -> DataFrame:
+    """For each ``delivery_part``, its ``received_on`` and a ``checksum`` that changes with any of its usable readings."""
+    # Halves of the hashes add up without overflow for billions of rows.
+    halves = [F.sum(F.expr(half)) for half in ("shiftright(hash, 32)", "shiftright(shiftleft(hash, 32), 32)")]
+    return (
+        _plausible_readings(readings, MAX_WATTS)
+        .selectExpr("received_on", "date(reported_at) AS reporttime", "xxhash64(user_id, reporttime, w) AS hash")
+        .groupBy("received_on", "reporttime")
+        .agg(F.count("reporttime").alias("rows"), F.concat_ws(" ", F.count("*"), *halves).alias("checksum"))
+        .where("rows > 0")
+        .select(delivery_part().alias("part"), "received_on", "checksum")
+    )
+
+
+def slot_totals(readings: DataFrame, max_watts: float = MAX_WATTS, is_new: Column | None = None) -> DataFrame:
     """Per meter, date and stretch, the ``reading_counts`` and summed ``microwatts`` of its usable readings by slot.
 
     The sums are combined before the shuffle, so a meter that sends a large share of all rows still yields at most 12
-    rows per day and task.
+    rows per day and task. With the condition ``is_new``, a column of that name tells whether any reading meets it.
     """
+    flag = [] if is_new is None else ["is_new"]
     slot = f"hour(reported_at) * {SLOTS_PER_HOUR} + minute(reported_at) div {SLOT_MINUTES}"
     return (
-        _plausible_readings(readings, max_watts)
-        .selectExpr("user_id", "date(reported_at) AS load_date", f"{slot} AS slot", "rint(w * 1e6) AS power")
-        .selectExpr(*DAY_KEY, f"int(slot div {STRETCH_SLOTS}) AS stretch", f"slot % {STRETCH_SLOTS} AS place", "power")
+        _plausible_readings(readings.withColumns(dict.fromkeys(flag, is_new)), max_watts)
+        .selectExpr("user_id", "date(reported_at) AS load_date", f"{slot} AS slot", "rint(w * 1e6) AS power", *flag)
+        .selectExpr("*", f"int(slot div {STRETCH_SLOTS}) AS stretch", f"slot % {STRETCH_SLOTS} AS place")
         .groupBy(STRETCH_KEY)
         .agg(
             _per_slot("count(*) FILTER (WHERE place = {at})").alias("reading_counts"),
             _per_slot("sum(power) FILTER (WHERE place = {at})").alias("microwatts"),
+            *(F.bool_or(name).alias(name) for name in flag),
         )
         .where("array_max(reading_counts) > 0")
     )
 
 
-def merge_totals(totals: DataFrame) -> DataFrame:
-    """Combine slot totals that stem from several deliveries."""
+def merge_totals(totals: DataFrame, **further: Column) -> DataFrame:
+    """Combine slot totals that stem from several deliveries, with any ``further`` aggregates."""
     return totals.groupBy(STRETCH_KEY).agg(
         _per_slot("sum(reading_counts[{at}])").alias("reading_counts"),
         _per_slot("sum(microwatts[{at}])").alias("microwatts"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,9 +13,9 @@ from wattshape.operators import describe, profiles, readings
 from wattshape.session import local_frame
 from wattshape.sources import schemas
 from wattshape.sources.csv_files import export_csv
+from wattshape.sources.dated import DatedTable
 from wattshape.sources.tables import load_table, require_columns
 from wattshape.sources.workspace import Workspace
-from wattshape.streaming.ledger import SlotLedger
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +41,18 @@ def build_day_profiles(
     *,
     max_watts: float = readings.MAX_WATTS,
     max_empty_slots: int = profiles.MAX_EMPTY_SLOTS,
+    time_format: str | None = None,
     csv: bool = False,
 ) -> DataFrame:
     """Build the clean 96-slot profile of every meter day and store them as ``day_profiles``.
 
     The share of days that survives each cleaning rule is counted during the same pass, logged, and stored as the
     document ``cleaning_report``. With ``csv`` the table is also exported with one column per slot.
+    ``time_format`` is a second pattern in which times may be written.
     """
     workspace, counters = Workspace(spark, out_dir), Observation()
-    totals = readings.slot_totals(load_table(spark, data_dir, "meter_readings"), max_watts)
+    delivered = readings.with_standard_times(load_table(spark, data_dir, "meter_readings"), time_format)
+    totals = readings.slot_totals(delivered, max_watts)
     measured = profiles.with_silent_days(profiles.measured_days(totals, max_empty_slots))
     days = workspace.table("day_profiles").replace(
         profiles.clean_days(measured.observe(counters, *profiles.survival_counters()))
@@ -58,16 +62,28 @@ def build_day_profiles(
         log.info("rule %(rule_name)s keeps %(days_after)d of %(days_before)d days", step)
     workspace.document("cleaning_report").save(report)
     if csv:
-        export_csv(profiles.one_column_per_slot(days), workspace.export("day_profiles"))
+        export_wide(days, workspace, "day_profiles")
     return days
 
 
 def build_weekday_profiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day_table: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day_table: str | None = None, csv: bool = False
 ) -> DataFrame:
-    """Store each household's mean curve and mean loads per day of the week as ``weekday_profiles``."""
-    weekdays = profiles.weekday_means(load_days(spark, data_dir, day_table))
-    return Workspace(spark, out_dir).table("weekday_profiles").replace(weekdays)
+    """Store each household's mean curve and mean loads per day of the week as ``weekday_profiles``.
+
+    With ``csv`` the table is also exported with one column per slot.
+    """
+    workspace = Workspace(spark, out_dir)
+    weekdays = workspace.table("weekday_profiles").replace(profiles.weekday_means(load_days(spark, data_dir, day_table)))
+    if csv:
+        export_wide(weekdays, workspace, "weekday_profiles")
+    return weekdays
+
+
+def export_wide(table: DataFrame, workspace: Workspace, name: str) -> None:
+    """Export a table as CSV, with its ``center`` or ``profile`` spread over one column per slot."""
+    curve = "center" if "center" in table.columns else "profile"
+    export_csv(profiles.one_column_per_slot(table, curve), workspace.export(name))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,37 +109,58 @@ def load_correlations(spark: SparkSession, data_dir: str, *, day_table: str | No
 
 
 def merge_late_deliveries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_until: date = date(2018, 7, 15)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_until: date = date(2018, 7, 15),
+    closed_before: date | None = None,
 ) -> DataFrame:
-    """Bring ``merged_day_profiles`` up to date with the deliveries that it has not seen, and return it.
+    """Bring ``merged_day_profiles`` up to date with the readings, and return it.
+
+    A new workspace first gets the days of the deliveries up to ``first_until``. The table remembers a checksum of what
+    each delivery brought for each date, and only dates with a new or changed checksum are rebuilt. So it does not matter
+    if a delivery comes in parts, out of order, twice or corrected. ``merge_action`` tells whether a day has been
+    ``inserted`` or ``updated`` since the first table, or is ``untouched``.
 
-    A new workspace first gets the days of the deliveries up to ``first_until``. After that, only days with new usable
-    readings are rebuilt and written. ``merge_action`` tells what the last merge that touched a day did to it. A
-    delivery date is expected to be complete by the time it is merged.
+    The checksums take one scan of the readings. Give ``closed_before`` to leave earlier dates as they are stored, and
+    out of that scan.
     """
-    workspace = Workspace(spark, out_dir)
-    delivered, received = load_table(spark, data_dir, "meter_readings"), F.col("received_on")
-    ledger = SlotLedger(workspace.table("merged_day_profiles_state/ledger"))
-    days = workspace.table("merged_day_profiles", readings.DAY_KEY)
-
-    if not ledger.table.exists():
-        ledger.add(delivered.where(received <= first_until), first_until.isoformat())
-    unseen = delivered.where(received > date.fromisoformat(ledger.table.current().label))
-    if newest := unseen.agg(F.max(received)).first()[0]:
-        ledger.add(unseen, newest.isoformat())
-
-    for entry in ledger.table.versions():
-        if days.labelled(entry.label):
-            continue
-        rebuilt = ledger.revised_days(entry).drop("uuid")
-        if days.exists():
-            stored = days.read().where(ledger.on_dates_of(entry))
-            known = stored.select(*readings.DAY_KEY, F.lit("updated").alias("merge_action"))
-            days.upsert(rebuilt.join(known, readings.DAY_KEY, "left").fillna({"merge_action": "inserted"}), entry.label)
-        else:
-            days.replace(rebuilt.withColumn("merge_action", F.lit("untouched")), entry.label)
+    days = DatedTable(spark, f"{Workspace(spark, out_dir).root}/merged_day_profiles")
+    delivered = load_table(spark, data_dir, "meter_readings", needed=["received_on"])
+    checksums = {}
+    if closed_before and days.exists():
+        delivered = delivered.where(F.col("reporttime") >= closed_before.isoformat())
+        checksums = {part: checksum for part, checksum in days.notes().items() if part < closed_before.isoformat()}
+    # One row for each pair of a delivery date and a date of its readings, however many meters there are.
+    parts = readings.delivery_checksums(delivered).collect()
+    if not days.exists():
+        first = {part: checksum for part, received_on, checksum in parts if received_on and received_on <= first_until}
+        _merge(days, delivered.where(F.col("received_on") <= first_until), first, {})
+    checksums |= {part: checksum for part, _, checksum in parts}
+    if checksums != (merged := days.notes()):
+        _merge(days, delivered, checksums, merged)
     return days.read()
 
 
+def _merge(days: DatedTable, delivered: DataFrame, checksums: Mapping[str, str], merged: Mapping[str, str]) -> None:
+    changed = sorted(part for part in {*checksums, *merged} if checksums.get(part) != merged.get(part))
+    dates, time = sorted({part[:10] for part in changed}), F.col("reporttime")
+    # The range reaches the file scan, which the list of dates does not.
+    in_range = time.between(dates[0], f"{dates[-1]} 24") if dates else F.lit(False)
+    on_dates = delivered.where(in_range & F.left(time, F.lit(10)).isin(dates))
+    if not days.exists():
+        rows = profiles.day_profiles(on_dates).withColumn("merge_action", F.lit("untouched"))
+    else:
+        totals = readings.slot_totals(on_dates, is_new=readings.delivery_part().isin(changed))
+        rebuilt = profiles.clean_days(profiles.measured_days(totals, is_new=F.bool_or("is_new")), "is_new")
+        stored = days.on(dates).selectExpr(*readings.DAY_KEY, "merge_action", "xxhash64(profile) AS stored_hash")
+        action = """
+            CASE WHEN merge_action = 'untouched' AND (is_new OR xxhash64(profile) != stored_hash) THEN 'updated'
+                 ELSE coalesce(merge_action, 'inserted') END"""
+        rows = rebuilt.join(stored, readings.DAY_KEY, "left").withColumn("merge_action", F.expr(action))
+    days.rewrite(dates, rows.drop("uuid", "is_new", "stored_hash"), f"merge-{len(days.versions())}", notes=checksums)
+
+
 def _measured_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.measured_days(readings.slot_totals(load_table(spark, data_dir, "meter_readings")))

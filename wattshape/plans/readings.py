@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshape.functions.columns import number
 from wattshape.operators import describe, readings
@@ -17,16 +18,16 @@ from wattshape.sources.workspace import Workspace
 
 
 def ingest_deliveries(
-    spark: SparkSession, deliveries_dir: str, out_dir: str | None = None, *, split_files: bool = False
+    spark: SparkSession, deliveries_dir: str, out_dir: str | None = None, *, time_format: str | None = None
 ) -> DataFrame:
     """Load CSV deliveries of readings and count their rows and meters per delivery and status.
 
-    Each delivery is a folder whose name ends in its date. The files are read once and stored as ``delivered_readings``
+    Each delivery is a folder whose name ends in its date. The rows are stored as ``delivered_readings``
     with one partition per status. From the output folder, the usable partition then loads as ``meter_readings``,
     ready for the other jobs, and the rows that were set aside load as ``rejected_readings``.
 
-    Each file is one task, so that a damaged time with a line break in it stays one row. For very large files,
-    ``split_files`` lets several tasks share a file; every line then counts as a row.
+    Large files are shared between tasks, and a damaged time with a line break in it still stays one row. Times that are
+    written in the pattern ``time_format`` are stored in the standard form.
     """
     folders = files.names_in(spark, deliveries_dir)
     undated = [name for name in folders if not re.search(r"\d{4}-\d\d-\d\d$", name)]
@@ -36,12 +37,14 @@ def ingest_deliveries(
         spark,
         [f"{deliveries_dir}/{name}" for name in folders],
         schemas.DELIVERED_READING,
+        required=StructType.fromDDL(schemas.DELIVERED_READING).names,
         aliases=schemas.READING_ALIASES,
-        multiline=not split_files,
+        split=True,
         path_column="path",
     )
     folder_date = F.right(F.substring_index(F.substring_index("path", "/", -2), "/", 1), F.lit(10)).cast("date")
-    judged = readings.with_status(delivered.withColumn("received_on", folder_date).drop("path"))
+    dated = delivered.withColumn("received_on", folder_date).drop("path")
+    judged = readings.with_status(readings.with_standard_times(dated, time_format))
     stored = Workspace(spark, out_dir).table(schemas.DELIVERED_TABLE).replace(judged, partition_by=["status"])
     counts = [F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count")]
     return stored.groupBy("received_on", "status").agg(*counts)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import csv
+import urllib.parse
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from wattshape.functions.columns import named
+from wattshape.functions.columns import constant, named
 from wattshape.session import configured
 from wattshape.sources import files
 from wattshape.sources.workspace import Output
@@ -31,23 +32,32 @@ DIALECT = {
 _HEADER_BYTES = 1 << 16
 _HEADER_READERS = 8
 
+# A line that ends inside a quoted value, if it starts outside one.
+_LEAVES_VALUE_OPEN = r'''^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+\z'''
+# So many lines of values with line breaks are joined again. With more, their files are read by one task each.
+MAX_JOINED_LINES = 10_000
+
 
 def read_csv(
     spark: SparkSession,
     paths: Sequence[str],
     schema: str,
     *,
+    required: Sequence[str] = (),
     aliases: Mapping[str, str] | None = None,
     encoding: str = "UTF-8",
-    multiline: bool = True,
+    split: bool = False,
+    keep_others: bool = False,
     path_column: str | None = None,
 ) -> DataFrame:
     """Read files whose headers differ in spelling, case and order under one declared schema.
 
     Each path is a file, or a folder whose files share a header. One header per path is looked at beforehand, paths
-    with the same header are read in one scan, and Spark checks every file against it. Declared columns that a file
-    lacks and values of the wrong type become null. Pass ``multiline=False`` if no value holds a line break: large
-    files can then be split between tasks.
+    with the same header are read in one scan, and every file is checked against it. A header without a ``required``
+    column is an error. Other declared columns that a file lacks and values of the wrong type become null, and columns
+    that are not declared are left out or, with ``keep_others``, kept as text.
+
+    A file is one task unless ``split`` is set. That takes UTF-8 and one more pass, which finds values with line breaks.
     """
     declared = StructType.fromDDL(schema)
     fields = {field.name.lower(): field for field in declared}
@@ -59,18 +69,24 @@ def read_csv(
             if header:
                 by_header[header].append(path)
 
+    if paths and required and not by_header:
+        raise ValueError(f"{paths[0]} has no header, and so lacks {', '.join(required)}")
+
     def scan(header: str, same_header: list[str]) -> DataFrame:
-        found = [fields.get(title.strip().lower()) for title in _titles(header)]
-        types = [field.dataType if field else StringType() for field in found]
-        rows, values = _scan(spark, same_header, header, types, encoding, multiline)
-        source_of = {field.name: value for field, value in zip(found, values, strict=True) if field}
-        columns = [source_of.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in declared]
-        origin = [F.col("_metadata.file_path").alias(path_column)] if path_column else []
-        return rows.select(*columns, *origin)
+        found = [fields.get(title.strip().lower(), StructField(title, StringType())) for title in _titles(header)]
+        if missing := [name for name in required if declared[name] not in found]:
+            raise ValueError(f"the header of {same_header[0]} lacks {', '.join(missing)}")
+        types = [field.dataType for field in found]
+        rows = _scan_in_splits(spark, same_header, header, types) if split else _scan(spark, same_header, header, types, encoding)
+        source_of = {field.name: F.col(f"_{at}") for at, field in enumerate(found)}
+        columns = [source_of.pop(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in declared]
+        columns += [value.alias(name) for name, value in source_of.items() if keep_others and name]
+        return rows.select(*columns, *([F.col("path").alias(path_column)] if path_column else []))
 
     if not by_header:
         return spark.createDataFrame([], schema + (f", {path_column} string" if path_column else ""))
-    return reduce(DataFrame.unionByName, (scan(header, group) for header, group in by_header.items()))
+    scans = (scan(header, group) for header, group in by_header.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -104,21 +120,66 @@ def legacy_encodings(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _scan(
-    spark: SparkSession, paths: list[str], header: str, types: Sequence[DataType], encoding: str, multiline: bool
-) -> tuple[DataFrame, list[Column]]:
-    """The rows of files that share a header, and the value of each of their columns."""
+    spark: SparkSession, paths: list[str], header: str, types: Sequence[DataType], encoding: str, whole: bool = True
+) -> DataFrame:
+    """The ``path`` and the values, from ``_0`` on, of the rows of files that share a header."""
     layout = [StructField(title, kind) for title, kind in zip(_titles(header), types, strict=True)]
     values = [named(field.name) for field in layout]
-    reader = spark.read.options(**DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=False)
-    if multiline:
-        # Left to detect Windows line endings, the reader would also rewrite those inside quoted values.
-        reader = reader.option("lineSep", "\n")
-        if header.endswith("\r\n"):
-            # The carriage return of the line ending then stays on an unquoted last value, or makes up a blank line.
-            reader = reader.option("comment", "\r")
-            layout[-1] = StructField(layout[-1].name + ("" if header.endswith('"\r\n') else "\r"), StringType())
-            values[-1] = F.nullif(F.regexp_replace(named(layout[-1].name), r"\r\z", ""), F.lit("")).try_cast(types[-1])
-    return reader.csv(paths, StructType(layout)), values
+    # Left to detect Windows line endings, the reader would also rewrite those inside quoted values.
+    reader = spark.read.options(**DIALECT, encoding=encoding, multiLine=whole, enforceSchema=False, lineSep="\n")
+    if header.endswith("\r\n"):
+        # The carriage return of the line ending then stays on an unquoted last value, or makes up a blank line.
+        reader = reader.option("comment", "\r")
+        layout[-1] = StructField(layout[-1].name + ("" if header.endswith('"\r\n') else "\r"), StringType())
+        values[-1] = F.nullif(F.regexp_replace(named(layout[-1].name), r"\r\z", ""), F.lit("")).try_cast(types[-1])
+    numbered = (value.alias(f"_{at}") for at, value in enumerate(values))
+    return reader.csv(paths, StructType(layout)).select(F.col("_metadata.file_path").alias("path"), *numbered)
+
+
+def _scan_in_splits(spark: SparkSession, paths: list[str], header: str, types: Sequence[DataType]) -> DataFrame:
+    """``_scan`` with large files shared between tasks. Only a line with an odd number of quotes can break a row."""
+    suspects = _lines(spark, paths).where("odd_quotes").select("path").distinct().take(MAX_JOINED_LINES)
+    if len(suspects) in (0, MAX_JOINED_LINES):
+        return _scan(spark, paths, header, types, "UTF-8", whole=bool(suspects))
+    uris = [row.path for row in suspects]
+    plain = _scan(spark, paths, header, types, "UTF-8", whole=False).where(~F.col("path").isin(uris))
+    lines = _lines(spark, paths).where(F.col("path").isin(uris)).withColumn("line_no", F.monotonically_increasing_id())
+    first_line_of = _broken_rows(lines)
+    if first_line_of is None or any(_header_line(spark, urllib.parse.unquote(uri), "UTF-8") != header for uri in uris):
+        return plain.union(_scan(spark, paths, header, types, "UTF-8").where(F.col("path").isin(uris)))
+
+    is_part = F.expr(f"line_no IN ({', '.join(map(str, [-1, *first_line_of]))})")
+    joined = (
+        lines.where(is_part)
+        .groupBy("path", constant(first_line_of, "map<string, bigint>")[F.col("line_no").cast("string")])
+        .agg(F.expr(r"array_join(sort_array(collect_list((line_no, value))).value, '\n') AS value"))
+    )
+    text = F.regexp_replace("value", r"\r\z", "")
+    rows = lines.where(~is_part).select("path", "value").union(joined.select("path", "value"))
+    layout = StructType([StructField(f"_{at}", kind) for at, kind in enumerate(types)]).toDDL()
+    records = rows.where((F.trim(text) != "") & (text != header.rstrip("\r\n")))
+    return plain.union(records.select("path", F.from_csv(text, layout, DIALECT).alias("row")).select("path", "row.*"))
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    odd = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS odd_quotes"""
+    places = ("_metadata.file_path AS path", "_metadata.file_block_start AS split")
+    return spark.read.text(paths, lineSep="\n").selectExpr(*places, "value", odd)
+
+
+def _broken_rows(lines: DataFrame) -> dict[int, int] | None:
+    """For each line of a row that has several, the first; None if they are too many or a row leaves its split."""
+    marks = lines.where("odd_quotes").select("path", "split", "line_no", F.col("value").rlike(_LEAVES_VALUE_OPEN))
+    found, first_line_of, opened = sorted(marks.take(MAX_JOINED_LINES)), {}, None
+    for *place, line_no, opens in found:
+        if opened is None:
+            opened = (place, line_no) if opens else None
+        elif opened[0] == place and len(first_line_of) + line_no - opened[1] < MAX_JOINED_LINES:
+            first_line_of |= dict.fromkeys(range(opened[1], line_no + 1), opened[1])
+            opened = None
+        else:
+            break
+    return None if opened or len(found) == MAX_JOINED_LINES else first_line_of
 
 
 def _titles(header: str) -> list[str]:

@@ -80,13 +80,23 @@ STORED_AS = {
     "rejected_readings": (DELIVERED_TABLE, "status != 'usable'"),
 }
 
-# Tables without free text. No value spans lines, so their CSV files can be split between tasks.
-SINGLE_LINE_TABLES = ("meter_readings", "appliances", "power_consumption", "user_groups")
+# In these tables many values span lines, so looking for places at which to split their CSV files would be wasted.
+FREE_TEXT_TABLES = ("household_survey",)
+
+# The columns that a CSV file may lack, unless a job needs them.
+OPTIONAL_COLUMNS = ("received_on", "remarks", "tax_units", "total_income")
 
 # Other spellings of the reading columns that occur in the headers of deliveries. Case never matters.
 READING_ALIASES = {"userId": "user_id"}
 
 # The headers of the tax files as they are published.
-TAX_ALIASES = {"鄉鎮市區": "township", "村里": "village", "平均數": "mean_income", "中位數": "median_income"}
+TAX_ALIASES = {
+    "鄉鎮市區": "township",
+    "村里": "village",
+    "納稅單位": "tax_units",
+    "綜合所得總額": "total_income",
+    "平均數": "mean_income",
+    "中位數": "median_income",
+}
 
 ALIASES = {"meter_readings": READING_ALIASES, "income_tax": TAX_ALIASES}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,14 @@ from wattshape.sources.csv_files import read_csv, read_csv_inferred
 from wattshape.sources.workspace import Table, Workspace
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, data_dir: str, name: str, needed: Sequence[str] = ()) -> DataFrame:
     """The table ``name``; the known input tables are checked against their declared columns.
 
     ``data_dir`` is a folder that holds ``<name>.parquet``, ``<name>.csv`` or the output ``<name>`` of an earlier job.
     It can also be ``catalog:<database>``, which reaches any source that the session's catalogs know, JDBC included.
+    CSV files may lack the ``OPTIONAL_COLUMNS`` that are not ``needed``.
     """
-    table = find_table(spark, data_dir, name)
+    table = find_table(spark, data_dir, name, needed)
     if table is None:
         raise FileNotFoundError(f"no table {name!r} in {data_dir}")
     return table
@@ -30,9 +32,9 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *(partial(load_table, spark, data_dir, name) for name in names))
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def find_table(spark: SparkSession, data_dir: str, name: str, needed: Sequence[str] = ()) -> DataFrame | None:
     """Like ``load_table``, but None if the folder or the catalog has no such table."""
-    table = _open(spark, data_dir, name)
+    table = _open(spark, data_dir, name, needed)
     if table is not None and name in schemas.TABLES:
         require_columns(table, schemas.TABLES[name], name)
     return table
@@ -69,7 +71,7 @@ def require_columns(df: DataFrame, declared: str, name: str) -> None:
         raise ValueError(f"{name}: " + "; ".join(problems))
 
 
-def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def _open(spark: SparkSession, data_dir: str, name: str, needed: Sequence[str]) -> DataFrame | None:
     if data_dir.startswith("catalog:"):
         qualified = f"{data_dir.removeprefix('catalog:')}.{name}"
         return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
@@ -77,19 +79,26 @@ def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
-        return _open_csv(spark, f"{path}.csv", name)
+        return _open_csv(spark, f"{path}.csv", name, needed)
     if (stored := workspace.table(name)).exists():
         return stored.read()
     other_name, rows = schemas.STORED_AS.get(name, (None, None))
     if other_name and (stored := workspace.table(other_name)).exists():
         return stored.read().where(rows)
     if name in schemas.TABLES and (exported := workspace.export(name)).exists():
-        return _open_csv(spark, exported.current().folder, name)
+        return _open_csv(spark, exported.current().folder, name, needed)
     return None
 
 
-def _open_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _open_csv(spark: SparkSession, path: str, name: str, needed: Sequence[str]) -> DataFrame:
     if name not in schemas.TABLES:
         return read_csv_inferred(spark, path)
-    options = {"aliases": schemas.ALIASES.get(name), "multiline": name not in schemas.SINGLE_LINE_TABLES}
-    return read_csv(spark, [path], schemas.TABLES[name], **options)
+    columns = StructType.fromDDL(schemas.TABLES[name]).names
+    return read_csv(
+        spark,
+        [path],
+        schemas.TABLES[name],
+        required=[column for column in columns if column in needed or column not in schemas.OPTIONAL_COLUMNS],
+        aliases=schemas.ALIASES.get(name),
+        split=name not in schemas.FREE_TEXT_TABLES,
+    )

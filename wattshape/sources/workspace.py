@@ -17,7 +17,7 @@ import json
 import re
 import urllib.parse
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -37,6 +37,9 @@ REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 _VERSION_COLUMN = "stored_version"
 _NUMBER_DIGITS = 8
 
+# Reading merges the upserts since the last replacement, so they are folded in when there are this many.
+MAX_UPSERTS = 8
+
 
 @dataclass(frozen=True)
 class Version:
@@ -101,12 +104,16 @@ class Output:
 class Document(Output):
     """A small JSON document, such as settings, a report or model weights."""
 
-    def save(self, content: Any) -> None:
-        with self.new_version() as folder:
+    def save(self, content: Any, label: str = "") -> None:
+        with self.new_version(label=label) as folder:
             write_json_document(self.spark, f"{folder}/document.json", content)
 
-    def load(self) -> Any:
-        return read_json_document(self.spark, f"{self.current().folder}/document.json")
+    def load(self, label: str = "") -> Any:
+        """The last content that was saved, or the last with this label."""
+        found = [version for version in self.versions() if label in ("", version.label)]
+        if not found:
+            raise FileNotFoundError(f"nothing is stored at {self.path}" + (f" as {label}" if label else ""))
+        return read_json_document(self.spark, f"{found[-1].folder}/document.json")
 
 
 class Table(Output):
@@ -128,7 +135,10 @@ class Table(Output):
         """Like ``append``, but the rows supersede stored rows with the same key. Keys must not be null."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts")
-        return self._write(df, UPSERT, label)
+        stored = self._write(df, UPSERT, label)
+        if [version.kind for version in self.versions()[-MAX_UPSERTS:]] == [UPSERT] * MAX_UPSERTS:
+            self.compact()
+        return stored
 
     def read(self, as_of: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
         """The content now or after an earlier write: the last replacement with all later changes applied.
@@ -140,6 +150,8 @@ class Table(Output):
         start = max((at for at, version in enumerate(versions) if version.kind == REPLACE), default=0)
         base, *changes = versions[start:]
         layout = self._layout(newest)
+        if "dates" in layout:
+            return self._scan_dates(layout, layout["dates"])
 
         def rows_of(some: Sequence[Version]) -> DataFrame:
             rows = self._scan([version.folder for version in some], layout)
@@ -161,7 +173,7 @@ class Table(Output):
 
     def compact(self) -> DataFrame:
         """Fold all changes into one version, so that reading is a plain scan again."""
-        return self.replace(self.read())
+        return self.read() if self.current().kind == REPLACE else self.replace(self.read().hint("rebalance"))
 
     def _write(self, df: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         applied = self.labelled(label)
@@ -181,6 +193,11 @@ class Table(Output):
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).to(schema)
 
+    def _scan_dates(self, layout: dict, dates: Iterable[str]) -> DataFrame:
+        """Some dates of a version that a ``DatedTable`` wrote."""
+        folders = [f"{self.path}/{layout['dates'][day]}" for day in sorted(dates)]
+        return self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*folders)
+
 
 def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     columns = [name for name in rows.columns if name != _VERSION_COLUMN]

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import nullcontext
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshape.functions.times import week_id
 from wattshape.operators import groups, profiles, readings, weather
-from wattshape.session import configured, local_frame
+from wattshape.session import configured, local_frame, materialize
 from wattshape.sources import schemas
+from wattshape.sources.dated import DatedTable
 from wattshape.sources.tables import load_cluster_models
 from wattshape.sources.workspace import Table, Workspace
-from wattshape.streaming.ledger import SlotLedger
+from wattshape.streaming.ledger import Revision, enter_delivery
 
 # Running sums are combined before the shuffle and are few, while every state partition costs files in every batch.
 STATE_PARTITIONS = 8
@@ -33,14 +34,13 @@ def keep_quarter_hour_means(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the mean power of every meter and quarter hour current as readings arrive."""
-    workspace = Workspace(spark, out_dir)
-    means = workspace.table("live_quarter_hour_means", ["user_id", "period_start"])
-    ledger = SlotLedger(_state_table(means, "ledger"))
+    means = DatedTable(spark, f"{Workspace(spark, out_dir).root}/live_quarter_hour_means", "period_start")
 
-    def changes(batch: DataFrame, label: str) -> DataFrame:
-        return readings.slot_means(ledger.revised_slots(ledger.add(batch, label)))
+    def store(batch: DataFrame, label: str) -> None:
+        revision = _enter(means, batch, label)
+        means.rewrite(revision.dates, readings.slot_means(revision.after), label)
 
-    return _follow(inbox, "meter_readings", means, changes, files_per_batch, interval)
+    return _follow(inbox, "meter_readings", means, store, files_per_batch, interval)
 
 
 def keep_day_profiles(
@@ -56,13 +56,17 @@ def keep_day_profiles(
     """Publish each meter day with its group as soon as it is complete enough, and revise it on late readings."""
     workspace = Workspace(spark, out_dir)
     centers = groups.latest_centers(load_cluster_models(models_dir, workspace), model_name)
-    days = workspace.table("live_day_profiles", readings.DAY_KEY)
-    ledger = SlotLedger(_state_table(days, "ledger"))
+    days = DatedTable(spark, f"{workspace.root}/live_day_profiles")
 
-    def changes(batch: DataFrame, label: str) -> DataFrame:
-        return groups.assign(ledger.revised_days(ledger.add(batch, label)), centers).drop("uuid", "squared_distance")
+    def store(batch: DataFrame, label: str) -> None:
+        revision = _enter(days, batch, label)
+        rows = groups.assign(revision.revised_days(), centers).drop("squared_distance")
+        if days.exists():
+            touched = revision.after.where("is_new")
+            rows = rows.unionByName(days.on(revision.dates).join(touched, readings.DAY_KEY, "left_anti"))
+        days.rewrite(revision.dates, rows, label)
 
-    return _follow(inbox, "meter_readings", days, changes, files_per_batch, interval)
+    return _follow(inbox, "meter_readings", days, store, files_per_batch, interval)
 
 
 def keep_group_relation(
@@ -75,21 +79,23 @@ def keep_group_relation(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each household's weekday groups current; only weekdays with a revised day are averaged again."""
+    """Keep each household's weekday groups current; a revised day takes the place of its old values in running sums."""
     workspace = Workspace(spark, out_dir)
     centers = groups.latest_centers(load_cluster_models(models_dir, workspace), model_name)
     relation = workspace.table("live_group_relation", profiles.WEEKDAY_KEY)
-    ledger = SlotLedger(_state_table(relation, "ledger"))
-    days = _state_table(relation, "days", [*profiles.WEEKDAY_KEY, "load_date"])
+    sums = Table(spark, f"{relation.path}_state/sums", profiles.WEEKDAY_KEY)
 
-    def changes(batch: DataFrame, label: str) -> DataFrame:
-        rebuilt = ledger.revised_days(ledger.add(batch, label)).drop("uuid")
-        revised = days.upsert(rebuilt.withColumn("week_id", week_id("load_date")), label)
-        affected = days.read(among=revised.select(profiles.WEEKDAY_KEY))
-        assigned = groups.assign(profiles.weekday_means(affected), centers)
-        return assigned.select(*profiles.WEEKDAY_KEY, "day_count", "avg_total_load", "group_id")
+    def store(batch: DataFrame, label: str) -> None:
+        revision = _enter(relation, batch, label)
+        revised = materialize(revision.revised_days())
+        terms = [profiles.weekday_terms(revised), profiles.weekday_terms(revision.outdated_days(revised), sign=-1)]
+        if sums.exists():
+            terms.append(sums.read(among=terms[0].select(profiles.WEEKDAY_KEY)))
+        changed = sums.upsert(profiles.weekday_sums(reduce(DataFrame.unionByName, terms)), label)
+        assigned = groups.assign(profiles.means_of_sums(changed), centers)
+        relation.upsert(assigned.drop("profile", "squared_distance"), label)
 
-    return _follow(inbox, "meter_readings", relation, changes, files_per_batch, interval)
+    return _follow(inbox, "meter_readings", relation, store, files_per_batch, interval)
 
 
 def keep_city_weather(
@@ -105,25 +111,23 @@ def keep_city_weather(
     The running sums stay in Spark's state store: there is one per city and hour, however many stations report.
     """
     means = Workspace(spark, out_dir).table("live_city_weather", ["city", "reporttime"])
-    return _follow(
-        inbox, "city_weather", means, lambda batch, _: batch, files_per_batch, interval, weather.live_city_means
-    )
+    return _follow(inbox, "city_weather", means, means.upsert, files_per_batch, interval, weather.live_city_means)
 
 
-def _state_table(result: Table, name: str, key: list[str] | None = None) -> Table:
-    return Table(result.spark, f"{result.path}_state/{name}", key or [])
+def _enter(result: Table, batch: DataFrame, label: str) -> Revision:
+    return enter_delivery(DatedTable(result.spark, f"{result.path}_state/ledger"), batch, label)
 
 
 def _follow(
     inbox: str,
     source: str,
     result: Table,
-    changes: Callable[[DataFrame, str], DataFrame],
+    store: Callable[[DataFrame, str], object],
     files_per_batch: int | None,
     interval: str | None,
     running_aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert the ``changes`` of every batch into ``result``. A batch holds new rows, or their updated aggregates."""
+    """Let ``store`` write every batch into ``result``. A batch holds new rows, or their updated aggregates."""
     spark, schema = result.spark, schemas.TABLES[source]
     prepare = running_aggregate or (lambda rows: rows)
 
@@ -133,7 +137,7 @@ def _follow(
             # A replayed batch must still be read to the end, or a stateful stream would not commit its state.
             batch.write.format("noop").mode("append").save()
         else:
-            result.upsert(changes(batch, label), label)
+            store(batch, label)
 
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:

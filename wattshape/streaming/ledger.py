@@ -1,54 +1,48 @@
-"""The state behind incremental day profiles: the slot totals of every delivery.
+"""The state behind the streams of readings: the running totals of every quarter hour.
 
-Readings count however late they are, so no watermark could ever release this state. Keeping it in an append-only
-table rather than in the executors' state store lets it grow, and a delivery only reads back the dates it touches.
+Readings count however late they are, so no watermark could ever release this state. Keeping it in a table by date
+rather than in the executors' state store lets it grow, while a delivery only reads and writes the dates it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.operators import profiles, readings
-from wattshape.sources.workspace import Table, Version
-
-# Up to this many touched dates are pushed into the scan as a filter; with more, the join alone selects the rows.
-_LISTED_DATES = 200
-
-
-class SlotLedger:
-    """One table version per delivery, and the totals or days as they stood once that delivery had been entered."""
-
-    def __init__(self, table: Table):
-        self.table = table
-        self._last_dates: tuple[Version, Column] | None = None
-
-    def add(self, delivery: DataFrame, label: str) -> Version:
-        """Enter the raw readings of a delivery, unless ``label`` has been entered before."""
-        self.table.append(readings.slot_totals(delivery).sortWithinPartitions("load_date"), label)
-        return self.table.labelled(label)
-
-    def revised_slots(self, entry: Version) -> DataFrame:
-        """The totals, over all deliveries up to ``entry``, of the stretches of quarter hours that it touches."""
-        return self._touched(entry, readings.STRETCH_KEY)
-
-    def revised_days(self, entry: Version) -> DataFrame:
-        """The clean profiles of the days that ``entry`` touches. More readings never disqualify a day."""
-        return profiles.clean_days(profiles.measured_days(self._touched(entry, readings.DAY_KEY)))
-
-    def on_dates_of(self, entry: Version) -> Column:
-        """A filter on ``load_date`` that reaches the file scan and keeps at least the dates that ``entry`` touches."""
-        if self._last_dates is None or self._last_dates[0] != entry:
-            dates = self.table.read_version(entry).select("load_date").distinct().take(_LISTED_DATES + 1)
-            listed = ", ".join(f"DATE '{row.load_date}'" for row in dates) or "NULL"
-            self._last_dates = entry, F.expr(f"load_date IN ({listed})" if len(dates) <= _LISTED_DATES else "true")
-        return self._last_dates[1]
-
-    def _touched(self, entry: Version, key: list[str]) -> DataFrame:
-        versions, new = self.table.versions(), self.table.read_version(entry)
-        if entry == versions[0]:
-            return new
-        earlier = self.table.read(as_of=versions[versions.index(entry) - 1]).where(self.on_dates_of(entry))
-        touched = new.select(key) if key == readings.STRETCH_KEY else new.select(key).distinct()
-        together = new.unionByName(earlier.join(touched, key, "left_semi"))
-        return readings.merge_totals(together.repartition("user_id"))
+from wattshape.session import materialize
+from wattshape.sources.dated import DatedTable
+
+
+class Revision(NamedTuple):
+    """All totals of the dates that a delivery touches, before and after it. ``is_new`` marks those it added to."""
+
+    dates: list[str]
+    before: DataFrame
+    after: DataFrame
+
+    def revised_days(self) -> DataFrame:
+        """The clean profiles of the days with new readings. More readings never disqualify a day."""
+        measured = profiles.measured_days(self.after, is_new=F.bool_or("is_new"))
+        return profiles.clean_days(measured.where("is_new")).drop("uuid")
+
+    def outdated_days(self, revised: DataFrame) -> DataFrame:
+        """The clean profiles that the revised days had until now."""
+        return profiles.clean_days(profiles.measured_days(self.before).join(revised, readings.DAY_KEY, "left_semi"))
+
+
+def enter_delivery(ledger: DatedTable, delivery: DataFrame, label: str) -> Revision:
+    """Add the raw readings of a delivery to the totals, unless ``label`` has been entered before."""
+    if not ledger.labelled(label):
+        totals = materialize(readings.slot_totals(delivery)).withColumn("is_new", F.lit(True))
+        dates = sorted(day for (day,) in totals.selectExpr("string(load_date)").distinct().collect())
+        if ledger.exists():
+            together = totals.unionByName(ledger.on(dates).withColumn("is_new", F.lit(False)))
+            totals = readings.merge_totals(together, is_new=F.bool_or("is_new"))
+        ledger.rewrite(dates, totals, label, notes=dates)
+    entry = ledger.labelled(label)
+    dates = ledger.notes(entry)
+    before = ledger.on(dates, ledger.numbered(entry.number - 1)) if entry.number > 1 else ledger.on([], entry)
+    return Revision(dates, before, ledger.on(dates, entry))
