@@ -7,19 +7,20 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tests.support import accuracy, assert_same_rows, label_f1, macro_f1, query, rows_of, write_tables
-from wattshape.learning import designs
-from wattshape.learning.networks import Training
+from wattshape.learning.svm import SvmSettings
 from wattshape.operators.samples import SampleSettings
 from wattshape.plans import anomaly, classifiers, evaluation, feature_search, profiles_sql, registry, samples_sql
 from wattshape.plans.estimation import check_estimates_against_meters, estimate_load_profiles, estimate_with_classifier
-from wattshape.plans.experiment import Experiment
+from wattshape.plans.experiment import Experiment, latest_workspace
 from wattshape.plans.households import refresh_training_inputs
 from wattshape.plans.samples import build_samples, load_scaling_statistics, project_samples, store_scaling_statistics
+from wattshape.session import concurrently
 from wattshape.sources import schemas
 from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Workspace
@@ -97,6 +98,29 @@ def test_svm_is_registered_once_and_evaluated_from_the_store(spark, small, expec
     assert entry[:6] == (model.model_id, model.model_name, -1, model.dataset_id, tested[0].macro_f1, tested[0].accuracy)
 
 
+def test_a_registered_name_keeps_its_weights(spark, small, tmp_path, out):
+    classifiers.train_svm(spark, small, out, svm_settings=SvmSettings(max_passes=2))
+    fewer = changed_tables(small, tmp_path / "fewer", user_groups="FROM user_groups WHERE user_id % 2 = 0")
+    for folder, settings in [(small, SvmSettings(gamma=5.0)), (fewer, SvmSettings(max_passes=2))]:
+        with pytest.raises(ValueError, match="a different model is registered"):
+            classifiers.train_svm(spark, folder, out, svm_settings=settings)
+    Experiment(spark, small, out, classifiers.SVM_NAME).save("SVM", svm="weights that no registry row is bound to")
+    (model,) = registry.list_models(spark, out).collect()
+    assert model.model_description == "(not converged)"
+    assert evaluation.evaluate_svm(spark, small, out).first().accuracy == model.accuracy
+
+
+def test_an_evaluation_does_not_adopt_an_unfinished_training(spark, small, tmp_path, stop_before_commit):
+    folder = changed_tables(small, tmp_path)
+    stop_before_commit("registry")
+    with pytest.raises(InterruptedError):
+        classifiers.train_svm(spark, folder)
+    assert latest_workspace(spark, folder, classifiers.SVM_NAME) is None
+    jobs = (partial(job, spark, folder) for job in (classifiers.train_svm, evaluation.evaluate_svm))
+    trained, tested = concurrently(spark, *jobs)
+    assert rows_of(trained.where("subset = 'test'").drop("subset")) == rows_of(tested.drop("accuracy", "macro_f1"))
+
+
 def test_without_test_samples_an_evaluation_has_no_rows(spark, small, out):
     assert classifiers.train_svm(spark, small, out, test_users_per_group=0).where("subset = 'test'").isEmpty()
     assert evaluation.evaluate_svm(spark, small, out).isEmpty()
@@ -194,12 +218,15 @@ def test_a_second_anomaly_run_adds_only_the_missing_groups(spark, small, tmp_pat
 
 def test_an_uploaded_definition_shapes_the_registered_models(spark, small, tmp_path, out):
     definition = tmp_path / "layers.json"
-    definition.write_text(json.dumps([designs.dense(16, "tanh"), designs.dense(5)]))
-    training = Training(epochs=12, batch_size=8)
-    reports = anomaly.train_custom_models(spark, small, out, definition_file=str(definition), training=training)
+    definition.write_text(json.dumps({"components": 16, "code_size": 5}))
+    reports = anomaly.train_custom_models(spark, small, out, definition_file=str(definition), description="narrow")
     assert all(row.validation_mse < 0.7 * row.baseline_mse for row in reports.collect())
     shapes = [row.output_shape for row in sorted(registry.list_layers(spark, out, model_id=2).collect())]
-    assert shapes == ["(batch, 16)", "(batch, 5)", "(batch, 25)"]
+    assert shapes == ["(batch, 5)", "(batch, 16)"]
+    assert {row.model_description for row in registry.list_models(spark, out).collect()} == {"narrow"}
+    definition.write_text(json.dumps({"model_name": "other"}))
+    with pytest.raises(ValueError, match="a definition gives whole numbers"):
+        anomaly.train_custom_models(spark, small, out, definition_file=str(definition))
 
 
 def plain_discriminant_score(expected: dict, columns: list[int]) -> float:
@@ -232,8 +259,8 @@ def test_elimination_accepts_only_the_best_improvement(spark, small, expected, o
     assert set(schemas.HOUSEHOLD_FEATURES) - set(reduced.columns) == dropped
 
 
-def test_product_search_accepts_exactly_the_improvements(spark, small, expected):
-    start, *trials = sorted(feature_search.search_feature_products(spark, small).collect())
+def test_product_search_accepts_exactly_the_improvements(spark, small, expected, out):
+    start, *trials = sorted(feature_search.search_feature_products(spark, small, out).collect())
     assert tuple(start) == (0, None, None, pytest.approx(plain_discriminant_score(expected, list(range(78)))), True)
     names = schemas.HOUSEHOLD_FEATURES[:14]
     assert [row[1:3] for row in trials] == [(a, b) for at, a in enumerate(names) for b in names[at:]]
@@ -251,6 +278,14 @@ def test_product_search_accepts_exactly_the_improvements(spark, small, expected)
         if row.accepted:
             best, kept = row.score, [*kept, 77 + row.trial_no]
 
+    stored = Experiment(spark, small, out, "next", SampleSettings(reuse="product_search")).samples().collect()
+    assert len(kept) > 78 and len(stored) == len(expected)
+    for row in stored:
+        assert row.features == pytest.approx([widened[key(row)]["features"][at] for at in kept[78:] + kept[:78]])
+    trained = classifiers.train_svm(spark, small, out, settings=SampleSettings(reuse="product_search"))
+    tested = evaluation.evaluate_svm(spark, small, out)
+    assert rows_of(trained.where("subset = 'test'").drop("subset")) == rows_of(tested.drop("accuracy", "macro_f1"))
+
 
 def test_estimates_cover_households_without_a_group(spark, small):
     days = defaultdict(list)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import operator
-from collections import Counter
-
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
-from wattshape.learning import blocks, designs, networks, svm
-from wattshape.learning.moments import Projection, discriminant, moments_by, pooled, with_predictions
-from wattshape.learning.networks import Network, Training
+from wattshape.learning import blocks, networks, svm
+from wattshape.learning.moments import Moments, Projection, discriminant, moments_by, pooled, with_predictions
+from wattshape.learning.networks import Network
 from wattshape.operators import metrics
 from wattshape.operators.splits import ticket
 
@@ -51,7 +49,7 @@ def test_projection_agrees_with_a_singular_value_decomposition(frame):
     projected = projection.transform(table).collect()
     assert np.abs([row.components for row in projected]) == pytest.approx(np.abs(left * strengths)[:, :2])
     assert sum(row.residual for row in projected) == pytest.approx((strengths[2:] ** 2).sum())
-    rebuilt = designs.linear_autoencoder(projection).outputs(points)
+    rebuilt = points.mean(axis=0) + np.array([row.components for row in projected]) @ projection.axes.T
     assert ((rebuilt - points) ** 2).sum(axis=1) == pytest.approx([row.residual for row in projected])
 
 
@@ -91,64 +89,58 @@ def test_svm_folds_generalise_and_never_see_their_own_labels(rings):
     assert agreement[1] == 1 and agreement[0] < 1
 
 
-@pytest.mark.parametrize("loss", [networks.cross_entropy, networks.squared_error])
-def test_gradients_of_all_layer_types_match_finite_differences(loss):
-    definition = designs.branch_classifier([3, 6, 8], [1, 2], 3)
-    definition["head"].insert(0, designs.dense(4, "tanh"))
-    network, random = Network(definition), np.random.default_rng(0)
-    weights, inputs = random.normal(0, 0.4, network.size), random.normal(size=(5, 17))
-    targets = random.integers(0, 3, 5) if loss is networks.cross_entropy else random.normal(size=(5, 3))
-
-    def mean_loss(at: np.ndarray) -> float:
-        return loss(network.forward(inputs, at)[0], targets)[0] / 5
-
-    outputs, backward = network.forward(inputs, weights)
-    numeric = [(mean_loss(weights + step) - mean_loss(weights - step)) / 2e-6 for step in np.eye(network.size) * 1e-6]
-    assert backward(loss(outputs, targets)[1]) == pytest.approx(numeric, abs=1e-7)
-    assert sum(layer[3] for layer in network.layer_rows()) == network.size
-
-
-def test_network_trained_on_several_tasks_generalises_and_is_repeatable(rings):
-    rows = rings.selectExpr("inputs", "ticket", "fold_no", "label div 3 AS target", "0 AS model_no")
-
-    def trained() -> Network:
-        network = Network(designs.plain_classifier([2], 3))
-        with networks.training_blocks(rows.where("fold_no > 1"), tasks=3) as cached:
-            networks.train(cached, {0: network}, networks.cross_entropy, Training(8, batch_size=4, learning_rate=0.02))
-        return network
-
-    network, held_out = trained(), rows.where("fold_no = 1").collect()
-    predicted = network.outputs(np.array([row.inputs for row in held_out])).argmax(axis=1)
-    assert (predicted == [row.target for row in held_out]).mean() > 0.95
-    assert np.array_equal(trained().weights, network.weights)
-
-
-def test_each_model_gets_its_own_tasks_in_proportion_to_its_rows(spark):
-    rows = spark.range(20_000, numPartitions=13).selectExpr("array(double(id)) AS inputs", "int(id < 50) AS model_no")
-
-    def rows_per_model(partition) -> Counter:
-        return Counter(number for block in partition for number in block["model_no"].tolist())
-
-    with networks.training_blocks(rows.withColumn("ticket", ticket(["inputs"], 0))) as cached:
-        *common, rare = blocks.reduce_partitions(cached, lambda partition: [rows_per_model(partition)], operator.add)
-    assert rare == {1: 50}
-    assert common == [{0: pytest.approx(5_000, rel=0.1)}] * 4
-
-
-@pytest.mark.parametrize(
-    "layer",
-    [
-        {},
-        {"type": "attention"},
-        {"type": "dense"},
-        designs.dense(0),
-        designs.dense(2, "x"),
-        {"type": "lstm", "units": 2},
-    ],
-)
-def test_faulty_layer_definitions_are_refused(layer):
-    with pytest.raises(ValueError, match="layer"):
-        Network(designs.stack(4, [layer], 4))
+def test_the_inputs_of_a_fold_do_not_reach_its_own_svm(rings):
+    settings = svm.SvmSettings(gamma=1.0, landmarks=30, tolerance=1e-12)
+    moved = rings.withColumn("inputs", F.expr("IF(fold_no = 2, transform(inputs, x -> 1 - x), inputs)"))
+    (first, second, _), (first_moved, second_moved, _) = (svm.fit_without_each_fold(t, 3, settings) for t in (rings, moved))
+    assert len(second.landmarks) == 30 and np.array_equal(second.landmarks, second_moved.landmarks)
+    assert second.weights == pytest.approx(second_moved.weights, rel=1e-6, abs=1e-6)
+    assert not np.array_equal(first.landmarks, first_moved.landmarks)
+
+
+def test_an_svm_that_runs_out_of_passes_says_so(rings, caplog):
+    assert svm.fit_svm(rings, svm.SvmSettings()).converged and "not converged" not in caplog.text
+    assert not svm.fit_svm(rings, svm.SvmSettings(max_passes=2)).converged and "not converged" in caplog.text
+
+
+def test_a_network_generalises_and_is_the_same_under_any_partitioning(rings, configure):
+    rows = rings.selectExpr("inputs AS features", "ticket", "fold_no", "label div 3 AS class_no")
+    encoder = networks.standardizer(pooled(moments_by(rows, "features", ["class_no"]).values()))
+    held_out = rows.where("fold_no = 1").collect()
+
+    def probabilities(partitions: int) -> np.ndarray:
+        configure({"spark.sql.shuffle.partitions": partitions})
+        vectors = networks.training_vectors(rows.where("fold_no > 1").repartition(partitions), encoder, 600)
+        network, losses = networks.train(vectors, Network.untrained(encoder, [12], 3, 0), 50)
+        assert network.steps == len(losses) - 1 and losses[-1] < losses[0]
+        return network.probabilities(np.array([row.features for row in held_out]))
+
+    first, *others = map(probabilities, (1, 4, 32))
+    assert (first.argmax(axis=1) == [row.class_no for row in held_out]).mean() > 0.95
+    assert all(other == pytest.approx(first, abs=1e-4) for other in others)
+
+
+def test_stored_weights_give_the_probabilities_of_spark_ml(rings):
+    rows = rings.selectExpr("inputs AS features", "ticket", "label div 3 AS class_no")
+    unchanged = Projection(np.zeros(2), np.eye(2))
+    vectors = networks.training_vectors(rows, unchanged, 900)
+    fitted = MultilayerPerceptronClassifier(labelCol="class_no", layers=[2, 5, 4, 3], maxIter=2).fit(vectors)
+    features, expected = zip(*fitted.transform(vectors).select("features", "probability").collect(), strict=True)
+    network = Network(unchanged, [2, 5, 4, 3], fitted.weights.toArray())
+    assert network.probabilities(np.array(features)) == pytest.approx(np.array(expected))
+
+
+def test_each_branch_sees_only_its_own_features():
+    points = np.random.default_rng(0).normal(size=(500, 7)) @ np.random.default_rng(1).normal(size=(7, 7))
+    encoder = networks.branch_encoder(Moments(500, points.sum(axis=0), points.T @ points), [2, 5], [3, 2])
+    assert encoder.axes.shape == (7, 4) and not encoder.axes[:2, 2:].any() and not encoder.axes[2:, :2].any()
+    assert (points @ encoder.axes).std(axis=0) == pytest.approx(np.ones(4), abs=1e-4)
+
+
+@pytest.mark.parametrize("hidden", [[], [4, 0]])
+def test_faulty_layers_are_refused(hidden):
+    with pytest.raises(ValueError, match="hidden layers"):
+        Network.untrained(Projection(np.zeros(2), np.eye(2)), hidden, 2, 0)
 
 
 def test_macro_f1_counts_labels_that_occur_on_one_side_only(frame):

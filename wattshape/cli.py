@@ -114,6 +114,7 @@ JOBS = (
     exploration.correlate_columns,
     exploration.export_dataset,
     preparation.drop_incomplete_rows,
+    preparation.keep_complete_answers,
     preparation.fill_with_zero,
     preparation.fill_with_mean,
     preparation.fill_with_median,
@@ -132,6 +133,7 @@ JOBS = (
     maintenance.list_versions,
     maintenance.restore_backup,
     maintenance.compact_table,
+    maintenance.publish_table,
     streams.keep_quarter_hour_means,
     streams.keep_day_profiles,
     streams.keep_group_relation,

@@ -2,7 +2,7 @@
 
 Each pass sends the current model to the tasks and adds up sums whose size depends on the model, not on the data.
 Unlike the estimators of Spark ML, a pass can serve many models at once: all k-means starts, all folds of a
-cross-validation, all per-group networks. At large scale the number of passes is what a fit costs.
+cross-validation, all per-group autoencoders. At large scale the number of passes is what a fit costs.
 """
 
 import sys

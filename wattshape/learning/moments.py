@@ -62,13 +62,16 @@ class Projection(NamedTuple):
     def from_dict(cls, saved: dict) -> Projection:
         return cls(np.array(saved["mean"]), np.array(saved["axes"]))
 
+    def residuals(self, features: np.ndarray) -> np.ndarray:
+        """The squared distance of each row from what its components rebuild."""
+        centred = features - self.mean
+        return ((centred - centred @ self.axes @ self.axes.T) ** 2).sum(axis=1)
+
     def transform(self, samples: DataFrame) -> DataFrame:
         """Replace ``features`` by their ``components`` and the squared distance that these miss, ``residual``."""
 
         def project(features: np.ndarray) -> Block:
-            centred = features - self.mean
-            components = centred @ self.axes
-            return {"components": components, "residual": ((centred - components @ self.axes.T) ** 2).sum(axis=1)}
+            return {"components": (features - self.mean) @ self.axes, "residual": self.residuals(features)}
 
         projected = array_function(project, "components array<double>, residual double")("features")
         return samples.withColumn("features", projected).select("*", "features.*").drop("features")

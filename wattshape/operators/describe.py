@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 from wattshape.functions.columns import double_sql, number, number_sql, numeric_columns, present_sql, quote, text_array
 from wattshape.operators.ordering import Rank, Span, values_at_ranks
 from wattshape.operators.scaling import long_values, overall_statistics
+from wattshape.operators.splits import ticket
 from wattshape.session import local_frame
 
 RANK_ERROR = 0.0002
@@ -175,9 +176,13 @@ def pair_grid(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
 
 
 def sampled_points(df: DataFrame, columns: Sequence[str], rows: int, seed: int) -> DataFrame:
-    """A uniform sample of the rows that have all the columns. Each task hands on only its own best ``rows`` draws."""
+    """A uniform sample of the rows that have all the columns.
+
+    Rows are drawn by a hash of all their values, so copies of a row go together. Each task hands on only its best draws.
+    """
     complete = df.where(" AND ".join(f"{number_sql(name)} IS NOT NULL" for name in numeric_columns(df, columns)))
-    return complete.select(*(number(name).alias(name) for name in columns)).orderBy(F.rand(seed)).limit(rows)
+    drawn = complete.orderBy(ticket(df.columns, seed)).limit(rows)
+    return drawn.select(*(number(name).alias(name) for name in columns))
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

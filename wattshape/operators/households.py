@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions import vectors
@@ -128,18 +128,26 @@ def feature_vectors(survey: DataFrame, features: Sequence[str], statistics: Data
     )
 
 
-def pair_products(survey: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Per household, as ``extra``: the product of each factor with itself and with every later one.
+def pair_products(survey: DataFrame, pairs: Sequence[Sequence[str]], ranges: DataFrame) -> DataFrame:
+    """Per household, as ``extra``: the product of each pair of columns, scaled to 0..1; a constant one gives 0."""
+    scales = [(low or 0, high - low if low != high else 1) for _, low, high in sorted(ranges.collect())]
+    scaled = F.zip_with(_products(pairs), vectors.matrix_literal(scales), lambda x, scale: (x - scale[0]) / scale[1])
+    return first_answers(_factors(survey, pairs)).select("user_id", scaled.alias("extra"))
 
-    Each product is scaled to 0..1 by its range over all answers; a constant one gives 0.
-    """
-    pairs = itertools.combinations_with_replacement(map(quote, factors), 2)
-    products = "array(" + ", ".join(f"{a} * {b}" for a, b in pairs) + ")"
-    answers = survey.selectExpr("row_no", "user_id", *(f"{number_sql(name)} AS {quote(name)}" for name in factors))
-    extremes = answers.selectExpr(f"posexplode({products})").groupBy("pos").agg(F.min("col"), F.max("col"))
-    scales = [(low or 0, high - low if low != high else 1) for _, low, high in sorted(extremes.collect())]
-    scaled = F.zip_with(F.expr(products), vectors.matrix_literal(scales), lambda x, scale: (x - scale[0]) / scale[1])
-    return first_answers(answers).select("user_id", scaled.alias("extra"))
+
+def product_ranges(survey: DataFrame, pairs: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``low`` and ``high`` of each product over all answers, by its ``pos`` among the pairs."""
+    products = _factors(survey, pairs).select(F.posexplode(_products(pairs)))
+    return products.groupBy("pos").agg(F.min("col").alias("low"), F.max("col").alias("high"))
+
+
+def _factors(survey: DataFrame, pairs: Sequence[Sequence[str]]) -> DataFrame:
+    names = dict.fromkeys(itertools.chain(*pairs))
+    return survey.selectExpr("row_no", "user_id", *(f"{number_sql(name)} AS {quote(name)}" for name in names))
+
+
+def _products(pairs: Sequence[Sequence[str]]) -> Column:
+    return F.expr("array(" + ", ".join(f"{quote(a)} * {quote(b)}" for a, b in pairs) + ")")
 
 
 def site_coordinates(sites: DataFrame, districts: DataFrame) -> DataFrame:

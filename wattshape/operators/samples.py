@@ -36,7 +36,8 @@ class SampleSettings:
     Tax years follow the local calendar. ``context_scaling`` is the scaling method for income and weather. With
     ``refreshed_inputs``, households and labels come from the tables last refreshed in the workspace instead of from
     the survey and the labels among the inputs. ``reuse`` is the model name of samples that are stored in the
-    workspace: these are then read instead of built, and their own settings apply.
+    workspace: these are then read instead of built, and their own settings apply. ``products`` are pairs of household
+    columns whose products come first among the features.
     """
 
     start: date = date(2018, 7, 1)
@@ -47,6 +48,7 @@ class SampleSettings:
     context_scaling: str = "min_max"
     test_users_per_group: int = 2
     household_features: tuple[str, ...] = HOUSEHOLD_FEATURES
+    products: tuple[tuple[str, str], ...] = ()
     refreshed_inputs: bool = False
     reuse: str | None = None
 
@@ -66,7 +68,7 @@ class SampleSettings:
     def widths(self) -> tuple[int, int, int]:
         """The number of household, tax and weather values in a sample."""
         return (
-            len(self.household_features),
+            len(self.products) + len(self.household_features),
             len(self.incomes) * len(self.tax_years),
             len(self.measures) * weather.REPORTS_PER_DAY,
         )
@@ -78,6 +80,7 @@ class SampleSettings:
     def from_dict(cls, saved: dict) -> SampleSettings:
         """The settings from their JSON form; what is left out keeps its default."""
         values = {name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()}
+        values["products"] = tuple(map(tuple, saved.get("products", ())))
         return cls(**values | {name: date.fromisoformat(saved[name]) for name in ("start", "end") if name in saved})
 
 

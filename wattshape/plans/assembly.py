@@ -27,7 +27,7 @@ class Scales:
     def fit_or_reuse(self, family: str, fresh: DataFrame) -> DataFrame:
         """Store ``fresh`` if the family has no version yet. Otherwise it only serves places that the version lacks."""
         if family in self.versions:
-            stored, place = self.load(family), samples.STATISTICS_PLACES[family]
+            stored, place = self.load(family), samples.STATISTICS_PLACES.get(family)
             return scaling.prefer(stored, fresh, place) if place else stored
         table = self._table(family)
         stored = table.replace(fresh)
@@ -84,19 +84,22 @@ class SampleAssembly:
         smoothed = materialize(weather.smooth(reports))
         return samples.weather_days(smoothed, self.weather_statistics(smoothed), self.settings)
 
-    def household_days(self, subset: str | None = None, extra: DataFrame | None = None) -> DataFrame:
-        """The samples with and without a label, of all households or of one subset.
+    def household_products(self) -> DataFrame:
+        table, pairs = self.households(), self.settings.products
+        ranges = self.scales.fit_or_reuse("product", households.product_ranges(table, pairs))
+        return households.pair_products(table, pairs, ranges)
 
-        ``extra`` holds a vector of that name per ``user_id``, which is put in front of the features.
-        """
+    def household_days(self, subset: str | None = None) -> DataFrame:
+        """The samples with and without a label, of all households or of one subset."""
         reports = self.weather_reports()
 
         def homes() -> samples.Homes:
             context = self.household_context()
             if subset:
                 context = context.where(F.col("subset") == subset)
-            if extra is not None:
-                context = context.join(extra, "user_id").withColumn("user_vector", F.concat("extra", "user_vector"))
+            if self.settings.products:
+                context = context.join(self.household_products(), "user_id")
+                context = context.withColumn("user_vector", F.concat("extra", "user_vector"))
             return samples.usable_homes(context, reports)
 
         return samples.household_days(*concurrently(self.spark, homes, partial(self.weather_days, reports)))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from wattshape.learning import kmeans
 from wattshape.operators import groups, profiles
-from wattshape.plans.profiles import load_days
+from wattshape.plans.profiles import export_wide, load_days
 from wattshape.session import concurrently, local_frame, materialize
 from wattshape.sources import schemas
 from wattshape.sources.json_files import export_json
-from wattshape.sources.tables import load_cluster_models, load_table
+from wattshape.sources.tables import load_cluster_models
 from wattshape.sources.workspace import Workspace
 
 # A start counts as settled when no centre value would still move by more than this share.
@@ -34,11 +34,13 @@ def train_cluster_model(
     starts: int = 25,
     max_iterations: int = kmeans.MAX_ITERATIONS,
     seed: int = 0,
+    csv: bool = False,
 ) -> DataFrame:
     """Learn ``k`` load shapes from all days, and return each with its days, cost and weekday profiles.
 
     Groups are numbered by rising daily energy. Stores a new version of the model, and ``group_centers``,
-    ``day_groups``, ``weekday_profiles`` and ``user_groups``, each stamped with the run time.
+    ``day_groups``, ``weekday_profiles`` and ``user_groups``, each stamped with the run time. With ``csv`` these four
+    are also exported, with one column per slot.
     """
     if not 1 <= k <= groups.MAX_GROUPS:
         raise ValueError(f"k must lie between 1 and {groups.MAX_GROUPS}")
@@ -50,7 +52,10 @@ def train_cluster_model(
     centers = best.centers[np.argsort(best.centers.sum(axis=1))].round(2)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return workspace.table(name).replace(workspace.stamped(rows))
+        stored = workspace.table(name).replace(workspace.stamped(rows))
+        if csv:
+            export_wide(stored, workspace, name)
+        return stored
 
     def store_weekdays() -> DataFrame:
         weekdays = store("weekday_profiles", profiles.weekday_means(days))
@@ -81,13 +86,14 @@ def choose_cluster_count(
 ) -> DataFrame:
     """Cluster all days for each candidate number of groups and mark the one with the highest silhouette.
 
-    The choice is stored as the document ``cluster_count``. All candidates share the same passes over the days.
+    The choice is stored as the document ``cluster_count``. All starts of all candidates share the same passes.
     """
     with kmeans.profile_blocks(materialize(load_days(spark, data_dir, day_table).select("profile")), seed) as blocks:
         summary = kmeans.summarize(blocks, max(candidates))
         counts = sorted(k for k in set(candidates) if k <= len(summary.points))
-        seeded = [kmeans.starting_centers(summary, k, starts, seed)[0] for k in counts]
-        fitted = kmeans.refine(blocks, seeded, _SELECTION_TOLERANCE)
+        seeded = [centers for k in counts for centers in kmeans.starting_centers(summary, k, starts, seed)]
+        refined = kmeans.refine(blocks, seeded, _SELECTION_TOLERANCE)
+        fitted = [min((one for one in refined if len(one.centers) == k), key=lambda c: c.costs.sum()) for k in counts]
         scores = kmeans.silhouettes(blocks, [clustering.centers for clustering in fitted])
     chosen = counts[int(np.argmax(scores))] if counts else None
     Workspace(spark, out_dir).document("cluster_count").save({"k": chosen})
@@ -129,9 +135,9 @@ def center_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
     return statistics
 
 
-def center_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def center_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The load curves of the latest version of each model, one row per point, ready for plotting."""
-    return groups.center_curves(load_table(spark, data_dir, "cluster_models"))
+    return groups.center_curves(load_cluster_models(data_dir, Workspace(spark, out_dir)))
 
 
 def _store_version(data_dir: str, workspace: Workspace, model_name: str, centers: np.ndarray) -> None:

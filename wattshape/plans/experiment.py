@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import dataclasses
 import hashlib
+import itertools
+import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime, time
 from functools import partial
 from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.learning.moments import Moments, Projection, moments_by, pooled
-from wattshape.operators import features, samples, splits
+from wattshape.operators import samples, splits
 from wattshape.operators.groups import MAX_GROUPS
 from wattshape.operators.registry import ALL_GROUPS
 from wattshape.operators.samples import SAMPLE_KEY, SampleSettings
@@ -42,6 +45,13 @@ class ModelEntry(NamedTuple):
     layers: Sequence[tuple] = ()
 
 
+def dense_layers(sizes: Sequence[int], activation: str, last_activation: str) -> list[tuple]:
+    """The registry's rows for fully connected layers: number, type, output shape, parameter count and activation."""
+    activations = [*[activation] * (len(sizes) - 2), last_activation]
+    shapes = enumerate(itertools.pairwise(sizes))
+    return [(at, "dense", f"(batch, {units})", (inputs + 1) * units, activations[at]) for at, (inputs, units) in shapes]
+
+
 class Experiment:
     """Everything that is learned under one name in a workspace.
 
@@ -100,19 +110,45 @@ class Experiment:
         self.save(SAMPLES, versions=versions)
         return _read_samples(self.store, versions)
 
-    def save(self, part: str, **content: Any) -> None:
-        """Store something learned, together with the settings and the statistics that its samples were made with."""
+    def save(self, part: str, model_id: int | None = None, **content: Any) -> None:
+        """Store something learned, together with the settings and the statistics that its samples were made with.
+
+        Weights are bound to the ``model_id`` under which they are registered, or are about to be.
+        """
         made_with = {"settings": self.settings.to_dict(), "scales": self.scales.to_dict()}
-        self.store.document(part).save({**made_with, **content})
+        self.store.document(part).save({**made_with, **content}, _model_label(model_id))
 
     def restore(self, part: str) -> dict:
-        """Load what ``save`` stored, and from now on make samples the way they were made for it."""
-        saved = self.store.document(part).load()
+        """Load what ``save`` stored, and from now on make samples the way they were made for it.
+
+        For a registered model these are the weights that are bound to its id, whatever else has been stored since.
+        """
+        saved = self.store.document(part).load(_model_label(self.model_id(part)))
         if self._stored_samples is not None and saved["scales"] != self.scales.to_dict():
             raise ValueError(f"{self.name!r} was learned on other samples than the ones to be reused")
         self._adopt(saved)
         return saved
 
+    def recipe(self, classes: Mapping[int, Moments], **options: Any) -> dict:
+        """What decides a model: its options, the settings, and the count and the mean of each label's samples."""
+        settings = dataclasses.replace(self.settings, reuse=None).to_dict()
+        samples_seen = [[label, moments.count, *moments.mean] for label, moments in classes.items()]
+        return {"options": json.dumps([settings, options], default=str), "samples": samples_seen}
+
+    def already_trained(self, model_type: str, recipe: dict) -> dict | None:
+        """What is stored for the registered model of this name, or None if the name is free.
+
+        A name stands for one model, so it is an error if that was made by another recipe.
+        """
+        if not self.registered():
+            return None
+        if (model_id := self.model_id(model_type)) is not None:
+            saved = self.store.document(model_type).load(_model_label(model_id))
+            old, new = (np.ravel(one["samples"]) for one in (saved["recipe"], recipe))
+            if saved["recipe"]["options"] == recipe["options"] and len(old) == len(new) and np.allclose(old, new, 0, 1e-9):
+                return saved
+        raise ValueError(f"a different model is registered as {self.name!r}; train this one under another name")
+
     def _reuse(self, source: Workspace) -> None:
         saved = source.document(SAMPLES).load()
         self._adopt(saved)
@@ -129,6 +165,10 @@ class Experiment:
             self._registered = collect_at_most(named, MAX_GROUPS, f"models named {self.name!r}")
         return self._registered
 
+    def model_id(self, model_type: str) -> int | None:
+        """The id of the last model of this name and type, if there is one."""
+        return max((model.model_id for model in self.registered() if model.model_type == model_type), default=None)
+
     def model_type(self) -> str:
         """The type under which this name is registered. It is an error if it is not."""
         registered = self.registered()
@@ -136,8 +176,13 @@ class Experiment:
             raise LookupError(f"no model named {self.name!r} is registered in {self.workspace.root}")
         return registered[0].model_type
 
-    def register(self, model_type: str, creator: str, entries: Sequence[ModelEntry]) -> None:
-        """Enter the dataset and the models, each unless it is there already. This is a training job's last step."""
+    def register(
+        self, model_type: str, creator: str, description: str, entries: Sequence[ModelEntry], **content: Any
+    ) -> None:
+        """Store the ``content`` of new models, then enter them and, unless it is there, their dataset.
+
+        This is a training job's last step.
+        """
         last_model, dataset_id, now = 0, 1, self.workspace.run_time
         if not self.registry.is_empty():
             own_dataset = F.min(F.when(F.col("model_name") == self.name, F.col("dataset_id")))
@@ -147,13 +192,14 @@ class Experiment:
         shared = {
             "model_name": self.name,
             "model_type": model_type,
-            "model_description": "",
+            "model_description": description,
             "dataset_id": dataset_id,
             "created_time": now,
             "created_user": creator,
             "dataset": (self.name, *period, now),
         }
         rows = [{"model_id": last_model + at, **shared, **entry._asdict()} for at, entry in enumerate(entries, start=1)]
+        self.save(model_type, last_model + len(entries), **content)
         self.registry.register(local_frame(self.spark, rows, schemas.TABLES["inference_models"]))
         self._registered = []
 
@@ -167,16 +213,20 @@ class Experiment:
         self.registry.record(local_frame(self.spark, rows, EVALUATION_ROW))
 
 
+def _model_label(model_id: int | None) -> str:
+    return "" if model_id is None else f"model-{model_id}"
+
+
 def _read_samples(store: Workspace, versions: Mapping[str, int]) -> DataFrame:
     train, test = (store.table(f"{subset}_samples").read_numbered(number) for subset, number in versions.items())
     return train.unionByName(test)
 
 
 def latest_workspace(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """The workspace of this session's last experiment on ``data_dir`` that had this name and no ``out_dir``."""
+    """The workspace of this session's last finished experiment on ``data_dir`` with this name and no ``out_dir``."""
     parent = _default_parent(spark, data_dir, name)
-    runs = files.names_in(spark, parent)
-    return f"{parent}/{runs[-1]}" if runs else None
+    runs = (f"{parent}/{run}" for run in reversed(files.names_in(spark, parent)))
+    return next((run for run in runs if not RegistryStore(Workspace(spark, run)).is_empty()), None)
 
 
 def _default_parent(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -187,14 +237,6 @@ def training_part(rows: DataFrame) -> DataFrame:
     return rows.where("subset = 'train'")
 
 
-def train_labels(rows: DataFrame) -> list[int]:
-    """The labels of the training samples in ascending order."""
-    labels = features.categories(training_part(rows), "label")
-    if not labels:
-        raise ValueError(_NO_SAMPLES)
-    return labels
-
-
 def class_moments(rows: DataFrame) -> dict[int, Moments]:
     """The moments of the training samples' features, by ascending label."""
     per_label = moments_by(training_part(rows), "features", ["label"])

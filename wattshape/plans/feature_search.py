@@ -6,6 +6,7 @@ follow, and the trials that are open at a time are scored on the test samples to
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 from collections.abc import Sequence
 from functools import partial
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wattshape.functions.columns import nan_to_null
 from wattshape.learning.moments import discriminant, with_predictions
-from wattshape.operators import households, metrics
-from wattshape.operators.samples import SampleSettings, labelled
+from wattshape.operators import metrics
+from wattshape.operators.samples import SampleSettings
 from wattshape.plans.experiment import Experiment, class_moments
 from wattshape.session import concurrently, local_frame, materialize
 from wattshape.sources.schemas import APPLIANCE_COUNTS, CUSTOMER_FEATURES
@@ -76,16 +77,23 @@ def search_feature_products(
     factors: Sequence[str] = CUSTOMER_FEATURES + APPLIANCE_COUNTS,
     settings: SampleSettings | None = None,
 ) -> DataFrame:
-    """Try the product of each pair of ``factors`` in turn, keeping those that raise the score; list all trials."""
+    """Try the product of each pair of ``factors`` in turn, keeping those that raise the score; list all trials.
+
+    The samples with the accepted products are stored, and any training takes them with ``reuse="product_search"``.
+    """
     experiment = Experiment(spark, data_dir, out_dir, "product_search", settings)
     if not set(factors) <= set(experiment.settings.household_features):
         raise ValueError(f"factors must be among the household features {experiment.settings.household_features}")
-    pairs = list(itertools.combinations_with_replacement(factors, 2))
-    products = households.pair_products(experiment.assembly.households(), factors)
-    trials = Trials(labelled(experiment.assembly.household_days(extra=products)))
+    plain, pairs = dataclasses.replace(experiment.settings, products=()), tuple(itertools.combinations_with_replacement(factors, 2))
+
+    def with_products(name: str, products: Sequence[tuple[str, str]]) -> Experiment:
+        widened = dataclasses.replace(plain, products=tuple(products))
+        return Experiment(spark, data_dir, experiment.workspace.root, name, widened)
+
+    trials = Trials(with_products("product_trials", pairs).samples())
 
     # The products come first among the features, so a pair's position is also that of its column.
-    kept = [len(pairs) + at for at in range(sum(experiment.settings.widths))]
+    kept = [len(pairs) + at for at in range(sum(plain.widths))]
     (best,) = trials.score([kept])
     report, scores = [(0, None, None, best, True)], {}
     for at, pair in enumerate(pairs):
@@ -96,5 +104,7 @@ def search_feature_products(
         report.append((at + 1, *pair, scores[at], scores[at] > best))
         if scores[at] > best:
             kept, best, scores = [*kept, at], scores[at], {}
+    accepted = with_products(experiment.name, [pairs[at] for at in kept if at < len(pairs)])
+    accepted.store_samples(accepted.samples())
     schema = "trial_no int, feature_a string, feature_b string, score double, accepted boolean"
     return local_frame(spark, report, schema)

@@ -1,4 +1,7 @@
-"""Jobs that apply a stored clustering model to the readings. Nothing is trained here."""
+"""Jobs that apply a stored clustering model to the readings. Nothing is trained here.
+
+Each takes the latest version of the model from its inputs and from the workspace ``out_dir``.
+"""
 
 from __future__ import annotations
 
@@ -66,45 +69,64 @@ def label_days(
 
 
 def group_sizes(
-    spark: SparkSession, data_dir: str, *, day_table: str | None = None, model_name: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day_table: str | None = None,
+    model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
     """The days, weekday profiles and households in each group, and its share of all days."""
-    centers = _centers(spark, data_dir, model_name)
+    centers = _centers(spark, data_dir, out_dir, model_name)
     return groups.sizes(load_days(spark, data_dir, day_table), centers)
 
 
 def flag_unusual_days(
-    spark: SparkSession, data_dir: str, *, day_table: str | None = None, model_name: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day_table: str | None = None,
+    model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
     """Mark the days that their nearest load shape describes badly."""
-    centers = _centers(spark, data_dir, model_name)
+    centers = _centers(spark, data_dir, out_dir, model_name)
     return groups.unusual_days(load_days(spark, data_dir, day_table), centers)
 
 
 def group_energy_error(
-    spark: SparkSession, data_dir: str, *, day_table: str | None = None, model_name: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day_table: str | None = None,
+    model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
     """How far the daily energy of the assigned shapes lies from the households' real mean daily energy."""
-    centers = _centers(spark, data_dir, model_name)
+    centers = _centers(spark, data_dir, out_dir, model_name)
     return groups.energy_error(load_days(spark, data_dir, day_table), centers)
 
 
-def score_group_assignment(spark: SparkSession, data_dir: str, *, model_name: str = DEFAULT_MODEL) -> DataFrame:
+def score_group_assignment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
     """Score freshly assigned weekday groups against the earlier labels: F1 per group, accuracy and macro F1."""
-    fresh = _fresh_relation(spark, data_dir, _centers(spark, data_dir, model_name))
+    fresh = _fresh_relation(spark, data_dir, _centers(spark, data_dir, out_dir, model_name))
     earlier = groups.latest_groups(load_table(spark, data_dir, "user_groups")).withColumnRenamed("group_id", "truth")
     per_group = metrics.group_scores(fresh.join(earlier, WEEKDAY_KEY), "truth", "group_id")
     return metrics.with_overall(per_group, **metrics.overall_scores())
 
 
-def estimate_township_loads(spark: SparkSession, data_dir: str, *, model_name: str = DEFAULT_MODEL) -> DataFrame:
+def estimate_township_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
     """Each township's load curve per weekday, from its households' groups and the stored shapes."""
-    labels, sites, models = load_tables(spark, data_dir, "user_groups", "meter_sites", "cluster_models")
-    return groups.township_loads(labels, sites, models, model_name)
+    labels, sites = load_tables(spark, data_dir, "user_groups", "meter_sites")
+    return groups.township_loads(labels, sites, load_cluster_models(data_dir, Workspace(spark, out_dir)), model_name)
 
 
-def _centers(spark: SparkSession, data_dir: str, model_name: str) -> np.ndarray:
-    return groups.latest_centers(load_table(spark, data_dir, "cluster_models"), model_name)
+def _centers(spark: SparkSession, data_dir: str, out_dir: str | None, model_name: str) -> np.ndarray:
+    return groups.latest_centers(load_cluster_models(data_dir, Workspace(spark, out_dir)), model_name)
 
 
 def _fresh_relation(spark: SparkSession, data_dir: str, centers: np.ndarray) -> DataFrame:

@@ -60,12 +60,16 @@ def drop_incomplete_rows(
     *,
     dataset: str = SURVEY,
     columns: Sequence[str] | None = None,
-    optional: Sequence[str] = ("remarks",),
 ) -> DataFrame:
-    """Keep the rows that have a value in each of ``columns``; by default in all but the ``optional`` ones."""
-    table = load_table(spark, data_dir, dataset)
-    required = [name for name in table.columns if name not in optional] if columns is None else columns
-    return Workspace(spark, out_dir).table(f"{dataset}_cleaned").replace(cleaning.drop_missing(table, required))
+    """Keep the rows that have a value in each of ``columns``; by default in all of them."""
+    complete = cleaning.drop_missing(load_table(spark, data_dir, dataset), columns)
+    return Workspace(spark, out_dir).table(f"{dataset}_cleaned").replace(complete)
+
+
+def keep_complete_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the survey rows in which every question is answered. Remarks are voluntary."""
+    questions = load_table(spark, data_dir, SURVEY).drop("remarks").columns
+    return drop_incomplete_rows(spark, data_dir, out_dir, columns=questions)
 
 
 def fill_with_zero(
