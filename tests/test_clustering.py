@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import csv
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
-from tests.support import day_of_readings, given_tables, query, rows_of, write_tables
+from tests.support import day_of_readings, exported_text, given_tables, query, rows_of, write_tables
+from wattshape.learning import kmeans
+from wattshape.operators.profiles import SLOT_COLUMNS
 from wattshape.plans import clustering, groups, profiles_sql
 from wattshape.sources.workspace import Workspace
 
@@ -64,6 +67,27 @@ def test_training_is_repeatable_and_its_model_becomes_the_latest(spark, small, o
     assert rows_of(groups.refresh_group_relation(spark, small, out)) == trained
 
 
+def test_reports_and_exports_follow_a_newly_trained_model(spark, small, out):
+    trained = sorted(clustering.train_cluster_model(spark, small, out, k=5, csv=True).collect())
+    assert rows_of(groups.group_sizes(spark, small, out).select("group_id", "day_count")) == [
+        (row.group_id, row.day_count) for row in trained
+    ]
+    assert clustering.center_curves(spark, small, out).where("model_name = 'km_model'").count() == 5 * 96
+    workspace = Workspace(spark, out)
+    for name, curve in [("group_centers", "center"), ("day_groups", "profile"), ("weekday_profiles", "profile")]:
+        parts = exported_text(workspace.export(name).current().folder)
+        wide = [[float(row[slot]) for slot in SLOT_COLUMNS] for part in parts for row in csv.DictReader(part.splitlines())]
+        assert sorted(wide) == sorted(row[curve] for row in workspace.table(name).read().collect())
+
+
+def test_selection_refines_every_start(spark, small, monkeypatch):
+    points = curves(small)
+    stuck = np.vstack([points.mean(axis=0), np.full(96, 1e6)])
+    monkeypatch.setattr(kmeans, "starting_centers", lambda *_: [stuck, points[:2]])
+    (row,) = clustering.choose_cluster_count(spark, small, candidates=[2]).collect()
+    assert row.cost < 0.95 * distances(points, stuck[:1]).sum()
+
+
 def test_training_needs_as_many_different_profiles_as_groups(spark, tmp_path):
     with pytest.raises(ValueError, match="at least 3 different profiles, but there are 2"):
         clustering.train_cluster_model(spark, flat_days(tmp_path / "two", [1.0, 1.0, 2.0, 2.0]))

@@ -41,7 +41,7 @@ def test_a_hot_station_is_smoothed_in_pieces_with_the_same_result(spark, awkward
         F.lit(str(datetime(2018, 7, 17, 12))).cast("timestamp_ntz"), F.lit("甲市-東"), F.round("temperature"), F.lit(1.0)
     )
     skewed = reports.union(copies).union(reports.withColumn("area", F.lit("甲市-東")))
-    assert ordering.has_hot_group(weather.station_reports(skewed), weather.STATION, piece_rows)
+    assert ordering.hot_groups(weather.station_reports(skewed), weather.STATION, piece_rows)
     skewed.toPandas().to_parquet(tmp_path / "city_weather.parquet", coerce_timestamps="us")
     smoothed = weather.smooth(weather.reports_between(skewed, *PERIOD), piece_rows)
     assert_same_rows(smoothed, query(str(tmp_path), context_sql.SMOOTHED_WEATHER))
@@ -93,9 +93,10 @@ def test_an_id_that_repeats_in_two_tables_is_spread_by_the_rows_it_yields(spark)
 
 
 @pytest.mark.parametrize(("rows", "share"), [(0, 0.2), (1, 0.2), (5, 0.2), (1_001, 0.2), (1_000, 0.1), (77, 0.35)])
-def test_split_has_the_exact_size_and_keeps_all_copies(spark, rows, share):
+@pytest.mark.parametrize("key", [[], ["a"]])
+def test_split_has_the_exact_size_and_keeps_all_copies(spark, rows, share, key):
     table = spark.range(rows).selectExpr("nullif(id % 300, 4) AS a", "IF(id % 3 = 0, NULL, 'x') AS b")
-    split = splits.train_test_split(table, share)
+    split = splits.train_test_split(table, share, key=key)
     assert split.where("subset = 'test'").count() == math.ceil(round(rows * share, 9))
     assert rows_of(split.drop("subset")) == rows_of(table)
 

@@ -7,11 +7,12 @@ import re
 import pytest
 
 from tests.support import executed_plan
-from wattshape.operators import groups, households, profiles, tax
+from wattshape.operators import groups, households, profiles, splits, tax
 from wattshape.plans import context, exploration, readings, registry, samples
 from wattshape.plans.groups import group_energy_error, group_sizes
 from wattshape.plans.households import FIRST_DAY, LAST_DAY
 from wattshape.plans.profiles import calendar_gaps, hourly_load, load_days
+from wattshape.session import broadcast_if_small
 from wattshape.sources.tables import load_table
 
 
@@ -41,8 +42,21 @@ def test_plot_points_need_no_sort_of_the_table(spark, small):
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
 
 
-def test_weather_sources_come_from_one_scan_of_the_reports(spark, small):
-    assert "ReusedExchange" in executed_plan(context.choose_weather_sources(spark, small))
+def test_weather_sources_are_joined_without_a_shuffle_by_city(spark, small, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(context.choose_weather_sources(spark, small))
+    assert plan.count("BroadcastHashJoin") == 2 and "city_weather" not in plan and "SortMergeJoin" not in plan
+
+
+def test_a_side_that_is_too_large_is_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = spark.range(20).join(broadcast_if_small(spark.range(10), most_rows=9), "id")
+    assert "Broadcast" not in executed_plan(joined) and joined.count() == 10
+
+
+def test_a_split_by_key_neither_sorts_nor_shuffles_the_rows(spark, small):
+    plan = executed_plan(splits.train_test_split(load_table(spark, small, "household_survey"), key=["row_no"]))
+    assert "Scan parquet" in plan and "Sort" not in plan and shuffles(plan) == 0
 
 
 def test_filters_and_columns_reach_the_scan(spark, small, configure):

@@ -69,6 +69,18 @@ def test_plot_points_are_complete_rows_drawn_evenly_even_among_copies(spark, deg
     assert thirds == dict.fromkeys(range(3), pytest.approx(500, abs=70))
 
 
+@pytest.mark.parametrize("key", [["row_no"], []])
+def test_plot_points_do_not_depend_on_the_partitions(spark, key):
+    table = spark.range(3_000).selectExpr("id AS row_no", "id % 700 AS x")
+    first, second = (rows_of(describe.sampled_points(t, ["x"], 200, 0, key)) for t in (table, table.repartition(3)))
+    assert first == second != rows_of(describe.sampled_points(table, ["x"], 200, 1, key))
+
+
+def test_by_default_every_column_must_have_a_value(spark, small):
+    assert preparation.drop_incomplete_rows(spark, small).where("remarks IS NULL").isEmpty()
+    assert not preparation.keep_complete_answers(spark, small).where("remarks IS NULL").isEmpty()
+
+
 def test_dropping_rows_that_lack_any_or_all_values(frame):
     table = frame("text string, number double", [(" ", 0.0), ("", 1.0), (None, NAN)])
     assert rows_of(cleaning.drop_missing(table)) == [(" ", 0.0)]

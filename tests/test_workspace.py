@@ -90,6 +90,13 @@ def test_tables_are_found_as_csv_as_job_output_and_in_the_catalog(spark, frame,
         load_table(spark, out, "absent")
 
 
+def test_a_published_table_replaces_the_last_one_in_the_catalog(spark, frame, out):
+    for rows in ([(1, "old")], [(2, "new")]):
+        Workspace(spark, out).table("published").replace(frame(PAIRS, rows))
+        maintenance.publish_table(spark, out, dataset="published", database="default")
+        assert rows_of(load_table(spark, "catalog:default", "published")) == rows
+
+
 def test_an_uploaded_survey_is_found_by_the_jobs_that_read_its_tables(spark, small, out):
     first, second = (rows_of(upload_survey(spark, small, out)) for _ in range(2))
     assert first == second

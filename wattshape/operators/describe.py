@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
 from wattshape.functions.columns import double_sql, number, number_sql, numeric_columns, present_sql, quote, text_array
-from wattshape.operators.ordering import Rank, Span, values_at_ranks
+from wattshape.operators.ordering import Rank, Span, values_at_ranks, with_position
 from wattshape.operators.scaling import long_values, overall_statistics
 from wattshape.operators.splits import ticket
 from wattshape.session import local_frame
@@ -175,14 +175,16 @@ def pair_grid(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def sampled_points(df: DataFrame, columns: Sequence[str], rows: int, seed: int) -> DataFrame:
-    """A uniform sample of the rows that have all the columns.
+def sampled_points(df: DataFrame, columns: Sequence[str], rows: int, seed: int, key: Sequence[str] = ()) -> DataFrame:
+    """A uniform sample of the rows that have all the columns. Each task hands on only its own best ``rows`` draws.
 
-    Rows are drawn by a hash of all their values, so copies of a row go together. Each task hands on only its best draws.
+    The draw is a hash of the ``key``. A table without one is first numbered in sorted order, which tells copies apart.
     """
     complete = df.where(" AND ".join(f"{number_sql(name)} IS NOT NULL" for name in numeric_columns(df, columns)))
-    drawn = complete.orderBy(ticket(df.columns, seed)).limit(rows)
-    return drawn.select(*(number(name).alias(name) for name in columns))
+    points = [number(name).alias(name) for name in columns]
+    if not key:
+        complete, key = with_position(complete.select(points), list(map(quote, columns)), "_position"), ["_position"]
+    return complete.orderBy(ticket(key, seed)).limit(rows).select(points)
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

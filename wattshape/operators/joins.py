@@ -18,9 +18,6 @@ from wattshape.functions.columns import constant
 from wattshape.operators.splits import ticket
 from wattshape.session import full_width
 
-# A key that is not among this many hottest ones causes at most a thousandth of the work and is joined unsalted.
-_SALTED_KEYS = 1_000
-
 # Pieces fall on tasks at random, so it takes many per task for the tasks to come out even.
 PIECES_PER_TASK = 32
 
@@ -48,9 +45,10 @@ def find_hot_keys(
         .withColumn(key, F.col(key).cast("string"))
         .orderBy(F.desc("_joined"), key)
     )
+    # A key that is not among so many hottest ones is smaller than a piece, and needs no salt.
     return {
         value: HotKey(rows.index(max(rows)), min(int(joined // piece_rows) + 1, max(rows), most_pieces))
-        for value, rows, joined in hottest.take(_SALTED_KEYS)
+        for value, rows, joined in hottest.take(most_pieces)
     }
 
 

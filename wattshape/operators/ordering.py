@@ -50,26 +50,28 @@ def with_sliding_columns(
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back or ahead inside each group.
 
-    A plain window is used unless a group is too large for one task. In that case the sorted table is cut into
-    pieces that overlap by ``reach`` rows, and each row is kept from the piece it belongs to. The result is the same.
+    A plain window serves all groups but the ``hot_groups``. Those alone are sorted and cut into pieces that overlap by
+    ``reach`` rows, and each row is kept from the piece it belongs to. The result is the same.
     """
-    if not has_hot_group(df, keys, piece_rows):
-        return df.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
-    size = max(piece_rows, 2 * reach)
+    plain = columns(Window.partitionBy(*keys).orderBy(*order))
+    if not (hot := hot_groups(df, keys, piece_rows)):
+        return df.withColumns(plain)
+    is_hot, size = F.xxhash64(*keys).isin(hot), max(piece_rows, 2 * reach)
     pieces = F.expr(f"sequence((_position - {reach}) div {size}, (_position + {reach}) div {size})")
     return (
-        with_position(df, [*keys, *order], "_position")
+        with_position(df.where(is_hot), [*keys, *order], "_position")
         .withColumn("_piece", F.explode(pieces))
         .withColumns(columns(Window.partitionBy("_piece", *keys).orderBy("_position")))
         .where(f"_piece = _position div {size}")
         .drop("_piece", "_position")
+        .unionByName(df.where(~is_hot).withColumns(plain))
     )
 
 
-def has_hot_group(df: DataFrame, keys: Sequence[str], piece_rows: int = PIECE_ROWS) -> bool:
-    """Whether some group has more than ``piece_rows`` rows and also more than one core's share of the table."""
-    largest, rows = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows"), F.sum("_rows")).first()
-    return bool(rows) and largest > max(piece_rows, rows / df.sparkSession.sparkContext.defaultParallelism)
+def hot_groups(df: DataFrame, keys: Sequence[str], piece_rows: int = PIECE_ROWS) -> list[int]:
+    """The hashes of the largest groups over ``piece_rows``, one per core at most. No other exceeds a core's share."""
+    large = df.groupBy(F.xxhash64(*keys).alias("group")).count().where(f"count > {piece_rows}")
+    return [row.group for row in large.orderBy(F.desc("count")).take(df.sparkSession.sparkContext.defaultParallelism)]
 
 
 class Span(NamedTuple):

@@ -11,7 +11,7 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions.times import week_id
@@ -133,12 +133,12 @@ def household_context(
 def usable_homes(context: DataFrame, reports: DataFrame) -> Homes:
     """The households of a ``household_context`` that have all their features and a source among the weather reports."""
     placed = weather.with_source(context.where("is_complete AND tax_vector IS NOT NULL"), reports)
-    rows = materialize(
-        placed.where("source_level != 'none'").select(
-            _source(), "user_id", "subset", "weekday_groups", F.concat("user_vector", "tax_vector").alias("home_vector")
-        )
+    usable = placed.where("source_level != 'none'").select(
+        _source(), "user_id", "subset", "weekday_groups", F.concat("user_vector", "tax_vector").alias("home_vector")
     )
-    count = rows.count()
+    counter = Observation()
+    rows = materialize(usable.observe(counter, F.count("*").alias("homes")))
+    count = counter.get["homes"]
     tasks = task_count(rows.sparkSession, count, *_HOUSEHOLDS_PER_TASK)
     if tasks == 1:
         return Homes(rows, None, {})

@@ -22,14 +22,23 @@ def ticket(columns: Sequence[str], seed: int) -> Column:
     return F.expr(f"shiftrightunsigned(xxhash64({int(seed)}L, {values}), 1)")
 
 
-def train_test_split(df: DataFrame, test_share: float = 0.2, seed: int = 0, strata: Sequence[str] = ()) -> DataFrame:
+def row_key(df: DataFrame) -> list[str]:
+    """The column that numbers the rows of an uploaded file, if the table has it."""
+    return ["row_no"] if "row_no" in df.columns else []
+
+
+def train_test_split(
+    df: DataFrame, test_share: float = 0.2, seed: int = 0, strata: Sequence[str] = (), key: Sequence[str] = ()
+) -> DataFrame:
     """Add ``subset``: ``test`` for exactly the share of rows, rounded up, and ``train`` for the others.
 
-    The rows are shuffled, stratum after stratum, and test rows are taken at even steps. Each stratum thereby gets its
-    share rounded up or down, however many strata there are. The table needs no key: copies of a row are dealt singly.
+    With a ``key`` and no strata, the rows with the lowest tickets are taken and none is moved. Otherwise the rows are
+    shuffled, stratum after stratum, and test rows are taken at even steps. Each stratum thereby gets its share rounded
+    up or down, however many strata there are, and copies of a row are dealt singly.
     """
-    share = _fraction(test_share)
-    strata = chosen_columns(df, strata)
+    share, strata = _fraction(test_share), chosen_columns(df, strata)
+    if key and not strata and (cut := _first_ticket_beyond(df, share, ticket(key, seed))) is not None:
+        return df.withColumn("subset", F.when(ticket(key, seed) < cut, "test").otherwise("train"))
     by_stratum = [ticket(strata, seed), *map(named, strata)] if strata else []
     in_test = f"pmod(-_position * {share.numerator}, {share.denominator}) < {share.numerator}"
     return (
@@ -58,6 +67,18 @@ def fold_no(df: DataFrame, key: Sequence[str], folds: int, seed: int, per_label:
     return _part_no(df, key, seed, per_label, ends) + 1
 
 
+def _first_ticket_beyond(df: DataFrame, share: Fraction, own: Column) -> int | None:
+    """The ticket below which exactly the share of rows lies; None if that is all of them or the key repeats there."""
+    tickets = df.select(F.lit(0).alias("series"), own.alias("value"))
+    spans = binned_spans(tickets, F.expr(f"value div {_TICKETS // BINS}")).get(0, [])
+    rows = sum(span.rows for span in spans)
+    if (size := math.ceil(rows * share)) == rows:
+        return None
+    ranks = rank_among(spans, size - 1), rank_among(spans, size)
+    last, following = map(values_at_ranks(tickets, ranks).get, ranks)
+    return following if last < following else None
+
+
 def _part_no(
     df: DataFrame, key: Sequence[str], seed: int, label: str | None, ends: Callable[[int, int], list[int]]
 ) -> Column:

@@ -13,6 +13,7 @@ from wattshape.functions.columns import number_sql
 from wattshape.functions.times import time_literal
 from wattshape.operators.ordering import PIECE_ROWS, with_sliding_columns
 from wattshape.operators.scaling import group_statistics, scaled, scaled_vector
+from wattshape.session import broadcast_if_small
 
 MEASURES = ("temperature", "humidity")
 STATION = ["city", "region"]
@@ -89,7 +90,7 @@ def _means() -> list[Column]:
 def city_averages(smoothed: DataFrame) -> DataFrame:
     """Each city's mean per report time, also scaled by the range of all the city's station values."""
     means = smoothed.groupBy("city", "reporttime").agg(F.count_distinct("region").alias("region_count"), *_means())
-    return means.join(group_statistics(smoothed, MEASURES, ["city"]), "city", "left").select(
+    return means.join(broadcast_if_small(group_statistics(smoothed, MEASURES, ["city"])), "city", "left").select(
         *means.columns, *(scaled(name).alias(f"{name}_scaled") for name in MEASURES)
     )
 
@@ -143,13 +144,14 @@ def standardize(smoothed: DataFrame, statistics: DataFrame) -> DataFrame:
 
 def with_source(households: DataFrame, reports: DataFrame) -> DataFrame:
     """Add the ``SOURCE`` columns: the township's own station, else the city's mean, else ``none``."""
-    # Both joins read the same list of stations, so the reports are scanned once.
-    stations = reports.select(STATION).where("city IS NOT NULL AND region IS NOT NULL").distinct()
-    cities = stations.groupBy("city").agg(F.count("*").alias("_stations"))
+    # One row per station, and one with a null region per city. A city can hold a third of all households.
+    known = reports.select(STATION).dropna().selectExpr("city AS _city", "explode(array(region, NULL)) AS _region")
+    places = broadcast_if_small(known.distinct())
+    stations, cities = places.where("_region IS NOT NULL"), places.where("_region IS NULL").selectExpr("_city AS city")
     own_station = f"location_city = _city AND btrim(location_area, '{DISTRICT_SUFFIX}') = _region"
-    level = "CASE WHEN _region IS NOT NULL THEN 'region' WHEN _stations > 0 THEN 'city' ELSE 'none' END"
+    level = "CASE WHEN _region IS NOT NULL THEN 'region' WHEN city IS NOT NULL THEN 'city' ELSE 'none' END"
     return (
-        households.join(stations.toDF("_city", "_region"), F.expr(own_station), "left")
+        households.join(stations, F.expr(own_station), "left")
         .join(cities, F.expr("location_city = city"), "left")
         .selectExpr("*", f"{level} AS source_level", "IF(city IS NULL, NULL, coalesce(_region, '')) AS region")
         .select(*households.columns, *SOURCE)

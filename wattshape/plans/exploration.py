@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import named, nan_to_null
-from wattshape.operators import describe
+from wattshape.operators import describe, splits
 from wattshape.session import local_frame, materialize
 from wattshape.sources.csv_files import export_csv
 from wattshape.sources.json_files import export_json
@@ -110,7 +110,8 @@ def pair_plot_points(
     seed: int = 0,
 ) -> DataFrame:
     """A uniform sample of rows to draw as the dots of a pair plot, on top of the counts of ``pair_plot``."""
-    return describe.sampled_points(load_table(spark, data_dir, dataset), columns, rows, seed)
+    table = load_table(spark, data_dir, dataset)
+    return describe.sampled_points(table, columns, rows, seed, splits.row_key(table))
 
 
 def correlate_columns(

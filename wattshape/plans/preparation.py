@@ -177,7 +177,7 @@ def split_randomly(
     seed: int = 0,
 ) -> DataFrame:
     """Split a table at random into a training and a test table, each exported with a short preview."""
-    split = splits.train_test_split(nan_to_null(load_table(spark, data_dir, dataset)), test_share, seed)
+    split = _split(nan_to_null(load_table(spark, data_dir, dataset)), test_share, seed)
     _store_sides(split, Workspace(spark, out_dir), dataset)
     return split
 
@@ -218,12 +218,16 @@ def prepare_table(
     table = nan_to_null(load_table(spark, data_dir, dataset))
     for name, arguments in steps:
         table = STEPS[name](table, **arguments)
-    split = splits.train_test_split(table, test_share, seed)
+    split = _split(table, test_share, seed)
     _store_sides(split, Workspace(spark, out_dir), dataset)
     values = ", ".join(number_sql(name) for name in numeric_columns(table) if name not in ID_COLUMNS)
     return _with_ids(split, F.expr(f"array({values})").alias("features"), F.col("subset"))
 
 
+def _split(table: DataFrame, test_share: float, seed: int) -> DataFrame:
+    return splits.train_test_split(table, test_share, seed, key=splits.row_key(table))
+
+
 def _with_ids(table: DataFrame, *columns: Column) -> DataFrame:
     return table.select(*(name for name in ID_COLUMNS if name in table.columns), *columns)
 

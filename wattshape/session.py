@@ -96,6 +96,12 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """A table of narrow rows as the side of a join: broadcast if it has few enough, and else left to be shuffled."""
+    rows = df.limit(most_rows + 1).toArrow()
+    return df if len(rows) > most_rows else df.sparkSession.createDataFrame(rows, df.schema).hint("broadcast")
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any] | dict[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema)
