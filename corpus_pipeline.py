@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output folder>
 
-The tables are ``documents``, ``labels`` and ``benchmark``. Every stage takes the documents that the one before kept, and
-all but the last return them with the same columns, extra ones included. An empty table stays empty.
+The tables are ``documents``, ``labels`` and ``benchmark``. Every stage takes the documents that the one before kept,
+and all but the last return them with the same columns, extra ones included. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of three lines that occurred before, and correct ``n_chars``. A document that is cut to nothing goes."""
+    """Cut out runs of three lines that occurred before, and correct ``n_chars``. What is cut to nothing goes."""
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     cut = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
