@@ -76,7 +76,8 @@ def test_reports_and_exports_follow_a_newly_trained_model(spark, small, out):
     workspace = Workspace(spark, out)
     for name, curve in [("group_centers", "center"), ("day_groups", "profile"), ("weekday_profiles", "profile")]:
         parts = exported_text(workspace.export(name).current().folder)
-        wide = [[float(row[slot]) for slot in SLOT_COLUMNS] for part in parts for row in csv.DictReader(part.splitlines())]
+        lines = [line for part in parts for line in csv.DictReader(part.splitlines())]
+        wide = [[float(line[slot]) for slot in SLOT_COLUMNS] for line in lines]
         assert sorted(wide) == sorted(row[curve] for row in workspace.table(name).read().collect())
 
 

@@ -103,7 +103,8 @@ def test_a_large_file_is_shared_between_tasks_although_values_span_lines(spark,
     damaged = [*TRICKY_TEXT[:-1], "lone\rreturn", "x\n7,0,2018-07-09 01:00:00,5\ny"]
     for at, text in enumerate(damaged):
         rows[333 * at] = (333 * at, 0, text, 5.0)
-    write_csv(tmp_path / "in/2018-07-09/a b.csv", [("user_id", "channelid", "reporttime", "w"), *rows], "utf-8-sig", ending)
+    header = ("user_id", "channelid", "reporttime", "w")
+    write_csv(tmp_path / "in/2018-07-09/a b.csv", [header, *rows], "utf-8-sig", ending)
     read = read_csv(spark, [str(tmp_path / "in/2018-07-09")], schemas.DELIVERED_READING, split=True)
     assert rows_of(read) == rows
     assert read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
@@ -112,7 +113,9 @@ def test_a_large_file_is_shared_between_tasks_although_values_span_lines(spark,
 
 
 @pytest.mark.parametrize(("split_bytes", "joined_lines"), [(64, 1_000), (1 << 20, 10)])
-def test_rows_that_cannot_be_joined_again_are_read_whole(spark, tmp_path, configure, monkeypatch, split_bytes, joined_lines):
+def test_rows_that_cannot_be_joined_again_are_read_whole(
+    spark, tmp_path, configure, monkeypatch, split_bytes, joined_lines
+):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     monkeypatch.setattr(csv_files, "MAX_JOINED_LINES", joined_lines)
     rows = [(at, "line\n" * 9) for at in range(12)]
@@ -122,9 +125,15 @@ def test_rows_that_cannot_be_joined_again_are_read_whole(spark, tmp_path, config
     assert found == [*rows, (20, '5" wide'), (21, "plain"), (22, '6" wide')]
 
 
-@pytest.mark.parametrize("missing", ["w", "reporttime", "received_on"])
-def test_a_missing_column_is_named_and_the_stored_table_stays(spark, tmp_path, out, missing):
-    job, table = (merge_late_deliveries, "merged_day_profiles") if missing == "received_on" else (build_day_profiles, "day_profiles")
+@pytest.mark.parametrize(
+    ("missing", "job", "table"),
+    [
+        ("w", build_day_profiles, "day_profiles"),
+        ("reporttime", build_day_profiles, "day_profiles"),
+        ("received_on", merge_late_deliveries, "merged_day_profiles"),
+    ],
+)
+def test_a_missing_column_is_named_and_the_stored_table_stays(spark, tmp_path, out, missing, job, table):
     header, day = ["user_id", "channelid", "reporttime", "w", "received_on"], day_of_readings(1, date(2018, 7, 9), 10.0)
     write_csv(tmp_path / "good/meter_readings.csv", [header, *day])
     write_csv(tmp_path / "bad/meter_readings.csv", [["other" if name == missing else name for name in header], *day])

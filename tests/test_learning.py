@@ -92,7 +92,8 @@ def test_svm_folds_generalise_and_never_see_their_own_labels(rings):
 def test_the_inputs_of_a_fold_do_not_reach_its_own_svm(rings):
     settings = svm.SvmSettings(gamma=1.0, landmarks=30, tolerance=1e-12)
     moved = rings.withColumn("inputs", F.expr("IF(fold_no = 2, transform(inputs, x -> 1 - x), inputs)"))
-    (first, second, _), (first_moved, second_moved, _) = (svm.fit_without_each_fold(t, 3, settings) for t in (rings, moved))
+    first, second, _ = svm.fit_without_each_fold(rings, 3, settings)
+    first_moved, second_moved, _ = svm.fit_without_each_fold(moved, 3, settings)
     assert len(second.landmarks) == 30 and np.array_equal(second.landmarks, second_moved.landmarks)
     assert second.weights == pytest.approx(second_moved.weights, rel=1e-6, abs=1e-6)
     assert not np.array_equal(first.landmarks, first_moved.landmarks)

@@ -148,7 +148,7 @@ def test_merge_writes_only_touched_dates_and_is_idempotent(spark, awkward, out):
 @pytest.mark.parametrize(
     "at_first",
     [
-        "FROM meter_readings WHERE received_on < '2018-07-20' OR received_on = '2018-07-20' AND reporttime < '2018-07-20 12'",
+        "FROM meter_readings WHERE received_on || ' ' || coalesce(reporttime, '') < '2018-07-20 2018-07-20 12'",
         "FROM meter_readings WHERE received_on != '2018-07-18'",
         "SELECT * REPLACE (IF(received_on = '2018-07-18', w / 2, w) AS w) FROM meter_readings",
     ],

@@ -81,4 +81,5 @@ def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, small, tmp_pa
         relation = jobs.keep_group_relation(spark, str(tmp_path / "inbox"), out, models_dir=small)
     assert max(opened[-2:]) <= max(opened[2:4])
     models = query(small, "FROM cluster_models").to_pylist()
-    assert_same_rows(relation, query(write_tables(tmp_path / "all", meter_readings=everything, cluster_models=models), WEEKDAYS))
+    at_once = write_tables(tmp_path / "all", meter_readings=everything, cluster_models=models)
+    assert_same_rows(relation, query(at_once, WEEKDAYS))

@@ -141,8 +141,8 @@ JOBS = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, show, save_as = (options.pop(name) for name in ("job", "show", "save_as"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattshape").setLevel(logging.INFO)
@@ -154,10 +154,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattshape", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(_dashed(job.__name__), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)

@@ -70,7 +70,7 @@ def measured_days(totals: DataFrame, max_empty: int = MAX_EMPTY_SLOTS, **further
 
 
 def clean_days(measured: DataFrame, *kept: str) -> DataFrame:
-    """The days that pass the cleaning rules, with each gap filled by the mean of its neighbours, and ``kept`` columns."""
+    """The days that pass the cleaning rules, with each gap filled by the mean of its neighbours."""
     return (
         measured.where(~F.col("status").isin(*CLEANING_RULES))
         .selectExpr(*DAY_KEY, f"{_FILLED_LEVELS} AS levels", *kept)
@@ -170,21 +170,25 @@ def weekday_means(days: DataFrame, **further: Column) -> DataFrame:
 
 
 def weekday_terms(days: DataFrame, sign: int = 1) -> DataFrame:
-    """What each day adds to the running sums of its weekday, or with a ``sign`` of -1 takes back, in whole centiwatts."""
+    """What each day adds to the running sums of its weekday, or with a ``sign`` of -1 takes back."""
     centiwatts = f"transform(array_append(profile, total_load), watts -> {sign} * rint(watts * 100)) AS centiwatts"
-    return days.select("user_id", week_id("load_date").alias("week_id"), F.expr(f"{sign}L AS day_count"), F.expr(centiwatts))
+    by_weekday = days.withColumn("week_id", week_id("load_date"))
+    return by_weekday.selectExpr(*WEEKDAY_KEY, f"{sign}L AS day_count", centiwatts)
 
 
 def weekday_sums(terms: DataFrame) -> DataFrame:
     """Add up ``weekday_terms``, among which may be earlier sums."""
-    added = f"aggregate(collect_list(centiwatts), array_repeat(0D, {SLOTS + 1}), (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+    added = f"""
+        aggregate(collect_list(centiwatts), array_repeat(0D, {SLOTS + 1}),
+                  (sums, term) -> zip_with(sums, term, (so_far, value) -> so_far + value))"""
     return terms.groupBy(WEEKDAY_KEY).agg(F.sum("day_count").alias("day_count"), F.expr(added).alias("centiwatts"))
 
 
 def means_of_sums(sums: DataFrame) -> DataFrame:
     """The profile and the total load of ``weekday_means``, from ``weekday_sums``."""
     means = sums.withColumn("means", F.expr("transform(centiwatts, total -> rint(total / day_count) / 100)"))
-    return means.selectExpr(*WEEKDAY_KEY, "day_count", f"slice(means, 1, {SLOTS}) AS profile", f"means[{SLOTS}] AS avg_total_load")
+    parts = f"slice(means, 1, {SLOTS}) AS profile", f"means[{SLOTS}] AS avg_total_load"
+    return means.selectExpr(*WEEKDAY_KEY, "day_count", *parts)
 
 
 def one_column_per_slot(df: DataFrame, curve: str = "profile") -> DataFrame:

@@ -30,7 +30,7 @@ STRETCH_KEY = [*DAY_KEY, "stretch"]
 
 
 def with_standard_times(readings: DataFrame, time_format: str | None) -> DataFrame:
-    """Rewrite each ``reporttime`` that fits a pattern such as ``yyyy/M/d H:mm`` to the standard form, and keep the rest."""
+    """Rewrite each ``reporttime`` that fits a pattern such as ``yyyy/M/d H:mm`` to the standard form."""
     if time_format is None:
         return readings
     return readings.withColumn("reporttime", F.coalesce(standard_time_text("reporttime", time_format), "reporttime"))
@@ -77,7 +77,7 @@ def delivery_part() -> Column:
 
 
 def delivery_checksums(readings: DataFrame) -> DataFrame:
-    """For each ``delivery_part``, its ``received_on`` and a ``checksum`` that changes with any of its usable readings."""
+    """For each ``delivery_part``, its ``received_on`` and a ``checksum`` of its usable readings."""
     # Halves of the hashes add up without overflow for billions of rows.
     halves = [F.sum(F.expr(half)) for half in ("shiftright(hash, 32)", "shiftright(shiftleft(hash, 32), 32)")]
     return (

@@ -29,7 +29,9 @@ def merge_tax_files(spark: SparkSession, files_dir: str, out_dir: str | None = N
     """
     workspace = Workspace(spark, out_dir)
     paths = [f"{files_dir}/{name}" for name in files.names_in(spark, files_dir) if name.endswith(".csv")]
-    lines = read_csv(spark, paths, schemas.TAX_LINE, aliases=schemas.TAX_ALIASES, keep_others=True, path_column="file_name")
+    lines = read_csv(
+        spark, paths, schemas.TAX_LINE, aliases=schemas.TAX_ALIASES, keep_others=True, path_column="file_name"
+    )
     named = lines.withColumn("file_name", F.try_url_decode(F.substring_index("file_name", "/", -1)))
     merged = tax.with_city_and_year(workspace.table("income_tax").replace(named))
     export_csv(merged, workspace.export("income_tax"), byte_order_mark=True)

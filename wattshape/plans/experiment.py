@@ -145,7 +145,8 @@ class Experiment:
         if (model_id := self.model_id(model_type)) is not None:
             saved = self.store.document(model_type).load(_model_label(model_id))
             old, new = (np.ravel(one["samples"]) for one in (saved["recipe"], recipe))
-            if saved["recipe"]["options"] == recipe["options"] and len(old) == len(new) and np.allclose(old, new, 0, 1e-9):
+            same_samples = len(old) == len(new) and np.allclose(old, new, rtol=0, atol=1e-9)
+            if same_samples and saved["recipe"]["options"] == recipe["options"]:
                 return saved
         raise ValueError(f"a different model is registered as {self.name!r}; train this one under another name")
 

@@ -84,7 +84,8 @@ def search_feature_products(
     experiment = Experiment(spark, data_dir, out_dir, "product_search", settings)
     if not set(factors) <= set(experiment.settings.household_features):
         raise ValueError(f"factors must be among the household features {experiment.settings.household_features}")
-    plain, pairs = dataclasses.replace(experiment.settings, products=()), tuple(itertools.combinations_with_replacement(factors, 2))
+    plain = dataclasses.replace(experiment.settings, products=())
+    pairs = list(itertools.combinations_with_replacement(factors, 2))
 
     def with_products(name: str, products: Sequence[tuple[str, str]]) -> Experiment:
         widened = dataclasses.replace(plain, products=tuple(products))

@@ -73,8 +73,8 @@ def build_weekday_profiles(
 
     With ``csv`` the table is also exported with one column per slot.
     """
-    workspace = Workspace(spark, out_dir)
-    weekdays = workspace.table("weekday_profiles").replace(profiles.weekday_means(load_days(spark, data_dir, day_table)))
+    workspace, days = Workspace(spark, out_dir), load_days(spark, data_dir, day_table)
+    weekdays = workspace.table("weekday_profiles").replace(profiles.weekday_means(days))
     if csv:
         export_wide(weekdays, workspace, "weekday_profiles")
     return weekdays
@@ -119,8 +119,8 @@ def merge_late_deliveries(
     """Bring ``merged_day_profiles`` up to date with the readings, and return it.
 
     A new workspace first gets the days of the deliveries up to ``first_until``. The table remembers a checksum of what
-    each delivery brought for each date, and only dates with a new or changed checksum are rebuilt. So it does not matter
-    if a delivery comes in parts, out of order, twice or corrected. ``merge_action`` tells whether a day has been
+    each delivery brought for each date, and only dates with a new or changed checksum are rebuilt. So it does not
+    matter if a delivery comes in parts, out of order, twice or corrected. ``merge_action`` tells whether a day has been
     ``inserted`` or ``updated`` since the first table, or is ``untouched``.
 
     The checksums take one scan of the readings. Give ``closed_before`` to leave earlier dates as they are stored, and

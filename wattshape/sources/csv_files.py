@@ -76,8 +76,8 @@ def read_csv(
         found = [fields.get(title.strip().lower(), StructField(title, StringType())) for title in _titles(header)]
         if missing := [name for name in required if declared[name] not in found]:
             raise ValueError(f"the header of {same_header[0]} lacks {', '.join(missing)}")
-        types = [field.dataType for field in found]
-        rows = _scan_in_splits(spark, same_header, header, types) if split else _scan(spark, same_header, header, types, encoding)
+        reader = _scan_in_splits if split else partial(_scan, encoding=encoding)
+        rows = reader(spark, same_header, header, [field.dataType for field in found])
         source_of = {field.name: F.col(f"_{at}") for at, field in enumerate(found)}
         columns = [source_of.pop(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in declared]
         columns += [value.alias(name) for name, value in source_of.items() if keep_others and name]
