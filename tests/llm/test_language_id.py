@@ -10,6 +10,7 @@ from tests.llm.texts import DOCS, assert_keeps_other_columns, bag, odd_rows
 from tests.support import given_tables
 from wattshape.llm import jobs
 from wattshape.llm.language_id import fit_language_model, identify_languages
+from wattshape.sources.tables import load_table
 
 EXAMPLES = "text string, lang string"
 
@@ -60,6 +61,6 @@ def test_empty_tables_and_extra_columns(frame):
 
 def test_the_report_is_right_on_held_out_documents(spark):
     folder = given_tables("sf0.01")
-    rows = jobs.predict_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id").collect()
+    rows = jobs.predict_languages(spark, folder).join(load_table(spark, folder, "documents"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98

@@ -55,7 +55,7 @@ def test_counts_match_brute_force_and_nothing_depends_on_partitions_or_on_what_i
     counts = Counter(token for row, some in zip(rows, tokens) if row[0] is not None and row[0] % 3 for token in some)
     total = counts.total() + 0.5 * (len(counts) + 1)
     expected = sorted(
-        (len(some), sum(math.log10((counts[token] + 0.5) / total) for token in some), sum(map(counts.__contains__, some)))
+        (len(some), sum(math.log10((counts[t] + 0.5) / total) for t in some), sum(t in counts for t in some))
         for some in tokens
     )
     docs, scores = frame(DOCS, rows).withColumns({name: F.lit(0) for name in (*CLASHING, "training", "score")}), []

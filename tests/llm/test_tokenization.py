@@ -12,6 +12,7 @@ from tests.llm.texts import DOCS, assert_keeps_other_columns, bag, odd_rows, pro
 from wattshape.llm import jobs
 from wattshape.llm.pieces import PieceModel, best_states
 from wattshape.llm.tokenization import decode, encode, encode_and_verify, load_piece_model
+from wattshape.sources.tables import load_table
 
 ALPHABETS = (" a", "  .-=", "thein ", "é語😀 \n\r\t▁a\0", "=-*#/", "abc", "ab cx")
 
@@ -92,6 +93,6 @@ def test_empty_tables_and_extra_columns(frame, bpe):
 
 
 def test_the_report_agrees_with_sentencepiece(spark, small, bpe):
-    rows = jobs.tokenize_documents(spark, small).join(spark.read.parquet(f"{small}/documents.parquet"), "doc_id").collect()
+    rows = jobs.tokenize_documents(spark, small).join(load_table(spark, small, "documents"), "doc_id").collect()
     assert len(rows) == 200
     assert all(row.round_trip and row.token_ids == bpe.processor.encode(row.text) for row in rows)

@@ -15,6 +15,7 @@ from wattshape.session import releasing_shuffles
 
 # The profile that the WARC standard defines for a revisit with an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
 
 
 def archive_records(records: DataFrame, folder: str) -> None:
@@ -33,7 +34,8 @@ def archive_pages(pages: DataFrame, folder: str, captured: datetime, revisit_byt
     page id is the response and the others revisit it. The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the ids.
 
     A null html is empty, a null url is ``about:blank``, and white space and control characters in a url become ``%20``.
-    A page without an id is never revisited. Rows that repeat the largest id are all responses. Other columns are ignored.
+    A page without an id is never revisited. Rows that repeat the largest id are all responses. Other columns are
+    ignored.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
@@ -56,7 +58,7 @@ def archive_pages(pages: DataFrame, folder: str, captured: datetime, revisit_byt
 
 
 def restore_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of an archive as they were stored. A payload that is missing or not true to its address is an error."""
+    """The records of an archive as they were stored. A payload that is missing or altered is an error."""
     headers, payloads = (spark.read.parquet(f"{folder}/{name}") for name in ("headers", "payloads"))
     sound = payloads.where(_address(F.col("payload")) == F.col("address"))
     failure = F.raise_error(F.concat(F.lit(f"{folder} has lost the payload "), F.hex("address")))
@@ -71,7 +73,8 @@ def _store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
     # Each task keeps one copy of a payload before the shuffle. A second digest verifies that the copies were equal.
     same = F.min(F.xxhash64("payload")) == F.max(F.xxhash64("payload"))
     verified = F.when(same, F.first("payload")).otherwise(F.raise_error(F.lit("different payloads have one SHA-256")))
-    for name, table in (("payloads", addressed.groupBy("address").agg(verified.alias("payload"))), ("headers", headers)):
+    distinct = addressed.groupBy("address").agg(verified.alias("payload"))
+    for name, table in (("payloads", distinct), ("headers", headers)):
         releasing_shuffles(table).write.parquet(f"{folder}/{name}", compression="zstd")
 
 
@@ -81,7 +84,7 @@ def _address(payload: Column) -> Column:
 
 def _header(captured: datetime) -> Column:
     revisit, date = F.col("original").isNotNull(), F.lit(f"{captured.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
-    http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", "size")
+    http = F.format_string(_HTTP_HEADERS, "size")
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.expr("'<urn:uuid:' || uuid || '>'"),

@@ -54,7 +54,7 @@ def mark_contamination(
         F.flatten(F.collect_set("hit_words")).alias("hit_words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    return with_findings(docs, merged, lambda found: computed(spark, _apply_hits, _RESULT, "text", found.alias("found")))
+    return with_findings(docs, merged, lambda own: computed(spark, _apply_hits, _RESULT, "text", own.alias("found")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

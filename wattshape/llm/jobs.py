@@ -1,4 +1,4 @@
-"""Reports over the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of a folder, one for each operator."""
+"""One report per operator, over the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of a folder."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshape.llm import warc
 from wattshape.llm.archive import archive_pages, restore_records
+from wattshape.llm.binary_files import list_files
 from wattshape.llm.decontamination import mark_contamination
 from wattshape.llm.language_id import fit_language_model, identify_languages
 from wattshape.llm.line_dedup import remove_repeated_lines
@@ -16,6 +17,7 @@ from wattshape.llm.lm_scoring import score_documents
 from wattshape.llm.near_dedup import mark_near_duplicates
 from wattshape.llm.quality import assess_quality, fit_quality_model
 from wattshape.llm.substring_dedup import remove_repeated_passages
+from wattshape.llm.token_counts import count_tokens
 from wattshape.llm.tokenization import encode_and_verify, load_piece_model
 from wattshape.sources.tables import load_table, load_tables
 from wattshape.sources.workspace import Workspace, new_run_folder
@@ -58,6 +60,11 @@ def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | Non
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
+def measure_token_files(spark: SparkSession, files_dir: str, *, separator: int = 2, dtype: str = "<u2") -> DataFrame:
+    """The place and the number of tokens of each document in a folder of flat token files."""
+    return count_tokens(list_files(spark, files_dir), separator, dtype)
+
+
 def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of each document, named by its smallest id."""
     return mark_near_duplicates(load_table(spark, data_dir, "documents")).select("doc_id", "class_id", "is_duplicate")

@@ -85,7 +85,7 @@ def fit_language_model(
     contests = list(combinations(found.values(), 2))
     contests += [([one], [other]) for members in found.values() for one, other in combinations(members, 2)]
     if len(contests) > _MAX_MACHINES:
-        raise ValueError(f"{len(contests)} pairs of families and languages are too many; group more of them in families")
+        raise ValueError(f"{len(contests)} machines are too many; group more of the languages in families")
     if not contests:
         return LanguageModel(found, np.zeros((0, FEATURES.size + 1), np.float32))
     roles = [
@@ -148,7 +148,7 @@ def _sample_vectors(usable: DataFrame, counts: Mapping[str, int], most: int) ->
     """The texts with the lowest hashes in each language, ranked, and their excerpts, as vectors."""
     ticket = F.xxhash64("text") / 2.0**64 + 0.5
     # Only texts with a fair chance of being drawn are shuffled.
-    shares = constant({language: (1.2 * most + 30) / count for language, count in counts.items()}, "map<string, double>")
+    shares = constant({name: (1.2 * most + 30) / count for name, count in counts.items()}, "map<string, double>")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(ticket))
     drawn = usable.where(ticket <= shares[F.col("lang")]).distinct().withColumn("rank", rank).where(f"rank <= {most}")
     excerpt = F.expr(f"substring(text, int(length(text) / 2), {_EXCERPT_CHARS})")

@@ -38,7 +38,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
     """A 128-bit fingerprint of each window, its ``place`` in the order of the corpus, and the line after it."""
-    hashed = r"transform(split(text, '\n'), (line, number) -> IF(line RLIKE r'\S', (number, xxhash64(line) AS hash), NULL))"
+    numbered = r"IF(line RLIKE r'\S', (number, xxhash64(line) AS hash), NULL)"
+    hashed = rf"transform(split(text, '\n'), (line, number) -> {numbered})"
     runs = f"transform(sequence(1, size(lines) - {window - 1}), at -> slice(lines, at, {window}))"
     return (
         docs.select(document_key().alias("key"), F.expr(f"array_compact({hashed}) AS lines"))
@@ -54,8 +55,8 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 
 def _merged(windows: Column) -> Column:
     """Join sorted windows that touch or overlap. Their ends rise with their starts, so neighbours decide."""
-    opening = F.filter(windows, lambda this, at: (at == 0) | (this.start > F.get(windows, at - 1).end))
-    closing = F.filter(windows, lambda this, at: (at == F.size(windows) - 1) | (this.end < F.get(windows, at + 1).start))
+    opening = F.filter(windows, lambda one, at: (at == 0) | (one.start > F.get(windows, at - 1).end))
+    closing = F.filter(windows, lambda one, at: (at == F.size(windows) - 1) | (one.end < F.get(windows, at + 1).start))
     return F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
 
 

@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-1. Shingles are weighted with their frequency in the whole corpus. A document whose weight lies mostly in shingles of its
-   own cannot resemble any other, which settles most of a corpus.
+1. Shingles are weighted with their frequency in the whole corpus. A document whose weight lies mostly in shingles of
+   its own cannot resemble any other, which settles most of a corpus.
 2. Of the others, those with equal shingles become one node. Nodes are sampled, and meet in the buckets of their bands.
 3. Every member of a bucket is verified against one centre, which joins a family of copies of any size in linear time.
 4. Members that are still apart from the main class of a bucket are verified against all its members, tile by tile.
@@ -170,7 +170,8 @@ def _stars(members: DataFrame) -> DataFrame:
 
 def _stray_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Tiles in which a part of the members outside the main class of a bucket probes a part of all its members."""
-    labelled = settled(_labelled(members.where("size > 2 AND node != centre").select("bucket", "node", "load"), classes))
+    uncompared = members.where("size > 2 AND node != centre").select("bucket", "node", "load")
+    labelled = settled(_labelled(uncompared, classes))
     divided = (
         labelled.groupBy("bucket", "label")
         .agg(F.sum("load").alias("load"))

@@ -1,9 +1,9 @@
 """A SentencePiece model as a lattice of pieces, and best paths through it in the max-plus semiring.
 
-In a unigram model a piece weighs its score. In a BPE model it weighs 0 after a piece that merging the two together would
-leave as they are, and minus infinity otherwise. A sequence in which all neighbours pass that test is the BPE encoding
-of its text, and it is the only one. So for both kinds the best path has the ids that SentencePiece gives, and all that
-a path must remember at a boundary is its last piece.
+In a unigram model a piece weighs its score. In a BPE model it weighs 0 after a piece that merging the two together
+would leave as they are, and minus infinity otherwise. A sequence in which all neighbours pass that test is the BPE
+encoding of its text, and it is the only one. So for both kinds the best path has the ids that SentencePiece gives, and
+all that a path must remember at a boundary is its last piece.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ class PieceModel:
     byte_ids: np.ndarray | None
     surfaces: pa.BinaryArray
     longest: int
-    # For BPE: the pairs that merge, their scores, and for each piece and merge inside it the score and the outer symbols.
+    # For BPE: the pairs that merge, their scores, and for each piece and merge inside it the score and the outer
+    # symbols.
     merges: pd.Index | None
     merge_scores: np.ndarray | None
     history: np.ndarray | None
@@ -113,7 +114,8 @@ class PieceModel:
                 plain = opening.decode().strip() and rest.decode()
             except UnicodeDecodeError:
                 plain = ""
-            texts.append(self.processor.decode(ids[start : head if plain else end].tolist()) + plain if end > start else "")
+            leading = ids[start : head if plain else end].tolist()
+            texts.append(self.processor.decode(leading) + plain if leading else "")
         return pa.array(texts, pa.string())
 
     def lattice(self, chars: np.ndarray, bounds: np.ndarray) -> Edges:
@@ -155,7 +157,8 @@ class PieceModel:
 
     def _solved(self, texts: pa.StringArray) -> pa.ListArray:
         parts = ragged.portions(pc.binary_length(texts).to_numpy(), 1 << 17)
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(self._best_paths(texts[part]) for part in parts)])
+        solved = [self._best_paths(texts[part]) for part in parts]
+        return pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks()
 
     def _best_paths(self, texts: pa.StringArray) -> pa.ListArray:
         chars, bounds = code_points(texts)
@@ -263,7 +266,7 @@ def _surface(processor: SentencePieceProcessor, at: int) -> bytes:
 
 
 def _merge_tables(pieces: dict[str, int], scores: list[float]) -> tuple[np.ndarray, pd.Index, np.ndarray, np.ndarray]:
-    """The weights of BPE pieces, which rule out those that merging never builds, and the tables for replaying merges."""
+    """The weights of BPE pieces, which rule out those that merging never builds, and the tables of merges."""
     longest, score_of = max(map(len, pieces)), {piece: scores[at] for piece, at in pieces.items()}
     merges = {
         pieces[piece[:cut]] << 32 | pieces[piece[cut:]]: score

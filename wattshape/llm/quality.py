@@ -55,10 +55,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10
     share of good examples, which is one half if there are none.
     """
     examples = settled(_examples(docs, labels, max_examples))
-    counts = {(label, held_out): count for label, held_out, count in examples.groupBy("label", "held_out").count().collect()}
+    counts = {row[:2]: row["count"] for row in examples.groupBy("label", "held_out").count().collect()}
     if not counts.get((0, False)) or not counts.get((1, False)):
         good = sum(count for (label, _), count in counts.items() if label)
-        return QualityModel(np.zeros(FEATURES.size, np.float32), np.log((good + 1) / (sum(counts.values()) - good + 1)))
+        odds = (good + 1) / (sum(counts.values()) - good + 1)
+        return QualityModel(np.zeros(FEATURES.size, np.float32), np.log(odds))
 
     vectors = _labelled_vectors(examples.where("NOT held_out"))
     fitted = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=40, tol=1e-4).fit(vectors)
@@ -96,7 +97,8 @@ def assess_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``assess_quality`` keeps."""
-    return assess_quality(docs.select("text", F.struct("*").alias("row")), model, threshold).where("kept").select("row.*")
+    assessed = assess_quality(docs.select("text", F.struct("*").alias("row")), model, threshold)
+    return assessed.where("kept").select("row.*")
 
 
 def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

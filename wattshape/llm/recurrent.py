@@ -82,7 +82,7 @@ class Network:
         length = math.ceil(len(symbols) / lanes)
         stream = np.pad(symbols, (1, lanes * length - len(symbols)), constant_values=END)
         real = np.arange(lanes * length) < len(symbols)
-        inputs, targets, real = (np.ascontiguousarray(part.reshape(lanes, -1).T) for part in (stream[:-1], stream[1:], real))
+        inputs, targets, real = (part.reshape(lanes, -1).T.copy() for part in (stream[:-1], stream[1:], real))
         flat, state = flat.copy(), np.zeros((self.hidden, lanes), np.float32)
         mean, square = np.zeros_like(flat), np.zeros_like(flat)
         for step, start in enumerate(range(0, length, window), 1):

@@ -31,7 +31,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     Bytes at the end of a file that make no whole id are not counted.
     """
     width = np.dtype(dtype).itemsize
-    listed = files.select("path", "length").dropna().groupBy("path").agg(F.expr(f"max(length) DIV {width} AS file_tokens"))
+    listed = files.where("path IS NOT NULL").groupBy("path").agg(F.expr(f"max(length) DIV {width} AS file_tokens"))
     sized = listed.where("file_tokens > 0").withColumn("last", F.expr(f"(file_tokens - 1) DIV {block_tokens}"))
     tasks = task_count(files.sparkSession, sized.agg(F.expr("sum(last + 1)")).first()[0] or 0, 1, 32)
     blocks = sized.withColumn("block", F.expr("explode(sequence(0L, last))")).repartition(tasks)
@@ -48,11 +48,11 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     fields = arrow_schema(_SCANNED)
     scanned = settled(blocks.mapInArrow(search, _SCANNED))
     edges = "concat(array(previous), separators, IF(is_last, array(file_tokens), array())) AS edges"
-    pairs = "posexplode(transform(slice(edges, 2, size(edges)), (end, at) -> (edges[at] + 1 AS start, end))) AS (at, doc)"
+    spans = "transform(slice(edges, 2, size(edges)), (end, at) -> (edges[at] + 1 AS start, end))"
     return (
         scanned.join(_carried(scanned), ["path", "block"])
         .selectExpr("path", "file_tokens", "documents", edges)
-        .selectExpr("path", "file_tokens", "documents", pairs)
+        .selectExpr("path", "file_tokens", "documents", f"posexplode({spans}) AS (at, doc)")
         .where("doc.start < file_tokens")
         .selectExpr(
             "path",
@@ -80,6 +80,7 @@ def _carried(scanned: DataFrame) -> DataFrame:
         totals = F.struct(F.sum("found").over(earlier).alias("found"), F.max("last").over(earlier).alias("last"))
         return df.select(*keys, totals.alias(name))
 
-    both = before(blocks, "near", "path", "group", "block").join(before(groups, "far", "path", "group"), ["path", "group"])
+    near, far = before(blocks, "near", "path", "group", "block"), before(groups, "far", "path", "group")
+    both = near.join(far, ["path", "group"])
     documents = "coalesce(near.found, 0) + coalesce(far.found, 0) AS documents"
     return both.selectExpr("path", "block", documents, "coalesce(near.last, far.last, -1) AS previous")

@@ -58,7 +58,8 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> Da
     def whole(rows: pa.RecordBatch) -> Columns:
         return {"token_ids": shared().encode(shared().normalize(rows["text"]))}
 
-    ordinary = unpacked(docs.where(~giant), computed(spark, whole, "token_ids array<int>", "text", portion=_ENCODING_BYTES))
+    in_one_piece = computed(spark, whole, "token_ids array<int>", "text", portion=_ENCODING_BYTES)
+    ordinary = unpacked(docs.where(~giant), in_one_piece)
     scanned = _scan(docs.where(giant), shared, max(chunk_chars, 2 * model.longest))
     return unpacked(ordinary, result(F.struct("token_ids"))).union(with_findings(docs.where(giant), scanned, result))
 
@@ -80,7 +81,8 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
 def transfer_matrix(model: PieceModel, text: str, entry: int, exit: int) -> tuple[np.ndarray, np.ndarray]:
     """Best weights between the states of two boundaries, up to a constant, and how far past ``exit`` its states end.
 
-    The states of a boundary are the pieces that cover the character before it. An ``entry`` of 0 is the document's start.
+    The states of a boundary are the pieces that cover the character before it. An ``entry`` of 0 is the document's
+    start.
     """
     text, exit = _without_middle(model, text, entry, exit)
     chars, bounds = code_points(pa.array([text]))

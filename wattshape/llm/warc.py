@@ -1,7 +1,7 @@
 """WARC 1.1 records (ISO 28500) as rows, and WARC files of them.
 
-A record is two binary columns. ``header`` is everything before the payload: the WARC fields and, if the block is an HTTP
-message, its headers. ``payload`` is the rest of the block. Both, and two line ends, are the record byte for byte.
+A record is two binary columns. ``header`` is everything before the payload: the WARC fields and, if the block is an
+HTTP message, its headers. ``payload`` is the rest of the block. Both, and two line ends, are the record byte for byte.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def field(name: str, http: bool = False) -> Column:
 def write_warc_files(records: DataFrame, folder: str, compression_level: int = 1) -> None:
     """Write a new folder with a file per partition, in which every record is a gzip member of its own."""
 
-    # Spark's text format takes any bytes and commits a task's file only once, but it ends each row with a separator. That
-    # is the zero which closes a member of under 16 MB; a larger member is followed by an empty one.
+    # Spark's text format takes any bytes and commits a task's file only once, but it ends each row with a separator.
+    # That is the zero which closes a member of under 16 MB; a larger member is followed by an empty one.
     def member(record: bytes) -> bytes:
         packed = gzip.compress(record, compression_level, mtime=0)
         return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
