@@ -8,7 +8,7 @@ all that a path must remember at a boundary is its last piece.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,6 +26,8 @@ _SPACE_MARK = "▁"
 # SentencePiece scores an unknown character this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 _VERDICT_BITS = 21
+# So many bytes or tokens are worked on together.
+_AT_ONCE = 1 << 17
 
 
 class Edges(NamedTuple):
@@ -100,23 +102,19 @@ class PieceModel:
         ids, id_bounds = ragged.from_arrow(self._solved(stretches.dictionary).take(stretches.indices))
         return ragged.to_lists(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
+    def with_unknown_runs_merged(self, token_ids: pa.ListArray) -> pa.ListArray:
+        """A model that cannot spell in bytes gives a run of unknown characters a single token."""
+        if self.byte_ids is not None:
+            return token_ids
+        ids, bounds = ragged.from_arrow(token_ids)
+        unknown = ids == self.processor.unk_id()
+        kept = ~(unknown & np.roll(unknown, 1) & (ragged.ranges(0, np.diff(bounds)) > 0))
+        return ragged.to_lists(ids[kept], ragged.bounds_of(ragged.sums(kept, bounds)))
+
     def decode(self, token_ids: pa.ListArray) -> pa.StringArray:
         """The texts of lists of ids. Ids that are null or out of range count as unknown."""
-        ids, bounds = ragged.from_arrow(token_ids)
-        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.processor.unk_id()).astype(np.int32)
-        data, byte_bounds = ragged.from_arrow(self.surfaces.take(ids), np.uint8)
-        texts = []
-        for start, end in pairwise(bounds.tolist()):
-            # SentencePiece has rules of its own for leading spaces and for bytes that are no UTF-8.
-            head = min(end, start + self.longest)
-            try:
-                opening, rest = (bytes(data[byte_bounds[a] : byte_bounds[b]]) for a, b in ((start, head), (head, end)))
-                plain = opening.decode().strip() and rest.decode()
-            except UnicodeDecodeError:
-                plain = ""
-            leading = ids[start : head if plain else end].tolist()
-            texts.append(self.processor.decode(leading) + plain if leading else "")
-        return pa.array(texts, pa.string())
+        parts = ragged.portions(token_ids.value_lengths().fill_null(0).to_numpy(), _AT_ONCE)
+        return pa.array([text for part in parts for text in self._texts(token_ids[part])], pa.string())
 
     def lattice(self, chars: np.ndarray, bounds: np.ndarray) -> Edges:
         """All matches of pieces within the texts, and an unknown piece for each character that is no piece."""
@@ -155,8 +153,24 @@ class PieceModel:
             np.maximum.at(arrival, ends, chosen * (weights == best[ends]))
         return through, arrival
 
+    def _texts(self, token_ids: pa.ListArray) -> Iterator[str]:
+        ids, bounds = ragged.from_arrow(token_ids)
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.processor.unk_id()).astype(np.int32)
+        data, offsets = ragged.from_arrow(self.surfaces.take(ids), np.uint8)
+        for start, end in pairwise(bounds.tolist()):
+            # SentencePiece has rules of its own for leading spaces and for bytes that are no UTF-8. So it decodes the
+            # first few pieces of a text, or all of them if those are blank or any bytes are broken.
+            head = min(end, start + self.longest)
+            try:
+                opening, rest = (bytes(data[offsets[a] : offsets[b]]) for a, b in ((start, head), (head, end)))
+                plain = opening.decode().strip() and rest.decode()
+            except UnicodeDecodeError:
+                plain = ""
+            leading = ids[start : head if plain else end].tolist()
+            yield self.processor.decode(leading) + plain if leading else ""
+
     def _solved(self, texts: pa.StringArray) -> pa.ListArray:
-        parts = ragged.portions(pc.binary_length(texts).to_numpy(), 1 << 17)
+        parts = ragged.portions(pc.binary_length(texts).to_numpy(), _AT_ONCE)
         solved = [self._best_paths(texts[part]) for part in parts]
         return pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks()
 
@@ -187,9 +201,10 @@ class PieceModel:
         pairs = _pair(left, right)
         slots = scramble(pairs.astype(np.uint64)).view(np.int64) & len(self.verdicts) - 1
         verdicts = self.verdicts[slots]
-        missed = np.flatnonzero(verdicts >> 1 != pairs)
-        codes, new = pd.factorize(pairs[missed])
-        verdicts[missed] = self.verdicts[slots[missed]] = (2 * new + self._stay_apart(*np.divmod(new, 1 << 32)))[codes]
+        if len(missed := np.flatnonzero(verdicts >> 1 != pairs)):
+            codes, new = pd.factorize(pairs[missed])
+            tested = 2 * new + self._stay_apart(*np.divmod(new, 1 << 32))
+            verdicts[missed] = self.verdicts[slots[missed]] = tested[codes]
         return np.array([-np.inf, 0.0])[verdicts & 1]
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text is encoded at once, the more of its words repeat.
 _ENCODING_BYTES = 1 << 24
 
+# Unicode leaves this code point unassigned, so no piece reaches across it.
+_NO_CHARACTER = "\U0010ffff"
+
 _KEY = "key struct<doc_id bigint, text_hash bigint>"
 # ``text`` reaches a piece's length beyond both boundaries, which lie at its characters ``entry`` and ``exit``.
 _CHUNKS = f"{_KEY}, chunk int, text string, entry int, exit int"
@@ -38,30 +43,34 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
     return PieceModel.from_bytes(files.read_bytes(spark, path))
 
 
-def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15, verify: bool = False) -> DataFrame:
     """Add ``token_ids``, without marks for the start or the end, and ``n_tokens``.
 
+    With ``verify``, ``round_trip`` tells whether the ids decode to exactly the text, with null read as empty.
+
     Null and empty texts have no tokens. Characters outside the vocabulary are spelled in bytes if the model can, and
     else a run of them is one unknown token. Of equally good paths the one with the longer last piece is taken, except
     at the boundary of a chunk. Each row is encoded from its text alone; only those over ``chunk_chars`` are shuffled.
     """
     spark, shared = docs.sparkSession, broadcast(docs.sparkSession, model)
     giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
+    schema = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
 
-    def result(found: Column) -> Column:
-        ids = F.coalesce(found.token_ids, F.array())
-        if model.byte_ids is None:
-            unknown, pieces = model.processor.unk_id(), ids
-            ids = F.filter(pieces, lambda one, at: (one != unknown) | ~F.get(pieces, at - 1).eqNullSafe(unknown))
-        return F.struct(ids.alias("token_ids"), F.size(ids).cast("bigint").alias("n_tokens"))
+    def finished(texts: pa.Array, ids: pa.ListArray) -> Columns:
+        ids = shared().with_unknown_runs_merged(ids)
+        checked = {"round_trip": pc.equal(shared().decode(ids), texts.fill_null(""))} if verify else {}
+        return {"token_ids": ids, "n_tokens": ids.value_lengths(), **checked}
 
     def whole(rows: pa.RecordBatch) -> Columns:
-        return {"token_ids": shared().encode(shared().normalize(rows["text"]))}
+        return finished(rows["text"], shared().encode(shared().normalize(rows["text"])))
 
-    in_one_piece = computed(spark, whole, "token_ids array<int>", "text", portion=_ENCODING_BYTES)
-    ordinary = unpacked(docs.where(~giant), in_one_piece)
+    def assembled(found: Column) -> Column:
+        ids = F.coalesce(found.token_ids, F.array()).alias("ids")
+        return computed(spark, lambda rows: finished(rows["text"], rows["ids"]), schema, "text", ids)
+
+    ordinary = unpacked(docs.where(~giant), computed(spark, whole, schema, "text", portion=_ENCODING_BYTES))
     scanned = _scan(docs.where(giant), shared, max(chunk_chars, 2 * model.longest))
-    return unpacked(ordinary, result(F.struct("token_ids"))).union(with_findings(docs.where(giant), scanned, result))
+    return ordinary.union(with_findings(docs.where(giant), scanned, assembled))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -69,13 +78,17 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     This undoes ``encode`` up to the model's normalisation, which also reads the character U+2581 as a space.
     """
-    return unpacked(encoded, _decoded(encoded.sparkSession, model))
+    shared = broadcast(encoded.sparkSession, model)
+
+    def texts(rows: pa.RecordBatch) -> Columns:
+        return {"decoded": shared().decode(rows["token_ids"])}
+
+    return unpacked(encoded, computed(encoded.sparkSession, texts, "decoded string", "token_ids"))
 
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``encode``, and add ``round_trip``: whether the ids decode to exactly the text, with null read as empty."""
-    same = _decoded(docs.sparkSession, model).decoded == F.coalesce("text", F.lit(""))
-    return encode(docs, model).withColumn("round_trip", same)
+    """``encode`` with the check that a corpus should pass before it is trained on."""
+    return encode(docs, model, verify=True)
 
 
 def transfer_matrix(model: PieceModel, text: str, entry: int, exit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,20 +117,17 @@ def transfer_matrix(model: PieceModel, text: str, entry: int, exit: int) -> tupl
     return weights[:, exits] - np.where(np.isfinite(counted), counted, 0.0), edges.ends[exits] - exit
 
 
-def _decoded(spark: SparkSession, model: PieceModel) -> Column:
-    shared = broadcast(spark, model)
-    return computed(spark, lambda rows: {"decoded": shared().decode(rows["token_ids"])}, "decoded string", "token_ids")
+def _without_middle(model: PieceModel, text: str, entry: int, exit: int) -> tuple[str, int]:
+    """Drop the text from the first to the last place that no piece spans. It adds the same weight to every path."""
+    places = range(entry + 1, exit - model.longest)
 
+    def is_cut(at: int) -> bool:
+        return not model.joinable[text[at].encode()[0] << 8 | text[at - 1].encode()[-1]]
 
-def _without_middle(model: PieceModel, text: str, entry: int, exit: int) -> tuple[str, int]:
-    """Drop the text between two equal places that no piece spans. It adds the same weight to every path."""
-    inner = text[entry : max(entry, exit - model.longest)]
-    for first in range(len(inner) - 1):
-        seam = inner[first : first + 2]
-        if not model.joinable[seam[1].encode()[0] << 8 | seam[0].encode()[-1]]:
-            dropped = inner.rindex(seam) - first
-            return text[: entry + first] + text[entry + first + dropped :], exit - dropped
-    return text, exit
+    if (first := next(filter(is_cut, places), None)) is None:
+        return text, exit
+    last = next(filter(is_cut, reversed(places)))
+    return text[:first] + _NO_CHARACTER + text[last:], exit - (last - first) + 1
 
 
 def _scan(giants: DataFrame, shared: Callable[[], PieceModel], chunk_chars: int) -> DataFrame:
@@ -134,7 +144,8 @@ def _scan(giants: DataFrame, shared: Callable[[], PieceModel], chunk_chars: int)
         return {"key": rows["key"].take(pa.array(owners, pa.int64())), **dict(named)}
 
     def transfer(rows: pa.RecordBatch) -> Columns:
-        found = [transfer_matrix(shared(), row["text"], row["entry"], row["exit"]) for row in rows.to_pylist()]
+        matrix_of = cache(partial(transfer_matrix, shared()))
+        found = [matrix_of(row["text"], row["entry"], row["exit"]) for row in rows.to_pylist()]
         weights, overhangs = zip(*((matrix.ravel(), overhang) for matrix, overhang in found), strict=True)
         return {"key": rows["key"], "chunk": rows["chunk"], "weights": list(weights), "overhangs": list(overhangs)}
 
@@ -150,7 +161,8 @@ def _scan(giants: DataFrame, shared: Callable[[], PieceModel], chunk_chars: int)
     def trace(rows: pa.RecordBatch) -> Columns:
         return {"key": rows["key"], "chunk": rows["chunk"], "ids": shared().encode(rows["text"])}
 
-    chunks = mapped(giants.select("text", document_key().alias("key")), split, _CHUNKS).distinct()
+    chunks = mapped(giants.select("text", document_key().alias("key")), split, _CHUNKS)
+    chunks = chunks.dropDuplicates(["key", "chunk"])
     matrices = mapped(
         chunks.select("text", "key", "chunk", "entry", "exit"),
         transfer,
