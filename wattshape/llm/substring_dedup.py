@@ -1,13 +1,14 @@
 """Removing passages that an earlier document already holds, found by doubling the length of repeated windows.
 
 A window can only repeat if both its halves do. So each level looks only at the stretches of text that the level before
-found repeated, and the text shrinks from level to level until nothing is left.
+found repeated, and the text shrinks from level to level until nothing is left. Of stretches that are equal as a
+whole only the first goes on, since the others are then known to repeat at every length they can hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,18 @@ from wattshape.llm import ragged
 from wattshape.llm.frames import Columns, computed, document_key, settled, with_findings
 from wattshape.llm.tally import Tally, Windows, thinned
 from wattshape.llm.words import Texts, window_hashes
+from wattshape.session import concurrently
 
 # Below the length that decides, a window only has to occur twice, and a rare mistake merely keeps a candidate.
 _SIEVE = Tally(np.add, tag_bytes=4)
 # From that length on, the smallest id of a window and the complement of its largest are found.
 _FIRST_AND_LAST = Tally(np.minimum, tag_bytes=8, columns=2)
 
+# More words than any text can have.
+_NO_LENGTH = 1 << 31
+
 # Words ``start`` to ``end`` of a document: with their text a candidate for the next level, without it a finding.
-_STRETCHES = "doc_id bigint, text_hash bigint, start bigint, end bigint, text string"
+_STRETCHES = "doc_id bigint, text_hash bigint, start bigint, end bigint, length bigint, text string"
 _RESULT = "n_words bigint, n_removed bigint, longest_repeat bigint, clean_text string"
 
 
@@ -43,8 +48,8 @@ def remove_repeated_passages(
     A null text has no words and stays null. A document without an id neither loses words nor causes a loss, and neither
     do repeats within a document or between rows with one id. A text is held whole by one task, however long.
     """
-    findings = _findings(docs, min_words, min(first_words, min_words), max_words)
-    spans = F.collect_list(F.when(F.col("length") == min_words, F.struct("start", "end"))).alias("spans")
+    findings = _findings(docs, _lengths(first_words, min_words, max_words or _NO_LENGTH // 2), min_words)
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
     by_document = findings.groupBy(F.struct("doc_id", "text_hash").alias("key"))
 
     def cut(rows: pa.RecordBatch) -> Columns:
@@ -67,30 +72,44 @@ def remove_repeated_passages(
     return with_findings(docs, by_document.agg(spans, F.max("length").alias("longest")), result)
 
 
-def _findings(docs: DataFrame, min_words: int, first_words: int, max_words: int | None) -> DataFrame:
-    """For each ``length`` from ``min_words`` on, the runs of words whose windows start in an earlier document too."""
+def _findings(docs: DataFrame, lengths: list[int], min_words: int) -> DataFrame:
+    """Runs of words whose windows of a ``length`` of at least ``min_words`` start in an earlier document too."""
     numbered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(document_key().alias("key"), "text")
     whole = numbered.selectExpr("key.*", "0L AS start", "text")
     stretches, size = thinned(whole), _text_bytes(whole)
     found = [whole.limit(0).selectExpr("doc_id", "text_hash", "start", "0L AS end", "0L AS length")]
-    for length, following in _lengths(first_words, min_words):
-        if not size or (max_words and length > max(max_words, min_words)):
+    for length, following in pairwise([*lengths, _NO_LENGTH]):
+        if not size:
             break
-        level = settled(_level(stretches, size, length, following, decides=length >= min_words))
-        if length >= min_words:
-            findings = level.where("text IS NULL").drop("text").withColumn("length", F.lit(length).cast("bigint"))
-            # Keeping the findings apart lets Spark discard a level as soon as the next one stands.
-            found.append(settled(findings))
-        stretches = level.where("text IS NOT NULL").drop("end")
-        size = _text_bytes(stretches)
+        level = settled(_level(stretches, size, length, max(following, min_words), decides=length >= min_words))
+        level = settled(_with_copies_settled(level, lengths))
+        stretches = level.where("text IS NOT NULL").drop("end", "length")
+        # Keeping the findings apart lets Spark discard a level as soon as the next one stands.
+        findings = level.where("text IS NULL").drop("text")
+        size, kept = concurrently(docs.sparkSession, partial(_text_bytes, stretches), partial(settled, findings))
+        found.append(kept)
     return reduce(DataFrame.union, found)
 
 
-def _lengths(length: int, min_words: int) -> Iterator[tuple[int, int]]:
-    while True:
-        following = min(2 * length, min_words) if length < min_words else 2 * length
-        yield length, following
-        length = following
+def _lengths(first_words: int, min_words: int, max_words: int) -> list[int]:
+    lengths = [min(first_words, min_words)]
+    while lengths[-1] < min_words:
+        lengths.append(min(2 * lengths[-1], min_words))
+    while 2 * lengths[-1] <= max_words:
+        lengths.append(2 * lengths[-1])
+    return lengths
+
+
+def _with_copies_settled(level: DataFrame, lengths: list[int]) -> DataFrame:
+    """Turn each candidate that equals one of an earlier document into a finding of the greatest length it holds."""
+    candidates = level.where("text IS NOT NULL").withColumn("digest", F.unhex(F.sha1("text")))
+    firsts = candidates.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
+    held = F.array_max(F.filter(F.lit(lengths), lambda length: length <= F.col("end") - F.col("start")))
+    decided = candidates.join(settled(firsts.where("first < last")), "digest", "left").withColumns(
+        {"text": F.when(~is_copy, F.col("text")), "length": F.when(is_copy, held).otherwise(F.col("length"))}
+    )
+    return decided.select(level.columns).union(level.where("text IS NULL"))
 
 
 def _level(stretches: DataFrame, size: int, length: int, following: int, decides: bool) -> DataFrame:
@@ -102,8 +121,8 @@ def _level(stretches: DataFrame, size: int, length: int, following: int, decides
         tags = window_hashes(hashes, length)[starts]
         if not decides:
             return Windows(tags, tags, np.ones((len(tags), 1), np.int64), (words, starts, owners))
-        ids = block["doc_id"].to_numpy()[owners]
-        return Windows(window_hashes(~hashes, length)[starts], tags, np.column_stack([ids, ~ids]), (words, starts, owners))
+        ids, routes = block["doc_id"].to_numpy()[owners], window_hashes(~hashes, length)[starts]
+        return Windows(routes, tags, np.column_stack([ids, ~ids]), (words, starts, owners))
 
     def finish(block: pa.Table, windows: Windows, totals: np.ndarray) -> Columns:
         words, starts, owners = windows.context
@@ -124,6 +143,7 @@ def _level(stretches: DataFrame, size: int, length: int, following: int, decides
             "text_hash": block["text_hash"].take(owner),
             "start": first + shift,
             "end": end + shift,
+            "length": np.full(len(owner), length),
             "text": pa.concat_arrays([texts, pa.nulls(findings.shape[1], pa.string())]),
         }
 
