@@ -34,7 +34,7 @@ def brute_force(rows):
 def test_it_matches_brute_force(frame, monkeypatch, relays):
     monkeypatch.setattr(tally, "BLOCK_BYTES", 6_000)
     if relays:
-        monkeypatch.setattr(tally, "MAX_SENDERS", 2)
+        monkeypatch.setattr(tally, "FAN_OUT", 2)
     draw, source = random.Random(0), prose(0, 300).split()
 
     def patchwork():
@@ -43,7 +43,8 @@ def test_it_matches_brute_force(frame, monkeypatch, relays):
 
     rows = [(draw.randrange(-20, 60), patchwork()) for _ in range(70)] + odd_rows()
     rows += [(None, rows[0][1]), (70, "go " * 40), (71, "go " * 12), (72, "go " * 13), (73, "Go " * 13)]
-    cleaned = remove_repeated_passages(frame(DOCS, rows).repartition(3), first_words=7 if relays else 2, keep_layout=False)
+    docs = frame(DOCS, rows).repartition(3)
+    cleaned = remove_repeated_passages(docs, first_words=7 if relays else 2, keep_layout=False)
     assert bag(cleaned, "doc_id", "n_words", "n_removed", "clean_text", "longest_repeat") == bag(brute_force(rows))
 
 

@@ -1,16 +1,19 @@
 """Corpus-wide totals for every window of every text, at a few shuffled bytes per window.
 
-This is ``sum(value) OVER (PARTITION BY fingerprint)``, or ``min``, for as many rows as the corpus has words. A Spark row
-for each would shuffle several times the corpus. Instead the texts are dealt into blocks. A block combines its own
+This is ``sum(value) OVER (PARTITION BY fingerprint)``, or ``min``, for as many rows as the corpus has words. A Spark
+row for each would shuffle several times the corpus. Instead the texts are dealt into blocks. A block combines its own
 windows and sends each bucket of fingerprints one packed message; the bucket combines all messages and answers each in
 the order it was asked, so that no positions travel at all. A window that is everywhere arrives once per block.
+
+No block talks to more than ``FAN_OUT`` buckets, so messages stay long. If there are more blocks than that, a bucket is
+served by relays that each hear ``FAN_OUT`` of them. A relay holds about as much as a block and asks like one in turn.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +23,14 @@ from pyspark.sql import functions as F
 
 from wattshape.llm import ragged
 from wattshape.llm.frames import Columns, arrow_schema, limit_batches
-from wattshape.llm.words import leading_bytes
+from wattshape.llm.words import leading_bytes, paired
+from wattshape.session import full_width
 
 BLOCK_BYTES = 1 << 22
-# A bucket hears at most this many senders in one task. More of them are combined in relays first.
-MAX_SENDERS = 1 << 18
-_BLOCKS_PER_TASK = 4
+FAN_OUT = 1 << 13
 
-_QUESTIONS = "bucket bigint, sender bigint, tags binary, values binary"
-_ANSWERS = "bucket bigint, sender bigint, values binary"
+_QUESTIONS = "bucket int, sender int, tags binary, values binary"
+_ANSWERS = "bucket int, sender int, values binary"
 
 
 class Windows(NamedTuple):
@@ -40,15 +42,15 @@ class Windows(NamedTuple):
     routes: np.ndarray
     tags: np.ndarray
     values: np.ndarray
-    context: tuple
+    context: tuple = ()
 
 
 @dataclass(frozen=True)
 class Tally:
     """Combines rows of ``columns`` integers per window by ``combine``.
 
-    Buckets are added as the corpus grows and hold under a million windows each. So the chance that a window is taken
-    for another is about ``2 ** (20 - 8 * tag_bytes)`` at every size.
+    Buckets, and then bytes of tags up to eight, are added as the corpus grows. That keeps the chance that a window is
+    taken for another near ``2 ** (20 - 8 * tag_bytes)``; with eight bytes it stays under 1e-9 at a hundred terabytes.
     """
 
     combine: np.ufunc
@@ -65,52 +67,70 @@ class Tally:
     ) -> DataFrame:
         """The rows that ``finish`` makes of each block of distinct ``texts``, its windows and their totals."""
         count, fields = max(1, math.ceil(text_bytes / BLOCK_BYTES)), arrow_schema(schema)
-        tasks = max(min(count, texts.sparkSession.sparkContext.defaultParallelism), count // _BLOCKS_PER_TASK)
-        dealt = texts.withColumn("sender", F.pmod(F.xxhash64(*texts.columns), F.lit(count)))
-        blocks = dealt.repartition(tasks, "sender").distinct()
+        extra_bytes = math.ceil(((count - 1) // FAN_OUT).bit_length() / 8)
+        tally, buckets = replace(self, tag_bytes=min(8, self.tag_bytes + extra_bytes)), min(count, FAN_OUT)
+        tasks = min(count, full_width(texts.sparkSession))
+        dealt = texts.withColumn("sender", F.pmod(F.xxhash64(*texts.columns), F.lit(count)).cast("int"))
+        blocks = dealt.repartitionById(tasks, "sender").distinct().groupBy("sender")
 
         def ask(block: pa.Table) -> pa.Table:
-            windows = windows_of(block)
-            groups, by_bucket, buckets = _sorted_for_sending(windows, count)
-            bounds = ragged.equal_runs(buckets)
-            tags, values = windows.tags[groups.firsts()[by_bucket]], groups.combined(self.combine, windows.values)
-            return self._questions(buckets[bounds[:-1]], block["sender"][0], tags, values[by_bucket], bounds)
+            return tally._questions(windows_of(block), block["sender"][0], range(buckets))
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
             windows = windows_of(block)
-            groups, by_bucket, _ = _sorted_for_sending(windows, count)
-            totals = np.empty((len(by_bucket), self.columns), np.int64)
-            totals[by_bucket] = self._values(answers.sort_by("bucket"))[0]
-            return pa.table(dict(finish(block, windows, groups.spread(totals))), fields)
-
-        answers = self._answers(blocks.groupBy("sender").applyInArrow(ask, _QUESTIONS), count, tasks)
-        return blocks.groupBy("sender").cogroup(_grouped(answers, tasks, "sender")).applyInArrow(conclude, schema)
-
-    def _answers(self, questions: DataFrame, senders: int, tasks: int) -> DataFrame:
-        if senders <= MAX_SENDERS:
-            return _grouped(questions, tasks, "bucket").applyInArrow(lambda asked: self._answer(asked), _ANSWERS)
-        relays = _grouped(questions.withColumn("relay", F.expr(f"sender DIV {MAX_SENDERS}")), tasks, "bucket", "relay")
-        passed_on = relays.applyInArrow(lambda asked: self._pass_on(asked), _QUESTIONS)
-        above = _grouped(self._answers(passed_on, math.ceil(senders / MAX_SENDERS), tasks), tasks, "bucket", "sender")
-        return relays.cogroup(above).applyInArrow(lambda asked, totals: self._answer(asked, totals), _ANSWERS)
-
-    def _answer(self, asked: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
-        groups, (values, bounds) = _Groups.of(self._tags(asked)), self._values(asked)
-        totals = groups.combined(self.combine, values) if from_above is None else self._values(from_above)[0]
-        return asked.select(["bucket", "sender"]).append_column("values", ragged.to_binaries(groups.spread(totals), bounds))
-
-    def _pass_on(self, asked: pa.Table) -> pa.Table:
-        tags = self._tags(asked)
-        groups = _Groups.of(tags)
-        totals, bucket = groups.combined(self.combine, self._values(asked)[0]), asked["bucket"][:1].to_numpy()
-        return self._questions(bucket, asked["relay"][0], tags[groups.firsts()], totals, np.array([0, len(totals)]))
-
-    def _questions(
-        self, buckets: np.ndarray, sender: pa.Scalar, tags: np.ndarray, values: np.ndarray, bounds: np.ndarray
-    ) -> pa.Table:
-        low_bytes = np.ndarray(len(tags), f"V{self.tag_bytes}", tags, strides=(8,))
-        packed = [ragged.to_binaries(low_bytes, bounds), ragged.to_binaries(values, bounds)]
-        return pa.table([buckets, pa.repeat(sender, len(buckets)), *packed], ["bucket", "sender", "tags", "values"])
+            return pa.table(dict(finish(block, windows, tally._totals(windows, answers, buckets))), fields)
+
+        answers = tally._answers(blocks.applyInArrow(ask, _QUESTIONS), count, tasks)
+        return blocks.cogroup(answers).applyInArrow(conclude, schema)
+
+    def _answers(self, questions: DataFrame, senders: int, tasks: int) -> GroupedData:
+        """The answers, by sender, to questions of which each bucket gets one from so many consecutive senders."""
+        relays = math.ceil(senders / FAN_OUT)
+        parts = min(relays, FAN_OUT)
+
+        def heard(asked: pa.Table) -> Windows:
+            tags = self._tags(asked)
+            return Windows(paired(tags, senders), tags, self._values(asked)[0])
+
+        def reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+            packed = ragged.to_binaries(totals, self._values(asked)[1])
+            return asked.select(["bucket", "sender"]).append_column("values", packed)
+
+        def answer(asked: pa.Table) -> pa.Table:
+            groups = _Groups.of(self._tags(asked))
+            return reply(asked, groups.spread(groups.combined(self.combine, self._values(asked)[0])))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            first = asked["bucket"][0].as_py() * parts
+            return self._questions(heard(asked), asked["relay"][0], range(first, first + parts))
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return reply(asked, self._totals(heard(asked), answers, parts))
+
+        if relays == 1:
+            return _grouped(_grouped(questions, tasks, "bucket").applyInArrow(answer, _ANSWERS), tasks, "sender")
+        relay = F.expr(f"int(bucket * {relays} + sender % {senders} DIV {FAN_OUT})")
+        by_relay = _grouped(questions.withColumn("relay", relay), tasks, "relay")
+        from_above = self._answers(by_relay.applyInArrow(pass_on, _QUESTIONS), relays, tasks)
+        return _grouped(by_relay.cogroup(from_above).applyInArrow(pass_back, _ANSWERS), tasks, "sender")
+
+    def _questions(self, windows: Windows, sender: pa.Scalar, buckets: range) -> pa.Table:
+        groups, by_bucket, bucket = _sorted_for_sending(windows, len(buckets))
+        tags, bounds = windows.tags[groups.firsts()[by_bucket]], ragged.equal_runs(bucket)
+        return pa.table(
+            {
+                "bucket": pa.array(buckets.start + bucket[bounds[:-1]], pa.int32()),
+                "sender": pa.repeat(sender, len(bounds) - 1),
+                "tags": ragged.to_binaries(np.ndarray(len(tags), f"V{self.tag_bytes}", tags, strides=(8,)), bounds),
+                "values": ragged.to_binaries(groups.combined(self.combine, windows.values)[by_bucket], bounds),
+            }
+        )
+
+    def _totals(self, windows: Windows, answers: pa.Table, buckets: int) -> np.ndarray:
+        groups, by_bucket, _ = _sorted_for_sending(windows, buckets)
+        totals = np.empty((len(by_bucket), self.columns), np.int64)
+        totals[by_bucket] = self._values(answers.sort_by("bucket"))[0]
+        return groups.spread(totals)
 
     def _tags(self, messages: pa.Table) -> np.ndarray:
         packed, _ = ragged.from_arrow(messages["tags"], np.uint8)
@@ -169,5 +189,6 @@ def _sorted_for_sending(windows: Windows, buckets: int) -> tuple[_Groups, np.nda
     return groups, order, bucket[order]
 
 
-def _grouped(df: DataFrame, tasks: int, *keys: str) -> GroupedData:
-    return df.repartition(tasks, *keys).groupBy(*keys)
+def _grouped(df: DataFrame, tasks: int, number: str) -> GroupedData:
+    """Numbered groups go to the tasks in turn, which is more even than a hash of so few."""
+    return df.repartitionById(tasks, number).groupBy(number)
