@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.texts import bag, prose
 from wattshape.llm import tally
-from wattshape.llm.tally import Tally, Windows, thinned
+from wattshape.llm.tally import Tally, Windows, over_corpus, thinned
 from wattshape.llm.words import Texts
 
 
@@ -24,6 +24,7 @@ def test_every_word_learns_its_count_through_any_number_of_relays(frame, monkeyp
         return {"word": windows.context[0].strings(), "times": totals[:, 0]}
 
     rows = thinned(frame("text string", [(text,) for text in texts + texts[:1] * 50]).repartition(3))
-    counted = Tally(np.add, 5).run(rows, 40 * tally.BLOCK_BYTES, windows_of, finish, "word string, times bigint")
+    size = 40 * tally.BLOCK_BYTES
+    counted = over_corpus(Tally(np.add, 5), rows, size, windows_of, finish, "word string, times bigint")
     expected = Counter(" ".join(texts).split())
     assert bag(counted, "word", "times") == {(word, times): times for word, times in expected.items()}

@@ -9,5 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from wattshape import session
+
 # The task code travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(session)

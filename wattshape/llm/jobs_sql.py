@@ -13,10 +13,14 @@ WITH texts AS (
     SELECT item_id, least(len(words), 10) AS size,
            unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
     FROM split WHERE NOT is_document AND len(words) > 0
+), document_words AS (
+    SELECT row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+    FROM split WHERE is_document
 ), document_windows AS (
-    SELECT row_no, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM split, (SELECT DISTINCT size FROM item_windows) WHERE is_document
+    SELECT row_no, start, string_agg(word, ' ') OVER ahead AS passage
+    FROM document_words, (SELECT DISTINCT size FROM item_windows)
+    WINDOW ahead AS (PARTITION BY row_no, size ORDER BY start ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING)
+    QUALIFY start + size - 1 <= n_words
 ), hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wattshape.llm import ragged
 from wattshape.llm.components import connected_components
 from wattshape.llm.frames import Columns, broadcast, document_key, mapped, settled, spare_name, with_findings
-from wattshape.llm.tally import Tally, Windows, thinned
+from wattshape.llm.tally import Tally, Windows, over_corpus, thinned
 from wattshape.llm.weighted_minhash import WeightedSampler, WeightedSets
 from wattshape.llm.words import Texts, paired, window_hashes
 
@@ -115,7 +115,7 @@ def _vectors(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame
             "share": shared[suspect] / total[suspect],
         }
 
-    return _DOCUMENT_FREQUENCY.run(thinned(texts), text_bytes or 0, windows_of, finish, _VECTORS)
+    return over_corpus(_DOCUMENT_FREQUENCY, thinned(texts), text_bytes or 0, windows_of, finish, _VECTORS)
 
 
 def _shingles(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:

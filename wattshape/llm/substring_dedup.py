@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattshape.llm import ragged
 from wattshape.llm.frames import Columns, computed, document_key, settled, with_findings
-from wattshape.llm.tally import Tally, Windows, thinned
+from wattshape.llm.tally import Tally, Windows, over_corpus, thinned
 from wattshape.llm.words import Texts, window_hashes
 from wattshape.session import concurrently
 
@@ -147,7 +147,7 @@ def _level(stretches: DataFrame, size: int, length: int, following: int, decides
             "text": pa.concat_arrays([texts, pa.nulls(findings.shape[1], pa.string())]),
         }
 
-    return (_FIRST_AND_LAST if decides else _SIEVE).run(stretches, size, windows_of, finish, _STRETCHES)
+    return over_corpus(_FIRST_AND_LAST if decides else _SIEVE, stretches, size, windows_of, finish, _STRETCHES)
 
 
 def _text_bytes(texts: DataFrame) -> int:

@@ -57,64 +57,8 @@ class Tally:
     tag_bytes: int
     columns: int = 1
 
-    def run(
-        self,
-        texts: DataFrame,
-        text_bytes: int,
-        windows_of: Callable[[pa.Table], Windows],
-        finish: Callable[[pa.Table, Windows, np.ndarray], Columns],
-        schema: str,
-    ) -> DataFrame:
-        """The rows that ``finish`` makes of each block of distinct ``texts``, its windows and their totals."""
-        count, fields = max(1, math.ceil(text_bytes / BLOCK_BYTES)), arrow_schema(schema)
-        extra_bytes = math.ceil(((count - 1) // FAN_OUT).bit_length() / 8)
-        tally, buckets = replace(self, tag_bytes=min(8, self.tag_bytes + extra_bytes)), min(count, FAN_OUT)
-        tasks = min(count, full_width(texts.sparkSession))
-        dealt = texts.withColumn("sender", F.pmod(F.xxhash64(*texts.columns), F.lit(count)).cast("int"))
-        blocks = dealt.repartitionById(tasks, "sender").distinct().groupBy("sender")
-
-        def ask(block: pa.Table) -> pa.Table:
-            return tally._questions(windows_of(block), block["sender"][0], range(buckets))
-
-        def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-            windows = windows_of(block)
-            return pa.table(dict(finish(block, windows, tally._totals(windows, answers, buckets))), fields)
-
-        answers = tally._answers(blocks.applyInArrow(ask, _QUESTIONS), count, tasks)
-        return blocks.cogroup(answers).applyInArrow(conclude, schema)
-
-    def _answers(self, questions: DataFrame, senders: int, tasks: int) -> GroupedData:
-        """The answers, by sender, to questions of which each bucket gets one from so many consecutive senders."""
-        relays = math.ceil(senders / FAN_OUT)
-        parts = min(relays, FAN_OUT)
-
-        def heard(asked: pa.Table) -> Windows:
-            tags = self._tags(asked)
-            return Windows(paired(tags, senders), tags, self._values(asked)[0])
-
-        def reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
-            packed = ragged.to_binaries(totals, self._values(asked)[1])
-            return asked.select(["bucket", "sender"]).append_column("values", packed)
-
-        def answer(asked: pa.Table) -> pa.Table:
-            groups = _Groups.of(self._tags(asked))
-            return reply(asked, groups.spread(groups.combined(self.combine, self._values(asked)[0])))
-
-        def pass_on(asked: pa.Table) -> pa.Table:
-            first = asked["bucket"][0].as_py() * parts
-            return self._questions(heard(asked), asked["relay"][0], range(first, first + parts))
-
-        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-            return reply(asked, self._totals(heard(asked), answers, parts))
-
-        if relays == 1:
-            return _grouped(_grouped(questions, tasks, "bucket").applyInArrow(answer, _ANSWERS), tasks, "sender")
-        relay = F.expr(f"int(bucket * {relays} + sender % {senders} DIV {FAN_OUT})")
-        by_relay = _grouped(questions.withColumn("relay", relay), tasks, "relay")
-        from_above = self._answers(by_relay.applyInArrow(pass_on, _QUESTIONS), relays, tasks)
-        return _grouped(by_relay.cogroup(from_above).applyInArrow(pass_back, _ANSWERS), tasks, "sender")
-
-    def _questions(self, windows: Windows, sender: pa.Scalar, buckets: range) -> pa.Table:
+    def questions(self, windows: Windows, sender: pa.Scalar, buckets: range) -> pa.Table:
+        """One message to each bucket, with the distinct windows that belong there."""
         groups, by_bucket, bucket = _sorted_for_sending(windows, len(buckets))
         tags, bounds = windows.tags[groups.firsts()[by_bucket]], ragged.equal_runs(bucket)
         return pa.table(
@@ -126,21 +70,49 @@ class Tally:
             }
         )
 
-    def _totals(self, windows: Windows, answers: pa.Table, buckets: int) -> np.ndarray:
+    def totals(self, windows: Windows, answers: pa.Table, buckets: int) -> np.ndarray:
+        """The answers to ``questions``, back in the order of the windows."""
         groups, by_bucket, _ = _sorted_for_sending(windows, buckets)
         totals = np.empty((len(by_bucket), self.columns), np.int64)
-        totals[by_bucket] = self._values(answers.sort_by("bucket"))[0]
+        totals[by_bucket] = self.values(answers.sort_by("bucket"))[0]
         return groups.spread(totals)
 
-    def _tags(self, messages: pa.Table) -> np.ndarray:
+    def tags(self, messages: pa.Table) -> np.ndarray:
         packed, _ = ragged.from_arrow(messages["tags"], np.uint8)
         return leading_bytes(b"".join([packed.data, bytes(8)]), slice(0, len(packed), self.tag_bytes), self.tag_bytes)
 
-    def _values(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def values(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         values, bounds = ragged.from_arrow(messages["values"], np.int64)
         return values.reshape(-1, self.columns), bounds // self.columns
 
 
+def over_corpus(
+    tally: Tally,
+    texts: DataFrame,
+    text_bytes: int,
+    windows_of: Callable[[pa.Table], Windows],
+    finish: Callable[[pa.Table, Windows, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``finish`` makes of each block of distinct ``texts``, its windows and their totals."""
+    count, fields = max(1, math.ceil(text_bytes / BLOCK_BYTES)), arrow_schema(schema)
+    extra_bytes = math.ceil(((count - 1) // FAN_OUT).bit_length() / 8)
+    tally, buckets = replace(tally, tag_bytes=min(8, tally.tag_bytes + extra_bytes)), min(count, FAN_OUT)
+    tasks = min(count, full_width(texts.sparkSession))
+    dealt = texts.withColumn("sender", F.pmod(F.xxhash64(*texts.columns), F.lit(count)).cast("int"))
+    blocks = dealt.repartitionById(tasks, "sender").distinct().groupBy("sender")
+
+    def ask(block: pa.Table) -> pa.Table:
+        return tally.questions(windows_of(block), block["sender"][0], range(buckets))
+
+    def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
+        windows = windows_of(block)
+        return pa.table(dict(finish(block, windows, tally.totals(windows, answers, buckets))), fields)
+
+    answers = _answers(tally, blocks.applyInArrow(ask, _QUESTIONS), count, tasks)
+    return blocks.cogroup(answers).applyInArrow(conclude, schema)
+
+
 def thinned(texts: DataFrame) -> DataFrame:
     """``texts`` with each row once per Arrow batch, so that one which repeats all over a table cannot flood a block."""
     limit_batches(texts.sparkSession)
@@ -153,6 +125,38 @@ def thinned(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(distinct, texts.schema)
 
 
+def _answers(tally: Tally, questions: DataFrame, senders: int, tasks: int) -> GroupedData:
+    """The answers, by sender, to questions of which each bucket gets one from so many consecutive senders."""
+    relays = math.ceil(senders / FAN_OUT)
+    parts = min(relays, FAN_OUT)
+
+    def heard(asked: pa.Table) -> Windows:
+        tags = tally.tags(asked)
+        return Windows(paired(tags, senders), tags, tally.values(asked)[0])
+
+    def reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+        packed = ragged.to_binaries(totals, tally.values(asked)[1])
+        return asked.select(["bucket", "sender"]).append_column("values", packed)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        groups = _Groups.of(tally.tags(asked))
+        return reply(asked, groups.spread(groups.combined(tally.combine, tally.values(asked)[0])))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        first = asked["bucket"][0].as_py() * parts
+        return tally.questions(heard(asked), asked["relay"][0], range(first, first + parts))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return reply(asked, tally.totals(heard(asked), answers, parts))
+
+    if relays == 1:
+        return _grouped(_grouped(questions, tasks, "bucket").applyInArrow(answer, _ANSWERS), tasks, "sender")
+    relay = F.expr(f"int(bucket * {relays} + sender % {senders} DIV {FAN_OUT})")
+    by_relay = _grouped(questions.withColumn("relay", relay), tasks, "relay")
+    from_above = _answers(tally, by_relay.applyInArrow(pass_on, _QUESTIONS), relays, tasks)
+    return _grouped(by_relay.cogroup(from_above).applyInArrow(pass_back, _ANSWERS), tasks, "sender")
+
+
 class _Groups(NamedTuple):
     """Positions ordered by key, and the bounds of the equal keys in that order."""
 
