@@ -60,8 +60,8 @@ class PieceModel:
     merges: pd.Index | None
     merge_scores: np.ndarray | None
     history: np.ndarray | None
-    # The verdict on the pair of pieces that was last tested in each slot: twice the pair, plus 1 if they stay apart.
-    verdicts: np.ndarray = field(default_factory=lambda: np.full(1 << _VERDICT_BITS, -1), repr=False)
+    # What a process has worked out so far. It starts empty, so that it is not sent to the executors.
+    memory: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> PieceModel:
@@ -198,13 +198,16 @@ class PieceModel:
         """The weight of each right piece following its left one."""
         if self.merges is None:
             return 0.0
-        pairs = _pair(left, right)
-        slots = scramble(pairs.astype(np.uint64)).view(np.int64) & len(self.verdicts) - 1
-        verdicts = self.verdicts[slots]
+        if not self.memory:
+            self.memory["verdicts"] = np.full(1 << _VERDICT_BITS, -1)
+        # A slot holds the pair that was last tested there: twice its number, plus 1 if its pieces stay apart.
+        known, pairs = self.memory["verdicts"], _pair(left, right)
+        slots = scramble(pairs.astype(np.uint64)).view(np.int64) & len(known) - 1
+        verdicts = known[slots]
         if len(missed := np.flatnonzero(verdicts >> 1 != pairs)):
             codes, new = pd.factorize(pairs[missed])
             tested = 2 * new + self._stay_apart(*np.divmod(new, 1 << 32))
-            verdicts[missed] = self.verdicts[slots[missed]] = tested[codes]
+            verdicts[missed] = known[slots[missed]] = tested[codes]
         return np.array([-np.inf, 0.0])[verdicts & 1]
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
