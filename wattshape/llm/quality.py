@@ -31,7 +31,7 @@ _NOT_LINE_BREAK = byte_class(rb"[^\n]")
 
 _PENALTY = 1e-4
 _CALIBRATION_FOLDS = 5
-# The sample is bounded, so a fixed number of tasks suits any cluster and makes the fit the same on all of them.
+# The sample is bounded, so a fixed number of tasks suits any cluster.
 _TRAINING_TASKS = 6
 _RESULT = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, kept boolean, quality_score double"""
