@@ -62,6 +62,12 @@ def check_scores(rows, expected: dict) -> None:
         assert (row.accuracy, row.macro_f1) == pytest.approx((accuracy(pairs(rows)), macro_f1(pairs(rows))))
 
 
+def test_samples_are_the_same_if_the_weather_is_too_large_to_broadcast(spark, awkward, monkeypatch):
+    monkeypatch.setattr("wattshape.operators.samples.BROADCAST_DAYS", 0)
+    monkeypatch.setattr("wattshape.operators.samples._HOUSEHOLDS_PER_TASK", (4, 20))
+    assert_same_rows(build_samples(spark, awkward), query(awkward, samples_sql.SAMPLES))
+
+
 def test_projection_is_fitted_on_the_training_samples(spark, small, expected):
     rows, train = project_samples(spark, small).collect(), part(expected, "train", "features")
     assert sorted(map(key, rows)) == sorted(expected)

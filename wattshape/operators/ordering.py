@@ -133,8 +133,12 @@ def _split_spans(values: DataFrame, spans: Sequence[Span]) -> dict[Span, list[Sp
         f" THEN {at * (BINS + 1)} + {_bin_sql(span)}"
         for at, span in enumerate(spans)
     )
-    binned = values.groupBy(F.expr(f"CASE {cases} ELSE -1 END").alias("bin"))
-    histogram = binned.agg(F.count("value"), F.min("value"), F.max("value")).collect()
+    binned = values.selectExpr(f"CASE {cases} ELSE -1 END AS bin", "value")
+    if sum(span.rows for span in spans) <= BINS:
+        # No more values are left than a histogram has bins, so each can be a bin of its own.
+        histogram = binned.where("bin >= 0").selectExpr("bin", "1", "value", "value").collect()
+    else:
+        histogram = binned.groupBy("bin").agg(F.count("value"), F.min("value"), F.max("value")).collect()
     parts = defaultdict(list)
     for bin_no, *summary in sorted(row for row in histogram if row.bin >= 0):
         span = spans[bin_no // (BINS + 1)]

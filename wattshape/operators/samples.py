@@ -9,15 +9,14 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions.times import week_id
 from wattshape.operators import households, joins, scaling, tax, weather
 from wattshape.operators.groups import latest_groups
-from wattshape.session import materialize, task_count
+from wattshape.session import Counted, materialize_counted, task_count
 from wattshape.sources.schemas import HOUSEHOLD_FEATURES
 
 SAMPLE_KEY = ["user_id", "sample_date"]
@@ -28,6 +27,9 @@ STATISTICS_PLACES = {"user": [], "tax": tax.TOWNSHIP, "weather": weather.SOURCE}
 # The fewest and the most households in one task; each stands for about a month of samples.
 _HOUSEHOLDS_PER_TASK = (200, 10_000)
 
+# So many weather days take about 50 MB.
+BROADCAST_DAYS = 100_000
+
 
 @dataclass(frozen=True)
 class SampleSettings:
@@ -84,14 +86,6 @@ class SampleSettings:
         return cls(**values | {name: date.fromisoformat(saved[name]) for name in ("start", "end") if name in saved})
 
 
-class Homes(NamedTuple):
-    """The usable households with their weather ``source``, and how to spread them evenly when they meet their days."""
-
-    rows: DataFrame
-    tasks: int | None
-    crowded_sources: dict[str, joins.HotKey]
-
-
 def statistics_report(of_users: DataFrame, of_townships: DataFrame, of_weather: DataFrame) -> DataFrame:
     """The three families of statistics as one table, with a row per family, city, place and attribute."""
     parts = [
@@ -130,34 +124,35 @@ def household_context(
     )
 
 
-def usable_homes(context: DataFrame, reports: DataFrame) -> Homes:
+def usable_homes(context: DataFrame, reports: DataFrame) -> Counted:
     """The households of a ``household_context`` that have all their features and a source among the weather reports."""
     placed = weather.with_source(context.where("is_complete AND tax_vector IS NOT NULL"), reports)
     usable = placed.where("source_level != 'none'").select(
         _source(), "user_id", "subset", "weekday_groups", F.concat("user_vector", "tax_vector").alias("home_vector")
     )
-    counter = Observation()
-    rows = materialize(usable.observe(counter, F.count("*").alias("homes")))
-    count = counter.get["homes"]
-    tasks = task_count(rows.sparkSession, count, *_HOUSEHOLDS_PER_TASK)
-    if tasks == 1:
-        return Homes(rows, None, {})
-    piece_rows = max(_HOUSEHOLDS_PER_TASK[0] // 2, count // (joins.PIECES_PER_TASK * tasks))
-    return Homes(rows, tasks, joins.find_hot_keys([rows], "source", piece_rows, tasks))
+    return materialize_counted(usable)
 
 
-def weather_days(smoothed: DataFrame, statistics: DataFrame, settings: SampleSettings) -> DataFrame:
+def weather_days(smoothed: DataFrame, statistics: DataFrame, settings: SampleSettings) -> Counted:
     """The valid days of every weather source, computed once for all that is read from them."""
-    return materialize(weather.day_vectors(smoothed, statistics, settings.measures, settings.context_scaling))
+    return materialize_counted(weather.day_vectors(smoothed, statistics, settings.measures, settings.context_scaling))
 
 
-def household_days(homes: Homes, days: DataFrame) -> DataFrame:
+def household_days(homes: Counted, days: Counted) -> DataFrame:
     """One sample per usable household and valid day of its weather. ``label`` is null if the weekday has no group.
 
-    The result is many times larger than its two materialised sides, but cheap to compute again.
+    The result is many times larger than its two materialised sides, but cheap to compute again. The days are broadcast
+    if they are few enough; otherwise the sources with most households are salted.
     """
-    sides = [homes.rows, days.select(_source(), "weather_date", "weather_vector")]
-    return joins.salted_join(sides, "source", homes.crowded_sources, homes.tasks).select(
+    tasks = task_count(homes.rows.sparkSession, homes.size, *_HOUSEHOLDS_PER_TASK)
+    of_source = days.rows.select(_source(), "weather_date", "weather_vector")
+    if days.size <= BROADCAST_DAYS:
+        joined = homes.rows.repartition(tasks, "user_id").join(F.broadcast(of_source), "source")
+    else:
+        piece_rows = max(_HOUSEHOLDS_PER_TASK[0] // 2, homes.size // (joins.PIECES_PER_TASK * tasks))
+        crowded = joins.find_hot_keys([homes.rows], "source", piece_rows, tasks)
+        joined = joins.salted_join([homes.rows, of_source], "source", crowded, tasks)
+    return joined.select(
         "user_id",
         F.col("weather_date").alias("sample_date"),
         "subset",

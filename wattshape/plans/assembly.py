@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshape.operators import households, samples, scaling, tax, weather
 from wattshape.operators.samples import SampleSettings
-from wattshape.session import concurrently, materialize
+from wattshape.session import Counted, concurrently, materialize
 from wattshape.sources.tables import load_table
 from wattshape.sources.workspace import Table, Workspace
 
@@ -80,7 +80,7 @@ class SampleAssembly:
         parts = concurrently(self.spark, self.household_vectors, self.labels, self.tax_vectors)
         return samples.household_context(*parts, self.settings.test_users_per_group)
 
-    def weather_days(self, reports: DataFrame) -> DataFrame:
+    def weather_days(self, reports: DataFrame) -> Counted:
         smoothed = materialize(weather.smooth(reports))
         return samples.weather_days(smoothed, self.weather_statistics(smoothed), self.settings)
 
@@ -93,7 +93,7 @@ class SampleAssembly:
         """The samples with and without a label, of all households or of one subset."""
         reports = self.weather_reports()
 
-        def homes() -> samples.Homes:
+        def homes() -> Counted:
             context = self.household_context()
             if subset:
                 context = context.where(F.col("subset") == subset)

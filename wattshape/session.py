@@ -8,11 +8,12 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Counted(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
+def materialize_counted(df: DataFrame) -> Counted:
+    """``materialize``, and count the rows on the way."""
+    counter = Observation()
+    return Counted(materialize(df.observe(counter, F.count("*").alias("rows"))), counter.get["rows"])
+
+
 def releasing_shuffles(df: DataFrame) -> DataFrame:
     """``df`` for one action, after which Spark frees its shuffle files instead of waiting for garbage collection."""
     with _SHUFFLE_CLEANUP_LOCK, configured(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):

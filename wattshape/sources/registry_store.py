@@ -47,6 +47,8 @@ class RegistryStore:
         """Enter the nested model rows that ``registry.admit`` accepts, and return all of them with the decision."""
         models = None if self.is_empty() else self.table("models")
         decided = materialize(registry.admit(requests, models))
+        # A checkpoint forgets that it is a single partition. Saying so again spares a few requests every shuffle.
+        decided = decided.coalesce(1) if decided.rdd.getNumPartitions() == 1 else decided
         accepted = decided.where("accepted").drop("accepted", "registered_id")
         new = registry.unnest(accepted)
         datasets = registry.first_of_each_name(new.datasets)
