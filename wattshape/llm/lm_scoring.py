@@ -1,8 +1,8 @@
 """The probability of whole documents under a recurrent language model that is trained on the corpus itself.
 
-The network in ``recurrent`` predicts symbols. The most frequent words have a symbol each. Any other word shares one with
-the words that end alike, and takes a part of its probability in proportion to its count in the corpus. So the model is a
-distribution over the whole vocabulary, however large, with a share left for unseen words.
+The network in ``recurrent`` predicts symbols. The most frequent words have a symbol each. Any other word shares one
+with the words that end alike, and takes a part of its probability in proportion to its count in the corpus. So the
+model is a distribution over the whole vocabulary, however large, with a share left for unseen words.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from wattshape.llm import ragged
 from wattshape.llm.frames import PORTION_BYTES, Columns, broadcast, in_portions, mapped, settled
 from wattshape.llm.recurrent import END, Network
 from wattshape.llm.words import Texts, Words, leading_bytes, scramble
-from wattshape.session import concurrently
+from wattshape.session import concurrently, full_width
 
 SMOOTHING = 0.5
 
@@ -40,8 +40,8 @@ _ENCODED = """doc_id bigint, ticket bigint, training boolean, symbols binary, n_
 class Training:
     """One pass over all training text, a part of it in each of ``stages``.
 
-    A stage deals its documents into shards of about ``shard_tokens`` by a hash, trains the current weights on each shard
-    and averages the results. The shards depend on the data alone, so the model is the same on any cluster.
+    A stage deals its documents into shards of about ``shard_tokens`` by a hash, trains the current weights on each
+    shard and averages the results. The shards depend on the data alone, so the model is the same on any cluster.
     """
 
     stages: int = 6
@@ -138,7 +138,8 @@ class Vocabulary:
         masses[1 : 1 + own] += frequencies[:own]
         np.subtract.at(masses[-_ENDINGS:], prints[:own] % _ENDINGS, frequencies[:own] + SMOOTHING)
         tokens, size = (sum(row[at] for row in by_ending) for at in (1, 2))
-        return cls(pd.Index(prints), np.append(frequencies, 0), least_count, own, int(masses[END]), tokens, size, masses)
+        texts = int(masses[END])
+        return cls(pd.Index(prints), np.append(frequencies, 0), least_count, own, texts, tokens, size, masses)
 
     def encode(self, texts: pa.Array) -> Columns:
         words = Texts.of(texts, lower=True).words()
@@ -171,12 +172,13 @@ def _fingerprints(words: Words) -> np.ndarray:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each ``word``, added up per batch before Spark sees a row. The null word is the end of a text."""
+    """The ``count`` of each ``word``, added up per batch first. The null word is the end of a text."""
 
     def count(rows: pa.RecordBatch) -> Columns:
-        parts = [_fingerprints(Texts.of(part["text"], lower=True).words()) for part in in_portions([rows], PORTION_BYTES)]
-        words, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return {"word": pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())]), "count": np.append(counts, len(rows))}
+        parts = (Texts.of(part["text"], lower=True).words() for part in in_portions([rows], PORTION_BYTES))
+        words, counts = np.unique(np.concatenate(list(map(_fingerprints, parts))), return_counts=True)
+        with_end = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
+        return {"word": with_end, "count": np.append(counts, len(rows))}
 
     by_batch = mapped(texts.select("text"), count, "word bigint, count bigint", _WHOLE_BATCH)
     return by_batch.groupBy("word").agg(F.sum("count").alias("count"))
@@ -194,10 +196,11 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _fit(encoded: DataFrame, vocabulary: Vocabulary, network: Network, schedule: Training) -> np.ndarray:
     weights = network.initial(vocabulary.masses)
     shards = max(1, math.ceil(vocabulary.tokens / schedule.stages / schedule.shard_tokens))
+    tasks = min(shards, full_width(encoded.sparkSession))
     for stage in range(schedule.stages):
         part = encoded.where(f"pmod(ticket, {schedule.stages}) = {stage}").select("ticket", "symbols").distinct()
-        dealt = part.withColumn("shard", F.expr(f"pmod(ticket DIV {schedule.stages}, {shards})"))
-        weights = _train_stage(dealt.repartition(shards, "shard"), weights, network, schedule)
+        dealt = part.withColumn("shard", F.expr(f"int(pmod(ticket DIV {schedule.stages}, {shards}))"))
+        weights = _train_stage(dealt.repartitionById(tasks, "shard"), weights, network, schedule)
     return weights
 
 
