@@ -10,7 +10,7 @@ PASSAGE, FOOTER = prose(50, 15), "\n".join(prose(seed, 8) for seed in (51, 52, 5
 
 
 def write_corpus(folder, texts, labels):
-    rows = [(doc_id, text, None, "web", text and len(text), "extra", "extra") for doc_id, text in texts]
+    rows = [(doc_id, text, None, "web", len(text or ""), "extra", "extra") for doc_id, text in texts]
     write_table(folder / "documents.parquet", DOCUMENTS, rows)
     write_table(folder / "labels.parquet", "doc_id bigint, quality int", labels)
     write_table(folder / "benchmark.parquet", "item_id bigint, text string", [(1, PASSAGE)])
