@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from wattshape.functions.columns import constant, named
-from wattshape.session import configured
+from wattshape.session import configured, materialize
 from wattshape.sources import files
 from wattshape.sources.workspace import Output
 
@@ -34,8 +34,9 @@ _HEADER_READERS = 8
 
 # A line that ends inside a quoted value, if it starts outside one.
 _LEAVES_VALUE_OPEN = r'''^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+\z'''
-# So many lines of values with line breaks are joined again. With more, their files are read by one task each.
+# Rows that span lines are joined again within these bounds. Beyond them, their files are read by one task each.
 MAX_JOINED_LINES = 10_000
+_MAX_LISTED_FILES = 1_000
 
 
 def read_csv(
@@ -138,12 +139,14 @@ def _scan(
 
 def _scan_in_splits(spark: SparkSession, paths: list[str], header: str, types: Sequence[DataType]) -> DataFrame:
     """``_scan`` with large files shared between tasks. Only a line with an odd number of quotes can break a row."""
-    suspects = _lines(spark, paths).where("odd_quotes").select("path").distinct().take(MAX_JOINED_LINES)
-    if len(suspects) in (0, MAX_JOINED_LINES):
+    suspects = _lines(spark, paths).where("odd_quotes").select("path").distinct().take(_MAX_LISTED_FILES)
+    if len(suspects) in (0, _MAX_LISTED_FILES):
         return _scan(spark, paths, header, types, "UTF-8", whole=bool(suspects))
     uris = [row.path for row in suspects]
     plain = _scan(spark, paths, header, types, "UTF-8", whole=False).where(~F.col("path").isin(uris))
-    lines = _lines(spark, paths).where(F.col("path").isin(uris)).withColumn("line_no", F.monotonically_increasing_id())
+    of_suspects = _lines(spark, paths).where(F.col("path").isin(uris))
+    # The numbers of the lines depend on the splits, and those on the executors that there are at the time.
+    lines = materialize(of_suspects.withColumn("line_no", F.monotonically_increasing_id()))
     first_line_of = _broken_rows(lines)
     if first_line_of is None or any(_header_line(spark, urllib.parse.unquote(uri), "UTF-8") != header for uri in uris):
         return plain.union(_scan(spark, paths, header, types, "UTF-8").where(F.col("path").isin(uris)))
