@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import gzip
 import io
+import shutil
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,9 +80,10 @@ def test_a_revisit_names_the_record_that_has_its_payload(spark, frame, out):
 def test_a_payload_that_was_altered_is_an_error(spark, frame, tmp_path):
     archive_records(frame("header binary, payload binary", [(b"h", b"true"), (b"h", None)]), f"{tmp_path}/good")
     assert bag(restore_records(spark, f"{tmp_path}/good"), "payload") == bag([(b"true",), (b"",)])
-    spark.read.parquet(f"{tmp_path}/good/headers").write.parquet(f"{tmp_path}/bad/headers")
-    payloads = spark.read.parquet(f"{tmp_path}/good/payloads")
-    payloads.withColumn("payload", F.lit(b"else")).write.parquet(f"{tmp_path}/bad/payloads")
+    shutil.copytree(tmp_path / "good", tmp_path / "bad", ignore=shutil.ignore_patterns("*.crc"))
+    (part,) = (tmp_path / "bad/payloads").rglob("*.parquet")
+    stored = pq.ParquetFile(part).read()
+    pq.write_table(stored.drop_columns("payload").append_column("payload", [[b"else"]]), part)
     with pytest.raises(Exception, match="has lost the payload"):
         restore_records(spark, f"{tmp_path}/bad").collect()
 

@@ -1,17 +1,24 @@
 """A content-addressed web archive: each payload once under its SHA-256, and the exact header of every record beside it.
 
 An archive is a folder with two Parquet tables, ``payloads`` and ``headers``, which share the column ``address``.
+Both are divided into volumes by the leading bits of the address, and each volume can be restored without the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshape.llm.frames import settled
 from wattshape.session import releasing_shuffles
+from wattshape.sources.workspace import read_json_document, write_json_document
+
+VOLUMES = 4
+_VOLUME_COLUMN = "address_volume"
 
 # The profile that the WARC standard defines for a revisit with an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -19,9 +26,10 @@ _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 
 
 def archive_records(records: DataFrame, folder: str) -> None:
-    """Store records (``header``, ``payload``) as a new archive. Other columns but ``address`` stay with the headers.
+    """Store records (``header``, ``payload``) as a new archive.
 
-    A null payload is empty. Repeated rows stay repeated, at the cost of their headers.
+    Other columns stay with the headers, except ``address`` and ``address_volume``. A null payload is empty. Repeated
+    rows stay repeated, at the cost of their headers.
     """
     payload = F.coalesce("payload", F.lit(b""))
     _store(records.withColumn("address", _address(payload)).drop("payload"), records.select(payload), folder)
@@ -57,9 +65,9 @@ def archive_pages(pages: DataFrame, folder: str, captured: datetime, revisit_byt
     _store(headers.select(_header(captured).alias("header"), address.alias("address")), pages.select(payload), folder)
 
 
-def restore_records(spark: SparkSession, folder: str) -> DataFrame:
+def restore_records(spark: SparkSession, folder: str, volumes: Sequence[int] = range(VOLUMES)) -> DataFrame:
     """The records of an archive as they were stored. A payload that is missing or altered is an error."""
-    headers, payloads = (spark.read.parquet(f"{folder}/{name}") for name in ("headers", "payloads"))
+    headers, payloads = (_read(spark, f"{folder}/{name}", volumes) for name in ("headers", "payloads"))
     sound = payloads.where(_address(F.col("payload")) == F.col("address"))
     failure = F.raise_error(F.concat(F.lit(f"{folder} has lost the payload "), F.hex("address")))
     empty = F.col("address") == _address(F.lit(b""))
@@ -75,7 +83,15 @@ def _store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
     verified = F.when(same, F.first("payload")).otherwise(F.raise_error(F.lit("different payloads have one SHA-256")))
     distinct = addressed.groupBy("address").agg(verified.alias("payload"))
     for name, table in (("payloads", distinct), ("headers", headers)):
-        releasing_shuffles(table).write.parquet(f"{folder}/{name}", compression="zstd")
+        volume = F.expr(f"int(conv(hex(substring(address, 1, 1)), 16, 10)) * {VOLUMES} DIV 256")
+        writer = releasing_shuffles(table.withColumn(_VOLUME_COLUMN, volume)).write.partitionBy(_VOLUME_COLUMN)
+        writer.parquet(f"{folder}/{name}", compression="zstd")
+        write_json_document(table.sparkSession, f"{folder}/{name}/_schema.json", table.schema.jsonValue())
+
+
+def _read(spark: SparkSession, path: str, volumes: Sequence[int]) -> DataFrame:
+    schema = StructType.fromJson(read_json_document(spark, f"{path}/_schema.json")).add(_VOLUME_COLUMN, "integer")
+    return spark.read.schema(schema).parquet(path).where(F.col(_VOLUME_COLUMN).isin(*volumes)).drop(_VOLUME_COLUMN)
 
 
 def _address(payload: Column) -> Column:

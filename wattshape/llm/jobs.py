@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshape.llm import warc
-from wattshape.llm.archive import archive_pages, restore_records
+from wattshape.llm.archive import VOLUMES, archive_pages, restore_records
 from wattshape.llm.binary_files import list_files
 from wattshape.llm.decontamination import mark_contamination
 from wattshape.llm.language_id import fit_language_model, identify_languages
@@ -90,7 +90,9 @@ def archive_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     folder = new_run_folder(Workspace(spark, out_dir).root)
     archive_pages(load_table(spark, data_dir, "pages"), f"{folder}/archive", datetime.now(UTC))
-    warc.write_warc_files(restore_records(spark, f"{folder}/archive"), f"{folder}/warc")
+    # One volume at a time, so that the executors' disks never hold more than a part of the payloads.
+    for volume in range(VOLUMES):
+        warc.write_warc_files(restore_records(spark, f"{folder}/archive", [volume]), f"{folder}/warc/{volume}")
     record_type = warc.field("WARC-Type")
     # A response is measured. A revisit has no payload, and states the size and the digest of the one it stands for.
     size = F.when(record_type == "response", F.length("payload")).otherwise(warc.field("Content-Length", http=True))
