@@ -8,8 +8,8 @@ import pytest
 
 from tests.support import day_of_readings, exported_text, given_tables, query, rows_of, write_tables
 from wattshape.learning import kmeans
-from wattshape.operators.profiles import SLOT_COLUMNS
-from wattshape.plans import clustering, groups, profiles_sql
+from wattshape.operators.profiles import DAY_LOADS, SLOT_COLUMNS
+from wattshape.plans import clustering, groups, groups_sql, profiles_sql
 from wattshape.sources.workspace import Workspace
 
 DAY = date(2018, 7, 9)
@@ -81,6 +81,19 @@ def test_reports_and_exports_follow_a_newly_trained_model(spark, small, out):
         assert sorted(wide) == sorted(row[curve] for row in workspace.table(name).read().collect())
 
 
+def test_the_wide_exports_read_back_unchanged(spark, awkward):
+    lines = {(row.export_name, row.row_key): row[2:] for row in groups.export_cluster_results(spark, awkward).collect()}
+    latest = "SELECT arg_max(centers, reporttime) FROM cluster_models WHERE model_name = 'km_model'"
+    centers = np.round(query(awkward, latest)[0][0].as_py(), 2).tolist()
+    expected = {("centers", str(at)): (at, center, None, None, None) for at, center in enumerate(centers)}
+    for day in query(awkward, groups_sql.ASSIGNED_DAYS).to_pylist():
+        expected["labelled_days", day["uuid"]] = (day["group_id"], day["profile"], *map(day.get, DAY_LOADS))
+    for row in query(awkward, profiles_sql.WEEKDAY_PROFILES).to_pylist():
+        loads = (row[f"avg_{load}"] for load in DAY_LOADS)
+        expected["weekday_profiles", f"{row['user_id']}_{row['week_id']}"] = (None, row["profile"], *loads)
+    assert lines == expected
+
+
 def test_selection_refines_every_start(spark, small, monkeypatch):
     points = curves(small)
     stuck = np.vstack([points.mean(axis=0), np.full(96, 1e6)])

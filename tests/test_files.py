@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, day_of_readings, exported_text, query, rows_of, write_tables
+from wattshape.functions.times import STANDARD_FORMAT
 from wattshape.plans import households_sql
 from wattshape.plans.context import merge_tax_files
 from wattshape.plans.exploration import export_dataset
 from wattshape.plans.households import convert_legacy_survey
 from wattshape.plans.profiles import build_day_profiles, merge_late_deliveries
-from wattshape.plans.readings import ingest_deliveries
+from wattshape.plans.readings import ingest_deliveries, parse_report_times
 from wattshape.sources import csv_files, json_files, schemas
 from wattshape.sources.csv_files import export_csv, legacy_encodings, read_csv
 from wattshape.sources.tables import load_table
@@ -150,12 +151,23 @@ def test_times_in_another_format_give_the_same_days(spark, tmp_path, out):
     expected = rows_of(build_day_profiles(spark, write_tables(tmp_path / "standard", meter_readings=day)))
     other = write_tables(tmp_path / "other", meter_readings=slashed[:90] + day[90:])
     assert len(expected) == 1 and build_day_profiles(spark, other).isEmpty()
-    assert rows_of(build_day_profiles(spark, other, time_format="dd/MM/yyyy HH.mm")) == expected
+    assert rows_of(build_day_profiles(spark, other, time_formats=["dd/MM/yyyy HH.mm", STANDARD_FORMAT])) == expected
+    assert build_day_profiles(spark, other, time_formats=["dd/MM/yyyy HH.mm"]).isEmpty()
     write_csv(tmp_path / "in/2018-03-11/a.csv", [("user_id", "channelid", "reporttime", "w", "sent"), *slashed])
-    ingest_deliveries(spark, str(tmp_path / "in"), out, time_format="dd/MM/yyyy HH.mm")
+    ingest_deliveries(spark, str(tmp_path / "in"), out, time_formats=["dd/MM/yyyy HH.mm"])
     assert rows_of(build_day_profiles(spark, out)) == expected
 
 
+def test_a_time_format_accepts_nothing_that_is_short_padded_or_impossible(spark, tmp_path):
+    good = "2018/03/11 02:30:00"
+    # Times damaged on purpose, made up for the test.
+    bad = [None, "", f" {good}", f"{good} ", f"{good} Z", f"+{good}", f"-{good}", good[:-3], good.replace("2", "２")]
+    bad += ["2018/06/31 00:00:00", "2018/7/01 00:00:00", "2018/07/01 24:00:00", "0000/01/01 00:00:00"]
+    folder = write_tables(tmp_path, meter_readings=[{"reporttime": text} for text in [good, *bad]])
+    parsed = rows_of(parse_report_times(spark, folder).select("reported_at", "format_no"))
+    assert parsed == [(None, None)] * len(bad) + [(datetime(2018, 3, 11, 2, 30), 2)]
+
+
 def test_all_columns_of_the_tax_files_are_kept(spark, tmp_path, out):
     header = ("鄉鎮市區", "村里", "納稅單位", "綜合所得總額", "平均數", "中位數", "標準差")
     write_csv(tmp_path / "in/甲市_101.csv", [header, ("東區", "合計", 7, 21, 3.0, 2.5, "1.20")], "utf-8-sig")

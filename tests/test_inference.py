@@ -272,7 +272,7 @@ def test_product_search_accepts_exactly_the_improvements(spark, small, expected,
     assert [row[1:3] for row in trials] == [(a, b) for at, a in enumerate(names) for b in names[at:]]
 
     answers = query(small, "FROM household_survey ORDER BY row_no").to_pandas()
-    products = np.column_stack([answers[row.feature_a] * answers[row.feature_b] for row in trials])
+    products = np.column_stack([answers[row.feature_a].mul(answers[row.feature_b], fill_value=0) for row in trials])
     low, high = np.nanmin(products, axis=0), np.nanmax(products, axis=0)
     scaled = (products - low) / np.where(low < high, high - low, 1)
     first = dict(zip(answers.user_id[::-1], scaled[::-1], strict=True))
@@ -284,10 +284,13 @@ def test_product_search_accepts_exactly_the_improvements(spark, small, expected,
         if row.accepted:
             best, kept = row.score, [*kept, 77 + row.trial_no]
 
-    stored = Experiment(spark, small, out, "next", SampleSettings(reuse="product_search")).samples().collect()
-    assert len(kept) > 78 and len(stored) == len(expected)
-    for row in stored:
-        assert row.features == pytest.approx([widened[key(row)]["features"][at] for at in kept[78:] + kept[:78]])
+    applied = feature_search.apply_feature_products(spark, small, out).collect()
+    names = [f"{row.feature_a}*{row.feature_b}" for row in trials if row.accepted]
+    assert names and len(applied) == len(expected)
+    assert load_table(spark, out, "households_with_products").columns[-len(names) :] == names
+    for row in applied:
+        assert row.products == names and len(row.features) == 78
+        assert row.features + row.product_features == pytest.approx([widened[key(row)]["features"][at] for at in kept])
     trained = classifiers.train_svm(spark, small, out, settings=SampleSettings(reuse="product_search"))
     tested = evaluation.evaluate_svm(spark, small, out)
     assert rows_of(trained.where("subset = 'test'").drop("subset")) == rows_of(tested.drop("accuracy", "macro_f1"))

@@ -7,8 +7,8 @@ import pytest
 
 from tests.support import assert_same_rows, query, rows_of
 from wattshape.plans import maintenance
-from wattshape.plans.households import export_household_table, upload_survey
-from wattshape.plans.households_sql import SURVEY
+from wattshape.plans.households import export_household_table, publish_survey, upload_survey
+from wattshape.plans.households_sql import PUBLISHED_HOUSEHOLDS, SURVEY
 from wattshape.session import collect_at_most, materialize, shared_folder
 from wattshape.sources.tables import list_tables, load_table
 from wattshape.sources.workspace import Workspace
@@ -91,10 +91,18 @@ def test_tables_are_found_as_csv_as_job_output_and_in_the_catalog(spark, frame,
 
 
 def test_a_published_table_replaces_the_last_one_in_the_catalog(spark, frame, out):
+    frame(PAIRS, [(0, "not ours")]).write.saveAsTable("default.published")
     for rows in ([(1, "old")], [(2, "new")]):
         Workspace(spark, out).table("published").replace(frame(PAIRS, rows))
         maintenance.publish_table(spark, out, dataset="published", database="default")
         assert rows_of(load_table(spark, "catalog:default", "published")) == rows
+    (backup,) = spark.catalog.listTables("default", "published_backup_*")
+    assert rows_of(spark.table(backup.name)) == [(0, "not ours")]
+
+
+def test_the_household_table_can_be_built_from_the_published_survey(spark, small, out):
+    spark.sql("CREATE NAMESPACE homes")
+    assert_same_rows(publish_survey(spark, small, out, namespace="homes"), query(small, PUBLISHED_HOUSEHOLDS))
 
 
 def test_an_uploaded_survey_is_found_by_the_jobs_that_read_its_tables(spark, small, out):

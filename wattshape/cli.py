@@ -20,6 +20,7 @@ from wattshape.plans import (
     classifiers,
     clustering,
     context,
+    end_to_end,
     estimation,
     evaluation,
     exploration,
@@ -38,6 +39,7 @@ from wattshape.streaming import jobs as streams
 
 JOBS = (
     readings.ingest_deliveries,
+    readings.parse_report_times,
     readings.extract_readings,
     readings.extract_study_fortnight,
     readings.quarter_hour_means,
@@ -58,12 +60,14 @@ JOBS = (
     groups.refresh_group_relation,
     groups.merge_group_relation,
     groups.label_days,
+    groups.export_cluster_results,
     groups.group_sizes,
     groups.flag_unusual_days,
     groups.group_energy_error,
     groups.score_group_assignment,
     groups.estimate_township_loads,
     households.upload_survey,
+    households.publish_survey,
     households.survey_bills,
     households.convert_legacy_survey,
     households.export_household_table,
@@ -71,6 +75,7 @@ JOBS = (
     households.household_vectors,
     households.locate_sites,
     context.merge_tax_files,
+    context.merge_all_tax_columns,
     context.scale_township_income,
     context.township_income_vectors,
     context.smooth_weather,
@@ -95,15 +100,19 @@ JOBS = (
     classifiers.train_binary_classifiers,
     anomaly.train_anomaly_models,
     anomaly.train_custom_models,
+    evaluation.train_model,
     evaluation.evaluate_model,
     evaluation.evaluate_svm,
     evaluation.evaluate_network,
     evaluation.evaluate_anomaly_models,
     feature_search.eliminate_features,
     feature_search.search_feature_products,
+    feature_search.apply_feature_products,
     estimation.estimate_load_profiles,
     estimation.estimate_with_classifier,
     estimation.check_estimates_against_meters,
+    end_to_end.estimate_from_readings,
+    end_to_end.compare_models,
     exploration.list_datasets,
     exploration.preview_dataset,
     exploration.profile_attributes,
@@ -129,6 +138,7 @@ JOBS = (
     registry.list_layers,
     registry.list_training_datasets,
     registry.list_evaluations,
+    registry.list_scores,
     registry.list_choices,
     maintenance.list_versions,
     maintenance.restore_backup,

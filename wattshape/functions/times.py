@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wattshape.functions.columns import quote
 
+STANDARD_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 
 def exact_time(column: str) -> Column:
     """The time in a text column, or null unless it is a real time written exactly as ``yyyy-MM-dd HH:mm:ss``.
@@ -26,11 +28,14 @@ def exact_time(column: str) -> Column:
     return F.expr(f"IF({separators} AND {ends}, try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 
-def standard_time_text(column: str, time_format: str) -> Column:
-    """Text in a Spark datetime pattern, rewritten as ``exact_time`` wants it; null if it does not fit the pattern."""
+def time_in_format(column: str, time_format: str) -> Column:
+    """The time in a text column, or null unless all of it is a real time in a Spark datetime pattern."""
+    if time_format == STANDARD_FORMAT:
+        return exact_time(column)
     # Reading the time as UTC keeps the daylight-saving gaps of the session's zone out of it.
     instant = F.try_to_timestamp(F.concat(F.col(quote(column)), F.lit(" Z")), F.lit(f"{time_format} X"))
-    return (time_literal("1970-01-01") + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")).cast("string")
+    moment = time_literal("1970-01-01") + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
+    return F.when(F.year(moment).between(1, 9999), moment)
 
 
 def time_literal(moment: date | str) -> Column:

@@ -104,8 +104,9 @@ def training_coverage(households: DataFrame, relation: DataFrame) -> DataFrame:
 
 
 def first_answers(survey: DataFrame) -> DataFrame:
-    """The first survey row of every household with an id."""
-    in_file_order = Window.partitionBy("user_id").orderBy("row_no")
+    """The first row of every household with an id: in the order of the file, or else the smallest by its columns."""
+    order = ["row_no"] if "row_no" in survey.columns else [named(name).asc_nulls_last() for name in survey.columns]
+    in_file_order = Window.partitionBy("user_id").orderBy(*order)
     answers = survey.where("user_id IS NOT NULL").withColumn("_answer", F.row_number().over(in_file_order))
     return answers.where("_answer = 1").drop("_answer")
 
@@ -132,22 +133,23 @@ def pair_products(survey: DataFrame, pairs: Sequence[Sequence[str]], ranges: Dat
     """Per household, as ``extra``: the product of each pair of columns, scaled to 0..1; a constant one gives 0."""
     scales = [(low or 0, high - low if low != high else 1) for _, low, high in sorted(ranges.collect())]
     scaled = F.zip_with(_products(pairs), vectors.matrix_literal(scales), lambda x, scale: (x - scale[0]) / scale[1])
-    return first_answers(_factors(survey, pairs)).select("user_id", scaled.alias("extra"))
+    return first_answers(survey).select("user_id", scaled.alias("extra"))
 
 
 def product_ranges(survey: DataFrame, pairs: Sequence[Sequence[str]]) -> DataFrame:
     """The ``low`` and ``high`` of each product over all answers, by its ``pos`` among the pairs."""
-    products = _factors(survey, pairs).select(F.posexplode(_products(pairs)))
+    products = survey.select(F.posexplode(_products(pairs)))
     return products.groupBy("pos").agg(F.min("col").alias("low"), F.max("col").alias("high"))
 
 
-def _factors(survey: DataFrame, pairs: Sequence[Sequence[str]]) -> DataFrame:
-    names = dict.fromkeys(itertools.chain(*pairs))
-    return survey.selectExpr("row_no", "user_id", *(f"{number_sql(name)} AS {quote(name)}" for name in names))
+def _products(pairs: Sequence[Sequence[str]]) -> Column:
+    return F.expr("array(" + ", ".join(itertools.starmap(product_sql, pairs)) + ")")
 
 
-def _products(pairs: Sequence[Sequence[str]]) -> Column:
-    return F.expr("array(" + ", ".join(f"{quote(a)} * {quote(b)}" for a, b in pairs) + ")")
+def product_sql(left: str, right: str) -> str:
+    """SQL for the product of two columns. One missing factor counts as 0; two give null."""
+    a, b = number_sql(left), number_sql(right)
+    return f"coalesce({a} * {b}, 0 * coalesce({a}, {b}))"
 
 
 def site_coordinates(sites: DataFrame, districts: DataFrame) -> DataFrame:

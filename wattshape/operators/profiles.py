@@ -24,6 +24,7 @@ MAX_EMPTY_SLOTS = 2
 WATT_SLOTS_PER_KWH = 1000 * SLOTS_PER_HOUR
 WEEKDAY_KEY = ["user_id", "week_id"]
 DAY_LOADS = ("max_load", "min_load", "total_load")
+DAY_NAME = "concat(user_id, '_', replace(string(load_date), '-'))"
 SLOT_COLUMNS = tuple(f"{slot}-th" for slot in range(1, SLOTS + 1))
 
 # The reasons for dropping a day, in the order in which they are tried.
@@ -76,7 +77,7 @@ def clean_days(measured: DataFrame, *kept: str) -> DataFrame:
         .selectExpr(*DAY_KEY, f"{_FILLED_LEVELS} AS levels", *kept)
         .selectExpr(
             *DAY_KEY,
-            "concat(user_id, '_', replace(string(load_date), '-')) AS uuid",
+            f"{DAY_NAME} AS uuid",
             "transform(levels, level -> level / 100) AS profile",
             "array_max(levels) / 100 AS max_load",
             "array_min(levels) / 100 AS min_load",

@@ -7,16 +7,18 @@ is rounded to even.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshape.functions.columns import number
-from wattshape.functions.times import exact_time, standard_time_text
+from wattshape.functions.times import STANDARD_FORMAT, exact_time, time_in_format
 
 WHOLE_HOME_CHANNEL = 0
 MAX_WATTS = 10_000.0
+TIME_FORMATS = (STANDARD_FORMAT,)
 SLOT_MINUTES = 15
 SLOTS_PER_HOUR = 60 // SLOT_MINUTES
 SLOTS = 24 * SLOTS_PER_HOUR
@@ -29,11 +31,23 @@ DAY_KEY = ["user_id", "load_date"]
 STRETCH_KEY = [*DAY_KEY, "stretch"]
 
 
-def with_standard_times(readings: DataFrame, time_format: str | None) -> DataFrame:
-    """Rewrite each ``reporttime`` that fits a pattern such as ``yyyy/M/d H:mm`` to the standard form."""
-    if time_format is None:
+def with_parsed_times(readings: DataFrame, column: str, time_formats: Sequence[str]) -> DataFrame:
+    """Add ``reported_at`` by the first of the formats that fits, and its ``format_no`` from 1, or two nulls."""
+    unknown = {"reported_at": F.lit(None).cast("timestamp_ntz"), "format_no": F.lit(None).cast("int")}
+    rows = readings.withColumns(unknown)
+    for position, time_format in enumerate(time_formats, start=1):
+        rows = rows.withColumn("reported_at", F.coalesce("reported_at", time_in_format(column, time_format)))
+        rows = rows.withColumn("format_no", F.expr(f"coalesce(format_no, IF(reported_at IS NULL, NULL, {position}))"))
+    return rows
+
+
+def with_standard_times(readings: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Make exactly those times readable for the other operators that fit one of the formats."""
+    if tuple(time_formats) == TIME_FORMATS:
         return readings
-    return readings.withColumn("reporttime", F.coalesce(standard_time_text("reporttime", time_format), "reporttime"))
+    parsed = F.coalesce(*(time_in_format("reporttime", time_format) for time_format in time_formats))
+    unreadable = F.when(exact_time("reporttime").isNull(), F.col("reporttime"))
+    return readings.withColumn("reporttime", F.coalesce(parsed.cast("string"), unreadable))
 
 
 def whole_home_readings(readings: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

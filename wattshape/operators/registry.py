@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshape.functions.times import minute_text
@@ -90,6 +90,16 @@ def network_layers(registry: RegistryTables) -> DataFrame:
     return registry.layers.join(registry.models.where(F.col("model_type") != SVM), "model_id", "left_semi")
 
 
+def recorded_scores(registry: RegistryTables) -> DataFrame:
+    """Every evaluation that had samples, numbered per model in the order of recording, beside its model's entry."""
+    number = F.row_number().over(Window.partitionBy("model_id").orderBy("created_time", "accuracy", "f1_score"))
+    scores = registry.evaluations.select("model_id", number.alias("evaluation_no"), "accuracy", "f1_score")
+    models = registry.models.withColumnRenamed("accuracy", "registered_accuracy")
+    entry = ["model_type", "model_description", "created_user", "model_id", "dataset_id", "registered_accuracy"]
+    scored = models.join(scores.where("accuracy IS NOT NULL"), "model_id")
+    return scored.select("model_name", "customer_group", "evaluation_no", *entry, "accuracy", "f1_score")
+
+
 def pick_lists(registry: RegistryTables, cluster_models: DataFrame) -> DataFrame:
     """The ids and names from which a user chooses, with the list that each belongs to."""
     no_id, no_name = F.lit(None).cast("bigint"), F.lit(None).cast("string")

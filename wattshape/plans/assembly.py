@@ -49,9 +49,9 @@ class SampleAssembly:
         self.settings, self.scales = settings, scales
 
     def households(self) -> DataFrame:
-        """The table of household features. A refreshed one has no file order, so its rows are ordered by content."""
+        """The table of household features."""
         if self.settings.refreshed_inputs:
-            return self.workspace.table("household_table").read().withColumn("row_no", F.xxhash64("*"))
+            return self.workspace.table("household_table").read()
         return load_table(self.spark, self.data_dir, "household_survey")
 
     def labels(self) -> DataFrame:
@@ -84,10 +84,8 @@ class SampleAssembly:
         smoothed = materialize(weather.smooth(reports))
         return samples.weather_days(smoothed, self.weather_statistics(smoothed), self.settings)
 
-    def household_products(self) -> DataFrame:
-        table, pairs = self.households(), self.settings.products
-        ranges = self.scales.fit_or_reuse("product", households.product_ranges(table, pairs))
-        return households.pair_products(table, pairs, ranges)
+    def product_ranges(self) -> DataFrame:
+        return self.scales.fit_or_reuse("product", households.product_ranges(self.households(), self.settings.products))
 
     def household_days(self, subset: str | None = None) -> DataFrame:
         """The samples with and without a label, of all households or of one subset."""
@@ -98,8 +96,8 @@ class SampleAssembly:
             if subset:
                 context = context.where(F.col("subset") == subset)
             if self.settings.products:
-                context = context.join(self.household_products(), "user_id")
-                context = context.withColumn("user_vector", F.concat("extra", "user_vector"))
+                products = households.pair_products(self.households(), self.settings.products, self.product_ranges())
+                context = context.join(products, "user_id").withColumn("user_vector", F.concat("extra", "user_vector"))
             return samples.usable_homes(context, reports)
 
         return samples.household_days(*concurrently(self.spark, homes, partial(self.weather_days, reports)))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshape.functions.columns import named
 from wattshape.operators import households, scaling, tax, weather
 from wattshape.operators.samples import SampleSettings
 from wattshape.session import materialize
@@ -32,12 +34,34 @@ def merge_tax_files(spark: SparkSession, files_dir: str, out_dir: str | None = N
     lines = read_csv(
         spark, paths, schemas.TAX_LINE, aliases=schemas.TAX_ALIASES, keep_others=True, path_column="file_name"
     )
-    named = lines.withColumn("file_name", F.try_url_decode(F.substring_index("file_name", "/", -1)))
-    merged = tax.with_city_and_year(workspace.table("income_tax").replace(named))
+    merged = tax.with_city_and_year(workspace.table("income_tax").replace(_with_file_name(lines)))
     export_csv(merged, workspace.export("income_tax"), byte_order_mark=True)
     return merged
 
 
+def merge_all_tax_columns(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge ``<city>_<year>.csv`` files whose headers change over the years, knowing only those of the two places.
+
+    Exports ``income_tax_all_columns`` with every column of any file under its own header, and returns one row per line
+    and header. The ``amount`` is null where the cell is no number or the file lacks the column.
+    """
+    names = [name for name in files.names_in(spark, files_dir) if re.fullmatch(r"[^\W\d_]+_[0-9]{1,4}\.csv", name)]
+    places = {header: name for header, name in schemas.TAX_ALIASES.items() if name in ("township", "village")}
+    known = ", ".join(f"`{header}` string" for header in places)
+    lines = read_csv(spark, [f"{files_dir}/{name}" for name in names], known, keep_others=True, path_column="file_name")
+    wide = materialize(tax.with_city_and_year(_with_file_name(lines)))
+    export_csv(wide, Workspace(spark, out_dir).export("income_tax_all_columns"), byte_order_mark=True)
+    keys = ["city", "tax_year", *places]
+    amounts = {header: F.nanvl(named(header).try_cast("double"), F.lit(None)) for header in wide.drop(*keys).columns}
+    cells = F.create_map(*(part for header, amount in amounts.items() for part in (F.lit(header), amount)))
+    long = wide.select(*keys, F.explode(cells.cast("map<string, double>")).alias("header", "amount"))
+    return long.withColumnsRenamed(places)
+
+
+def _with_file_name(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("file_name", F.try_url_decode(F.substring_index("file_name", "/", -1)))
+
+
 def scale_township_income(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every tax line with its incomes scaled within its township. The scales are stored as ``tax_statistics``."""
     lines = tax.township_lines(load_table(spark, data_dir, "income_tax"))

@@ -33,6 +33,13 @@ VALIDATION_SHARE = 0.1
 _NO_SAMPLES = "there are no training samples; the sample audit tells why for each household"
 
 
+class NameTakenError(ValueError):
+    """A training was refused because another model is registered under its name."""
+
+    def __init__(self, name: str):
+        super().__init__(f"a different model is registered as {name!r}; train this one under another name")
+
+
 class ModelEntry(NamedTuple):
     """What the registry records about one trained model."""
 
@@ -148,7 +155,7 @@ class Experiment:
             same_samples = len(old) == len(new) and np.allclose(old, new, rtol=0, atol=1e-9)
             if same_samples and saved["recipe"]["options"] == recipe["options"]:
                 return saved
-        raise ValueError(f"a different model is registered as {self.name!r}; train this one under another name")
+        raise NameTakenError(self.name)
 
     def _reuse(self, source: Workspace) -> None:
         saved = source.document(SAMPLES).load()
@@ -223,11 +230,16 @@ def _read_samples(store: Workspace, versions: Mapping[str, int]) -> DataFrame:
     return train.unionByName(test)
 
 
-def latest_workspace(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """The workspace of this session's last finished experiment on ``data_dir`` with this name and no ``out_dir``."""
+def latest_workspace(spark: SparkSession, data_dir: str, name: str, last_part: str | None = None) -> str | None:
+    """The workspace of this session's last finished experiment on ``data_dir`` with this name and no ``out_dir``.
+
+    An experiment is finished when it has registered a model or, if it makes none, has saved its ``last_part``.
+    """
     parent = _default_parent(spark, data_dir, name)
-    runs = (f"{parent}/{run}" for run in reversed(files.names_in(spark, parent)))
-    return next((run for run in runs if not RegistryStore(Workspace(spark, run)).is_empty()), None)
+    for run in (Workspace(spark, f"{parent}/{folder}") for folder in reversed(files.names_in(spark, parent))):
+        if run.experiment(name).document(last_part).exists() if last_part else not RegistryStore(run).is_empty():
+            return run.root
+    return None
 
 
 def _default_parent(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -14,14 +14,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshape.functions.columns import nan_to_null
+from wattshape.functions.columns import nan_to_null, text_array
 from wattshape.learning.moments import discriminant, with_predictions
-from wattshape.operators import metrics
-from wattshape.operators.samples import SampleSettings
-from wattshape.plans.experiment import Experiment, class_moments
+from wattshape.operators import households, metrics
+from wattshape.operators.samples import SAMPLE_KEY, SampleSettings
+from wattshape.plans.experiment import Experiment, class_moments, latest_workspace
 from wattshape.session import concurrently, local_frame, materialize
 from wattshape.sources.schemas import APPLIANCE_COUNTS, CUSTOMER_FEATURES
 
+SEARCH_NAME, PRODUCTS = "product_search", "products"
+
 
 class Trials:
     """Scores choices of feature positions by the macro F1 of their classifier on the test samples."""
@@ -75,13 +77,14 @@ def search_feature_products(
     out_dir: str | None = None,
     *,
     factors: Sequence[str] = CUSTOMER_FEATURES + APPLIANCE_COUNTS,
+    model_name: str = SEARCH_NAME,
     settings: SampleSettings | None = None,
 ) -> DataFrame:
     """Try the product of each pair of ``factors`` in turn, keeping those that raise the score; list all trials.
 
-    The samples with the accepted products are stored, and any training takes them with ``reuse="product_search"``.
+    The accepted pairs and their ranges are stored under the model name, for ``apply_feature_products``.
     """
-    experiment = Experiment(spark, data_dir, out_dir, "product_search", settings)
+    experiment = Experiment(spark, data_dir, out_dir, model_name, settings)
     if not set(factors) <= set(experiment.settings.household_features):
         raise ValueError(f"factors must be among the household features {experiment.settings.household_features}")
     plain = dataclasses.replace(experiment.settings, products=())
@@ -106,6 +109,34 @@ def search_feature_products(
         if scores[at] > best:
             kept, best, scores = [*kept, at], scores[at], {}
     accepted = with_products(experiment.name, [pairs[at] for at in kept if at < len(pairs)])
-    accepted.store_samples(accepted.samples())
+    if accepted.settings.products:
+        accepted.assembly.product_ranges()
+    accepted.save(PRODUCTS)
     schema = "trial_no int, feature_a string, feature_b string, score double, accepted boolean"
     return local_frame(spark, report, schema)
+
+
+def apply_feature_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = SEARCH_NAME
+) -> DataFrame:
+    """Add the products that the search of this name accepted to the samples; it is run first if it is absent.
+
+    Stores ``households_with_products``, and samples that training and evaluation can ``reuse`` by the model name. In
+    those the products lead the features; the returned rows show them apart.
+    """
+    out_dir = out_dir or latest_workspace(spark, data_dir, model_name, PRODUCTS)
+    experiment = Experiment(spark, data_dir, out_dir, model_name)
+    if not experiment.store.document(PRODUCTS).exists():
+        search_feature_products(spark, data_dir, experiment.workspace.root, model_name=model_name)
+    experiment.restore(PRODUCTS)
+    products = {"*".join(pair): F.expr(households.product_sql(*pair)) for pair in experiment.settings.products}
+    widened = nan_to_null(experiment.assembly.households()).withColumns(products)
+    experiment.workspace.table("households_with_products").replace(widened)
+    return experiment.store_samples(experiment.samples()).select(
+        *SAMPLE_KEY,
+        "subset",
+        "label",
+        F.slice("features", len(products) + 1, F.size("features")).alias("features"),
+        text_array(products).alias("products"),
+        F.slice("features", 1, len(products)).alias("product_features"),
+    )

@@ -5,15 +5,20 @@ Each takes the latest version of the model from its inputs and from the workspac
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshape.functions.columns import named
 from wattshape.operators import groups, metrics, profiles
 from wattshape.operators.groups import DEFAULT_MODEL
 from wattshape.operators.profiles import WEEKDAY_KEY
 from wattshape.operators.readings import DAY_KEY
-from wattshape.plans.profiles import build_day_profiles, load_days
+from wattshape.plans.profiles import build_day_profiles, export_wide, load_days
+from wattshape.session import concurrently, local_frame, materialize
+from wattshape.sources.csv_files import read_csv
 from wattshape.sources.tables import load_cluster_models, load_table, load_tables
 from wattshape.sources.workspace import Workspace
 
@@ -68,6 +73,40 @@ def label_days(
     return workspace.table("day_labels").replace(workspace.stamped(labels)).drop("reporttime")
 
 
+def export_cluster_results(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day_table: str | None = None,
+    model_name: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Export ``centers``, ``labelled_days`` and ``weekday_profiles`` as CSV with one column per slot.
+
+    Every line is stamped with the run time. Returns the lines of all three as they read back.
+    """
+    workspace, centers = Workspace(spark, out_dir), _centers(spark, data_dir, out_dir, model_name)
+    days = materialize(load_days(spark, data_dir, day_table).withColumn("uuid", F.expr(profiles.DAY_NAME)))
+    shapes = local_frame(spark, enumerate(centers.round(2).tolist()), "group_id int, profile array<double>")
+
+    def round_trip(name: str, rows: DataFrame, row_key: str) -> DataFrame:
+        folder = export_wide(workspace.stamped(rows), workspace, name)
+        lines = read_csv(spark, [folder], profiles.one_column_per_slot(rows).schema.toNullable().toDDL(), split=True)
+        profile = F.array(*map(named, profiles.SLOT_COLUMNS))
+        keyed = lines.withColumns({"export_name": F.lit(name), "row_key": F.expr(row_key), "profile": profile})
+        loads = {f"avg_{load}": load for load in profiles.DAY_LOADS}
+        return keyed.drop(*profiles.SLOT_COLUMNS).withColumnsRenamed(loads)
+
+    exports = concurrently(
+        spark,
+        partial(round_trip, "centers", shapes, "string(group_id)"),
+        partial(round_trip, "labelled_days", groups.assign(days, centers).drop("squared_distance"), "uuid"),
+        partial(round_trip, "weekday_profiles", profiles.weekday_means(days), "concat(user_id, '_', week_id)"),
+    )
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), exports)
+    return lines.select("export_name", "row_key", "group_id", "profile", *profiles.DAY_LOADS)
+
+
 def group_sizes(
     spark: SparkSession,
     data_dir: str,

@@ -18,6 +18,7 @@ from wattshape.plans.experiment import SETTINGS_DOCUMENT
 from wattshape.plans.groups import refresh_group_relation
 from wattshape.session import concurrently
 from wattshape.sources import schemas
+from wattshape.sources.catalog import publish
 from wattshape.sources.csv_files import export_csv, legacy_encodings, read_csv
 from wattshape.sources.tables import load_table, load_tables
 from wattshape.sources.workspace import Workspace
@@ -53,6 +54,27 @@ def upload_survey(
     return reduce(DataFrame.union, concurrently(spark, *(partial(store_and_count, *table) for table in tables.items())))
 
 
+def publish_survey(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    namespace: str,
+    dataset: str = "household_survey",
+    bill_year: int = BILL_YEAR,
+) -> DataFrame:
+    """Upload the survey, and create or replace its four tables in an existing namespace of the catalog.
+
+    Returns the household table of the year as anyone would now build it from the catalog.
+    """
+    workspace, parts = Workspace(spark, out_dir), ("sites", "customers", "appliance_counts", "bills")
+    upload_survey(spark, data_dir, workspace.root, dataset=dataset, bill_year=bill_year)
+    names = concurrently(spark, *(partial(publish, workspace, part, namespace) for part in parts))
+    sites, customers, counts, bills = map(spark.table, names)
+    of_year = households.bills_to_wide(bills, date(bill_year, 1, 1), date(bill_year, 12, 31))
+    return households.household_table(sites, [customers.drop("remarks"), counts], of_year)
+
+
 def survey_bills(spark: SparkSession, data_dir: str, *, bill_year: int = BILL_YEAR) -> DataFrame:
     """The survey's bill columns as dated bill rows."""
     return households.bills_to_long(load_table(spark, data_dir, "household_survey"), bill_year)

@@ -40,6 +40,14 @@ FROM meter_sites JOIN ({without_nan("customer_info", "floor_area")}) USING (user
      JOIN appliances USING (user_id) JOIN bills USING (user_id)
 """
 
+PUBLISHED_HOUSEHOLDS = f"""
+WITH meter_sites AS (SELECT user_id, location_city, location_area FROM household_survey),
+     customer_info AS (SELECT user_id, dwelling_type, {", ".join(CUSTOMER_FEATURES)} FROM household_survey),
+     appliances AS (SELECT user_id, {", ".join(APPLIANCE_COUNTS)} FROM household_survey),
+     power_consumption AS ({SURVEY_BILLS})
+FROM ({HOUSEHOLD_TABLE})
+"""
+
 TRAINING_COVERAGE = f"""
 WITH homes AS (SELECT user_id, count(*) AS copies FROM ({HOUSEHOLD_TABLE}) GROUP BY 1)
 SELECT user_id, coalesce(max(copies), 0) AS household_rows,

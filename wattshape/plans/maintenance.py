@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshape.functions.columns import quote
 from wattshape.session import local_frame
+from wattshape.sources.catalog import publish
 from wattshape.sources.workspace import Workspace
 
 
@@ -33,13 +31,5 @@ def compact_table(spark: SparkSession, workspace_dir: str, *, dataset: str) -> D
 
 
 def publish_table(spark: SparkSession, workspace_dir: str, *, dataset: str, database: str) -> DataFrame:
-    """Copy a stored table into a database of the session's catalog, where it replaces the last copy for all readers.
-
-    The copy is named after its version, and a view with the name of the dataset points to it. Earlier copies stay.
-    """
-    table = Workspace(spark, workspace_dir).table(dataset)
-    names = dataset, f"{dataset}_{table.current().number}_{uuid.uuid4().hex[:8]}"
-    view, copy = (".".join(map(quote, [*database.split("."), name])) for name in names)
-    table.read().write.saveAsTable(copy)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {copy}")
-    return spark.table(view)
+    """Copy a stored table into a database of the session's catalog, where it replaces the last copy."""
+    return spark.table(publish(Workspace(spark, workspace_dir), dataset, database))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,17 +41,17 @@ def build_day_profiles(
     *,
     max_watts: float = readings.MAX_WATTS,
     max_empty_slots: int = profiles.MAX_EMPTY_SLOTS,
-    time_format: str | None = None,
+    time_formats: Sequence[str] = readings.TIME_FORMATS,
     csv: bool = False,
 ) -> DataFrame:
     """Build the clean 96-slot profile of every meter day and store them as ``day_profiles``.
 
     The share of days that survives each cleaning rule is counted during the same pass, logged, and stored as the
     document ``cleaning_report``. With ``csv`` the table is also exported with one column per slot.
-    ``time_format`` is a second pattern in which times may be written.
+    ``time_formats`` are the patterns in which times may be written.
     """
     workspace, counters = Workspace(spark, out_dir), Observation()
-    delivered = readings.with_standard_times(load_table(spark, data_dir, "meter_readings"), time_format)
+    delivered = readings.with_standard_times(load_table(spark, data_dir, "meter_readings"), time_formats)
     totals = readings.slot_totals(delivered, max_watts)
     measured = profiles.with_silent_days(profiles.measured_days(totals, max_empty_slots))
     days = workspace.table("day_profiles").replace(
@@ -80,10 +80,10 @@ def build_weekday_profiles(
     return weekdays
 
 
-def export_wide(table: DataFrame, workspace: Workspace, name: str) -> None:
-    """Export a table as CSV, with its ``center`` or ``profile`` spread over one column per slot."""
+def export_wide(table: DataFrame, workspace: Workspace, name: str) -> str:
+    """Export a table as CSV, with one column per slot of its ``center`` or ``profile``, and return the folder."""
     curve = "center" if "center" in table.columns else "profile"
-    export_csv(profiles.one_column_per_slot(table, curve), workspace.export(name))
+    return export_csv(profiles.one_column_per_slot(table, curve), workspace.export(name))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

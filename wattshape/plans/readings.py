@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,11 @@ from wattshape.sources.workspace import Workspace
 
 
 def ingest_deliveries(
-    spark: SparkSession, deliveries_dir: str, out_dir: str | None = None, *, time_format: str | None = None
+    spark: SparkSession,
+    deliveries_dir: str,
+    out_dir: str | None = None,
+    *,
+    time_formats: Sequence[str] = readings.TIME_FORMATS,
 ) -> DataFrame:
     """Load CSV deliveries of readings and count their rows and meters per delivery and status.
 
@@ -27,7 +32,7 @@ def ingest_deliveries(
     ready for the other jobs, and the rows that were set aside load as ``rejected_readings``.
 
     Large files are shared between tasks, and a damaged time with a line break in it still stays one row. Times that are
-    written in the pattern ``time_format`` are stored in the standard form.
+    written in one of the ``time_formats`` are stored in the standard form.
     """
     folders = files.names_in(spark, deliveries_dir)
     undated = [name for name in folders if not re.search(r"\d{4}-\d\d-\d\d$", name)]
@@ -44,12 +49,25 @@ def ingest_deliveries(
     )
     folder_date = F.right(F.substring_index(F.substring_index("path", "/", -2), "/", 1), F.lit(10)).cast("date")
     dated = delivered.withColumn("received_on", folder_date).drop("path")
-    judged = readings.with_status(readings.with_standard_times(dated, time_format))
+    judged = readings.with_status(readings.with_standard_times(dated, time_formats))
     stored = Workspace(spark, out_dir).table(schemas.DELIVERED_TABLE).replace(judged, partition_by=["status"])
     counts = [F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count")]
     return stored.groupBy("received_on", "status").agg(*counts)
 
 
+def parse_report_times(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset: str = "meter_readings",
+    time_column: str = "reporttime",
+    time_formats: Sequence[str] = (*readings.TIME_FORMATS, "yyyy/MM/dd HH:mm:ss"),
+) -> DataFrame:
+    """Every reading with its time by the first format that fits, to see what further formats would recover."""
+    parsed = readings.with_parsed_times(load_table(spark, data_dir, dataset), time_column, time_formats)
+    return parsed.select("user_id", "channelid", "reported_at", "format_no", number("w").alias("w"), "received_on")
+
+
 def extract_readings(
     spark: SparkSession,
     data_dir: str,

@@ -32,3 +32,17 @@ FROM ({USABLE_READINGS}) GROUP BY 1, 2
 QUARTER_HOUR_MEANS = f"""
 SELECT user_id, period_start, reading_count, centiwatts / 100 AS mean_w FROM ({QUARTER_HOUR_LEVELS})
 """
+
+
+def _time_in(pattern: str) -> str:
+    parsed = f"try_strptime(reporttime, '{pattern}')"
+    return f"CASE WHEN year({parsed}) > 0 AND strftime({parsed}, '{pattern}') = reporttime THEN {parsed} END"
+
+
+PARSED_TIMES = f"""
+SELECT user_id, channelid, coalesce(dashed, slashed) AS reported_at,
+       CASE WHEN dashed IS NOT NULL THEN 1 WHEN slashed IS NOT NULL THEN 2 END AS format_no,
+       CASE WHEN NOT isnan(w) THEN w END AS w, received_on
+FROM (SELECT *, {_time_in("%Y-%m-%d %H:%M:%S")} AS dashed, {_time_in("%Y/%m/%d %H:%M:%S")} AS slashed
+      FROM meter_readings)
+"""

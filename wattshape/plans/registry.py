@@ -59,6 +59,11 @@ def list_evaluations(
     return _exported(registry.listing(_open(spark, data_dir).evaluations, model_id=model_id), out_dir, "evaluations")
 
 
+def list_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded scores of all models side by side, with what their training registered."""
+    return registry.recorded_scores(_open(spark, data_dir))
+
+
 def list_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and names from which a user picks a model, dataset, evaluation or clustering model."""
     return registry.pick_lists(_open(spark, data_dir), load_cluster_models(data_dir, Workspace(spark, data_dir)))
