@@ -59,8 +59,8 @@ def families():
 def test_classes_match_all_pairs(frame, monkeypatch, small_pieces):
     if small_pieces:
         monkeypatch.setattr(tally, "BLOCK_BYTES", 20_000)
-        monkeypatch.setattr(near_dedup, "STAR_LOAD", 5_000)
-        monkeypatch.setattr(near_dedup, "TILE_LOAD", 5_000)
+        monkeypatch.setattr(near_dedup, "STAR_LOAD", 1_500)
+        monkeypatch.setattr(near_dedup, "TILE_LOAD", 1_500)
     rows = [*families(), (800, "Two words"), (801, "two\nWORDS"), (802, "two"), (803, ""), *odd_rows()]
     rows.append((None, rows[0][1]))
     marked = mark_near_duplicates(frame(DOCS, rows).repartition(3))

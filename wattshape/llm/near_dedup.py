@@ -4,7 +4,8 @@
    its own cannot resemble any other, which settles most of a corpus.
 2. Of the others, those with equal shingles become one node. Nodes are sampled, and meet in the buckets of their bands.
 3. Every member of a bucket is verified against one centre, which joins a family of copies of any size in linear time.
-4. Members that are still apart from the main class of a bucket are verified against all its members, tile by tile.
+4. Members that are still apart from the main class of a bucket are verified, tile by tile, against all its members that
+   their weights do not rule out.
 """
 
 from __future__ import annotations
@@ -25,13 +26,17 @@ from wattshape.llm.words import Texts, paired, window_hashes
 
 _DOCUMENT_FREQUENCY = Tally(np.add, tag_bytes=5)
 
-# Tiles are sized by load, which is a node's number of shingles but no less than this.
-_LEAST_LOAD = 1 << 10
-STAR_LOAD = 1 << 16
-TILE_LOAD = 1 << 17
+# Tiles are sized by load, which is a node's number of shingles plus this allowance for its row.
+_ROW_LOAD = 1 << 8
+STAR_LOAD = 1 << 14
+TILE_LOAD = 1 << 18
+
+# A document's novelty is the weight of the shingles that it alone has, over the weight of the others. The novelties of
+# a similar pair add up to at most ``1 / threshold - 1``. They are measured in so many parts of that limit.
+_NOVELTY_LIMIT = 8
 
 _VECTORS = """doc_id bigint, text_hash bigint, digest array<bigint>, shingles binary, weights binary, total double,
-    share double"""
+    novelty double"""
 
 
 def mark_near_duplicates(
@@ -68,8 +73,10 @@ def find_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, bands: int = 32, band_samples: int = 7
 ) -> DataFrame:
     """The ``key`` and the ``class_id`` of each document that is not the first of its class."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     vectors = settled(_vectors(docs, threshold, shingle_words).withColumn("node", F.monotonically_increasing_id()))
-    firsts = settled(vectors.groupBy("digest").agg(F.min("node").alias("node")))
+    firsts = settled(vectors.where("length(shingles) > 0").groupBy("digest").agg(F.min("node").alias("node")))
     members = _bucket_members(vectors.join(firsts.select("node"), "node"), bands, band_samples)
     classes = connected_components(_verified(_stars(members), vectors, threshold))
     classes = connected_components(classes.union(_verified(_stray_tiles(members, classes), vectors, threshold)))
@@ -103,16 +110,20 @@ def _vectors(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame
         suspect = (total > 0) & (shared >= threshold * total * (1 - 1e-12))
         inside, bounds = suspect[owners], ragged.bounds_of(np.diff(bounds)[suspect])
         shingles, counts, weights, common = (part[inside] for part in (windows.tags, counts, weights, frequency > 1))
-        digest = [ragged.sums(paired(shingles, salted).view(np.int64), bounds) for salted in (counts, ~counts)]
+        halves = (paired(shingles, salted).view(np.int64) for salted in (counts, ~counts))
+        digests = np.column_stack([ragged.sums(half, bounds) for half in halves])
+        # Of the copies in a block only one needs its shingles.
+        common &= np.isin(ragged.owners(bounds), np.unique(digests, axis=0, return_index=True)[1])
+        novelty = (total[suspect] / shared[suspect] - 1) / (1 / threshold - 1 + 1e-9)
         common_bounds = ragged.bounds_of(ragged.sums(common, bounds))
         return {
             "doc_id": block["doc_id"].filter(suspect),
             "text_hash": block["text_hash"].filter(suspect),
-            "digest": np.column_stack(digest).tolist(),
+            "digest": digests.tolist(),
             "shingles": ragged.to_binaries(shingles[common], common_bounds),
             "weights": ragged.to_binaries(weights[common], common_bounds),
             "total": total[suspect],
-            "share": shared[suspect] / total[suspect],
+            "novelty": _NOVELTY_LIMIT * novelty,
         }
 
     return over_corpus(_DOCUMENT_FREQUENCY, thinned(texts), text_bytes or 0, windows_of, finish, _VECTORS)
@@ -131,7 +142,7 @@ def _shingles(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _bucket_members(nodes: DataFrame, bands: int, band_samples: int) -> DataFrame:
-    """The nodes of each bucket that has several. Its ``centre`` is the one with the least text of its own."""
+    """The nodes of each bucket that has several. Its ``centre`` is the one of least novelty."""
     sampler = broadcast(nodes.sparkSession, WeightedSampler.of(bands * band_samples))
 
     def band_hashes(rows: pa.RecordBatch) -> Columns:
@@ -146,18 +157,19 @@ def _bucket_members(nodes: DataFrame, bands: int, band_samples: int) -> DataFram
         buckets = numbered.reshape(-1, band_samples).sum(axis=1).view(np.int64)
         return {
             "node": rows["node"],
-            "centrality": rows["centrality"],
-            "load": np.maximum(np.diff(sets.bounds), _LEAST_LOAD),
+            "novelty": rows["novelty"],
+            "load": np.diff(sets.bounds) + _ROW_LOAD,
             "buckets": ragged.to_lists(buckets, bands * np.arange(len(rows) + 1)),
         }
 
-    inputs = nodes.selectExpr("shingles", "weights", "total", "digest", "node", "float(share) AS centrality")
-    banded = settled(mapped(inputs, band_hashes, "node bigint, centrality float, load bigint, buckets array<bigint>"))
-    entries = banded.selectExpr("explode(buckets) AS bucket", "node", "centrality", "load")
+    inputs = nodes.select("shingles", "weights", "total", "digest", "node", "novelty")
+    banded = settled(mapped(inputs, band_hashes, "node bigint, novelty double, load bigint, buckets array<bigint>"))
+    entries = banded.selectExpr("explode(buckets) AS bucket", "node", "novelty", "load")
     buckets = entries.groupBy("bucket").agg(
-        F.max_by("node", "centrality").alias("centre"), F.count("*").alias("size"), F.sum("load").alias("bucket_load")
+        F.min_by("node", "novelty").alias("centre"), F.count("*").alias("size"), F.sum("load").alias("bucket_load")
     )
-    return settled(entries.drop("centrality").join(settled(buckets.where("size > 1")), "bucket"))
+    graded = entries.withColumn("novelty", F.col("novelty").cast("int"))
+    return settled(graded.join(settled(buckets.where("size > 1")), "bucket"))
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -169,24 +181,34 @@ def _stars(members: DataFrame) -> DataFrame:
 
 
 def _stray_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Tiles in which a part of the members outside the main class of a bucket probes a part of all its members."""
-    uncompared = members.where("size > 2 AND node != centre").select("bucket", "node", "load")
+    """Tiles in which members outside the main class of a bucket probe those whose novelty leaves room for theirs.
+
+    The probes of one bucket and novelty are the rows of a grid of tiles, and their possible partners its columns.
+    """
+    uncompared = members.where("size > 2 AND node != centre").select("bucket", "node", "novelty", "load")
     labelled = settled(_labelled(uncompared, classes))
-    divided = (
-        labelled.groupBy("bucket", "label")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("label", "load").alias("main"),
-            F.expr(f"ceil((sum(load) - max(load)) / {TILE_LOAD}) AS rows"),
-            F.expr(f"ceil(sum(load) / {TILE_LOAD}) AS columns"),
-        )
+    by_class = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
+    divided = by_class.groupBy("bucket").agg(F.max_by("label", "load").alias("main"), F.count("*").alias("classes"))
+    unsettled = labelled.join(settled(divided.where("classes > 1")), "bucket")
+    partners = unsettled.withColumn("novelty", F.expr(f"explode(sequence(0, {_NOVELTY_LIMIT} - 1 - novelty))"))
+    probes = unsettled.where("label != main").withColumn("probe", F.lit(True))
+    roles = settled(probes.unionByName(partners.withColumn("probe", F.lit(False))).drop("main", "classes"))
+
+    grids = roles.groupBy("bucket", "novelty").agg(
+        _parts(F.expr("sum(IF(probe, load, 0))")).alias("rows"),
+        _parts(F.expr("sum(IF(probe, 0, load))")).alias("columns"),
+        F.expr("min(label) < max(label) AS mixed"),
     )
-    unsettled = labelled.join(settled(divided.where("rows > 0")), "bucket")
-    in_row = "transform(sequence(0, columns - 1), column -> array(bucket, pmod(xxhash64(node), rows), column))"
-    in_column = "transform(sequence(0, rows - 1), row -> array(bucket, row, pmod(xxhash64(node), columns)))"
-    probes = unsettled.where("label != main").selectExpr(f"explode({in_row}) AS tile", "node", "true AS probe", "label")
-    return probes.union(unsettled.selectExpr(f"explode({in_column})", "node", "false", "label"))
+    row, column = "pmod(xxhash64(node), rows)", "pmod(xxhash64(node), columns)"
+    in_row = f"transform(sequence(0, columns - 1), at -> array(bucket, novelty, {row}, at))"
+    in_column = f"transform(sequence(0, rows - 1), at -> array(bucket, novelty, at, {column}))"
+    placed = roles.join(settled(grids.where("rows > 0 AND columns > 0 AND mixed")), ["bucket", "novelty"])
+    return placed.selectExpr(f"explode(IF(probe, {in_row}, {in_column})) AS tile", "node", "probe", "label")
+
+
+def _parts(load: Column) -> Column:
+    """Each part of one side takes a copy of the other, so only the first few are as small as suits the tasks."""
+    return F.greatest(F.ceil(load / TILE_LOAD), F.least(F.ceil(load / STAR_LOAD), F.lit(8)))
 
 
 def _verified(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
