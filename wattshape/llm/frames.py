@@ -99,6 +99,8 @@ def mapped(
 
 def in_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # Arrow would otherwise keep for the life of the worker as much memory as its largest batch took.
+        pa.default_memory_pool().release_unused()
         measure = pc.list_value_length if pa.types.is_list(batch[0].type) else pc.binary_length
         for rows in ragged.portions(measure(batch[0]).fill_null(0).to_numpy(), size):
             yield batch[rows]

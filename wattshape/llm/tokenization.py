@@ -26,8 +26,8 @@ from wattshape.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The more text is encoded at once, the more of its words repeat.
-_ENCODING_BYTES = 1 << 24
+# The more text is encoded at once, the more of its words repeat and the more memory it takes.
+_ENCODING_BYTES = 1 << 22
 
 # Unicode leaves this code point unassigned, so no piece reaches across it.
 _NO_CHARACTER = "\U0010ffff"
