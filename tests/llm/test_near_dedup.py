@@ -73,6 +73,26 @@ def test_one_row_of_each_class_stays_and_long_texts_count_to_their_end(frame):
     assert bag(drop_near_duplicates(frame(DOCS, rows)), "*") == bag(rows[2:])
 
 
+def test_near_copies_of_half_a_million_words_are_found(frame):
+    # Made-up words, all different. The texts of a pair start alike, and each has an ending of its own.
+    size, similarities, rows = 500_000, (0.82, 0.83, 0.84, 0.85), []
+    shared_weight = 2 - math.log(2, 2 * len(similarities) + 1)
+    for pair, similarity in enumerate(similarities):
+        shared = round(size / (1 + shared_weight * (1 / similarity - 1) / 4))
+        for doc_id in (2 * pair, 2 * pair + 1):
+            rows.append((doc_id, " ".join(f"{pair}s{at}" if at < shared else f"{doc_id}o{at}" for at in range(size))))
+    marked = mark_near_duplicates(frame(DOCS, rows))
+    assert bag(marked, "doc_id", "class_id") == bag((doc_id, doc_id - doc_id % 2) for doc_id, _ in rows)
+
+
+def test_a_heavy_element_among_very_many_is_drawn_by_its_share_of_the_weight():
+    size, sampler = 500_000, WeightedSampler.of(600)
+    elements = np.random.default_rng(0).integers(0, 1 << 64, size + 1, np.uint64)
+    weights = np.append(np.ones(size), size / 9)
+    changed = sampler.sample(elements, weights) != sampler.sample(elements[:-1], weights[:-1])
+    assert changed.mean() == pytest.approx(0.1, abs=0.04)
+
+
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     draw, sampler = np.random.default_rng(0), WeightedSampler.of(1500)
     elements = draw.integers(0, 1 << 63, 600).astype(np.uint64)

@@ -11,45 +11,53 @@ import numpy as np
 from wattshape.llm import ragged
 from wattshape.llm.words import paired
 
-_TABLE_BITS = 12
-_ELEMENTS_AT_ONCE = 256
+_ELEMENTS_AT_ONCE = 128
+# Two for each of the gamma-distributed width and cost, and one for the shift.
+_UNIFORMS = 5
 
 
 @dataclass(frozen=True)
 class WeightedSampler:
     """Draws samples that two weighted sets share with a probability equal to their weighted Jaccard similarity.
 
-    The method needs three random numbers per element and sample. Each is looked up in a table of its own by a different
-    part of the element's hash, which saves the logarithms that computing them would take.
+    The method needs three random numbers per element and sample. They are computed from the element's whole hash: their
+    rarest values decide the minimum over a large set, so a fixed stock of them would favour its heavy elements.
     """
 
-    widths: np.ndarray
-    log_costs: np.ndarray
-    shifts: np.ndarray
+    samples: int
+    salts: np.ndarray
 
     @classmethod
     def of(cls, samples: int, seed: int = 0) -> WeightedSampler:
-        random, shape = np.random.default_rng(seed), (1 << _TABLE_BITS, samples)
-        widths, costs = random.standard_gamma(2, (2, *shape), np.float32)
-        return cls(widths, np.log(costs), random.random(shape, np.float32))
+        shape = (_UNIFORMS, (samples + 1) // 2)
+        return cls(samples, np.random.default_rng(seed).integers(0, 1 << 64, shape, np.uint64))
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each sample, a fingerprint of the element that is drawn and of the step its weight falls on."""
-        columns = np.arange(self.widths.shape[1])
+        columns = np.arange(self.samples)
         lowest, drawn = np.full(len(columns), np.inf, np.float32), np.zeros(len(columns), np.uint64)
         log_weights = np.log(weights, dtype=np.float32)[:, None]
-        slots = elements.view(np.int64) >> _TABLE_BITS * np.arange(3)[:, None] & (1 << _TABLE_BITS) - 1
         for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
             part = slice(start, start + _ELEMENTS_AT_ONCE)
-            widths, shifts = self.widths[slots[0, part]], self.shifts[slots[1, part]]
+            widths, log_costs, shifts = self._random_numbers(elements[part])
             steps = np.floor(log_weights[part] / widths + shifts)
-            ranks = self.log_costs[slots[2, part]] - widths * (steps - shifts + 1)
+            ranks = log_costs - widths * (steps - shifts + 1)
             best = ranks.argmin(axis=0)
             better = ranks[best, columns] < lowest
             lowest[better] = ranks[best, columns][better]
             drawn[better] = paired(elements[start + best], steps[best, columns].astype(np.int64))[better]
         return drawn
 
+    def _random_numbers(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ioffe's ``r``, ``log(c)`` and ``beta``, with a row for each element and a column for each sample."""
+        first, second, third, fourth, shifts = (self._uniforms(elements, salts) for salts in self.salts)
+        return -np.log(first * second), np.log(-np.log(third * fourth)), shifts
+
+    def _uniforms(self, elements: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """Odd multiples of ``2 ** -24``, two from each salt. They are exact in single precision, and never 0 or 1."""
+        halves = paired(elements[:, None], salts).view(np.uint32)[:, : self.samples]
+        return (halves >> 8 | 1).view(np.int32).astype(np.float32) * 2.0**-24
+
 
 class WeightedSets(NamedTuple):
     """Runs of distinct elements with their weights. ``totals`` also counts elements that no other set can have."""
