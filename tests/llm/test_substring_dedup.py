@@ -30,11 +30,9 @@ def brute_force(rows):
         yield doc_id, len(words), len(removed), kept, reached
 
 
-@pytest.mark.parametrize("relays", [False, True])
-def test_it_matches_brute_force(frame, monkeypatch, relays):
+@pytest.mark.parametrize("first_words", [2, 7])
+def test_it_matches_brute_force(frame, monkeypatch, first_words):
     monkeypatch.setattr(tally, "BLOCK_BYTES", 6_000)
-    if relays:
-        monkeypatch.setattr(tally, "FAN_OUT", 2)
     draw, source = random.Random(0), prose(0, 300).split()
 
     def patchwork():
@@ -44,7 +42,7 @@ def test_it_matches_brute_force(frame, monkeypatch, relays):
     rows = [(draw.randrange(-20, 60), patchwork()) for _ in range(70)] + odd_rows()
     rows += [(None, rows[0][1]), (70, "go " * 40), (71, "go " * 12), (72, "go " * 13), (73, "Go " * 13)]
     docs = frame(DOCS, rows).repartition(3)
-    cleaned = remove_repeated_passages(docs, first_words=7 if relays else 2, keep_layout=False)
+    cleaned = remove_repeated_passages(docs, first_words=first_words, keep_layout=False)
     assert bag(cleaned, "doc_id", "n_words", "n_removed", "clean_text", "longest_repeat") == bag(brute_force(rows))
 
 

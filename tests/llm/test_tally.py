@@ -11,9 +11,8 @@ from wattshape.llm.tally import Tally, Windows, over_corpus, thinned
 from wattshape.llm.words import Texts
 
 
-@pytest.mark.parametrize("fan_out", [3, 7, 100])
-def test_every_word_learns_its_count_through_any_number_of_relays(frame, monkeypatch, fan_out):
-    monkeypatch.setattr(tally, "FAN_OUT", fan_out)
+@pytest.mark.parametrize("blocks", [1, 40, 20_000, 25_000_000])
+def test_every_word_learns_its_count_among_any_number_of_blocks(frame, blocks):
     texts = [prose(at, 30) + " everywhere" for at in range(60)] + [" " * at for at in range(40)]
 
     def windows_of(block):
@@ -24,7 +23,17 @@ def test_every_word_learns_its_count_through_any_number_of_relays(frame, monkeyp
         return {"word": windows.context[0].strings(), "times": totals[:, 0]}
 
     rows = thinned(frame("text string", [(text,) for text in texts + texts[:1] * 50]).repartition(3))
-    size = 40 * tally.BLOCK_BYTES
+    size = blocks * tally.BLOCK_BYTES
     counted = over_corpus(Tally(np.add, 5), rows, size, windows_of, finish, "word string, times bigint")
     expected = Counter(" ".join(texts).split())
     assert bag(counted, "word", "times") == {(word, times): times for word, times in expected.items()}
+
+
+def test_a_large_corpus_takes_no_more_shuffles_than_a_small_one(frame, capsys):
+    texts = frame("text string", [("word",)])
+
+    def shuffles(text_bytes):
+        over_corpus(Tally(np.add, 5), texts, text_bytes, None, None, "word string").explain()
+        return capsys.readouterr().out.count("Exchange")
+
+    assert shuffles(1 << 40) == shuffles(1 << 30) > 0

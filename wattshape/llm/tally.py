@@ -5,15 +5,15 @@ row for each would shuffle several times the corpus. Instead the texts are dealt
 windows and sends each bucket of fingerprints one packed message; the bucket combines all messages and answers each in
 the order it was asked, so that no positions travel at all. A window that is everywhere arrives once per block.
 
-No block talks to more than ``FAN_OUT`` buckets, so messages stay long. If there are more blocks than that, a bucket is
-served by relays that each hear ``FAN_OUT`` of them. A relay holds about as much as a block and asks like one in turn.
+There are as many buckets as blocks, so a bucket holds about as many windows as a block, whatever the size of the
+corpus. Messages get shorter as it grows, down to one window each.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,6 @@ from wattshape.llm.words import leading_bytes, paired
 from wattshape.session import full_width
 
 BLOCK_BYTES = 1 << 22
-FAN_OUT = 1 << 13
 
 _QUESTIONS = "bucket int, sender int, tags binary, values binary"
 _ANSWERS = "bucket int, sender int, values binary"
@@ -49,21 +48,21 @@ class Windows(NamedTuple):
 class Tally:
     """Combines rows of ``columns`` integers per window by ``combine``.
 
-    Buckets, and then bytes of tags up to eight, are added as the corpus grows. That keeps the chance that a window is
-    taken for another near ``2 ** (20 - 8 * tag_bytes)``; with eight bytes it stays under 1e-9 at a hundred terabytes.
+    Buckets are added as the corpus grows. That keeps the chance that a window is taken for another near
+    ``2 ** (20 - 8 * tag_bytes)``; with eight bytes it stays under 1e-9 at a hundred terabytes.
     """
 
     combine: np.ufunc
     tag_bytes: int
     columns: int = 1
 
-    def questions(self, windows: Windows, sender: pa.Scalar, buckets: range) -> pa.Table:
+    def questions(self, windows: Windows, sender: pa.Scalar, buckets: int) -> pa.Table:
         """One message to each bucket, with the distinct windows that belong there."""
-        groups, by_bucket, bucket = _sorted_for_sending(windows, len(buckets))
+        groups, by_bucket, bucket = _sorted_for_sending(windows, buckets)
         tags, bounds = windows.tags[groups.firsts()[by_bucket]], ragged.equal_runs(bucket)
         return pa.table(
             {
-                "bucket": pa.array(buckets.start + bucket[bounds[:-1]], pa.int32()),
+                "bucket": pa.array(bucket[bounds[:-1]], pa.int32()),
                 "sender": pa.repeat(sender, len(bounds) - 1),
                 "tags": ragged.to_binaries(np.ndarray(len(tags), f"V{self.tag_bytes}", tags, strides=(8,)), bounds),
                 "values": ragged.to_binaries(groups.combined(self.combine, windows.values)[by_bucket], bounds),
@@ -96,20 +95,18 @@ def over_corpus(
 ) -> DataFrame:
     """The rows that ``finish`` makes of each block of distinct ``texts``, its windows and their totals."""
     count, fields = max(1, math.ceil(text_bytes / BLOCK_BYTES)), arrow_schema(schema)
-    extra_bytes = math.ceil(((count - 1) // FAN_OUT).bit_length() / 8)
-    tally, buckets = replace(tally, tag_bytes=min(8, tally.tag_bytes + extra_bytes)), min(count, FAN_OUT)
     tasks = min(count, full_width(texts.sparkSession))
     dealt = texts.withColumn("sender", F.pmod(F.xxhash64(*texts.columns), F.lit(count)).cast("int"))
     blocks = dealt.repartitionById(tasks, "sender").distinct().groupBy("sender")
 
     def ask(block: pa.Table) -> pa.Table:
-        return tally.questions(windows_of(block), block["sender"][0], range(buckets))
+        return tally.questions(windows_of(block), block["sender"][0], count)
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         windows = windows_of(block)
-        return pa.table(dict(finish(block, windows, tally.totals(windows, answers, buckets))), fields)
+        return pa.table(dict(finish(block, windows, tally.totals(windows, answers, count))), fields)
 
-    answers = _answers(tally, blocks.applyInArrow(ask, _QUESTIONS), count, tasks)
+    answers = _answers(tally, blocks.applyInArrow(ask, _QUESTIONS), tasks)
     return blocks.cogroup(answers).applyInArrow(conclude, schema)
 
 
@@ -125,36 +122,15 @@ def thinned(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(distinct, texts.schema)
 
 
-def _answers(tally: Tally, questions: DataFrame, senders: int, tasks: int) -> GroupedData:
-    """The answers, by sender, to questions of which each bucket gets one from so many consecutive senders."""
-    relays = math.ceil(senders / FAN_OUT)
-    parts = min(relays, FAN_OUT)
-
-    def heard(asked: pa.Table) -> Windows:
-        tags = tally.tags(asked)
-        return Windows(paired(tags, senders), tags, tally.values(asked)[0])
-
-    def reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
-        packed = ragged.to_binaries(totals, tally.values(asked)[1])
-        return asked.select(["bucket", "sender"]).append_column("values", packed)
+def _answers(tally: Tally, questions: DataFrame, tasks: int) -> GroupedData:
+    """The answers of the buckets, by sender."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        groups = _Groups.of(tally.tags(asked))
-        return reply(asked, groups.spread(groups.combined(tally.combine, tally.values(asked)[0])))
-
-    def pass_on(asked: pa.Table) -> pa.Table:
-        first = asked["bucket"][0].as_py() * parts
-        return tally.questions(heard(asked), asked["relay"][0], range(first, first + parts))
-
-    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        return reply(asked, tally.totals(heard(asked), answers, parts))
-
-    if relays == 1:
-        return _grouped(_grouped(questions, tasks, "bucket").applyInArrow(answer, _ANSWERS), tasks, "sender")
-    relay = F.expr(f"int(bucket * {relays} + sender % {senders} DIV {FAN_OUT})")
-    by_relay = _grouped(questions.withColumn("relay", relay), tasks, "relay")
-    from_above = _answers(tally, by_relay.applyInArrow(pass_on, _QUESTIONS), relays, tasks)
-    return _grouped(by_relay.cogroup(from_above).applyInArrow(pass_back, _ANSWERS), tasks, "sender")
+        groups, (values, bounds) = _Groups.of(tally.tags(asked)), tally.values(asked)
+        totals = groups.spread(groups.combined(tally.combine, values))
+        return asked.select(["bucket", "sender"]).append_column("values", ragged.to_binaries(totals, bounds))
+
+    return _grouped(_grouped(questions, tasks, "bucket").applyInArrow(answer, _ANSWERS), tasks, "sender")
 
 
 class _Groups(NamedTuple):
