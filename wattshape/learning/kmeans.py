@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 
 from wattshape.learning.blocks import Block, packed, reduce_blocks
 from wattshape.operators.splits import ticket
+from wattshape.session import configured
 
 MAX_ITERATIONS = 1_000
 
 # Each of the two draws for the summary takes at least this many different profiles.
 _DRAWN = 256
 
+# A task holds one batch of cached blocks, and a few matrices of one block's profiles by all centres.
+_BLOCK_ROWS, _BATCH_BYTES = 1_024, 4 << 20
+
 
 class Clustering(NamedTuple):
     """Centres, with the number of profiles nearest to each and the sum of their squared distances."""
@@ -36,7 +40,9 @@ class Summary(NamedTuple):
 @contextmanager
 def profile_blocks(days: DataFrame, seed: int = 0) -> Iterator[DataFrame]:
     """The cached input of the other functions in this module."""
-    with packed(days.select("profile", ticket(["profile"], seed).alias("ticket"))) as blocks:
+    profiles = days.select("profile", ticket(["profile"], seed).alias("ticket"))
+    small_batches = configured(days.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+    with small_batches, packed(profiles, most_rows=_BLOCK_ROWS) as blocks:
         yield blocks
 
 
