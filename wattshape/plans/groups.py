@@ -53,7 +53,7 @@ def merge_group_relation(
         relation.replace(groups.latest_groups(load_table(spark, data_dir, "user_groups")).selectExpr(*as_kept))
     previous = relation.read()
     merged = relation.upsert(groups.relation_changes(previous, _fresh_relation(spark, data_dir, centers)))
-    return merged.unionByName(previous.join(merged, WEEKDAY_KEY, "left_anti").selectExpr(*as_kept))
+    return merged.unionByName(groups.join_relations(previous, merged, "left_anti").selectExpr(*as_kept))
 
 
 def label_days(
