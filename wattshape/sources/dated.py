@@ -8,11 +8,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshape.session import configured
 from wattshape.sources import files
 from wattshape.sources.workspace import REPLACE, Table, Version, write_json_document
 
 _DATE_COLUMN = "stored_date"
 
+# A task writes so many dates side by side. If it meets more, Spark sorts the rest of its rows.
+_OPEN_FILES = 40
+
 
 class DatedTable(Table):
     """A version holds the dates that it rewrote, and names the folders of all others. Dates are ISO text."""
@@ -21,12 +25,21 @@ class DatedTable(Table):
         super().__init__(spark, path)
         self.dated_by = dated_by
 
-    def rewrite(self, dates: Collection[str], rows: DataFrame, label: str, notes: Any = None) -> None:
-        """Make ``rows`` the whole content of ``dates``. ``notes`` are committed together with them."""
+    def rewrite(
+        self, dates: Collection[str], rows: DataFrame, label: str, notes: Any = None, *, by_date: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of ``dates``. ``notes`` are committed together with them.
+
+        Rows that already lie ``by_date``, as those read from another such table do, are neither shuffled nor sorted.
+        """
         before = self._layout(self.current())["dates"] if self.exists() else {}
         with self.new_version(REPLACE, label) as folder:
             dated = rows.withColumn(_DATE_COLUMN, F.col(self.dated_by).cast("date"))
-            dated.hint("rebalance", _DATE_COLUMN).write.partitionBy(_DATE_COLUMN).parquet(folder)
+            if by_date:
+                with configured(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+                    dated.write.partitionBy(_DATE_COLUMN).parquet(folder)
+            else:
+                dated.hint("rebalance", _DATE_COLUMN).write.partitionBy(_DATE_COLUMN).parquet(folder)
             places = {day: before[day] for day in before.keys() - dates}
             for name in files.names_in(self.spark, folder):
                 places[name.partition("=")[2]] = f"{folder.rpartition('/')[2]}/{name}"

@@ -38,7 +38,7 @@ def keep_quarter_hour_means(
 
     def store(batch: DataFrame, label: str) -> None:
         revision = _enter(means, batch, label)
-        means.rewrite(revision.dates, readings.slot_means(revision.after), label)
+        means.rewrite(revision.dates, readings.slot_means(revision.after), label, by_date=True)
 
     return _follow(inbox, "meter_readings", means, store, files_per_batch, interval)
 
