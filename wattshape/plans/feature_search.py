@@ -18,11 +18,13 @@ from wattshape.functions.columns import nan_to_null, text_array
 from wattshape.learning.moments import discriminant, with_predictions
 from wattshape.operators import households, metrics
 from wattshape.operators.samples import SAMPLE_KEY, SampleSettings
+from wattshape.plans.assembly import SampleAssembly
 from wattshape.plans.experiment import Experiment, class_moments, latest_workspace
 from wattshape.session import concurrently, local_frame, materialize
 from wattshape.sources.schemas import APPLIANCE_COUNTS, CUSTOMER_FEATURES
 
 SEARCH_NAME, PRODUCTS = "product_search", "products"
+FACTORS = CUSTOMER_FEATURES + APPLIANCE_COUNTS
 
 
 class Trials:
@@ -76,7 +78,7 @@ def search_feature_products(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    factors: Sequence[str] = CUSTOMER_FEATURES + APPLIANCE_COUNTS,
+    factors: Sequence[str] = FACTORS,
     model_name: str = SEARCH_NAME,
     settings: SampleSettings | None = None,
 ) -> DataFrame:
@@ -84,7 +86,13 @@ def search_feature_products(
 
     The accepted pairs and their ranges are stored under the model name, for ``apply_feature_products``.
     """
-    experiment = Experiment(spark, data_dir, out_dir, model_name, settings)
+    report, _ = _search_products(Experiment(spark, data_dir, out_dir, model_name, settings), factors)
+    schema = "trial_no int, feature_a string, feature_b string, score double, accepted boolean"
+    return local_frame(spark, report, schema)
+
+
+def _search_products(experiment: Experiment, factors: Sequence[str]) -> tuple[list[tuple], SampleAssembly]:
+    """Run the trials and store what they accept. Gives one row per trial, and the assembly of the trials' samples."""
     if not set(factors) <= set(experiment.settings.household_features):
         raise ValueError(f"factors must be among the household features {experiment.settings.household_features}")
     plain = dataclasses.replace(experiment.settings, products=())
@@ -92,9 +100,10 @@ def search_feature_products(
 
     def with_products(name: str, products: Sequence[tuple[str, str]]) -> Experiment:
         widened = dataclasses.replace(plain, products=tuple(products))
-        return Experiment(spark, data_dir, experiment.workspace.root, name, widened)
+        return Experiment(experiment.spark, experiment.data_dir, experiment.workspace.root, name, widened)
 
-    trials = Trials(with_products("product_trials", pairs).samples())
+    candidates = with_products("product_trials", pairs)
+    trials = Trials(candidates.samples())
 
     # The products come first among the features, so a pair's position is also that of its column.
     kept = [len(pairs) + at for at in range(sum(plain.widths))]
@@ -112,8 +121,7 @@ def search_feature_products(
     if accepted.settings.products:
         accepted.assembly.product_ranges()
     accepted.save(PRODUCTS)
-    schema = "trial_no int, feature_a string, feature_b string, score double, accepted boolean"
-    return local_frame(spark, report, schema)
+    return report, candidates.assembly
 
 
 def apply_feature_products(
@@ -126,9 +134,12 @@ def apply_feature_products(
     """
     out_dir = out_dir or latest_workspace(spark, data_dir, model_name, PRODUCTS)
     experiment = Experiment(spark, data_dir, out_dir, model_name)
-    if not experiment.store.document(PRODUCTS).exists():
-        search_feature_products(spark, data_dir, experiment.workspace.root, model_name=model_name)
-    experiment.restore(PRODUCTS)
+    if experiment.store.document(PRODUCTS).exists():
+        experiment.restore(PRODUCTS)
+    else:
+        _, searched = _search_products(experiment, FACTORS)
+        experiment.restore(PRODUCTS)
+        experiment.assembly.take_over(searched)
     products = {"*".join(pair): F.expr(households.product_sql(*pair)) for pair in experiment.settings.products}
     widened = nan_to_null(experiment.assembly.households()).withColumns(products)
     experiment.workspace.table("households_with_products").replace(widened)
